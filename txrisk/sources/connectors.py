@@ -1,0 +1,48 @@
+"""Live Kafka topics and databases, in the shapes that the jobs read from files.
+
+These need Spark's Kafka connector or the database's JDBC jar on the class path.
+"""
+
+from collections.abc import Mapping, Sequence
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+
+def stream_topics(
+    spark: SparkSession,
+    servers: str,
+    topics: Sequence[str],
+    start: str = "earliest",
+    options: Mapping[str, str] | None = None,
+) -> DataFrame:
+    """Subscribe to ``topics`` from the ``earliest`` or ``latest`` offset, as landed messages."""
+    settings = {"kafka.bootstrap.servers": servers, "subscribe": ",".join(topics), "startingOffsets": start}
+    return as_landed_messages(spark.readStream.format("kafka").options(**settings, **(options or {})).load())
+
+
+def as_landed_messages(kafka_records: DataFrame) -> DataFrame:
+    """Rows of Spark's Kafka source under the schema of ``landed_messages``."""
+    return kafka_records.select(
+        "topic",
+        F.col("partition").cast("bigint").alias("partition_id"),
+        F.col("offset").alias("log_offset"),
+        F.col("timestamp").alias("record_ts"),
+        F.col("key").cast("string").alias("message_key"),
+        F.col("value").alias("payload"),
+    )
+
+
+def read_database_table(
+    spark: SparkSession,
+    url: str,
+    table: str,
+    id_column: str,
+    connections: int,
+    properties: Mapping[str, str] | None = None,
+) -> DataFrame:
+    """A database table, read in ``connections`` ranges of its integer id. Filters on the result reach the database."""
+    properties = dict(properties or {})
+    extremes = f"(SELECT MIN({id_column}) AS lowest, MAX({id_column}) AS highest FROM {table}) extremes"
+    lowest, highest = spark.read.jdbc(url, extremes, properties=properties).first()
+    return spark.read.jdbc(url, table, id_column, lowest or 0, highest or 0, connections, properties=properties)
