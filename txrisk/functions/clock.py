@@ -13,6 +13,9 @@ DAY = 24 * HOUR
 _EPOCH = datetime(1970, 1, 1, tzinfo=UTC)
 _EPOCH_DAYS_AFTER_SUNDAY = 4
 
+# Whole days, about 2000 years. See window_clock.
+_WINDOW_CLOCK_AHEAD = 730_000 * DAY
+
 
 def epoch_millis(instant: str) -> int:
     """Epoch milliseconds of an ISO 8601 instant, which is taken as UTC unless it names a zone."""
@@ -52,6 +55,22 @@ def tumbling(millis: Column | str, width: int) -> list[Column]:
     return [F.timestamp_millis(start).alias("window_start"), F.timestamp_millis(start + width).alias("window_end")]
 
 
+def window_clock(millis: Column | str) -> Column:
+    """The timestamp to give to Spark's windows and watermarks; :func:`window_bounds` converts back.
+
+    It runs ahead, because a watermark starts at 1970 and would drop every row whose time is zero or negative.
+    """
+    return F.timestamp_millis((F.col(millis) if isinstance(millis, str) else millis) + _WINDOW_CLOCK_AHEAD)
+
+
+def window_bounds() -> list[Column]:
+    """The true ``window_start`` and ``window_end`` of a ``window`` over :func:`window_clock`."""
+    return [
+        F.timestamp_millis(F.unix_millis(f"window.{edge}") - _WINDOW_CLOCK_AHEAD).alias(f"window_{edge}")
+        for edge in ("start", "end")
+    ]
+
+
 def interval_text(millis: int) -> str:
     """A duration as Spark's window and watermark functions take it."""
     return f"{millis} milliseconds"

@@ -100,10 +100,10 @@ def retention_sweep(
     output = output_or_scratch(spark, output)
     feeds = Feeds(spark, source)
     datasets = {
-        "transactions": lambda: (feeds.table("transactions_raw"), "transaction_id", F.col("created_at")),
-        "alerts": lambda: (feeds.comprehensive_alerts, "alert_id", F.unix_millis("alert_timestamp")),
-        "scores": lambda: (feeds.scores, "transaction_id", F.col("created_at")),
-        "predictions": lambda: (feeds.table("ml_predictions"), "transaction_id", F.unix_millis("prediction_timestamp")),
+        "transactions": lambda: (feeds.table("transactions_raw"), "transaction_id", F.timestamp_millis("created_at")),
+        "alerts": lambda: (feeds.comprehensive_alerts, "alert_id", F.col("alert_timestamp")),
+        "scores": lambda: (feeds.scores, "transaction_id", F.timestamp_millis("created_at")),
+        "predictions": lambda: (feeds.table("ml_predictions"), "transaction_id", F.col("prediction_timestamp")),
     }
 
     def sweep(name: str) -> DataFrame:

@@ -19,7 +19,7 @@ class Policy(NamedTuple):
 
 
 class Dataset(NamedTuple):
-    """Rows under retention, with the column that identifies a record and their time in epoch milliseconds."""
+    """Rows under retention, with the column that identifies a record, and their timestamp."""
 
     rows: DataFrame
     key: str
@@ -42,16 +42,17 @@ def sweep(dataset: Dataset, policy: Policy, as_of: str, output: str) -> DataFram
     """
     if policy.action not in ("archive", "delete"):
         raise ValueError(f"Unknown retention action {policy.action}.")
-    expired = (dataset.time < epoch_millis(as_of) - policy.days * DAY).eqNullSafe(True)
+    millis = F.unix_millis(dataset.time)
+    expired = (millis < epoch_millis(as_of) - policy.days * DAY).eqNullSafe(True)
     action = F.when(expired, policy.action).otherwise("keep")
     with cached(dataset.rows) as rows:
         if policy.action == "archive":
             archive = Table(rows.sparkSession, f"{output}/archive")
             archive.append(archive.unseen(rows.where(expired), [dataset.key]))
         publish(rows.where(~expired), f"{output}/kept")
-        report = rows.groupBy(action.alias("action"), utc_date(dataset.time).alias("record_date")).agg(
+        report = rows.groupBy(action.alias("action"), utc_date(millis).alias("record_date")).agg(
             F.count("*").alias("row_count"),
-            F.timestamp_millis(F.min(dataset.time)).alias("oldest"),
-            F.timestamp_millis(F.max(dataset.time)).alias("newest"),
+            F.min(dataset.time).alias("oldest"),
+            F.max(dataset.time).alias("newest"),
         )
         return publish(report, f"{output}/report")

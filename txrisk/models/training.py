@@ -26,9 +26,9 @@ _ROWS_PER_TRAINING_TASK = 250_000
 class ForestSettings:
     """The size of the random forest."""
 
-    trees: int = 40
-    depth: int = 8
-    bins: int = 64
+    trees: int = 24
+    depth: int = 6
+    bins: int = 32
     seed: int = 7
 
 

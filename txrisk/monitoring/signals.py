@@ -1,7 +1,11 @@
 """Signals: the derived series that alert rules and dashboard panels read."""
 
-from collections.abc import Collection, Mapping, Sequence
+from collections import defaultdict
+from collections.abc import Callable, Collection, Mapping, Sequence
 from dataclasses import dataclass, field
+from functools import partial, reduce
+from itertools import starmap
+from operator import and_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -9,14 +13,18 @@ from pyspark.sql import functions as F
 from txrisk.functions.tiers import first_match
 from txrisk.monitoring.grid import counter_rates, tick_values
 from txrisk.monitoring.histograms import histogram_quantiles
-from txrisk.monitoring.series import has_labels, only_labels
+from txrisk.monitoring.series import label, only_labels
 from txrisk.operators.records import one_row_each, union_all
+from txrisk.storage.parallel import together
+from txrisk.storage.scratch import materialize
 
 # The metrics behind each health ratio.
 _DISK = ("node_filesystem_avail_bytes", "node_filesystem_size_bytes")
 _MEMORY = ("node_memory_MemAvailable_bytes", "node_memory_MemTotal_bytes")
 _CPU = "node_cpu_seconds_total"
 _ALERT_OUTCOMES = ("fraud_false_positives_total", "fraud_alerts_total")
+_HEALTH_GAUGES = (*_DISK, *_MEMORY)
+_HEALTH_COUNTERS = (_CPU, *_ALERT_OUTCOMES)
 
 # The statistics that a signal can ask for, by the step that computes them.
 _STEP_OF = {
@@ -43,28 +51,34 @@ class Signal:
 def evaluate(samples: DataFrame, signals: Sequence[Signal]) -> DataFrame:
     """``labels``, ``tick`` and ``value`` of all ``signals``, with the ``signal``'s index.
 
-    Signals that need the same step share it, and each step reads only the metrics asked for.
+    Only the metrics asked for are read, and each is put on the grid once, however many signals use it.
     """
-    steps = {
-        "gauge": lambda names: tick_values(_named(samples, names)),
-        "counter": lambda names: counter_rates(_named(samples, names)),
-        "histogram": lambda names: histogram_quantiles(counter_rates(_named(samples, names))),
-        "health": lambda names: health_ratios(samples).withColumnRenamed("value", "ratio"),
+    steps: dict[str, dict[int, Signal]] = defaultdict(dict)
+    for index, signal in enumerate(signals):
+        steps[_STEP_OF[signal.statistic]][index] = signal
+
+    def on_grid(align: Callable[[DataFrame], DataFrame], users: list[str], for_health: Collection[str]) -> DataFrame:
+        names = {signal.metric for step in users for signal in steps.get(step, {}).values()}
+        rows = align(_named(samples, sorted(names.union(for_health if "health" in steps else ()))))
+        return materialize(rows) if len(steps.keys() & {*users, "health"}) > 1 else rows
+
+    gauges, rates = together(
+        samples.sparkSession,
+        [
+            partial(on_grid, tick_values, ["gauge"], _HEALTH_GAUGES),
+            partial(on_grid, counter_rates, ["counter", "histogram"], _HEALTH_COUNTERS),
+        ],
+    )
+    computed = {
+        "gauge": lambda: gauges,
+        "counter": lambda: rates,
+        "histogram": lambda: histogram_quantiles(rates),
+        "health": lambda: _ratios(gauges, rates).withColumnRenamed("value", "ratio"),
     }
-    evaluated = []
-    for step, compute in steps.items():
-        wanted = {index: signal for index, signal in enumerate(signals) if _STEP_OF[signal.statistic] == step}
-        readings = [
-            F.when(
-                (F.col("name") == signal.metric) & has_labels(signal.labels),
-                F.struct(F.lit(index).alias("signal"), F.col(signal.statistic).alias("value")),
-            )
-            for index, signal in wanted.items()
-        ]
-        if readings:
-            rows = compute(sorted({signal.metric for signal in wanted.values()}))
-            evaluated.append(one_row_each(rows, ["labels", "tick"], *readings))
-    return union_all(evaluated)
+    return union_all(
+        one_row_each(computed[step](), ["labels", "tick"], *starmap(_reading, wanted.items()))
+        for step, wanted in steps.items()
+    )
 
 
 def per_signal(values: Sequence[object]) -> Column:
@@ -74,14 +88,23 @@ def per_signal(values: Sequence[object]) -> Column:
 
 def health_ratios(samples: DataFrame) -> DataFrame:
     """Free disk, used memory, used CPU and the share of false alerts, as series with those ratios' ``name``."""
-    return _capacity_ratios(samples).unionByName(_rate_ratios(samples)).where(F.col("value").isNotNull())
+    return _ratios(tick_values(_named(samples, _HEALTH_GAUGES)), counter_rates(_named(samples, _HEALTH_COUNTERS)))
+
+
+def _reading(index: int, signal: Signal) -> Column:
+    selected = reduce(and_, (label(key) == value for key, value in signal.labels.items()), F.col("name") == signal.metric)
+    return F.when(selected, F.struct(F.lit(index).alias("signal"), F.col(signal.statistic).alias("value")))
+
+
+def _ratios(gauges: DataFrame, rates: DataFrame) -> DataFrame:
+    return _capacity_ratios(gauges).unionByName(_rate_ratios(rates)).where(F.col("value").isNotNull())
 
 
-def _capacity_ratios(samples: DataFrame) -> DataFrame:
+def _capacity_ratios(gauges: DataFrame) -> DataFrame:
     is_disk = F.col("name").isin(*_DISK)
     available, capacity = (_only(names, F.col("value")) for names in zip(_DISK, _MEMORY, strict=True))
     paired = (
-        tick_values(_named(samples, _DISK + _MEMORY))
+        _named(gauges, _HEALTH_GAUGES)
         .groupBy(is_disk.alias("is_disk"), "labels", "tick")
         .agg(F.max(available).alias("available"), F.max(capacity).alias("capacity"))
     )
@@ -90,13 +113,13 @@ def _capacity_ratios(samples: DataFrame) -> DataFrame:
     return paired.select(name.alias("name"), "labels", "tick", F.try_divide(part, "capacity").alias("value"))
 
 
-def _rate_ratios(samples: DataFrame) -> DataFrame:
+def _rate_ratios(rates: DataFrame) -> DataFrame:
     is_cpu = F.col("name") == _CPU
-    needed = _named(samples, [_CPU, *_ALERT_OUTCOMES]).where(~is_cpu | (F.col("labels")["mode"] == "idle"))
     group = first_match([(is_cpu, only_labels(["cluster", "instance"]))], only_labels(["cluster", "service"]))
     false_alerts, all_alerts = (F.sum(_only([name], F.col("rate_1h"))) for name in _ALERT_OUTCOMES)
     grouped = (
-        counter_rates(needed)
+        _named(rates, _HEALTH_COUNTERS)
+        .where(~is_cpu | (label("mode") == "idle"))
         .groupBy(is_cpu.alias("is_cpu"), group.alias("labels"), "tick")
         .agg((100 - 100 * F.avg("rate_5m")).alias("cpu_used"), F.try_divide(false_alerts, all_alerts).alias("share"))
     )
@@ -105,8 +128,8 @@ def _rate_ratios(samples: DataFrame) -> DataFrame:
     return grouped.select(name.alias("name"), "labels", "tick", value.alias("value"))
 
 
-def _named(samples: DataFrame, names: Collection[str]) -> DataFrame:
-    return samples.where(F.col("name").isin(*names))
+def _named(series: DataFrame, names: Collection[str]) -> DataFrame:
+    return series.where(F.col("name").isin(list(names)))
 
 
 def _only(names: Collection[str], value: Column) -> Column:

@@ -9,13 +9,13 @@ limit.
 
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass, field
-from functools import reduce
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from txrisk.functions.clock import period
+from txrisk.operators.records import union_all
 from txrisk.operators.timeline import KEY, SLICE
 
 
@@ -61,7 +61,7 @@ class Running:
         folded = F.struct(*(self.fold.over_frame(F.col(name)).over(earlier).alias(name) for name in self.values))
         carried = totals.select("_run", SLICE, F.when(F.row_number().over(slices) > 1, folded).alias("_carried"))
         return (
-            self.whole(rows, [KEY, SLICE], order)
+            self.whole(rows, [SLICE, KEY], order)
             .withColumn("_run", run)
             .join(F.broadcast(carried.where(F.col("_carried").isNotNull())), ["_run", SLICE], "left")
             .withColumns({name: self.fold.combine(F.col(name), F.col("_carried")[name]) for name in self.values})
@@ -71,28 +71,30 @@ class Running:
 
 @dataclass(frozen=True)
 class RunningDistinct:
-    """The exact number of distinct values of ``column`` up to and including this row: a count of first sightings."""
+    """Exact distinct counts of ``columns`` up to and including this row: running counts of first sightings."""
 
-    name: str
-    column: str
+    columns: Mapping[str, str]
 
     def whole(self, rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
-        is_first = F.row_number().over(Window.partitionBy(*keys, self.column).orderBy(*order)) == 1
-        return self._count().whole(rows.withColumn("_first", is_first), keys, order).drop("_first")
+        firsts = {
+            name: F.row_number().over(Window.partitionBy(*keys, column).orderBy(*order)) == 1
+            for name, column in self.columns.items()
+        }
+        return self._counts().whole(rows.withColumns(firsts), keys, order)
 
     def sliced(self, rows: DataFrame, base: DataFrame, order: Sequence[str]) -> DataFrame:
         position = F.struct(SLICE, *order)
-        firsts = (
-            base.groupBy(KEY, self.column)
-            .agg(F.min(position).alias("_position"))
-            .select(KEY, "_position", F.lit(True).alias("_first"))
-        )
-        marked = rows.withColumn("_position", position).join(firsts, [KEY, "_position"], "left")
-        counted = self._count().sliced(marked, firsts.select(KEY, "_position.*", "_first"), order)
-        return counted.drop("_position", "_first")
+        marked = rows.withColumn("_position", position)
+        # The unmarked rows add nothing, but give a slice without a first sighting its carried counts.
+        summed = [base]
+        for name, column in self.columns.items():
+            firsts = base.groupBy(KEY, column).agg(F.min(position).alias("_position"), F.lit(True).alias(name))
+            marked = marked.join(firsts.drop(column), [KEY, "_position"], "left")
+            summed.append(firsts.select(KEY, "_position.*", name))
+        return self._counts().sliced(marked.drop("_position"), union_all(summed), order)
 
-    def _count(self) -> Running:
-        return Running(SUM, {self.name: F.when(F.col("_first"), 1).otherwise(0)})
+    def _counts(self) -> Running:
+        return Running(SUM, {name: F.when(F.col(name), 1).otherwise(0) for name in self.columns})
 
 
 @dataclass(frozen=True)
@@ -108,7 +110,7 @@ class Previous:
 
     def sliced(self, rows: DataFrame, base: DataFrame, order: Sequence[str]) -> DataFrame:
         depth = len(self.names)
-        in_slice = Window.partitionBy(KEY, SLICE)
+        in_slice = Window.partitionBy(SLICE, KEY)
         from_end = F.row_number().over(in_slice.orderBy(*map(F.desc, order)))
         tails = base.withColumn("_from_end", from_end).where(F.col("_from_end") <= depth)
 
@@ -122,7 +124,7 @@ class Previous:
             return F.when(F.col("_place") > back, F.col(name)).otherwise(F.get("_carried", back - F.col("_place")).value)
 
         return (
-            self.whole(rows, [KEY, SLICE], order)
+            self.whole(rows, [SLICE, KEY], order)
             .withColumn("_place", F.row_number().over(in_slice.orderBy(*order)))
             .join(F.broadcast(carried.where(F.col("_carried").isNotNull())), [KEY, SLICE], "left")
             .withColumns({name: completed(back, name) for back, name in enumerate(self.names, 1)})
@@ -166,7 +168,7 @@ class Trailing:
         """Measure one row per tick and slice, in stretches of time, so the clock bounds every window partition."""
         scope = _scope(F.col(self.per) if self.per else None)
         moment = ["_scope", self.tick, SLICE]
-        stretch = ["_scope", "_stretch"]
+        stretch = ["_stretch", "_scope"]
         base = base.withColumn("_scope", scope)
 
         totals = [F.sum(term).alias(name) for name, term in self._terms().items()]
@@ -174,7 +176,7 @@ class Trailing:
         for column in self._distinct_columns():
             sightings = self._in_stretches(base.select(*moment, column).distinct())
             marks.append(sightings.withColumns(self._chain_ends(stretch, column)).drop(column))
-        per_moment = reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), marks)
+        per_moment = union_all(marks)
         if self.distinct:
             weights = per_moment.drop(*moment, "_stretch").columns
             per_moment = per_moment.groupBy(*moment, "_stretch").agg(*(F.sum(name).alias(name) for name in weights))

@@ -17,6 +17,7 @@ DEFAULT_MIN_ROWS = 250_000
 MAX_PARTS = 16_384
 
 _SAMPLED_PER_HOT_KEY = 64
+_BYTES_PER_ROW = 16
 _HASH_RANGE = 2**64
 
 
@@ -45,10 +46,13 @@ def profile_keys(rows: DataFrame, *groupings: Sequence[str], identity: Sequence[
     A value is hot if it fills more than one of :func:`part_count` equal parts of ``rows`` and has at least
     ``spark.txrisk.hotKeys.minRows`` rows. So a grouping has at most ``MAX_PARTS`` hot values, whatever the size
     of the data. The sample is drawn by a hash of ``identity``, which Spark pushes below a de-duplication on it.
+    An input that is too small to hold a hot value, such as most micro-batches, is not read at all.
     """
     spark = rows.sparkSession
     parts = part_count(spark)
     min_rows = int(spark.conf.get(MIN_ROWS_SETTING, None) or DEFAULT_MIN_ROWS)
+    if _estimated_bytes(rows) < min_rows * _BYTES_PER_ROW:
+        return [Keys(tuple(columns), (), parts) for columns in groupings]
     rate = min(_SAMPLED_PER_HOT_KEY / min_rows, 1.0)
     sample = rows.where(F.xxhash64(*identity) <= int(rate * _HASH_RANGE) - _HASH_RANGE // 2 - 1)
 
@@ -84,3 +88,8 @@ def lookup(
     salted = facts.withColumn("_salt", F.pmod(F.hash(spread_by), salts))
     repeated = table.withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1)))
     return salted.join(repeated, [*on, "_salt"], how).drop("_salt")
+
+
+def _estimated_bytes(rows: DataFrame) -> int:
+    """The planner's estimate, which it also bases broadcasts on. It is huge for a source of unknown size."""
+    return int(str(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))

@@ -10,7 +10,6 @@ from typing import Protocol
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType
 
 from txrisk.operators.skew import Keys, part_count, profile_keys
 from txrisk.storage.scratch import materialize
@@ -54,23 +53,20 @@ def along_all(rows: DataFrame, order: Sequence[str], *measures: Measure) -> Data
 
 
 def _in_slices(rows: DataFrame, key: Column, order: Sequence[str], parts: int, measures: Sequence[Measure]) -> DataFrame:
-    stored = materialize(rows.withColumn(KEY, key))
-    base = stored.withColumn(SLICE, _slice_number(stored, [KEY, *order], parts * _CUTS_PER_PART))
+    base = _with_slice(materialize(rows.withColumn(KEY, key)), order, parts * _CUTS_PER_PART)
     measured = base
     for measure in measures:
         measured = measure.sliced(measured, base, order)
     return measured.drop(KEY, SLICE)
 
 
-def _slice_number(rows: DataFrame, position: Sequence[str], cuts: int) -> Column:
-    """How many of at most ``cuts`` sampled positions lie at or before a row's own, by binary search."""
-    positions = rows.select(*position)
-    sampled = positions.orderBy(F.xxhash64(*position)).limit(cuts).select(F.to_json(F.struct(*position))).collect()
-    text = "[" + ",".join(row[0] for row in sampled) + "]"
-    bounds = F.sort_array(F.from_json(F.lit(text), ArrayType(positions.schema)))
-    strides = F.array(*(F.lit(2**bit) for bit in reversed(range(cuts.bit_length()))))
-
-    def advance(passed: Column, stride: Column) -> Column:
-        return F.when(F.get(bounds, passed + stride - 1) <= F.struct(*position), passed + stride).otherwise(passed)
-
-    return F.aggregate(strides, F.lit(0), advance)
+def _with_slice(rows: DataFrame, order: Sequence[str], cuts: int) -> DataFrame:
+    """Add how many of its key's cuts lie at or before each row, by binary search. ``cuts`` bounds the broadcast."""
+    position, passed = F.struct(*order), F.col(SLICE)
+    sampled = rows.select(KEY, *order).orderBy(F.xxhash64(KEY, *order)).limit(cuts)
+    bounds = sampled.groupBy(KEY).agg(F.sort_array(F.collect_list(position)).alias("_cuts"))
+    numbered = rows.join(F.broadcast(materialize(bounds)), KEY, "left").withColumn(SLICE, F.lit(0))
+    for bit in reversed(range(cuts.bit_length())):
+        reached = F.get("_cuts", passed + (2**bit - 1)) <= position
+        numbered = numbered.withColumn(SLICE, F.when(reached, passed + 2**bit).otherwise(passed))
+    return numbered.drop("_cuts")

@@ -17,7 +17,7 @@ from txrisk.schemas import MONEY_TOTAL
 
 USER_WINDOW = 5 * MINUTE
 CARD_WINDOW = 10 * MINUTE
-CARD_GROUP = ["card_last_four", "_card_window"]
+CARD_GROUP = ["_card_window", "card_last_four"]
 
 _COPIED = (
     "transaction_id user_id merchant_id amount currency payment_method card_last_four transaction_type ip_address "
@@ -39,10 +39,9 @@ def enrich(payments: DataFrame, profiles: DataFrame, reputation: DataFrame) -> D
         rows,
         user_hours,
         PAYMENT_ORDER,
-        Running(SUM, {"txn_count_5m": one, "total_amount_5m": amount}, within=period("created_at", USER_WINDOW)),
-        RunningDistinct("unique_merchants_1h", "merchant_id"),
-        RunningDistinct("unique_ips_1h", "ip_address"),
+        RunningDistinct({"unique_merchants_1h": "merchant_id", "unique_ips_1h": "ip_address"}),
         Running(SUM, {"txn_count_1h": one, "total_amount_1h": amount}),
+        Running(SUM, {"txn_count_5m": one, "total_amount_5m": amount}, within=period("created_at", USER_WINDOW)),
     )
     rows = with_device(with_profile(with_card_velocity(rows, cards), profiles, users), reputation, devices)
     totals = {name: F.col(name).cast(MONEY_TOTAL) for name in ("total_amount_5m", "total_amount_1h")}
@@ -61,7 +60,7 @@ def with_card_velocity(payments: DataFrame, cards: Keys) -> DataFrame:
         payments,
         cards,
         PAYMENT_ORDER,
-        RunningDistinct("card_unique_users", "user_id"),
+        RunningDistinct({"card_unique_users": "user_id"}),
         Running(SUM, {"card_txn_count": F.lit(1)}),
     )
     has_card = F.col("card_last_four").isNotNull()

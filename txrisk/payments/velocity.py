@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from txrisk.functions.clock import HOUR, SECOND, interval_text, tumbling, whole_second
+from txrisk.functions.clock import HOUR, SECOND, interval_text, tumbling, whole_second, window_bounds, window_clock
 from txrisk.functions.numbers import money_total
 from txrisk.operators.measures import Span, Trailing
 from txrisk.operators.timeline import along
@@ -55,7 +55,7 @@ def velocity_analysis(payments: DataFrame) -> DataFrame:
 
 def with_paid_at(payments: DataFrame) -> DataFrame:
     """Add ``paid_at``, the timestamp that windows and watermarks go by, unless it is there."""
-    return payments if "paid_at" in payments.columns else payments.withColumn("paid_at", F.timestamp_millis("created_at"))
+    return payments if "paid_at" in payments.columns else payments.withColumn("paid_at", window_clock("created_at"))
 
 
 def user_velocity_5m(payments: DataFrame) -> DataFrame:
@@ -126,5 +126,4 @@ def merchant_hopping(payments: DataFrame, min_merchants: int = 5) -> DataFrame:
 
 def _per_user_window(payments: DataFrame, window: Column, **measures: Column) -> DataFrame:
     grouped = with_paid_at(payments).groupBy("user_id", window).agg(*(m.alias(name) for name, m in measures.items()))
-    bounds = [F.col("window.start").alias("window_start"), F.col("window.end").alias("window_end")]
-    return grouped.select("user_id", *bounds, *measures)
+    return grouped.select("user_id", *window_bounds(), *measures)

@@ -11,7 +11,7 @@ from txrisk.operators.records import union_all
 from txrisk.payments.feeds import Feeds
 from txrisk.payments.reports import decision_metrics
 from txrisk.payments.scoring import score
-from txrisk.sinks import cache, ledger, outbox, search, topics
+from txrisk.sinks import audit, cache, cases, ledger, outbox, search, topics
 from txrisk.sinks.lake import Lake
 from txrisk.sinks.warehouse import WAREHOUSE_TABLES, TopicTables
 from txrisk.sources.changes import profile_documents
@@ -33,6 +33,29 @@ def search_index_upsert(spark: SparkSession, source: str, output: str | None = N
     return indexes.read().drop("document")
 
 
+def case_table_sync(spark: SparkSession, source: str, output: str | None = None) -> DataFrame:
+    """Upsert the comprehensive alerts into the investigators' case table."""
+    table = Table(spark, output_or_scratch(spark, output))
+    cases.upsert_cases(table, Feeds(spark, source).comprehensive_alerts, table.next_load())
+    return table.read()
+
+
+def crm_case_sync(spark: SparkSession, source: str, output: str | None = None) -> DataFrame:
+    """Create or update a CRM case for each comprehensive alert, and tell which happened."""
+    table = Table(spark, output_or_scratch(spark, output))
+    load = table.next_load()
+    cases.sync_crm_cases(table, Feeds(spark, source).comprehensive_alerts, load)
+    return cases.crm_load_outcome(table, load)
+
+
+def audit_log_sync(spark: SparkSession, source: str, output: str | None = None) -> DataFrame:
+    """Record every score and comprehensive alert in the audit collection."""
+    feeds = Feeds(spark, source)
+    collection = Table(spark, output_or_scratch(spark, output))
+    audit.record(collection, feeds.scores, feeds.comprehensive_alerts, collection.next_load())
+    return collection.read()
+
+
 def warehouse_load(
     spark: SparkSession, source: str, output: str | None = None, table_names: Mapping[str, str] = WAREHOUSE_TABLES
 ) -> DataFrame:

@@ -1,0 +1,11 @@
+"""Handing messages on to a live Kafka topic. This needs Spark's Kafka connector on the class path."""
+
+from collections.abc import Mapping
+
+from pyspark.sql import DataFrame
+
+
+def send_messages(messages: DataFrame, servers: str, topic: str, options: Mapping[str, str] | None = None) -> None:
+    """Append :func:`txrisk.operators.records.to_messages` to ``topic``, at least once: consumers go by the key."""
+    settings = {"kafka.bootstrap.servers": servers, "topic": topic, **(options or {})}
+    messages.select("key", "value").write.format("kafka").options(**settings).save()

@@ -6,12 +6,29 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from txrisk.operators.records import union_all
-from txrisk.sources import changes, messages
+from txrisk.sources import changes, messages, polling
 from txrisk.sources.tables import read_table
 from txrisk.storage.scratch import cached, output_or_scratch
 from txrisk.storage.table import Table, publish_all
 
 
+def ledger_poll(spark: SparkSession, source: str, output: str | None = None) -> DataFrame:
+    """Publish the ledger's and the merchants' rows that are new since the last poll, and report on the poll."""
+    tables = [
+        polling.PolledTable("transactions", read_table(spark, source, "ledger_transactions"), "transaction_id"),
+        polling.PolledTable("merchant_info", read_table(spark, source, "merchant_info"), "merchant_id"),
+    ]
+    reports = polling.poll_tables(tables, output_or_scratch(spark, output))
+    return spark.createDataFrame(reports, "topic string, poll int, published bigint, without_time bigint")
+
+
+def legacy_poll(spark: SparkSession, source: str, output: str | None = None) -> DataFrame:
+    """Load the ledger's unprocessed rows that earlier polls have not."""
+    target = Table(spark, output_or_scratch(spark, output))
+    polling.load_unprocessed(read_table(spark, source, "ledger_transactions"), target)
+    return target.read()
+
+
 def customer_cdc_unwrap(
     spark: SparkSession,
     source: str,

@@ -67,7 +67,7 @@ class Table:
         version = self._current()
         if version.schema is None:
             raise FileNotFoundError(f"No table has been written at {self._folder.path}.")
-        return self._scan(version, version.files)
+        return self._scan(version)
 
     def notes(self) -> dict[str, Any]:
         """Small values, such as a cursor, that were committed together with the rows."""
@@ -77,6 +77,10 @@ class Table:
         """Whether ``load`` has been applied."""
         return load is not None and self._current().loads.get(load.writer, -1) >= load.number
 
+    def next_load(self, writer: str = "batch") -> Load:
+        """The load after the last one of ``writer``; the first is number 1."""
+        return Load(self._current().loads.get(writer, 0) + 1, writer)
+
     def replace(self, rows: DataFrame, load: Load | None = None) -> Self:
         """Make ``rows`` the whole table."""
         if not self.has(load):
@@ -128,8 +132,7 @@ class Table:
             self._commit(version, resolve(None, changes), load)
             return self
         with cached(changes):
-            touched = self._files_with(version, lambda stored: _matching(stored, changes, keys, "left_semi"))
-            stored = self._scan(version, touched)
+            touched, stored = self._files_with(version, lambda rows: _matching(rows, changes, keys, "left_semi"))
             merged = resolve(_matching(stored, changes, keys, "left_semi") if touched else None, changes)
             others = _matching(stored, changes, keys, "left_anti")
             _widen(stored.schema, merged.schema)
@@ -139,9 +142,10 @@ class Table:
     def delete(self, condition: Column) -> Self:
         """Drop the rows for which ``condition`` is true, rewriting only the files that hold one."""
         version = self._current()
-        touched = self._files_with(version, lambda stored: stored.where(condition)) if version.files else []
-        if touched:
-            self._commit(version, self._scan(version, touched).where(~condition.eqNullSafe(True)), retired=touched)
+        if version.files:
+            touched, stored = self._files_with(version, lambda rows: rows.where(condition))
+            if touched:
+                self._commit(version, stored.where(~condition.eqNullSafe(True)), retired=touched)
         return self
 
     def compact(self) -> Self:
@@ -158,13 +162,15 @@ class Table:
         names = self._folder.names(_VERSIONS)
         return _Version(**json.loads(self._folder.read_text(f"{_VERSIONS}/{names[-1]}"))) if names else _Version()
 
-    def _scan(self, version: _Version, files: Collection[str]) -> DataFrame:
-        paths = [f"{self._folder.path}/{name}" for name in files]
+    def _scan(self, version: _Version) -> DataFrame:
+        paths = [f"{self._folder.path}/{name}" for name in version.files]
         return self.spark.read.load(paths, self._format, StructType.fromJson(version.schema))
 
-    def _files_with(self, version: _Version, pick: Callable[[DataFrame], DataFrame]) -> list[str]:
-        stored = self._scan(version, version.files).withColumn("_file", F.col("_metadata.file_path"))
-        return [_relative(row["_file"]) for row in pick(stored).select("_file").distinct().collect()]
+    def _files_with(self, version: _Version, pick: Callable[[DataFrame], DataFrame]) -> tuple[list[str], DataFrame]:
+        """The files in which ``pick`` finds a row, and all rows of those files."""
+        stored, file = self._scan(version), F.col("_metadata.file_path")
+        uris = [uri for (uri,) in pick(stored.withColumn("_file", file)).select("_file").distinct().collect()]
+        return [_relative(uri) for uri in uris], stored.where(file.isin(uris))
 
     def _commit(
         self,

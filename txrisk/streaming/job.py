@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from txrisk.functions.clock import SECOND, interval_text
+from txrisk.functions.clock import SECOND, interval_text, window_clock
 from txrisk.storage.files import Folder
 from txrisk.storage.scratch import cached, output_or_scratch, scratch_scope
 from txrisk.storage.table import Load, Table
@@ -68,8 +68,8 @@ class StreamJob:
         return self._open(f"{self.progress.path}/state/{name}")
 
     def watermarked(self, stream: DataFrame, time: str, delay: int) -> DataFrame:
-        """``stream`` with a watermark ``delay`` milliseconds behind ``time``, which :meth:`heartbeat` moves too."""
-        beats = self._heartbeats.select(F.timestamp_millis("millis").alias(time), F.lit(True).alias("_beat"))
+        """``stream`` with a watermark ``delay`` milliseconds behind the window clock ``time`` and the heartbeats."""
+        beats = self._heartbeats.select(window_clock("millis").alias(time), F.lit(True).alias("_beat"))
         merged = stream.unionByName(beats, allowMissingColumns=True).withWatermark(time, interval_text(delay))
         # A filter that did not name the time would be pushed below the watermark, which would miss the beats.
         return merged.where(F.col("_beat").isNull() | F.col(time).isNull()).drop("_beat")

@@ -6,7 +6,7 @@ from datetime import timedelta
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from txrisk.functions.clock import MINUTE, SECOND, floor_to, tumbling
+from txrisk.functions.clock import MINUTE, SECOND, floor_to, tumbling, window_clock
 from txrisk.functions.numbers import money_total
 from txrisk.operators.records import union_all
 from txrisk.payments import model_alerts, reports, scoring, travel, velocity
@@ -163,13 +163,13 @@ def join_predictions(
 ) -> None:
     """Pair each payment with the predictions that follow within ``wait``. One that got none comes out alone then."""
     paid = _each_once(job, payments.select(PAYMENT_ID, "user_id", "amount", "created_at"), delay)
-    predicted = job.watermarked(predictions.select(*PREDICTION_IDENTITY), "prediction_timestamp", delay).distinct()
-    made_at, paid_at = F.col("prediction_timestamp"), F.col("paid_at")
+    timed = predictions.select(*PREDICTION_IDENTITY, window_clock(F.unix_millis("prediction_timestamp")).alias("made_at"))
+    predicted = job.watermarked(timed, "made_at", delay).distinct().withColumnRenamed(PAYMENT_ID, "predicted_id")
     # Null-safe, because a plain equality would let Spark filter out the heartbeats, which have no id.
     same_payment = F.col(PAYMENT_ID).eqNullSafe(F.col("predicted_id"))
-    in_time = (made_at >= paid_at) & (made_at < paid_at + F.lit(timedelta(milliseconds=wait + 1)))
-    joined = paid.join(predicted.withColumnRenamed(PAYMENT_ID, "predicted_id"), same_payment & in_time, "left")
-    job.add("pairs", joined.withColumn("wait_ms", model_alerts.wait_millis()).drop("paid_at", "predicted_id"), pairs.append)
+    in_time = F.col("made_at").between(F.col("paid_at"), F.col("paid_at") + F.lit(timedelta(milliseconds=wait)))
+    joined = paid.join(predicted, same_payment & in_time, "left").drop("paid_at", "made_at", "predicted_id")
+    job.add("pairs", joined.withColumn("wait_ms", model_alerts.wait_millis()), pairs.append)
 
 
 def _each_once(job: StreamJob, payments: DataFrame, delay: int) -> DataFrame:
