@@ -18,7 +18,7 @@ _AMOUNTS = ["-3", "0", "9.99", "9.99", "9.99", "100", "100.01", "500", "500.01",
 _COORDINATES = [None, math.nan, math.inf, 0.0, -0.0, -0.04, 0.08, 0.15, 0.25, 48.85, 48.85, 48.85, -89.95]
 _ERAS = [-T0 - 40 * DAY, -T0, -2555 * DAY + 44 * DAY, -30 * DAY, 0, 0, 0, DAY, 19 * DAY, 30 * DAY, 43 * DAY, 44 * DAY]
 _STEPS = [0, 0, 0, 0, -SECOND, SECOND, 10 * SECOND, MINUTE, 5 * MINUTE, 5 * MINUTE + SECOND, 10 * MINUTE, HOUR, HOUR + SECOND]
-_JSON_VALUES = [None, True, "", "text", "é\n\"", 7, -7, 7.0, 2.675, 1e3, 2**63 - 1, 2**63, [], [1], {}, {"a": None}]
+_JSON_VALUES = [None, True, "", "text", "é\n\"", 7, -7, 7.0, 2.675, 1e3, -(2**63), 2**63 - 1, 2**63, [], [1], {}, {"a": None}]
 
 
 def awkward_tables(seed: int) -> dict[str, list[dict]]:
@@ -159,7 +159,7 @@ def _messages(random: Random, number: int) -> list[dict]:
     def several(record: dict) -> list:
         return [random.choice([spoiled(record), random.choice(_JSON_VALUES)]) for _ in range(random.randrange(4))]
 
-    placed = _order(random, number)
+    placed = random.choice([_order(random, number), order(number, random.choice([0, 1, 299_999, 300_000]), 250.125)])
     event = {"event_id": "e", "event_type": "login", "occurred_at": T0}
     fields = spoiled({"status": "open", "Owner": None, "émail": "x"})
     documents = {

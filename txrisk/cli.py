@@ -8,6 +8,7 @@ from typing import get_args
 
 from txrisk.plans.catalog import JOBS, Job
 from txrisk.session import build_session
+from txrisk.storage.scratch import scratch_scope
 from txrisk.storage.table import publish
 from txrisk.streaming.job import StreamOptions
 
@@ -29,11 +30,12 @@ def main(arguments: Sequence[str] | None = None) -> None:
         given["options"] = StreamOptions(**{name: given.pop(name) for name in names})
     report_output = None if "output" in accepted else given.pop("output", None)
 
-    result = job(spark, **given)
-    if report_output:
-        result = publish(result, report_output)
-    if rows:
-        result.show(rows, truncate=60)
+    with scratch_scope():
+        result = job(spark, **given)
+        if report_output:
+            result = publish(result, report_output)
+        if rows:
+            result.show(rows, truncate=60)
 
 
 def _parser() -> argparse.ArgumentParser:

@@ -5,6 +5,8 @@ from datetime import UTC, datetime, timedelta
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from txrisk.functions.numbers import column, quotient
+
 SECOND = 1000
 MINUTE = 60 * SECOND
 HOUR = 60 * MINUTE
@@ -16,6 +18,9 @@ _EPOCH_DAYS_AFTER_SUNDAY = 4
 # Whole days, about 2000 years. See window_clock.
 _WINDOW_CLOCK_AHEAD = 730_000 * DAY
 
+# A timestamp holds up to 9.2e15 milliseconds.
+_CALENDAR_LIMIT = 9 * 10**15
+
 
 def epoch_millis(instant: str) -> int:
     """Epoch milliseconds of an ISO 8601 instant, which is taken as UTC unless it names a zone."""
@@ -30,13 +35,17 @@ def timestamp_at(instant: str) -> Column:
 
 def floor_to(time: Column | str, width: int) -> Column:
     """Start of the epoch-aligned period of ``width`` that holds ``time``, also before 1970."""
-    time = F.col(time) if isinstance(time, str) else time
-    return time - F.pmod(time, F.lit(width))
+    return column(time) - F.pmod(time, F.lit(width))
 
 
 def period(time: Column | str, width: int) -> Column:
     """Number of the epoch-aligned period of ``width`` that holds ``time``."""
-    return F.call_function("div", floor_to(time, width), F.lit(width))
+    return quotient(floor_to(time, width), width)
+
+
+def on_calendar(millis: Column | str) -> Column:
+    """``millis``, or null for a number that is too far from the present to be a timestamp."""
+    return F.when(column(millis).between(-_CALENDAR_LIMIT, _CALENDAR_LIMIT), column(millis))
 
 
 def period_start(millis: Column | str, width: int) -> Column:
@@ -60,7 +69,7 @@ def window_clock(millis: Column | str) -> Column:
 
     It runs ahead, because a watermark starts at 1970 and would drop every row whose time is zero or negative.
     """
-    return F.timestamp_millis((F.col(millis) if isinstance(millis, str) else millis) + _WINDOW_CLOCK_AHEAD)
+    return F.timestamp_millis(column(millis) + _WINDOW_CLOCK_AHEAD)
 
 
 def window_bounds() -> list[Column]:

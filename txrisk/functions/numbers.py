@@ -9,10 +9,19 @@ from pyspark.sql import functions as F
 from txrisk.schemas import MONEY_TOTAL
 
 
+def column(value: Column | str) -> Column:
+    """A column, given as such or by name."""
+    return F.col(value) if isinstance(value, str) else value
+
+
+def quotient(dividend: Column, divisor: Column | int) -> Column:
+    """Integer division, towards zero."""
+    return F.call_function("div", dividend, F.lit(divisor))
+
+
 def finite(value: Column | str) -> Column:
     """``value``, with NaN and the infinities as null."""
-    value = F.col(value) if isinstance(value, str) else value
-    return F.when(F.abs(value) < math.inf, value)
+    return F.when(F.abs(value) < math.inf, column(value))
 
 
 def money_total(amount: Column | str = "amount") -> Column:
@@ -60,7 +69,7 @@ class Moments(NamedTuple):
 
     def _squared_deviations(self) -> Column:
         # Centre on the mean's whole cents while still in decimals, so that doubles only see small terms.
-        centre = F.call_function("div", self.cents, self.size)
+        centre = quotient(self.cents, self.size)
         rest = self.cents % self.size
         centred = self.squares - centre * (self.cents + rest)
         return centred.cast("double") - F.pow(rest.cast("double"), 2) / self.size

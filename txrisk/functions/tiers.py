@@ -7,6 +7,8 @@ from typing import Any
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from txrisk.functions.numbers import column
+
 Tiers = Sequence[tuple[float, Any]]
 
 
@@ -34,5 +36,5 @@ def below(value: Column | str, tiers: Tiers, otherwise: Any = None) -> Column:
 
 
 def _tiered(holds: Callable[[Column, float], Column], value: Column | str, tiers: Tiers, otherwise: Any) -> Column:
-    value = F.col(value) if isinstance(value, str) else value
+    value = column(value)
     return first_match(((holds(value, threshold), result) for threshold, result in tiers), otherwise)

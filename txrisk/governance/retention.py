@@ -47,8 +47,7 @@ def sweep(dataset: Dataset, policy: Policy, as_of: str, output: str) -> DataFram
     action = F.when(expired, policy.action).otherwise("keep")
     with cached(dataset.rows) as rows:
         if policy.action == "archive":
-            archive = Table(rows.sparkSession, f"{output}/archive")
-            archive.append(archive.unseen(rows.where(expired), [dataset.key]))
+            Table(rows.sparkSession, f"{output}/archive").insert_unseen(rows.where(expired), [dataset.key])
         publish(rows.where(~expired), f"{output}/kept")
         report = rows.groupBy(action.alias("action"), utc_date(millis).alias("record_date")).agg(
             F.count("*").alias("row_count"),

@@ -7,6 +7,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DataType, StructType
 
+from txrisk.functions.numbers import column
 from txrisk.functions.strict_json import to_document
 
 
@@ -22,8 +23,7 @@ def whole_row_json(rows: DataFrame) -> Column:
 
 def to_messages(rows: DataFrame, key: Column | str, also: Collection[str] = ()) -> DataFrame:
     """Rows as ``key`` and JSON ``value``, the layout that Spark's Kafka sink takes, beside the columns in ``also``."""
-    key = F.col(key) if isinstance(key, str) else key
-    return rows.select(key.cast("string").alias("key"), whole_row_json(rows).alias("value"), *also)
+    return rows.select(column(key).cast("string").alias("key"), whole_row_json(rows).alias("value"), *also)
 
 
 def from_messages(messages: DataFrame, schema: StructType | str) -> DataFrame:

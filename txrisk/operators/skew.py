@@ -74,7 +74,12 @@ def profile_keys(rows: DataFrame, *groupings: Sequence[str], identity: Sequence[
 
 
 def lookup(
-    facts: DataFrame, table: DataFrame, keys: Keys, spread_by: str, also_on: Sequence[str] = (), how: str = "left"
+    facts: DataFrame,
+    table: DataFrame,
+    keys: Keys,
+    spread_by: Column | str,
+    also_on: Sequence[str] = (),
+    how: str = "left",
 ) -> DataFrame:
     """Join ``facts`` to a lookup ``table`` on ``keys`` and ``also_on``, salting the hot keys.
 

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from txrisk.functions.clock import period
+from txrisk.functions.clock import on_calendar, period
 from txrisk.operators.skew import lookup, profile_keys
 from txrisk.orders.rules import ORDER_WINDOW
 from txrisk.storage.scratch import materialize
@@ -55,7 +55,7 @@ def suspicious_item_combinations(scored: DataFrame) -> DataFrame:
 
 def _basket_entries(scored: DataFrame) -> DataFrame:
     """Each item of each basket once, and whether any of its orders there was held."""
-    orders = scored.select("address.city", "address.zipcode", "ordertime", "itemid", "decision").dropna()
+    orders = scored.select("address.city", "address.zipcode", on_calendar("ordertime").alias("ordertime"), "itemid", "decision").dropna()
     basket = F.struct("city", "zipcode", period("ordertime", ORDER_WINDOW).alias("window"))
     held = F.bool_or(F.col("decision") != "APPROVE")
     return orders.groupBy(basket.alias("basket"), F.col("itemid").alias("item")).agg(held.alias("flagged"))

@@ -6,18 +6,22 @@ from functools import cached_property
 from pyspark.sql import DataFrame, SparkSession
 
 from txrisk.payments import enrichment, features, lookups, model_alerts, rule_alerts, scoring
+from txrisk.payments.rules import ModelAlertRules, RuleAlertRules, ScoreRules
 from txrisk.sources.tables import read_payments, read_table
 
 
 @dataclass(frozen=True)
 class Feeds:
-    """Payments, lookups, scores and alerts of the tables in ``source``, under the default rules.
+    """Payments, lookups, scores and alerts of the tables in ``source``.
 
     Each is a plan that is built on first use, not a stored result.
     """
 
     spark: SparkSession
     source: str
+    score_rules: ScoreRules = ScoreRules()
+    alert_rules: RuleAlertRules = RuleAlertRules()
+    model_rules: ModelAlertRules = ModelAlertRules()
 
     def table(self, name: str) -> DataFrame:
         """An input table as it landed."""
@@ -49,15 +53,15 @@ class Feeds:
 
     @cached_property
     def scores(self) -> DataFrame:
-        return scoring.score_payments(self.payments, self.profiles, self.devices)
+        return scoring.score_payments(self.payments, self.profiles, self.devices, self.score_rules)
 
     @cached_property
     def rule_alerts(self) -> DataFrame:
-        return rule_alerts.rule_alerts(self.payments, self.profiles, self.devices, self.indicators)
+        return rule_alerts.rule_alerts(self.payments, self.profiles, self.devices, self.indicators, self.alert_rules)
 
     @cached_property
     def comprehensive_alerts(self) -> DataFrame:
-        return model_alerts.comprehensive_alerts(self.payments, self.table("ml_predictions"))
+        return model_alerts.comprehensive_alerts(self.payments, self.table("ml_predictions"), self.model_rules)
 
     @cached_property
     def features(self) -> DataFrame:

@@ -9,14 +9,17 @@ from pyspark.sql import DataFrame, SparkSession
 from txrisk.payments import amounts, behavior, lateness, lookups, model_alerts, reports, rings, travel, velocity
 from txrisk.payments import rule_alerts as rule_feed
 from txrisk.payments.feeds import Feeds
+from txrisk.payments.rules import ModelAlertRules, RuleAlertRules, ScoreRules
 from txrisk.sources.tables import read_payments, read_table
 from txrisk.storage.scratch import output_or_scratch
 from txrisk.storage.table import Table, publish
 
 
-def fraud_scores(spark: SparkSession, source: str, output: str | None = None) -> DataFrame:
+def fraud_scores(
+    spark: SparkSession, source: str, output: str | None = None, rules: ScoreRules = ScoreRules()
+) -> DataFrame:
     """Score every payment and decide to approve, challenge, review or block it."""
-    return publish(Feeds(spark, source).scores, output)
+    return publish(Feeds(spark, source, score_rules=rules).scores, output)
 
 
 def transactions_enriched(spark: SparkSession, source: str, output: str | None = None) -> DataFrame:
@@ -24,14 +27,18 @@ def transactions_enriched(spark: SparkSession, source: str, output: str | None =
     return publish(Feeds(spark, source).enriched, output)
 
 
-def rule_alerts(spark: SparkSession, source: str, output: str | None = None) -> DataFrame:
+def rule_alerts(
+    spark: SparkSession, source: str, output: str | None = None, rules: RuleAlertRules = RuleAlertRules()
+) -> DataFrame:
     """Run the four rule detectors and store their findings as one feed."""
-    return publish(Feeds(spark, source).rule_alerts, output)
+    return publish(Feeds(spark, source, alert_rules=rules).rule_alerts, output)
 
 
-def comprehensive_alerts(spark: SparkSession, source: str, output: str | None = None) -> DataFrame:
+def comprehensive_alerts(
+    spark: SparkSession, source: str, output: str | None = None, rules: ModelAlertRules = ModelAlertRules()
+) -> DataFrame:
     """Raise model, velocity and travel alerts, keyed by alert id."""
-    return publish(Feeds(spark, source).comprehensive_alerts, output)
+    return publish(Feeds(spark, source, model_rules=rules).comprehensive_alerts, output)
 
 
 def ml_features(spark: SparkSession, source: str, output: str | None = None) -> DataFrame:

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from txrisk.functions.clock import MINUTE
 from txrisk.functions.tiers import above, at_least
 from txrisk.operators.records import one_row_each
+from txrisk.operators.skew import lookup, profile_keys
 from txrisk.operators.timeline import along
 from txrisk.payments import travel
 from txrisk.payments.columns import PAYMENT_ID, PAYMENT_ORDER, event_time, with_second
@@ -33,7 +34,11 @@ def ml_enriched_transactions(
     """One row per payment and prediction with a combined risk score. A payment without any keeps one row."""
     measures = ["txn_count_5m", "total_amount_5m", "unique_merchants_1h"]
     measured = _with_activity(payments.select(*travel.TRAVEL_INPUTS, "merchant_id", "amount"), measures)
-    return measured.join(predictions.select(*PREDICTION_IDENTITY).distinct(), PAYMENT_ID, "left").select(
+    distinct = predictions.select(*PREDICTION_IDENTITY).distinct()
+    [retried] = profile_keys(distinct, [PAYMENT_ID], identity=PREDICTION_IDENTITY)
+    paired = lookup(distinct, measured, retried, F.struct(*PREDICTION_IDENTITY), how="right")
+    # A payment with very many predictions is repeated for each salt, and some salts may have drawn none.
+    return paired.where(F.col("model_name").isNotNull() | ~retried.is_hot()).select(
         PAYMENT_ID,
         "user_id",
         "merchant_id",

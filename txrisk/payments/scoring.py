@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from txrisk.functions.clock import period
+from txrisk.functions.numbers import quotient
 from txrisk.functions.tiers import above, at_least, below, first_match
 from txrisk.operators.measures import SUM, Running
 from txrisk.operators.skew import Keys
@@ -40,7 +41,7 @@ def score_point_in_time(
 def score(enriched: DataFrame, rules: ScoreRules = ScoreRules()) -> DataFrame:
     """Score enriched payments row by row. What is unknown adds nothing, and the sum is not capped at 100."""
     device_cases = [(F.col("is_tor"), rules.tor_points), (F.col("is_vpn") | F.col("is_proxy"), rules.vpn_or_proxy_points)]
-    user_risk = F.call_function("div", F.coalesce("user_risk_score", F.lit(0)), F.lit(rules.user_risk_divisor))
+    user_risk = quotient(F.coalesce("user_risk_score", F.lit(0)), rules.user_risk_divisor)
     components = {
         "amount_score": above("amount", rules.amount_above, 0),
         "kyc_score": first_match([(~F.col("kyc_verified"), rules.unverified_points)], 0),

@@ -20,7 +20,7 @@ from pyspark.sql.types import StructType
 
 from txrisk.storage.files import Folder, OwnedFolder
 from txrisk.storage.parallel import together
-from txrisk.storage.scratch import cached, output_or_scratch
+from txrisk.storage.scratch import cached, materialize, output_or_scratch, scratch_scope
 
 # Superseded files stay this many versions longer, for readers that are still at work on them.
 GRACE_VERSIONS = 10
@@ -96,11 +96,16 @@ class Table:
 
     def unseen(self, rows: DataFrame, keys: Sequence[str]) -> DataFrame:
         """Those of ``rows`` whose key the table lacks."""
-        return _matching(rows, self.read(), keys, "left_anti") if self.exists() else rows
+        if not self._current().files:
+            return rows
+        # Looking the rows up first lets Spark broadcast a small batch, instead of shuffling every stored key.
+        rows = materialize(rows)
+        return _matching(rows, _having_keys(self.read(), rows, keys), keys, "left_anti")
 
     def insert_unseen(self, rows: DataFrame, keys: Sequence[str], load: Load | None = None) -> Self:
-        """Add the rows whose key the table lacks. ``rows`` holds each key once."""
-        return self.append(self.unseen(rows, keys), load)
+        """Add all of ``rows`` whose key the table lacks."""
+        with scratch_scope():
+            return self.append(self.unseen(rows, keys), load)
 
     def upsert(self, rows: DataFrame, keys: Sequence[str], load: Load | None = None, keep: Sequence[str] = ()) -> Self:
         """Add ``rows``, which hold each key once. They replace stored rows, except for the columns in ``keep``."""
@@ -132,7 +137,7 @@ class Table:
             self._commit(version, resolve(None, changes), load)
             return self
         with cached(changes):
-            touched, stored = self._files_with(version, lambda rows: _matching(rows, changes, keys, "left_semi"))
+            touched, stored = self._files_with(version, lambda rows: _having_keys(rows, changes, keys))
             merged = resolve(_matching(stored, changes, keys, "left_semi") if touched else None, changes)
             others = _matching(stored, changes, keys, "left_anti")
             _widen(stored.schema, merged.schema)
@@ -225,8 +230,17 @@ def publish_all(spark: SparkSession, tables: Mapping[str, DataFrame], output: st
     return dict(zip(tables, together(spark, writes), strict=True))
 
 
+def _having_keys(stored: DataFrame, rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The stored rows with a key of ``rows``. The keys' ranges let the scan skip most of a table that grows with time."""
+    ranges = rows.agg(*(F.array(F.min(key), F.max(key)) for key in keys)).first()
+    for key, (lowest, highest) in zip(keys, ranges, strict=True):
+        if isinstance(lowest, int | str):
+            stored = stored.where(F.col(key).between(lowest, highest) | F.col(key).isNull())
+    return _matching(stored, rows, keys, "left_semi")
+
+
 def _matching(rows: DataFrame, others: DataFrame, keys: Sequence[str], how: str) -> DataFrame:
-    other_keys = others.select(*(F.col(key).alias(f"_other_{key}") for key in keys))
+    other_keys = others.select(*(F.col(key).alias(f"_other_{key}") for key in keys)).distinct()
     return rows.join(other_keys, reduce(and_, (F.col(key).eqNullSafe(F.col(f"_other_{key}")) for key in keys)), how)
 
 

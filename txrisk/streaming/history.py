@@ -58,7 +58,7 @@ class History:
     last: Table | None = None
 
     def settled_before(self) -> int | None:
-        """The time before which results are final; None until a row has been remembered."""
+        """The time before which results are final; None before the first batch."""
         return self.recent.notes().get("settled_before")
 
     def stored(self) -> DataFrame:
@@ -106,9 +106,8 @@ class History:
     def remember(self, arrivals: DataFrame, load: Load) -> None:
         """Add ``arrivals`` and let go of what has expired. Call it last, when the batch's results are stored."""
         time = F.col(self.time)
-        [newest] = arrivals.agg(F.max(time)).first()
-        if newest is None:
-            return
+        # A row dated in the future must not expire everyone's history.
+        newest = arrivals.where(time <= F.unix_millis(F.current_timestamp())).agg(F.max(time)).first()[0] or 0
         settled = max(moment for moment in (newest - self.lateness, self.settled_before()) if moment is not None)
         expired = time < settled - self.reach - SECOND
         if self.last:

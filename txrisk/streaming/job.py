@@ -5,6 +5,7 @@ import logging
 from collections.abc import Callable
 from dataclasses import dataclass
 from functools import cached_property
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -23,6 +24,14 @@ _PARTITIONS_SETTING = "spark.sql.shuffle.partitions"
 
 log = logging.getLogger(__name__)
 
+Handler = Callable[[DataFrame, Load], object]
+
+
+class _Step(NamedTuple):
+    stream: DataFrame
+    handle: Handler
+    mode: str
+
 
 @dataclass(frozen=True)
 class StreamOptions:
@@ -57,7 +66,7 @@ class StreamJob:
         self.progress = Folder(spark, output_or_scratch(spark, progress))
         self.queries: list[StreamingQuery] = []
         self._tables: dict[str, Table] = {}
-        self._starts: list[Callable[[], StreamingQuery]] = []
+        self._steps: dict[str, _Step] = {}
 
     def table(self, name: str) -> Table:
         """An output table."""
@@ -80,22 +89,12 @@ class StreamJob:
         if not self.progress.exists(name):
             self.progress.create_text(name, json.dumps({"millis": millis}))
 
-    def add(self, name: str, stream: DataFrame, handle: Callable[[DataFrame, Load], object], mode: str = "append") -> None:
+    def add(self, name: str, stream: DataFrame, handle: Handler, mode: str = "append") -> None:
         """Add a query that hands each batch of ``stream`` to ``handle``.
 
         After a failure the last batch comes again, with the same :class:`Load`, which tables take only once.
         """
-
-        def on_batch(batch: DataFrame, number: int) -> None:
-            query_id = batch.sparkSession.sparkContext.getLocalProperty("sql.streaming.queryId")
-            # Counting runs the batch in full exactly once, which its stateful operators need in order to commit.
-            with scratch_scope(), cached(batch):
-                if batch.count() or number == 0:
-                    handle(batch, Load(number, query_id))
-
-        trigger = {"processingTime": self.options.interval} if self.options.interval else {"availableNow": True}
-        writer = stream.writeStream.foreachBatch(on_batch).outputMode(mode).trigger(**trigger)
-        self._starts.append(writer.option("checkpointLocation", f"{self.progress.path}/queries/{name}").start)
+        self._steps[name] = _Step(stream, handle, mode)
 
     def start(self) -> None:
         """Start the queries. Spark fixes their number of state partitions at the first start, and cannot adapt it."""
@@ -103,7 +102,7 @@ class StreamJob:
         if configured is None:
             self.spark.conf.set(_PARTITIONS_SETTING, self.spark.sparkContext.defaultParallelism)
         try:
-            self.queries = [start() for start in self._starts]
+            self.queries = [self._start(name, step) for name, step in self._steps.items()]
         finally:
             if configured is None:
                 self.spark.conf.unset(_PARTITIONS_SETTING)
@@ -124,6 +123,22 @@ class StreamJob:
                 self._run_once()
             self.heartbeat(input_ends())
         self._run_once()
+        for name, step in self._steps.items():
+            # A query that has not seen a file yet has had no batch to create its tables with.
+            if not self.progress.names(f"queries/{name}/commits"):
+                step.handle(self.spark.createDataFrame([], step.stream.schema).limit(0), Load(0, "no input"))
+
+    def _start(self, name: str, step: _Step) -> StreamingQuery:
+        def on_batch(batch: DataFrame, number: int) -> None:
+            query_id = batch.sparkSession.sparkContext.getLocalProperty("sql.streaming.queryId")
+            # Counting runs the batch in full exactly once, which its stateful operators need in order to commit.
+            with scratch_scope(), cached(batch):
+                if batch.count() or number == 0:
+                    step.handle(batch, Load(number, query_id))
+
+        trigger = {"processingTime": self.options.interval} if self.options.interval else {"availableNow": True}
+        writer = step.stream.writeStream.foreachBatch(on_batch).outputMode(step.mode).trigger(**trigger)
+        return writer.option("checkpointLocation", f"{self.progress.path}/queries/{name}").start()
 
     def _run_once(self) -> None:
         self.start()

@@ -51,8 +51,7 @@ class WaitingPredictions:
 
     def remember(self, new: DataFrame, load: Load, history: History) -> None:
         """Keep ``new``, and let go of the predictions from before the payments that ``history`` has settled."""
-        settled = history.settled_before()
-        expired = F.lit(False) if settled is None else F.col("prediction_timestamp") < F.timestamp_millis(F.lit(settled))
+        expired = F.col("prediction_timestamp") < F.timestamp_millis(F.lit(history.settled_before()))
         self._table.delete(expired).append(new.where(~expired), load)
 
 
