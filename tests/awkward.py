@@ -14,11 +14,12 @@ from txrisk.functions.clock import DAY, HOUR, MINUTE, SECOND
 _USERS = [-5, 0, 1, 1, 1, 1, 2, 3, 4, 2**62]
 _DEVICES = [None, "", "phone", "phone", "PHONE", "kiosk", "tablet ", "📱"]
 _ADDRESSES = ["192.0.2.1", "192.0.2.1", "192.0.2.002", "192.0.2.256", "192.0.2.1\n", "2001:db8::1", "", "١.٢.٣.٤"]
-_AMOUNTS = ["-3", "0", "9.99", "9.99", "9.99", "100", "100.01", "500", "500.01", "1000", "1000.01", "5000.01", "10000.01"]
+_AMOUNTS = "-3 0 9.99 9.99 9.99 100 100.01 500 500.01 1000 1000.01 5000.01 10000.01".split()
 _COORDINATES = [None, math.nan, math.inf, 0.0, -0.0, -0.04, 0.08, 0.15, 0.25, 48.85, 48.85, 48.85, -89.95]
 _ERAS = [-T0 - 40 * DAY, -T0, -2555 * DAY + 44 * DAY, -30 * DAY, 0, 0, 0, DAY, 19 * DAY, 30 * DAY, 43 * DAY, 44 * DAY]
-_STEPS = [0, 0, 0, 0, -SECOND, SECOND, 10 * SECOND, MINUTE, 5 * MINUTE, 5 * MINUTE + SECOND, 10 * MINUTE, HOUR, HOUR + SECOND]
-_JSON_VALUES = [None, True, "", "text", "é\n\"", 7, -7, 7.0, 2.675, 1e3, -(2**63), 2**63 - 1, 2**63, [], [1], {}, {"a": None}]
+_STEPS = [seconds * SECOND for seconds in (0, 0, 0, 0, -1, 1, 10, 60, 300, 301, 600, 3600, 3601)]
+_JSON_NUMBERS = [7, -7, 7.0, 2.675, 1e3, -(2**63), 2**63 - 1, 2**63]
+_JSON_VALUES = [None, True, "", "text", "é\n\"", *_JSON_NUMBERS, [], [1], {}, {"a": None}]
 
 
 def awkward_tables(seed: int) -> dict[str, list[dict]]:
@@ -75,7 +76,9 @@ def _payment(random: Random, number: int) -> dict:
 
 
 def _ledger_row(random: Random, paid: dict) -> dict:
-    texts = dict.fromkeys(["merchant_name", "merchant_category", "location", "device_id", "ip_address"], "some, \"text\"")
+    texts = dict.fromkeys(
+        ["merchant_name", "merchant_category", "location", "device_id", "ip_address"], "some, \"text\""
+    )
     return {
         **texts,
         "transaction_id": paid["transaction_id"] + random.choice([0, 0, 1000]),
@@ -111,8 +114,17 @@ def _profile_change(random: Random, number: int) -> dict:
 
 def _sighting(random: Random, number: int) -> dict:
     flags = {flag: random.choice([None, True, False, False]) for flag in ("is_vpn", "is_proxy", "is_tor")}
-    seen = {"last_seen_at": random.choice([None, T0 + _moment(random)]), "risk_level": random.choice([None, "", "HIGH"])}
-    return {"log_offset": number, "device_id": random.choice(_DEVICES), "user_id": random.choice([None, *_USERS]), **flags, **seen}
+    seen = {
+        "last_seen_at": random.choice([None, T0 + _moment(random)]),
+        "risk_level": random.choice([None, "", "HIGH"]),
+    }
+    return {
+        "log_offset": number,
+        "device_id": random.choice(_DEVICES),
+        "user_id": random.choice([None, *_USERS]),
+        **flags,
+        **seen,
+    }
 
 
 def _report(random: Random, number: int) -> dict:
@@ -132,14 +144,19 @@ def _prediction(random: Random, paid: dict) -> dict:
         pick([0.0, 0.1, 0.3, 0.4, 0.6, 0.7, 0.7, 0.8, 0.9, 1.0]),
         paid["created_at"] - T0 + pick([-0.5, 0, 0, 300_000, 300_000.5, 300_001, DAY]),
         model_version=pick(["1", "1", "1.0"]),
-        feature_importance={name: pick([None, math.nan, -0.5, 0.0, 0.5]) for name in random.sample("aAbé", pick([0, 2, 3]))},
+        feature_importance={
+            name: pick([None, math.nan, -0.5, 0.0, 0.5]) for name in random.sample("aAbé", pick([0, 2, 3]))
+        },
         inference_latency_ms=pick([None, -1, 0, 1, 2, 500, 501]),
     )
 
 
 def _order(random: Random, number: int) -> dict:
     pick = random.choice
-    address = {"city": pick(["City_1", "City_1", "City\n1", "city_1", "unknown", None]), "state": pick(["AA", "AA", "Ä", None])}
+    address = {
+        "city": pick(["City_1", "City_1", "City\n1", "city_1", "unknown", None]),
+        "state": pick(["AA", "AA", "Ä", None]),
+    }
     return order(
         number,
         pick([None, *[pick([0, 0, 0, -T0, -T0 - HOUR]) + pick([0, 0, 1, -1, 299_999, 300_000, 20 * MINUTE])] * 9]),
@@ -164,19 +181,41 @@ def _messages(random: Random, number: int) -> list[dict]:
     fields = spoiled({"status": "open", "Owner": None, "émail": "x"})
     documents = {
         "orders": spoiled({**placed, "address": placed["address"] and spoiled(placed["address"])}),
-        "transactions-short": spoiled({"transaction_id": random.randrange(560, 620), "amount": -1.005, "currency": "EUR", "latitude": 3}),
-        "threat-feed": spoiled({"threats": several({"indicator_value": "x", "first_reported_at": T0, "confidence_score": 1})}),
+        "transactions-short": spoiled(
+            {"transaction_id": random.randrange(560, 620), "amount": -1.005, "currency": "EUR", "latitude": 3}
+        ),
+        "threat-feed": spoiled(
+            {"threats": several({"indicator_value": "x", "first_reported_at": T0, "confidence_score": 1})}
+        ),
         "webhook-events": random.choice([spoiled(event), several(event)]),
         "crm-changes": spoiled(
-            {"entity": random.choice(["Case", "Account", "case"]), "record_id": "r", "change_type": "DELETE", "replay_id": 4, "fields": fields}
+            {
+                "entity": random.choice(["Case", "Account", "case"]),
+                "record_id": "r",
+                "change_type": "DELETE",
+                "replay_id": 4,
+                "fields": fields,
+            }
         ),
     }
     rows = []
     for topic, document in documents.items():
         body = json.dumps(document, ensure_ascii=random.random() < 0.5, indent=random.choice([None, 1])).encode()
-        broken = [body[:-1], body + b"]", body + body, body + b",1", b"\xff" + body, b"[" + body + b"]", b"null", b" ", b""]
+        broken = [
+            body[:-1],
+            body + b"]",
+            body + body,
+            body + b",1",
+            b"\xff" + body,
+            b"[" + body + b"]",
+            b"null",
+            b" ",
+            b"",
+        ]
         payload = (FRAME if topic == "orders" else b"") + random.choice([*[body] * 30, b" " + body + b"\n", *broken])
-        rows.append(message(topic, number // 2, random.choice([*[payload] * 30, None, payload[1:]]), partition_id=number % 2))
+        rows.append(
+            message(topic, number // 2, random.choice([*[payload] * 30, None, payload[1:]]), partition_id=number % 2)
+        )
     return rows
 
 
@@ -227,5 +266,7 @@ def _samples(random: Random) -> list[dict]:
                 elif random.random() < 0.1:
                     value = random.choice(choices)
                 entries = random.sample(list({**place, **labels}.items()), len(place) + len(labels))
-                rows.append(sample(name, seconds, random.choice([*[value] * 20, None, math.nan, math.inf]), **dict(entries)))
+                rows.append(
+                    sample(name, seconds, random.choice([*[value] * 20, None, math.nan, math.inf]), **dict(entries))
+                )
     return rows

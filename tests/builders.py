@@ -28,12 +28,23 @@ def instant(millis: float) -> datetime:
 
 def payment(transaction_id: int, at: int = 0, amount: object = 10, **values) -> dict:
     """A payment ``at`` milliseconds after ``T0``."""
-    defaults = {"user_id": 1, "merchant_id": 1, "ip_address": "192.0.2.1", "created_at": T0 + at, "received_at": T0 + at}
+    defaults = {
+        "user_id": 1,
+        "merchant_id": 1,
+        "ip_address": "192.0.2.1",
+        "created_at": T0 + at,
+        "received_at": T0 + at,
+    }
     return {"transaction_id": transaction_id, "amount": Decimal(str(amount)), **defaults, **values}
 
 
 def profile_change(change_seq: int, user_id: int | None = 1, operation: str = "update", **document) -> dict:
-    return {"change_seq": change_seq, "operation_type": operation, "user_id": user_id, "full_document": document or None}
+    return {
+        "change_seq": change_seq,
+        "operation_type": operation,
+        "user_id": user_id,
+        "full_document": document or None,
+    }
 
 
 def prediction(transaction_id: int, probability: float, at: float = 0, **values) -> dict:
@@ -44,14 +55,26 @@ def prediction(transaction_id: int, probability: float, at: float = 0, **values)
 
 def order(log_offset: int, at: int | None = 0, units: float | None = 100.0, city: str | None = "Ash", **values) -> dict:
     defaults = {"orderid": log_offset, "itemid": "pen", "address": {"city": city, "state": "AA", "zipcode": 1}}
-    return {"log_offset": log_offset, "ordertime": None if at is None else T0 + at, "orderunits": units, **defaults, **values}
+    return {
+        "log_offset": log_offset,
+        "ordertime": None if at is None else T0 + at,
+        "orderunits": units,
+        **defaults,
+        **values,
+    }
 
 
 def message(topic: str, log_offset: int, payload: bytes | dict | list | None, partition_id: int = 0) -> dict:
     """A landed message. A payload that is not bytes is written as JSON, and framed on the order topic."""
     if isinstance(payload, dict | list):
         payload = (FRAME if topic == "orders" else b"") + json.dumps(payload).encode()
-    return {"topic": topic, "partition_id": partition_id, "log_offset": log_offset, "record_ts": instant(T0), "payload": payload}
+    return {
+        "topic": topic,
+        "partition_id": partition_id,
+        "log_offset": log_offset,
+        "record_ts": instant(T0),
+        "payload": payload,
+    }
 
 
 def sample(name: str, seconds: float, value: float | None, **labels: str | None) -> dict:

@@ -36,7 +36,7 @@ def assert_same_rows(actual: DataFrame | pa.Table, expected: DataFrame | pa.Tabl
     is_table = isinstance(expected, DataFrame | pa.Table)
     wanted = rows_of(expected) if is_table else sorted(map(_plain, expected), key=_sort_key)
     for found_row, wanted_row in zip(found, wanted, strict=False):
-        assert _close(found_row, wanted_row), f"\nfound  {found_row}\nwanted {wanted_row}\n{len(found)} and {len(wanted)} rows"
+        assert _close(found_row, wanted_row), f"\nfound  {found_row}\nwanted {wanted_row}"
     assert len(found) == len(wanted)
 
 

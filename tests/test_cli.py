@@ -22,7 +22,15 @@ def test_a_report_is_stored_and_shown(spark, source, tmp_path, capsys):
 
 
 def test_a_stream_takes_its_options(spark, source, tmp_path):
-    command = ["order_velocity_alerts_stream", "--source", source, "--output", f"{tmp_path}/out", "--progress", f"{tmp_path}/progress"]
+    command = [
+        "order_velocity_alerts_stream",
+        "--source",
+        source,
+        "--output",
+        f"{tmp_path}/out",
+        "--progress",
+        f"{tmp_path}/progress",
+    ]
     for extra, alerts in (([], 0), (["--flush"], 1)):
         cli.main([*command, *extra, "--show", "0"])
         assert Table(spark, tmp_path / "out/alerts").read().count() == alerts

@@ -38,7 +38,11 @@ def test_reach_is_close_to_the_exact_counts(spark, any_source):
 
 def test_reach_stays_close_for_many_users(spark):
     payments = spark.range(300_000).selectExpr(
-        "id AS transaction_id", "id AS user_id", "1L AS merchant_id", "string(id % 999) AS device_id", "'' AS ip_address",
+        "id AS transaction_id",
+        "id AS user_id",
+        "1L AS merchant_id",
+        "string(id % 999) AS device_id",
+        "'' AS ip_address",
         f"id % 2 * {DAY} AS created_at",
     )
     merchants = spark.sql("SELECT 1L AS merchant_id, 'food' AS merchant_category")
@@ -87,7 +91,10 @@ def test_held_out_labels_do_not_reach_the_model(spark, source, trained):
 
 
 def test_with_one_class_every_payment_gets_its_share(spark, tmp_path):
-    labels = [{"label_id": 1, "transaction_id": 1, "is_fraud": True}, {"label_id": 2, "transaction_id": 2, "is_fraud": False}]
+    labels = [
+        {"label_id": 1, "transaction_id": 1, "is_fraud": True},
+        {"label_id": 2, "transaction_id": 2, "is_fraud": False},
+    ]
     payments = [payment(1), payment(2, 30 * DAY), payment(3)]
     source = land(tmp_path, transactions_raw=payments, profile_changes=[], fraud_labels=labels)
     expected = [(1, "train", True, 1.0), (2, "test", False, 1.0), (3, "unlabelled", None, 1.0)]

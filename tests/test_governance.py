@@ -40,7 +40,10 @@ def stored(spark, tmp_path):
 
 
 def test_each_record_is_either_passed_or_quarantined(spark, source, tmp_path, stored):
-    rules = [QualityRule("small", "amount < 100", ("transactions",)), QualityRule("known", "user_id > 0", ("transactions",))]
+    rules = [
+        QualityRule("small", "amount < 100", ("transactions",)),
+        QualityRule("known", "user_id > 0", ("transactions",)),
+    ]
     assert_same_rows(jobs.quality_gate(spark, source, tmp_path, rules), [("transactions", 3, 2, ["small"])])
     assert_same_rows(stored("transactions/valid").select("transaction_id"), [(1,), (2,)])
     assert_same_rows(stored("counts"), [("transactions", "small", 3, 1), ("transactions", "known", 3, 0)])
@@ -97,7 +100,10 @@ def test_an_export_is_plain_json_and_can_be_fetched_by_user(spark, source, tmp_p
 
 
 def test_the_reconciliation_summary_adds_up_the_findings(spark, awkward, awkward_source, tmp_path, stored):
-    counts = Counter(finding for (finding,) in rows_of(jobs.reconcile_ledger_topic(spark, awkward_source, tmp_path).select("finding")))
+    counts = Counter(
+        finding
+        for (finding,) in rows_of(jobs.reconcile_ledger_topic(spark, awkward_source, tmp_path).select("finding"))
+    )
     size = len(awkward["ledger_transactions"])
     expected = {**counts, "source_rows": size, "delivered_share": (size - counts["missing"]) / size}
     assert stored("summary").first().asDict() == expected

@@ -54,7 +54,10 @@ def test_a_rule_fires_only_after_its_hold(sampled):
 
 def test_critical_silences_medium_and_notifications_repeat(sampled):
     levels = [5] * 4 + [9] * 10 + [5] * 2 + [0]
-    rules = [AlertRule("Hot", severity, Signal("heat"), ">", limit, 0) for severity, limit in (("critical", 8), ("medium", 4))]
+    rules = [
+        AlertRule("Hot", severity, Signal("heat"), ">", limit, 0)
+        for severity, limit in (("critical", 8), ("medium", 4))
+    ]
     episodes = alert_episodes(sampled([sample("heat", 60 * step, level) for step, level in enumerate(levels)]), rules)
     sent = routing.notifications(episodes, routing.RoutingPolicy(repeat_seconds=295))
     assert_same_rows(

@@ -21,7 +21,8 @@ def paid(spark):
 @pytest.fixture
 def lookups(spark):
     def build(changes=(), sightings=()):
-        return PROFILES.latest(frame(spark, "profile_changes", changes)), DEVICES.latest(frame(spark, "device_fingerprints", sightings))
+        profiles = PROFILES.latest(frame(spark, "profile_changes", changes))
+        return profiles, DEVICES.latest(frame(spark, "device_fingerprints", sightings))
 
     return build
 
@@ -66,7 +67,11 @@ def test_stored_profiles_take_changes_in_any_order(spark, tmp_path):
     table = Table(spark, tmp_path)
     loads = [
         [profile_change(5, risk_score=10), profile_change(1, user_id=2, country="BB")],
-        [profile_change(2, risk_score=99, country="AA"), profile_change(6, email=""), profile_change(7, operation="delete")],
+        [
+            profile_change(2, risk_score=99, country="AA"),
+            profile_change(6, email=""),
+            profile_change(7, operation="delete"),
+        ],
     ]
     for changes in loads:
         PROFILES.merge(table, frame(spark, "profile_changes", changes))
@@ -75,19 +80,25 @@ def test_stored_profiles_take_changes_in_any_order(spark, tmp_path):
 
 
 def test_a_trailing_span_includes_both_ends(paid):
-    rows = paid([payment(1, 999), payment(2, 300 * SECOND + 999), payment(3, 301 * SECOND), payment(4, 301 * SECOND + 5)])
+    rows = paid(
+        [payment(1, 999), payment(2, 300 * SECOND + 999), payment(3, 301 * SECOND), payment(4, 301 * SECOND + 5)]
+    )
     assert by_id(velocity.velocity_analysis(rows), "txn_count_5m") == [1, 2, 3, 3]
 
 
 def test_the_two_travel_clocks_differ_within_a_second(paid):
     def trip(user, first_id, duration, longitude):
         ends = [(0, 0.0), (duration, longitude)]
-        return [payment(first_id + n, at, user_id=user, latitude=0.0, longitude=east) for n, (at, east) in enumerate(ends)]
+        return [
+            payment(first_id + n, at, user_id=user, latitude=0.0, longitude=east) for n, (at, east) in enumerate(ends)
+        ]
 
     rows = paid(trip(1, 10, HOUR, 90.0) + trip(2, 20, 400, 90.0) + trip(3, 30, 1, 0.0))
     quarter = math.pi * 6371 / 2
     assert_same_rows(travel.travel_alerts(rows).select("transaction_id", "distance_km"), [(11, quarter), (21, quarter)])
-    assert_same_rows(travel.impossible_travel(rows).select("transaction_id", "velocity_kmh", "severity"), [(11, quarter, "CRITICAL")])
+    assert_same_rows(
+        travel.impossible_travel(rows).select("transaction_id", "velocity_kmh", "severity"), [(11, quarter, "CRITICAL")]
+    )
 
 
 def test_an_equal_amount_ends_an_escalation(paid):
@@ -96,7 +107,13 @@ def test_an_equal_amount_ends_an_escalation(paid):
 
 
 def test_takeover_looks_between_30_days_and_one_day_back(paid):
-    earlier = {1: [], 2: [(2 * DAY, None)], 3: [(30 * DAY, "new")], 4: [(DAY, "new"), (2 * DAY, "old")], 5: [(30 * DAY + SECOND, "new")]}
+    earlier = {
+        1: [],
+        2: [(2 * DAY, None)],
+        3: [(30 * DAY, "new")],
+        4: [(DAY, "new"), (2 * DAY, "old")],
+        5: [(30 * DAY + SECOND, "new")],
+    }
     rows = [payment(user, amount=101, user_id=user, device_id="new") for user in earlier]
     rows += [
         payment(10 * user + n, -age, user_id=user, device_id=device)

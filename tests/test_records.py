@@ -14,7 +14,9 @@ from txrisk.operators.records import flatten, from_messages, rename_fields, rout
 
 
 def test_flatten_reaches_any_depth_and_rejects_clashes(spark):
-    nested = spark.sql("SELECT 1 AS id, named_struct('b', named_struct('c', 2), 'd', cast(NULL AS struct<e: int>)) AS a")
+    nested = spark.sql(
+        "SELECT 1 AS id, named_struct('b', named_struct('c', 2), 'd', cast(NULL AS struct<e: int>)) AS a"
+    )
     flat = flatten(nested)
     assert flat.columns == ["id", "a_b_c", "a_d_e"]
     assert_same_rows(flat, [(1, 2, None)])

@@ -59,8 +59,12 @@ def test_cases_are_flattened_and_gain_columns(spark, tmp_path, alerts):
     table = Table(spark, tmp_path)
     cases.upsert_cases(table, alerts.where("transaction_id < 3"), Load(1))
     for _ in range(2):
-        cases.upsert_cases(table, alerts.where("transaction_id > 1").withColumn("team", F.struct(F.lit("A").alias("name"))), Load(2))
-    assert_same_rows(table.read().select("transaction_id", "team_name", "last_load"), [(1, None, 1), (2, "A", 2), (3, "A", 2)])
+        cases.upsert_cases(
+            table, alerts.where("transaction_id > 1").withColumn("team", F.struct(F.lit("A").alias("name"))), Load(2)
+        )
+    assert_same_rows(
+        table.read().select("transaction_id", "team_name", "last_load"), [(1, None, 1), (2, "A", 2), (3, "A", 2)]
+    )
 
 
 def test_the_crm_keeps_its_own_ids(spark, tmp_path, alerts):
@@ -77,7 +81,9 @@ def test_the_crm_keeps_its_own_ids(spark, tmp_path, alerts):
 def test_audit_documents_are_replaced_whole(spark, tmp_path, source, alerts):
     collection, scores = Table(spark, tmp_path), Feeds(spark, source).scores
     audit.record(collection, scores, alerts, Load(1))
-    audit.record(collection, scores.where("transaction_id = 1").withColumn("decision", F.lit("REVIEW")), alerts.limit(0), Load(2))
+    audit.record(
+        collection, scores.where("transaction_id = 1").withColumn("decision", F.lit("REVIEW")), alerts.limit(0), Load(2)
+    )
     assert Counter(rows_of(collection.read().select("first_load", "last_load"))) == {(1, 1): 5, (1, 2): 1}
     document = json.loads(collection.read().where("last_load = 2").first().document)
     assert list(document) == scores.columns and document["decision"] == "REVIEW"
@@ -104,7 +110,10 @@ def test_a_late_row_joins_its_hour_in_the_lake(spark, tmp_path):
 def test_notification_bodies_hold_the_whole_alert(spark, tmp_path, alerts):
     queue = Table(spark, tmp_path)
     outbox.queue_notifications(queue, alerts, routing_key="night-shift")
-    bodies = {channel: json.loads(body) for channel, body in rows_of(queue.read().where("transaction_id = 1").select("channel", "body"))}
+    bodies = {
+        channel: json.loads(body)
+        for channel, body in rows_of(queue.read().where("transaction_id = 1").select("channel", "body"))
+    }
     assert list(bodies["chat"]) == [*alerts.columns, "text"]
     assert (bodies["pager"]["routing_key"], bodies["pager"]["risk_factors"]) == ("night-shift", ["HIGH_ML_SCORE"])
 
@@ -112,7 +121,9 @@ def test_notification_bodies_hold_the_whole_alert(spark, tmp_path, alerts):
 def test_block_requests_are_full_and_name_each_payment_once(spark, tmp_path):
     queue = Table(spark, tmp_path)
     for end in (3000, 5006):
-        scores = spark.range(end).selectExpr("id AS transaction_id", "70d AS fraud_score", "if(id % 2 = 0, 'BLOCK', 'REVIEW') AS decision")
+        scores = spark.range(end).selectExpr(
+            "id AS transaction_id", "70d AS fraud_score", "if(id % 2 = 0, 'BLOCK', 'REVIEW') AS decision"
+        )
         outbox.queue_block_requests(queue, scores)
     requests = rows_of(queue.read().select("batch_id", "batch_size", "body"))
     assert sorted(number for *_, body in requests for number in json.loads(body)) == list(range(0, 5006, 2))

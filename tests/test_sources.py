@@ -40,7 +40,12 @@ ORDER_PAYLOADS = [
 
 def ledger_row(transaction_id, at, flag="N"):
     created_at = None if at is None else instant(T0 + at)
-    return {"transaction_id": transaction_id, "amount": Decimal("1.50"), "created_at": created_at, "processed_flag": flag}
+    return {
+        "transaction_id": transaction_id,
+        "amount": Decimal("1.50"),
+        "created_at": created_at,
+        "processed_flag": flag,
+    }
 
 
 def test_bad_orders_become_dead_letters_with_their_bytes(spark, tmp_path):
@@ -53,19 +58,27 @@ def test_bad_orders_become_dead_letters_with_their_bytes(spark, tmp_path):
 
 def test_a_webhook_record_is_the_whole_event(spark):
     event = {"event_id": 5, "detail": {"tries": [1, None], "note": "é\n"}}
-    decoded = messages.decode_webhook_bodies(frame(spark, "landed_messages", [message("webhook-events", 1, ["noise", event])]))
+    decoded = messages.decode_webhook_bodies(
+        frame(spark, "landed_messages", [message("webhook-events", 1, ["noise", event])])
+    )
     [(position, event_id, record)] = rows_of(messages.records(decoded).select("position", "event_id", "record"))
     assert (position, event_id, json.loads(record)) == (1, None, event)
 
 
 def test_an_empty_threat_list_is_sound_but_an_error_page_is_not(spark):
     bodies = [{"threats": []}, {"error": "slow down"}, b"<html>"]
-    decoded = messages.decode_threat_responses(frame(spark, "landed_messages", [message("t", n, body) for n, body in enumerate(bodies)]))
-    assert_same_rows(messages.dead_letters(decoded).select("log_offset", "reason"), [(1, "no_threats"), (2, "bad_json")])
+    decoded = messages.decode_threat_responses(
+        frame(spark, "landed_messages", [message("t", n, body) for n, body in enumerate(bodies)])
+    )
+    assert_same_rows(
+        messages.dead_letters(decoded).select("log_offset", "reason"), [(1, "no_threats"), (2, "bad_json")]
+    )
 
 
 def test_captured_tables_and_renaming_are_parameters(spark, awkward_source, tmp_path):
-    unwrapped = jobs.customer_cdc_unwrap(spark, awkward_source, tmp_path, ["customer_db.sessions"], (r".*\.(\w+)", "raw_$1"))
+    unwrapped = jobs.customer_cdc_unwrap(
+        spark, awkward_source, tmp_path, ["customer_db.sessions"], (r".*\.(\w+)", "raw_$1")
+    )
     assert_same_rows(unwrapped.select("destination").distinct(), [("raw_sessions",)])
     assert [folder.name for folder in tmp_path.glob("rows-*/folder=*")] == ["folder=raw_sessions"]
 

@@ -11,7 +11,7 @@ from tests.comparison import assert_same_rows
 from txrisk.storage.files import Folder
 from txrisk.storage.parallel import together
 from txrisk.storage.scratch import materialize, scratch_scope, shared_root
-from txrisk.storage.table import GRACE_VERSIONS, Load, Table
+from txrisk.storage.table import GRACE_VERSIONS, Folders, Load, Table
 
 
 @pytest.fixture
@@ -52,7 +52,9 @@ def test_new_columns_widen_the_table_but_types_cannot_change(table, rows):
 def test_a_write_that_fails_leaves_the_table_as_it_was(table, rows):
     table.replace(rows((1, "a")))
     with pytest.raises(Exception, match="power cut"):
-        table.merge(rows((1, "b")), ["key"], lambda _, new: new.withColumn("text", F.raise_error("power cut").cast("string")))
+        table.merge(
+            rows((1, "b")), ["key"], lambda _, new: new.withColumn("text", F.raise_error("power cut").cast("string"))
+        )
     assert_same_rows(table.read(), [(1, "a")])
 
 
@@ -65,7 +67,7 @@ def test_delete_keeps_undecided_rows_and_compaction_keeps_loads(table, rows):
 
 
 def test_folders_take_any_value(spark, tmp_path, rows):
-    table = Table(spark, tmp_path, folders_by="text")
+    table = Table(spark, tmp_path, Folders("text", "key"))
     table.append(rows((1, "a/b %2F*"), (2, "c d+e"), (3, ""))).upsert(rows((1, "f")), ["key"])
     assert_same_rows(table.read(), [(1, "f"), (2, "c d+e"), (3, "")])
 

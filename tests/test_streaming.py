@@ -75,9 +75,13 @@ def test_history_expires_without_changing_results(tmp_path, awkward, awkward_sou
     paid = sorted(awkward["transactions_raw"], key=lambda row: row["created_at"] + row["transaction_id"] % 5 * SECOND)
     land(tmp_path / "in", ml_predictions=awkward["ml_predictions"])
     for start in range(0, len(paid), 250):
-        alerts = run(jobs.comprehensive_alerts_stream, {"transactions_raw": paid[start : start + 250]}, lateness=5 * SECOND)
+        alerts = run(
+            jobs.comprehensive_alerts_stream, {"transactions_raw": paid[start : start + 250]}, lateness=5 * SECOND
+        )
     check(alerts, "comprehensive_alerts_stream", awkward_source)
-    assert stored("progress/state/recent_payments").where(f"created_at < {paid[-1]['created_at'] - 11 * MINUTE}").isEmpty()
+    assert stored("progress/state/recent_payments").where(
+        f"created_at < {paid[-1]['created_at'] - 11 * MINUTE}"
+    ).isEmpty()
     assert stored("progress/state/last_payments").count() == len({row["user_id"] for row in paid})
 
 
@@ -134,7 +138,9 @@ def test_a_window_waits_five_seconds_and_is_published_once(run, caplog):
 def test_a_flush_waits_for_the_last_file(tmp_path, run):
     land(tmp_path / "in", order_events=[order(n, n) for n in range(3)])
     options = StreamOptions(files_per_batch=1, flush=True)
-    alerts = run(jobs.order_velocity_alerts_stream, {"order_events": [order(n, n) for n in range(3, 6)]}, options=options)
+    alerts = run(
+        jobs.order_velocity_alerts_stream, {"order_events": [order(n, n) for n in range(3, 6)]}, options=options
+    )
     assert_same_rows(alerts.select("order_count"), [(6,)])
 
 
@@ -147,7 +153,11 @@ def test_late_payments_are_left_out_of_their_minute_and_counted(run, stored):
 
 
 def test_a_running_join_lets_go_when_a_heartbeat_passes(spark, tmp_path):
-    source = land(tmp_path, transactions_raw=[payment(1), payment(2)], ml_predictions=[prediction(1, 0.5, 9), prediction(2, 0.5, 11)])
+    source = land(
+        tmp_path,
+        transactions_raw=[payment(1), payment(2)],
+        ml_predictions=[prediction(1, 0.5, 9), prediction(2, 0.5, 11)],
+    )
     job = StreamJob(spark, options=StreamOptions(interval="100 milliseconds"))
     payments.join_predictions(job, job.table("pairs"), *(stream_table(spark, source, name) for name in BOTH), wait=10)
     job.start()
@@ -171,7 +181,11 @@ def test_repeated_orders_are_reported(run, stored):
 
 def test_starting_at_the_latest_offset_skips_what_had_landed(run, stored):
     def bodies(*places):
-        return {"landed_messages": [message("webhook-events", offset, body, partition) for partition, offset, body in places]}
+        return {
+            "landed_messages": [
+                message("webhook-events", offset, body, partition) for partition, offset, body in places
+            ],
+        }
 
     assert run(jobs.webhook_events_ingest, bodies((0, 5, {})), start="latest").isEmpty()
     events = run(jobs.webhook_events_ingest, bodies((0, 5, {}), (0, 6, {}), (1, 0, {}), (1, 1, b"{")), start="latest")

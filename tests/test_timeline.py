@@ -7,9 +7,9 @@ from pyspark.sql import functions as F
 
 from tests.comparison import assert_same_rows
 from txrisk.functions.clock import period
-from txrisk.operators.measures import LAST_KNOWN, MAX, SUM, Previous, Running, RunningDistinct, Span, Trailing
+from txrisk.operators.measures import LAST_KNOWN, MAX, SUM, Previous, Running, RunningDistinct, Seen, Span, Trailing
 from txrisk.operators.ranking import with_position
-from txrisk.operators.skew import MIN_ROWS_SETTING, PARTS_SETTING, lookup, profile_keys
+from txrisk.operators.skew import MAX_PARTS, MIN_ROWS_SETTING, PARTS_SETTING, lookup, profile_keys
 from txrisk.operators.timeline import SLICE, along
 
 ORDER = ["time", "id"]
@@ -79,20 +79,35 @@ def test_previous_values_reach_across_short_slices_and_keep_nulls(check):
     check([Previous(F.col("value"), ["one", "two", "three"])], ["one", "two", "three"], expected)
 
 
-def test_trailing_sums_and_distinct_counts(check):
+def aged(row, peers, youngest, oldest):
+    return [other for other in peers if youngest <= row[2] - other[2] <= oldest]
+
+
+@pytest.mark.parametrize("min_rows", [4, 140], ids=["dense", "sparse"])
+def test_trailing_sums_and_distinct_counts(spark, check, configure, min_rows):
+    """At the higher limit the busy key is still hot, but none of its stretches of time is."""
+    if spark.conf.get(MIN_ROWS_SETTING, None):
+        configure({MIN_ROWS_SETTING: min_rows})
+    sums = {"total": Span(F.col("value"), 10), "older": Span(F.lit(1), 8, until=3)}
+
+    def expected(row, _, peers):
+        tags = [len({other[4] for other in aged(row, peers, 0, back)}) for back in (1, 4)]
+        return sum(values(aged(row, peers, 0, 10))), len(aged(row, peers, 3, 8)), *tags
+
+    check([Trailing("time", sums, {"near": ("tag", 1), "far": ("tag", 4)})], [*sums, "near", "far"], expected)
+
+
+def test_seen_in_a_range(check):
     measures = [
-        Trailing("time", {"total": Span(F.col("value"), 10)}, {"near": ("tag", 1), "far": ("tag", 4)}),
-        Trailing("time", {"same_tag": Span(F.lit(1), 30, until=3)}, per="tag"),
+        Seen({"large": F.col("value") > 6}, "time", back=9, until=1),
+        Seen({"same_tag": F.lit(True)}, "time", back=6, until=3, per=F.col("tag")),
     ]
 
     def expected(row, _, peers):
-        def aged(youngest, oldest):
-            return [other for other in peers if youngest <= row[2] - other[2] <= oldest]
-
-        tags = [len({other[4] for other in aged(0, back)}) for back in (1, 4)]
-        return sum(values(aged(0, 10))), *tags, sum(other[4] == row[4] for other in aged(3, 30))
+        large = any(value > 6 for value in values(aged(row, peers, 1, 9)))
+        return large, any(other[4] == row[4] for other in aged(row, peers, 3, 6))
 
-    check(measures, ["total", "near", "far", "same_tag"], expected)
+    check(measures, ["large", "same_tag"], expected)
 
 
 class SliceNumber:
@@ -125,16 +140,33 @@ def test_a_burst_at_one_instant_is_divided(skewed):
 
 
 def test_lookup_spreads_a_hot_key_over_tasks(spark, skewed, configure):
-    configure({"spark.sql.autoBroadcastJoinThreshold": -1, "spark.sql.adaptive.enabled": False, "spark.sql.shuffle.partitions": 8})
+    configure(
+        {
+            "spark.sql.autoBroadcastJoinThreshold": -1,
+            "spark.sql.adaptive.enabled": False,
+            "spark.sql.shuffle.partitions": 8,
+        },
+    )
     table = spark.range(400).select(F.col("id").alias("key"), (F.col("id") + 1).alias("attribute"))
     [keys] = profile_keys(skewed, ["key"], identity=["id"])
     joined = lookup(skewed, table, keys, "id")
-    assert_same_rows(joined.groupBy("key", "attribute").count(), skewed.join(table, "key", "left").groupBy("key", "attribute").count())
+    assert_same_rows(
+        joined.groupBy("key", "attribute").count(),
+        skewed.join(table, "key", "left").groupBy("key", "attribute").count(),
+    )
     tasks = joined.select("key", F.spark_partition_id().alias("task")).distinct().toArrow().to_pylist()
     assert sum(row["key"] == 0 for row in tasks) > 4
 
 
 def test_positions_break_ties_by_name_with_nulls_last(spark):
-    groups = spark.createDataFrame([(None, 2), ("b", 2), ("a", 1), ("B", 2), ("é", 2), ("z", 9)], "name string, n bigint")
+    groups = spark.createDataFrame(
+        [(None, 2), ("b", 2), ("a", 1), ("B", 2), ("é", 2), ("z", 9)], "name string, n bigint"
+    )
     ranked = with_position(groups, "n", ["name"]).select("name", "position")
     assert_same_rows(ranked, [("z", 1), ("B", 2), ("b", 3), ("é", 4), (None, 5), ("a", 6)])
+
+
+def test_planning_stays_quick_with_the_most_cuts(spark, configure):
+    configure({PARTS_SETTING: MAX_PARTS})
+    ranked = with_position(spark.range(100_000).withColumn("n", F.lit(1)), "n", ["id"])
+    assert ranked.where("position != id + 1").isEmpty()

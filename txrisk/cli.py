@@ -43,7 +43,8 @@ def _parser() -> argparse.ArgumentParser:
     jobs = parser.add_subparsers(dest="job", required=True, metavar="JOB")
     for name, job in JOBS.items():
         description = inspect.getdoc(job)
-        command = jobs.add_parser(name, help=description.splitlines()[0], description=description, argument_default=argparse.SUPPRESS)
+        summary = description.splitlines()[0]
+        command = jobs.add_parser(name, help=summary, description=description, argument_default=argparse.SUPPRESS)
         command.add_argument("--master", default=None, help="Spark master, unless spark-submit supplies it")
         command.add_argument("--show", type=int, default=20, metavar="ROWS", help="rows of the result to print")
         _add_parameters(command, job)
@@ -54,7 +55,9 @@ def _add_parameters(command: argparse.ArgumentParser, job: Job) -> None:
     """An option for each of the job's parameters that is a text or a number."""
     parameters = inspect.signature(job).parameters
     for name, parameter in parameters.items():
-        kinds = (parameter.annotation, type(parameter.default), *(get_args(parameter.annotation) if parameter.default is None else ()))
+        kinds = (parameter.annotation, type(parameter.default))
+        if parameter.default is None:
+            kinds = get_args(parameter.annotation)
         if kind := next((kind for kind in kinds if kind in (str, int, float)), None):
             required = parameter.default is inspect.Parameter.empty
             text = _HELP.get(name, f"default: {parameter.default}")
@@ -64,4 +67,5 @@ def _add_parameters(command: argparse.ArgumentParser, job: Job) -> None:
     if "options" in parameters:
         command.add_argument("--interval", help="keep running with a batch this often, such as '10 seconds'")
         command.add_argument("--files-per-batch", type=int, help="read at most this many files in a batch")
+        command.add_argument("--state-partitions", type=int, help="partitions of a new query's state")
         command.add_argument("--flush", action="store_true", help="the input has ended: publish the open windows too")

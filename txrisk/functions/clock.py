@@ -5,7 +5,8 @@ from datetime import UTC, datetime, timedelta
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from txrisk.functions.numbers import column, quotient
+from txrisk.functions.columns import column
+from txrisk.functions.numbers import quotient
 
 SECOND = 1000
 MINUTE = 60 * SECOND

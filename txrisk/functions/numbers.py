@@ -6,14 +6,10 @@ from typing import NamedTuple
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from txrisk.functions.columns import column
 from txrisk.schemas import MONEY_TOTAL
 
 
-def column(value: Column | str) -> Column:
-    """A column, given as such or by name."""
-    return F.col(value) if isinstance(value, str) else value
-
-
 def quotient(dividend: Column, divisor: Column | int) -> Column:
     """Integer division, towards zero."""
     return F.call_function("div", dividend, F.lit(divisor))

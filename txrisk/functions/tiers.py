@@ -7,7 +7,7 @@ from typing import Any
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from txrisk.functions.numbers import column
+from txrisk.functions.columns import column
 
 Tiers = Sequence[tuple[float, Any]]
 

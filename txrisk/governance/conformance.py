@@ -2,7 +2,7 @@
 
 from collections.abc import Mapping
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -13,8 +13,11 @@ from txrisk.sources.messages import MESSAGE_KEY
 def conform(rows: DataFrame, schema: StructType, defaults: Mapping[str, object] | None = None) -> DataFrame:
     """``rows`` under ``schema``, by name. A missing column gets its default or null, and so never fails a read."""
     defaults, present = defaults or {}, set(rows.columns)
-    values = (F.col(column.name) if column.name in present else F.lit(defaults.get(column.name)) for column in schema)
-    return rows.select(*(value.try_cast(column.dataType).alias(column.name) for value, column in zip(values, schema, strict=True)))
+
+    def value(name: str) -> Column:
+        return F.col(name) if name in present else F.lit(defaults.get(name))
+
+    return rows.select(*(value(column.name).try_cast(column.dataType).alias(column.name) for column in schema))
 
 
 def conform_payments(full: DataFrame, database: DataFrame, short: DataFrame) -> DataFrame:

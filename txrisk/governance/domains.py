@@ -52,7 +52,7 @@ THREAT_REPORTS = Declaration(
 
 
 def violations(records: DataFrame, declaration: Declaration) -> DataFrame:
-    """One row per record and field that breaks ``declaration``. Copies go afterwards, so only violations are shuffled."""
+    """One row per record and field that breaks ``declaration``. Copies go last, so only violations are shuffled."""
 
     def violation(name: str, kind: str) -> Column:
         found = F.col(name).cast("string").alias("found_value")
@@ -62,5 +62,8 @@ def violations(records: DataFrame, declaration: Declaration) -> DataFrame:
         records,
         [F.lit(declaration.source_table).alias("source_table"), F.col(declaration.record_id).alias("record_id")],
         *(F.when(F.col(name).isNull(), violation(name, "missing")) for name in declaration.required),
-        *(F.when(~F.col(name).isin(*codes), violation(name, "not_in_domain")) for name, codes in declaration.codes.items()),
+        *(
+            F.when(~F.col(name).isin(*codes), violation(name, "not_in_domain"))
+            for name, codes in declaration.codes.items()
+        ),
     ).distinct()

@@ -1,4 +1,4 @@
-"""Governance jobs. Each reads its tables from the folder ``source``, leaves them as they are and writes under ``output``."""
+"""Governance jobs. Each reads the tables in ``source``, leaves them as they are and writes under ``output``."""
 
 from collections.abc import Mapping, Sequence
 from functools import partial
@@ -13,7 +13,7 @@ from txrisk.sources import messages
 from txrisk.sources.changes import profile_writes
 from txrisk.sources.tables import read_checked, read_payments, read_table
 from txrisk.storage.parallel import together
-from txrisk.storage.scratch import cached, output_or_scratch, scratch_scope
+from txrisk.storage.scratch import materialize, output_or_scratch, scratch_scope, staged
 from txrisk.storage.table import publish, publish_all
 
 
@@ -26,25 +26,27 @@ def quality_gate(
     """Write ``<subject>/valid``, ``<subject>/quarantine`` and ``counts``, and list the rejected records."""
     output = output_or_scratch(spark, output)
     feeds = Feeds(spark, source)
-    profiles = profile_writes(feeds.table("profile_changes")).dropDuplicates(["change_seq"])
-    subjects = {
-        "transactions": (feeds.payments, "transaction_id"),
-        "ledger": (feeds.table("ledger_transactions"), "transaction_id"),
-        "profiles": (profiles.withColumn("created_at", F.col("full_document.updated_at")), "change_seq"),
-        "scores": (feeds.scores, "transaction_id"),
-    }
+    profiles = profile_writes(feeds.table("profile_changes"))
 
-    def gate(subject: str, records: DataFrame, record_id: str) -> tuple[DataFrame, DataFrame]:
+    def gate(subject: str, records: DataFrame, record_id: str, has_copies: bool) -> tuple[DataFrame, DataFrame]:
         applicable, name = quality.rules_for(subject, rules), F.lit(subject).alias("subject")
-        with cached(records):
-            valid, rejected = quality.split(records, applicable)
-            valid, rejected = publish_all(spark, {"valid": valid, "quarantine": rejected}, f"{output}/{subject}").values()
+        sides = dict(zip(("valid", "quarantine"), quality.split(records, applicable), strict=True))
+        if has_copies:
+            sides = {side: rows.dropDuplicates([record_id]) for side, rows in sides.items()}
+        valid, rejected = publish_all(spark, sides, f"{output}/{subject}").values()
         return (
             rejected.select(name, F.col(record_id).alias("record_id"), "user_id", "failed_rules"),
             quality.rule_counts(valid, rejected, applicable).select(name, "*"),
         )
 
-    gated = together(spark, [partial(gate, subject, *records) for subject, records in subjects.items()])
+    gates = [
+        lambda: gate("transactions", feeds.table("transactions_raw"), "transaction_id", True),
+        lambda: gate("ledger", feeds.table("ledger_transactions"), "transaction_id", False),
+        lambda: gate("profiles", profiles.selectExpr("*", "full_document.updated_at created_at"), "change_seq", True),
+        lambda: gate("scores", materialize(feeds.scores), "transaction_id", False),
+    ]
+    with scratch_scope():
+        gated = together(spark, gates)
     publish(union_all(counts for _, counts in gated), f"{output}/counts")
     return union_all(rejected for rejected, _ in gated)
 
@@ -61,11 +63,12 @@ def conform_transaction_shapes(spark: SparkSession, source: str, output: str | N
     """Write the payments of all three historical shapes as ``payments``, and unreadable messages as ``quarantine``."""
     table = partial(read_table, spark, source)
     short = messages.distinct_messages(table("landed_messages"), messages.SHORT_PAYMENTS_TOPIC)
-    with cached(messages.decode_short_payments(short)) as decoded:
+    with staged(messages.decode_short_payments(short)) as decoded:
         payments = conformance.conform_payments(
             table("transactions_raw"), table("ledger_transactions"), messages.records(decoded)
         )
-        return publish_all(spark, {"payments": payments, "quarantine": messages.dead_letters(decoded)}, output)["payments"]
+        tables = {"payments": payments, "quarantine": messages.dead_letters(decoded)}
+        return publish_all(spark, tables, output)["payments"]
 
 
 def mask_transactions(
@@ -99,10 +102,11 @@ def retention_sweep(
     """Split each dataset in ``policies`` into kept and expired rows, and count both per day."""
     output = output_or_scratch(spark, output)
     feeds = Feeds(spark, source)
+    paid_at = F.timestamp_millis("created_at")
     datasets = {
-        "transactions": lambda: (feeds.table("transactions_raw"), "transaction_id", F.timestamp_millis("created_at")),
-        "alerts": lambda: (feeds.comprehensive_alerts, "alert_id", F.col("alert_timestamp")),
-        "scores": lambda: (feeds.scores, "transaction_id", F.timestamp_millis("created_at")),
+        "transactions": lambda: (feeds.table("transactions_raw"), "transaction_id", paid_at),
+        "alerts": lambda: (materialize(feeds.comprehensive_alerts), "alert_id", F.col("alert_timestamp")),
+        "scores": lambda: (materialize(feeds.scores), "transaction_id", paid_at),
         "predictions": lambda: (feeds.table("ml_predictions"), "transaction_id", F.col("prediction_timestamp")),
     }
 
@@ -110,7 +114,8 @@ def retention_sweep(
         report = retention.sweep(retention.Dataset(*datasets[name]()), policies[name], as_of, f"{output}/{name}")
         return report.select(F.lit(name).alias("dataset"), "*")
 
-    return union_all(together(spark, [partial(sweep, name) for name in policies]))
+    with scratch_scope():
+        return union_all(together(spark, [partial(sweep, name) for name in policies]))
 
 
 def subject_erasure(spark: SparkSession, source: str, output: str | None = None) -> DataFrame:

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from txrisk.operators.records import union_all, whole_row_json
 from txrisk.operators.skew import lookup, profile_keys
 from txrisk.storage.scratch import materialize
-from txrisk.storage.table import Table
+from txrisk.storage.table import Folders, Table
 
 PAYMENT_TABLES = ("transactions_raw", "ledger_transactions")
 PERSONAL_TABLES = (*PAYMENT_TABLES, "profile_changes", "device_fingerprints", "ml_predictions", "fraud_labels")
@@ -24,7 +24,8 @@ class ErasureIncomplete(RuntimeError):
 
 def closed_accounts(profile_changes: DataFrame) -> DataFrame:
     """The ``user_id`` of everyone whose last profile change is a delete."""
-    last = profile_changes.groupBy("user_id").agg(F.max_by(F.col("operation_type") == "delete", "change_seq").alias("closed"))
+    closed = F.max_by(F.col("operation_type") == "delete", "change_seq")
+    last = profile_changes.groupBy("user_id").agg(closed.alias("closed"))
     return last.where(F.col("closed") & F.col("user_id").isNotNull()).select("user_id")
 
 
@@ -73,7 +74,7 @@ class Export:
     """Subjects' records as JSON lines, in a fixed number of folders so that one user's are quick to find."""
 
     def __init__(self, spark: SparkSession, path: str):
-        self._table = Table(spark, path, folders_by="bucket", file_format="json")
+        self._table = Table(spark, path, Folders("bucket", "record_id"), file_format="json")
 
     def write(self, records: DataFrame) -> Self:
         """Replace the export by :meth:`Subjects.records`."""

@@ -2,6 +2,8 @@
 
 from collections.abc import Sequence
 from dataclasses import dataclass
+from functools import reduce
+from operator import and_
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -35,17 +37,18 @@ def rules_for(subject: str, rules: Sequence[QualityRule]) -> list[QualityRule]:
 
 def split(records: DataFrame, rules: Sequence[QualityRule]) -> tuple[DataFrame, DataFrame]:
     """The valid records, and the rejected ones with their ``failed_rules``. A rule that a null leaves open fails."""
-    failures = (F.when(~F.expr(rule.condition).eqNullSafe(True), rule.name) for rule in rules)
-    checked = records.withColumn("failed_rules", F.array_compact(F.array(*failures).cast("array<string>")))
-    passes = F.size("failed_rules") == 0
-    return checked.where(passes).drop("failed_rules"), checked.where(~passes)
+    met = {rule.name: F.expr(rule.condition).eqNullSafe(True) for rule in rules}
+    passes = reduce(and_, met.values(), F.lit(True))
+    failed = F.array(*(F.when(~holds, name) for name, holds in met.items())).cast("array<string>")
+    return records.where(passes), records.where(~passes).withColumn("failed_rules", F.array_compact(failed))
 
 
 def rule_counts(valid: DataFrame, rejected: DataFrame, rules: Sequence[QualityRule]) -> DataFrame:
     """How many records each rule ``checked``, and how many ``failed`` it."""
     records = valid.select(F.lit(None).alias("failed_rules")).unionByName(rejected.select("failed_rules"))
     counts = (
-        F.struct(F.lit(rule.name), F.count("*"), F.count_if(F.array_contains("failed_rules", rule.name))) for rule in rules
+        F.struct(F.lit(rule.name), F.count("*"), F.count_if(F.array_contains("failed_rules", rule.name)))
+        for rule in rules
     )
     layout = "array<struct<rule: string, checked: bigint, failed: bigint>>"
     return records.agg(F.array(*counts).cast(layout).alias("counts")).select(F.inline("counts"))

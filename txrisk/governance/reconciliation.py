@@ -27,7 +27,10 @@ def reconcile(ledger: DataFrame, delivered: DataFrame) -> DataFrame:
     return one_row_each(
         source.join(sink, "transaction_id", "full").fillna(0, ["source_rows", "sink_rows"]),
         ["transaction_id", *measures],
-        *(F.when(holds, F.struct(F.lit(name).alias("finding"))) for name, holds in zip(FINDINGS, conditions, strict=True)),
+        *(
+            F.when(holds, F.struct(F.lit(name).alias("finding")))
+            for name, holds in zip(FINDINGS, conditions, strict=True)
+        ),
     ).select("transaction_id", "finding", *measures)
 
 

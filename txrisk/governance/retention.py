@@ -7,7 +7,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from txrisk.functions.clock import DAY, epoch_millis, utc_date
-from txrisk.storage.scratch import cached
 from txrisk.storage.table import Table, publish
 
 
@@ -45,13 +44,11 @@ def sweep(dataset: Dataset, policy: Policy, as_of: str, output: str) -> DataFram
     millis = F.unix_millis(dataset.time)
     expired = (millis < epoch_millis(as_of) - policy.days * DAY).eqNullSafe(True)
     action = F.when(expired, policy.action).otherwise("keep")
-    with cached(dataset.rows) as rows:
-        if policy.action == "archive":
-            Table(rows.sparkSession, f"{output}/archive").insert_unseen(rows.where(expired), [dataset.key])
-        publish(rows.where(~expired), f"{output}/kept")
-        report = rows.groupBy(action.alias("action"), utc_date(millis).alias("record_date")).agg(
-            F.count("*").alias("row_count"),
-            F.min(dataset.time).alias("oldest"),
-            F.max(dataset.time).alias("newest"),
-        )
-        return publish(report, f"{output}/report")
+    rows = dataset.rows
+    if policy.action == "archive":
+        Table(rows.sparkSession, f"{output}/archive").insert_unseen(rows.where(expired), [dataset.key])
+    publish(rows.where(~expired), f"{output}/kept")
+    report = rows.groupBy(action.alias("action"), utc_date(millis).alias("record_date")).agg(
+        F.count("*").alias("row_count"), F.min(dataset.time).alias("oldest"), F.max(dataset.time).alias("newest")
+    )
+    return publish(report, f"{output}/report")

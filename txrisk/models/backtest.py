@@ -17,7 +17,10 @@ def threshold_backtest(scores: DataFrame, verdicts: DataFrame, step: int = 5, hi
     """
     fraud, honest = F.col("is_fraud"), ~F.col("is_fraud")
     counts = {"flagged": F.count("*"), "true_positives": F.count_if(fraud), "false_positives": F.count_if(honest)}
-    totals = {"amount_saved": F.sum(F.when(fraud, F.col("amount"))), "amount_refused": F.sum(F.when(honest, F.col("amount")))}
+    totals = {
+        "amount_saved": F.sum(F.when(fraud, F.col("amount"))),
+        "amount_refused": F.sum(F.when(honest, F.col("amount"))),
+    }
     level = F.least(F.greatest(F.floor(F.col("fraud_score") / step) * step, F.lit(-step)), F.lit(highest))
     levels = (
         scores.join(verdicts, "transaction_id", "left")

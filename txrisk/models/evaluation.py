@@ -104,7 +104,11 @@ def feature_importance(predictions: DataFrame, threshold: float = ALERT_PROBABIL
     return (
         weights.withColumn("is_top", place == 1)
         .groupBy(*MODEL, "feature")
-        .agg(F.count("*").alias("mentions"), F.avg("weight").alias("mean_weight"), F.count_if("is_top").alias("times_top"))
+        .agg(
+            F.count("*").alias("mentions"),
+            F.avg("weight").alias("mean_weight"),
+            F.count_if("is_top").alias("times_top"),
+        )
     )
 
 

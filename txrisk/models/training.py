@@ -29,6 +29,7 @@ class ForestSettings:
     trees: int = 24
     depth: int = 6
     bins: int = 32
+    min_leaf_rows: int = 3
     seed: int = 7
 
 
@@ -48,10 +49,15 @@ def train(examples: DataFrame, settings: ForestSettings = ForestSettings()) -> P
     size, frauds = rows.agg(F.count("*"), F.count_if(F.col("label") == 1)).first()
     if frauds in (0, size):
         share = frauds / size if size else 0.0
-        return PipelineModel([SQLTransformer(statement=f"SELECT *, double({share}) AS fraud_probability FROM __THIS__")])
+        constant = SQLTransformer(statement=f"SELECT *, double({share}) AS fraud_probability FROM __THIS__")
+        return PipelineModel([constant])
 
     forest = RandomForestClassifier(
-        numTrees=settings.trees, maxDepth=settings.depth, maxBins=settings.bins, minInstancesPerNode=3, seed=settings.seed
+        numTrees=settings.trees,
+        maxDepth=settings.depth,
+        maxBins=settings.bins,
+        minInstancesPerNode=settings.min_leaf_rows,
+        seed=settings.seed,
     )
     # The forest samples by position. A layout that depends on the training rows alone makes it repeatable.
     tasks = max(size // _ROWS_PER_TRAINING_TASK, 8)
@@ -69,4 +75,5 @@ def predict(model: PipelineModel, features: DataFrame) -> DataFrame:
 
 def _numeric(features: DataFrame) -> DataFrame:
     inputs = features.drop(*_NOT_INPUTS).columns
-    return features.withColumns({name: F.coalesce(finite(F.col(name).cast("double")), F.lit(_MISSING)) for name in inputs})
+    numbers = {name: F.coalesce(finite(F.col(name).cast("double")), F.lit(_MISSING)) for name in inputs}
+    return features.withColumns(numbers)

@@ -78,13 +78,14 @@ def alert_episodes(
         raise ValueError(f"Rules can only be evaluated at multiples of {TICK_SECONDS} seconds.")
     interval, second = per_signal(intervals), F.col("tick") * TICK_SECONDS
     met = per_signal([_COMPARISONS[rule.comparison](F.col("value"), rule.threshold) for rule in rules])
+    steps = F.create_map(second, F.lit(1), second + interval, F.lit(-1))
     ends = (
         evaluate(samples, [rule.signal for rule in rules])
         .where(second % interval == 0)
         # Nine decimals, so that the order of a floating-point sum cannot tip a comparison.
         .withColumn("value", F.round("value", 9))
         .where(met)
-        .select("signal", "labels", F.explode(F.create_map(second, F.lit(1), second + interval, F.lit(-1))).alias("at", "step"))
+        .select("signal", "labels", F.explode(steps).alias("at", "step"))
         .groupBy("signal", "labels", "at")
         .agg(F.sum("step").alias("step"))
         .where(F.col("step") != 0)

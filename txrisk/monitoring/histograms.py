@@ -36,7 +36,8 @@ def latency_histograms(payments: DataFrame, predictions: DataFrame) -> DataFrame
 
 def hourly_histogram(rows: DataFrame, metric: str, time: Column, latency: Column, bounds: Sequence[str]) -> DataFrame:
     """Per hour of ``time`` and bound, the rows whose ``latency`` is within it. Both are in milliseconds."""
-    counts = {bound: F.count_if(latency <= int(Decimal(bound) * SECOND)) for bound in bounds} | {UNBOUNDED: F.count("*")}
+    counts = {bound: F.count_if(latency <= int(Decimal(bound) * SECOND)) for bound in bounds}
+    counts[UNBOUNDED] = F.count("*")
     buckets = F.create_map(*(part for bound, count in counts.items() for part in (F.lit(bound), count)))
     hours = rows.groupBy(period_start(time, HOUR).alias("window_start")).agg(buckets.alias("buckets"))
     return hours.select(F.lit(metric).alias("metric"), "window_start", F.explode("buckets").alias("le", "bucket_count"))

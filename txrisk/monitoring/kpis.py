@@ -25,7 +25,8 @@ def business_kpis(scores: DataFrame, alerts: DataFrame, verdicts: DataFrame) ->
         F.when(blocked, _counter("fraud_amount_blocked", value=F.col("amount"))),
         F.when(blocked & fraud, _counter("fraud_amount_saved", value=F.col("amount"))),
     )
-    return of_alerts.unionByName(of_scores).groupBy("kpi_date", "metric", "dimension").agg(money_total("value").alias("value"))
+    counters = of_alerts.unionByName(of_scores).groupBy("kpi_date", "metric", "dimension")
+    return counters.agg(money_total("value").alias("value"))
 
 
 def _counter(metric: str, dimension: Column | str = "all", value: Column | int = 1) -> Column:

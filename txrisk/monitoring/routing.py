@@ -2,8 +2,9 @@
 
 from collections.abc import Mapping
 from dataclasses import dataclass, field
+from itertools import starmap
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from txrisk.functions.tiers import first_match
@@ -43,7 +44,11 @@ def notifications(episodes: DataFrame, policy: RoutingPolicy = RoutingPolicy())
         .where(firing > 0)
     )
     first_due = F.col("start") + policy.wait_seconds
-    first, beyond = (F.greatest(F.ceil((F.col(edge) - first_due) / policy.repeat_seconds), F.lit(0)) for edge in ("at", "until"))
+
+    def sent_before(moment: str) -> Column:
+        return F.greatest(F.ceil((F.col(moment) - first_due) / policy.repeat_seconds), F.lit(0))
+
+    first, beyond = sent_before("at"), sent_before("until")
     repeats = stretches.where(first < beyond).withColumn("repeat_number", F.explode(F.sequence(first, beyond - 1)))
     return repeats.select(
         *route,
@@ -58,7 +63,8 @@ def notifications(episodes: DataFrame, policy: RoutingPolicy = RoutingPolicy())
 def _firing_series(episodes: DataFrame, policy: RoutingPolicy) -> DataFrame:
     """For each moment ``at`` which a group changes, each receiver's number of firing series that are not silenced."""
     severity = F.col("severity")
-    receiver = first_match([(severity == level, name) for level, name in policy.receivers.items()], policy.default_receiver)
+    routes = [(severity == level, name) for level, name in policy.receivers.items()]
+    receiver = first_match(routes, policy.default_receiver)
     names = sorted({*policy.receivers.values(), policy.default_receiver})
     counted = {"silencing": severity == policy.silencing}
     for number, name in enumerate(names):
@@ -72,12 +78,11 @@ def _firing_series(episodes: DataFrame, policy: RoutingPolicy) -> DataFrame:
         .groupBy(*_GROUP, "at")
         .agg(*(F.sum(F.when(kind, F.col("step")).otherwise(0)).alias(name) for name, kind in counted.items()))
     )
-    active = changes.withColumns({name: F.sum(name).over(Window.partitionBy(*_GROUP).orderBy("at")) for name in counted})
-    heard = (
-        F.struct(
-            F.lit(name).alias("receiver"),
-            (F.col(f"loud_{number}") + F.when(F.col("silencing") == 0, F.col(f"quiet_{number}")).otherwise(0)).alias("firing_series"),
-        )
-        for number, name in enumerate(names)
-    )
-    return active.select(*_GROUP, "at", F.inline(F.array(*heard)))
+    so_far = Window.partitionBy(*_GROUP).orderBy("at")
+    active = changes.withColumns({name: F.sum(name).over(so_far) for name in counted})
+
+    def heard(number: int, name: str) -> Column:
+        quiet = F.when(F.col("silencing") == 0, F.col(f"quiet_{number}")).otherwise(0)
+        return F.struct(F.lit(name).alias("receiver"), (F.col(f"loud_{number}") + quiet).alias("firing_series"))
+
+    return active.select(*_GROUP, "at", F.inline(F.array(*starmap(heard, enumerate(names)))))

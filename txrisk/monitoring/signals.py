@@ -3,9 +3,8 @@
 from collections import defaultdict
 from collections.abc import Callable, Collection, Mapping, Sequence
 from dataclasses import dataclass, field
-from functools import partial, reduce
+from functools import partial
 from itertools import starmap
-from operator import and_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -37,7 +36,7 @@ _STEP_OF = {
 
 @dataclass(frozen=True)
 class Signal:
-    """A ``statistic`` of the series of ``metric`` that have ``labels``. For ``ratio``, ``metric`` names a health ratio."""
+    """A ``statistic`` of the series of ``metric`` that have ``labels``, or the ``ratio`` of that name."""
 
     metric: str
     statistic: str = "value"
@@ -92,7 +91,9 @@ def health_ratios(samples: DataFrame) -> DataFrame:
 
 
 def _reading(index: int, signal: Signal) -> Column:
-    selected = reduce(and_, (label(key) == value for key, value in signal.labels.items()), F.col("name") == signal.metric)
+    selected = F.col("name") == signal.metric
+    for key, value in signal.labels.items():
+        selected &= label(key) == value
     return F.when(selected, F.struct(F.lit(index).alias("signal"), F.col(signal.statistic).alias("value")))
 
 

@@ -35,7 +35,8 @@ def components(shared: DataFrame) -> DataFrame:
     for seed in count():
         winner = F.when(F.xxhash64(F.lit(seed), "a") < F.xxhash64(F.lit(seed), "b"), F.col("a")).otherwise(F.col("b"))
         offers = edges.select(F.explode(F.array("a", "b")).alias("node"), winner.alias("into"))
-        merges.append(materialize(offers.groupBy("node").agg(F.min_by("into", F.xxhash64(F.lit(seed), "into")).alias("into"))))
+        best = F.min_by("into", F.xxhash64(F.lit(seed), "into"))
+        merges.append(materialize(offers.groupBy("node").agg(best.alias("into"))))
         merged = _renamed(_renamed(edges, "a", merges[-1]), "b", merges[-1]).where(F.col("a") != F.col("b"))
         edges, remaining = materialize_counted(
             merged.select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).distinct()
@@ -56,12 +57,14 @@ def distances(shared: DataFrame, sources: DataFrame, patience: int = 16, local_r
     """
     shared = shared.select("member", "group")
     members, groups = profile_keys(shared, ["member"], ["group"], identity=["member", "group"])
-    frontier, size = materialize_counted(sources.select("member", F.lit(0).alias("hops"), F.col("member").alias("source")).distinct())
+    starts = sources.select("member", F.lit(0).alias("hops"), F.col("member").alias("source"))
+    frontier, size = materialize_counted(starts.distinct())
     found, recent = [frontier], [frontier]
     for hops in count(1):
         if not size:
             return union_all(found)
-        entered = lookup(shared, frontier, members, "group", how="inner").groupBy("group").agg(F.min("source").alias("source"))
+        exits = lookup(shared, frontier, members, "group", how="inner")
+        entered = exits.groupBy("group").agg(F.min("source").alias("source"))
         neighbours = lookup(shared, entered, groups, "member", how="inner").groupBy("member")
         reached = neighbours.agg(F.lit(hops).alias("hops"), F.min("source").alias("source"))
         # Links go both ways, so a neighbour that was reached before is in one of the last two frontiers.

@@ -1,4 +1,4 @@
-"""The measures that :func:`txrisk.operators.timeline.along` can add: running, previous and trailing values.
+"""The measures that :func:`txrisk.operators.timeline.along` can add: running, previous, trailing and seen values.
 
 Every frame starts at the beginning of its partition. Spark evaluates those in one pass, whereas it recomputes a
 sliding frame for every row.
@@ -16,8 +16,13 @@ from pyspark.sql import functions as F
 
 from txrisk.functions.clock import period
 from txrisk.operators.records import union_all
+from txrisk.operators.skew import lookup, profile_keys
 from txrisk.operators.timeline import KEY, SLICE
 
+# A stretch of time also needs the range before it, so a quarter of its rows are handled twice.
+_RANGES_PER_STRETCH = 4
+_STRETCH = ["_stretch", KEY]
+
 
 class Fold(NamedTuple):
     """An aggregate that can be taken in pieces."""
@@ -121,7 +126,8 @@ class Previous:
         carried = tails.select(KEY, SLICE, F.when(opens_slice, F.reverse(before)).alias("_carried"))
 
         def completed(back: int, name: str) -> Column:
-            return F.when(F.col("_place") > back, F.col(name)).otherwise(F.get("_carried", back - F.col("_place")).value)
+            carried_value = F.get("_carried", back - F.col("_place"))["value"]
+            return F.when(F.col("_place") > back, F.col(name)).otherwise(carried_value)
 
         return (
             self.whole(rows, [SLICE, KEY], order)
@@ -145,8 +151,7 @@ class Trailing:
     """Sums and exact distinct counts over a trailing range of the integer column ``tick``.
 
     Each of ``sums`` is a difference of two running sums, exact for integers and decimals; an empty range gives 0.
-    ``distinct`` gives a column name and how many ticks to look back. With ``per``, a row only sees the rows that
-    share its value of that column.
+    ``distinct`` gives a column name and how many ticks to look back.
 
     A distinct value enters the count at the first of a chain of sightings that are no further apart than the
     range, and leaves when the last of them has dropped out. No set of values is ever built.
@@ -155,46 +160,46 @@ class Trailing:
     tick: str
     sums: Mapping[str, Span] = field(default_factory=dict)
     distinct: Mapping[str, tuple[str, int]] = field(default_factory=dict)
-    per: str | None = None
 
     def whole(self, rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
-        scope = [*keys, self.per] if self.per else keys
         marked = rows.withColumns(self._terms())
         for column in self._distinct_columns():
-            marked = marked.withColumns(self._chain_ends(scope, column))
-        return marked.select(*rows.columns, *self._differences(scope))
+            marked = marked.withColumns(self._chain_ends(keys, column))
+        return marked.select(*rows.columns, *self._differences(keys))
 
     def sliced(self, rows: DataFrame, base: DataFrame, order: Sequence[str]) -> DataFrame:
-        """Measure one row per tick and slice, in stretches of time, so the clock bounds every window partition."""
-        scope = _scope(F.col(self.per) if self.per else None)
-        moment = ["_scope", self.tick, SLICE]
-        stretch = ["_stretch", "_scope"]
-        base = base.withColumn("_scope", scope)
-
+        """Measure a few ranges' worth of time at once, or tick by tick where even that is too much for a task."""
+        length = _RANGES_PER_STRETCH * self._reach()
+        [stretches] = profile_keys(base.withColumn("_stretch", period(self.tick, length)), _STRETCH, identity=order)
+        if stretches.hot_hashes:
+            return rows.join(self._per_moment(base), [KEY, self.tick, SLICE], "left")
+        stretched = self._in_stretches(rows, length).repartition(*_STRETCH)
+        return self._own_stretch(self.whole(stretched, _STRETCH, order), length)
+
+    def _per_moment(self, base: DataFrame) -> DataFrame:
+        """The measures of each tick in each slice. Rows are summed up first, so the clock bounds every window."""
+        moment, length = [KEY, self.tick, SLICE], self._reach()
         totals = [F.sum(term).alias(name) for name, term in self._terms().items()]
-        marks = [self._in_stretches(base.groupBy(*moment).agg(F.count("*").alias("_rows"), *totals))]
+        marks = [self._in_stretches(base.groupBy(*moment).agg(F.count("*").alias("_rows"), *totals), length)]
         for column in self._distinct_columns():
-            sightings = self._in_stretches(base.select(*moment, column).distinct())
-            marks.append(sightings.withColumns(self._chain_ends(stretch, column)).drop(column))
-        per_moment = union_all(marks)
+            sightings = self._in_stretches(base.select(*moment, column).distinct(), length)
+            marks.append(sightings.withColumns(self._chain_ends(_STRETCH, column)).drop(column))
+        summed = union_all(marks)
         if self.distinct:
-            weights = per_moment.drop(*moment, "_stretch").columns
-            per_moment = per_moment.groupBy(*moment, "_stretch").agg(*(F.sum(name).alias(name) for name in weights))
-
-        measured = (
-            per_moment.select(*moment, "_stretch", *self._differences(stretch))
-            .where(F.col("_stretch") == period(self.tick, self._reach()))
-            .drop("_stretch")
-        )
-        return rows.withColumn("_scope", scope).join(measured, moment, "left").drop("_scope")
+            weights = summed.drop(*moment, "_stretch").columns
+            summed = summed.groupBy(*moment, "_stretch").agg(*(F.sum(name).alias(name) for name in weights))
+        return self._own_stretch(summed.select(*moment, "_stretch", *self._differences(_STRETCH)), length)
 
     def _reach(self) -> int:
         return max([span.back for span in self.sums.values()] + [back for _, back in self.distinct.values()] + [1])
 
-    def _in_stretches(self, rows: DataFrame) -> DataFrame:
-        """Each row in its own stretch of time, and again as history for the next."""
-        own = period(self.tick, self._reach())
-        return rows.withColumn("_stretch", F.explode(F.array(own, own + 1)))
+    def _in_stretches(self, rows: DataFrame, length: int) -> DataFrame:
+        """Each row in its own stretch of ``length`` ticks, and again in the next if it is still in range there."""
+        stretches = F.sequence(period(self.tick, length), period(F.col(self.tick) + self._reach(), length))
+        return rows.withColumn("_stretch", F.explode(stretches))
+
+    def _own_stretch(self, rows: DataFrame, length: int) -> DataFrame:
+        return rows.where(F.col("_stretch") == period(self.tick, length)).drop("_stretch")
 
     def _terms(self) -> dict[str, Column]:
         return {f"_enters_{name}": span.value for name, span in self.sums.items()}
@@ -230,6 +235,49 @@ class Trailing:
         return [*sums, *counts]
 
 
+@dataclass(frozen=True)
+class Seen:
+    """For each of ``conditions``, whether a row from ``back`` until ``until`` ticks earlier met it, both included.
+
+    With ``per``, a row only sees the rows that share its value of that expression.
+    """
+
+    conditions: Mapping[str, Column]
+    tick: str
+    back: int
+    until: int
+    per: Column | None = None
+
+    def whole(self, rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
+        tick = F.col(self.tick)
+        earlier = _window(keys, self.per).orderBy(tick).rangeBetween(Window.unboundedPreceding, -self.until)
+        latest = {name: F.max(F.when(met, tick)).over(earlier) for name, met in self.conditions.items()}
+        return rows.withColumns({name: (last >= tick - self.back).eqNullSafe(True) for name, last in latest.items()})
+
+    def sliced(self, rows: DataFrame, base: DataFrame, order: Sequence[str]) -> DataFrame:
+        """With periods as long as the range, a range is the end of one period and the start of the next."""
+        tick, width = F.col(self.tick), self.back - self.until + 1
+        own = period(tick, width)
+
+        def edges(met: Column) -> Column:
+            last, following = (F.when(met & (own == F.col("_period") + ahead), tick) for ahead in (0, 1))
+            return F.struct(F.max(last).alias("last"), F.min(following).alias("following"))
+
+        sightings = (
+            base.withColumn("_period", F.explode(F.array(own - 1, own)))
+            .groupBy(_scope(self.per).alias("_scope"), "_period")
+            .agg(*(edges(met).alias(name) for name, met in self.conditions.items()))
+        )
+        range_start = {"_scope": _scope(self.per), "_period": period(tick - self.back, width)}
+        [starts] = profile_keys(base.withColumns(range_start), list(range_start), identity=order)
+        found = {
+            name: (F.col(name)["last"] >= tick - self.back) | (F.col(name)["following"] <= tick - self.until)
+            for name in self.conditions
+        }
+        joined = lookup(rows.withColumns(range_start), sightings, starts, F.struct(*order))
+        return joined.withColumns({name: seen.eqNullSafe(True) for name, seen in found.items()}).drop(*range_start)
+
+
 def _window(keys: Sequence[str], within: Column | None) -> WindowSpec:
     return Window.partitionBy(*keys) if within is None else Window.partitionBy(*keys, within)
 

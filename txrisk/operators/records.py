@@ -7,7 +7,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DataType, StructType
 
-from txrisk.functions.numbers import column
+from txrisk.functions.columns import column
 from txrisk.functions.strict_json import to_document
 
 

@@ -40,13 +40,18 @@ def part_count(spark: SparkSession) -> int:
     return min(int(parts), MAX_PARTS)
 
 
+def repeatable_sample(rows: DataFrame, identity: Sequence[str], rate: float) -> DataFrame:
+    """About ``rate`` of the rows, drawn by a hash of ``identity``, which Spark pushes below a de-duplication on it."""
+    return rows if rate >= 1 else rows.where(F.xxhash64(*identity) < int(rate * _HASH_RANGE) - _HASH_RANGE // 2)
+
+
 def profile_keys(rows: DataFrame, *groupings: Sequence[str], identity: Sequence[str]) -> list[Keys]:
     """Find the hot values of each grouping, in one pass over a sample of the key columns.
 
     A value is hot if it fills more than one of :func:`part_count` equal parts of ``rows`` and has at least
     ``spark.txrisk.hotKeys.minRows`` rows. So a grouping has at most ``MAX_PARTS`` hot values, whatever the size
-    of the data. The sample is drawn by a hash of ``identity``, which Spark pushes below a de-duplication on it.
-    An input that is too small to hold a hot value, such as most micro-batches, is not read at all.
+    of the data. ``identity`` must tell a group's rows apart. An input that is too small to hold a hot value, such as
+    most micro-batches, is not read at all.
     """
     spark = rows.sparkSession
     parts = part_count(spark)
@@ -54,7 +59,7 @@ def profile_keys(rows: DataFrame, *groupings: Sequence[str], identity: Sequence[
     if _estimated_bytes(rows) < min_rows * _BYTES_PER_ROW:
         return [Keys(tuple(columns), (), parts) for columns in groupings]
     rate = min(_SAMPLED_PER_HOT_KEY / min_rows, 1.0)
-    sample = rows.where(F.xxhash64(*identity) <= int(rate * _HASH_RANGE) - _HASH_RANGE // 2 - 1)
+    sample = repeatable_sample(rows, identity, rate)
 
     # The constant after the groupings counts the whole sample.
     hashes = F.array(*(F.xxhash64(*columns) for columns in groupings), F.lit(0))

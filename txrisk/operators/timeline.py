@@ -11,8 +11,9 @@ from typing import Protocol
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from txrisk.operators.skew import Keys, part_count, profile_keys
-from txrisk.storage.scratch import materialize
+from txrisk.functions.columns import computed_once
+from txrisk.operators.skew import Keys, part_count, profile_keys, repeatable_sample
+from txrisk.storage.scratch import materialize, materialize_counted
 
 KEY = "_key"
 SLICE = "_slice"
@@ -52,8 +53,10 @@ def along_all(rows: DataFrame, order: Sequence[str], *measures: Measure) -> Data
     return _in_slices(rows, F.lit(0), order, part_count(rows.sparkSession), measures)
 
 
-def _in_slices(rows: DataFrame, key: Column, order: Sequence[str], parts: int, measures: Sequence[Measure]) -> DataFrame:
-    base = _with_slice(materialize(rows.withColumn(KEY, key)), order, parts * _CUTS_PER_PART)
+def _in_slices(
+    rows: DataFrame, key: Column, order: Sequence[str], parts: int, measures: Sequence[Measure]
+) -> DataFrame:
+    base = _with_slice(rows.withColumn(KEY, key), order, parts * _CUTS_PER_PART)
     measured = base
     for measure in measures:
         measured = measure.sliced(measured, base, order)
@@ -61,12 +64,17 @@ def _in_slices(rows: DataFrame, key: Column, order: Sequence[str], parts: int, m
 
 
 def _with_slice(rows: DataFrame, order: Sequence[str], cuts: int) -> DataFrame:
-    """Add how many of its key's cuts lie at or before each row, by binary search. ``cuts`` bounds the broadcast."""
+    """Add how many of its key's cuts lie at or before each row, by binary search.
+
+    There are about ``cuts`` of them and never more than twice as many, which bounds the broadcast.
+    """
     position, passed = F.struct(*order), F.col(SLICE)
-    sampled = rows.select(KEY, *order).orderBy(F.xxhash64(KEY, *order)).limit(cuts)
+    rows, size = materialize_counted(rows)
+    sampled = repeatable_sample(rows.select(KEY, *order), [KEY, *order], cuts / max(size, 1)).limit(2 * cuts)
     bounds = sampled.groupBy(KEY).agg(F.sort_array(F.collect_list(position)).alias("_cuts"))
     numbered = rows.join(F.broadcast(materialize(bounds)), KEY, "left").withColumn(SLICE, F.lit(0))
     for bit in reversed(range(cuts.bit_length())):
         reached = F.get("_cuts", passed + (2**bit - 1)) <= position
-        numbered = numbered.withColumn(SLICE, F.when(reached, passed + 2**bit).otherwise(passed))
+        # Each step uses the last one three times, so inlining them would grow the plan exponentially.
+        numbered = numbered.withColumn(SLICE, computed_once(F.when(reached, passed + 2**bit).otherwise(passed)))
     return numbered.drop("_cuts")

@@ -47,7 +47,7 @@ def suspicious_item_combinations(scored: DataFrame) -> DataFrame:
             "item_b",
             together.alias("baskets"),
             (F.col("flagged_baskets") + F.col("flagged").eqNullSafe(True).cast("int")).alias("flagged_baskets"),
-            (together.cast("double") * all_baskets / (F.col("baskets_a").cast("double") * F.col("baskets_b"))).alias("lift"),
+            (together.cast("double") * all_baskets / F.col("baskets_a") / F.col("baskets_b")).alias("lift"),
         )
         .where((F.col("baskets") >= MIN_BASKETS) & (F.col("flagged_baskets") > 0))
     )
@@ -55,8 +55,9 @@ def suspicious_item_combinations(scored: DataFrame) -> DataFrame:
 
 def _basket_entries(scored: DataFrame) -> DataFrame:
     """Each item of each basket once, and whether any of its orders there was held."""
-    orders = scored.select("address.city", "address.zipcode", on_calendar("ordertime").alias("ordertime"), "itemid", "decision").dropna()
-    basket = F.struct("city", "zipcode", period("ordertime", ORDER_WINDOW).alias("window"))
+    window = period(on_calendar("ordertime"), ORDER_WINDOW).alias("window")
+    orders = scored.select("address.city", "address.zipcode", window, "itemid", "decision").dropna()
+    basket = F.struct("city", "zipcode", "window")
     held = F.bool_or(F.col("decision") != "APPROVE")
     return orders.groupBy(basket.alias("basket"), F.col("itemid").alias("item")).agg(held.alias("flagged"))
 

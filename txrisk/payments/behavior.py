@@ -1,11 +1,13 @@
 """Users' habits, and the payments that break them."""
 
+from functools import partial
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from txrisk.functions.clock import DAY, SECOND, day_of_week, hour_of_day, period, tumbling
 from txrisk.functions.numbers import Moments, finite
-from txrisk.operators.measures import Span, Trailing
+from txrisk.operators.measures import Seen
 from txrisk.operators.skew import Keys, lookup
 from txrisk.operators.timeline import along
 from txrisk.payments.amounts import BASELINE_WINDOW, z_magnitude
@@ -21,7 +23,8 @@ def behavior_baseline(payments: DataFrame) -> DataFrame:
     """Amounts, active hours and weekdays, merchants, methods and places per user and 30-day window."""
     latitude, longitude = (F.round(finite(name), 1) for name in ("latitude", "longitude"))
     cells = payments.withColumns({"_latitude": latitude, "_longitude": longitude})
-    place = F.when(F.col("_latitude").isNotNull() & F.col("_longitude").isNotNull(), F.struct("_latitude", "_longitude"))
+    located = F.col("_latitude").isNotNull() & F.col("_longitude").isNotNull()
+    place = F.when(located, F.struct("_latitude", "_longitude"))
     habits = {
         "active_hours": _distinct_small_numbers(hour_of_day("created_at")),
         "active_days_of_week": _distinct_small_numbers(day_of_week("created_at")),
@@ -80,7 +83,7 @@ def behavioral_anomalies(payments: DataFrame, rules: BehaviorRules = BehaviorRul
     """The payments far from their user's previous baseline, and whether the merchant is new to the user."""
     rows = with_second(payments.select(*PAYMENT_ORDER, "user_id", "amount", "merchant_id"))
     [users] = payment_keys(rows, ["user_id"])
-    visits = Trailing("second", {"earlier_visits": Span(F.lit(1), _MEMORY_SECONDS, until=1)}, per="merchant_id")
+    visits = Seen({"visited": F.lit(True)}, "second", _MEMORY_SECONDS, until=1, per=F.col("merchant_id"))
     outsized = F.col("amount") > F.col("baseline_max") * rules.times_previous_maximum
     return (
         with_baseline(along(rows, users, PAYMENT_ORDER, visits), payments, users)
@@ -95,7 +98,7 @@ def behavioral_anomalies(payments: DataFrame, rules: BehaviorRules = BehaviorRul
             F.col("baseline_deviation").alias("stddev_amount"),
             "amount_z_score",
             outsized.alias("is_amount_anomaly"),
-            (F.col("earlier_visits") == 0).alias("is_new_merchant"),
+            (~F.col("visited")).alias("is_new_merchant"),
             F.lit("BEHAVIORAL_ANOMALY").alias("alert_type"),
         )
     )
@@ -107,20 +110,17 @@ def account_takeover(payments: DataFrame, rules: BehaviorRules = BehaviorRules()
     With no such history every device is new. Otherwise an unidentified device, now or then, might be the same one,
     so it raises no alert.
     """
-
-    def settled(condition: Column) -> Span:
-        return Span(condition.cast("int"), _MEMORY_SECONDS, until=_SETTLING_SECONDS + 1)
-
-    every, identified = settled(F.lit(True)), F.col("device_id").isNotNull()
+    settled = partial(Seen, tick="second", back=_MEMORY_SECONDS, until=_SETTLING_SECONDS + 1)
+    paid, identified = F.lit(True), F.col("device_id").isNotNull()
     history = along(
         with_second(payments.select(*PAYMENT_ORDER, "user_id", "amount", "device_id", "ip_address")),
         ["user_id"],
         PAYMENT_ORDER,
-        Trailing("second", {"earlier": every, "unidentified": settled(~identified)}),
-        Trailing("second", {"on_device": every}, per="device_id"),
-        Trailing("second", {"from_address": every}, per="ip_address"),
+        settled({"has_history": paid, "had_unidentified": ~identified}),
+        settled({"known_device": paid}, per=F.col("device_id")),
+        settled({"known_address": paid}, per=F.col("ip_address")),
     )
-    new_device = (F.col("earlier") == 0) | (identified & (F.col("unidentified") == 0) & (F.col("on_device") == 0))
+    new_device = ~F.col("has_history") | (identified & ~F.col("had_unidentified") & ~F.col("known_device"))
     return history.where(new_device & (F.col("amount") > rules.takeover_amount)).select(
         PAYMENT_ID,
         "user_id",
@@ -128,7 +128,7 @@ def account_takeover(payments: DataFrame, rules: BehaviorRules = BehaviorRules()
         "ip_address",
         event_time(),
         F.lit(True).alias("is_new_device"),
-        (F.col("from_address") == 0).alias("is_new_ip"),
+        (~F.col("known_address")).alias("is_new_ip"),
         F.lit("ACCOUNT_TAKEOVER").alias("alert_type"),
     )
 

@@ -51,7 +51,8 @@ def enrich(payments: DataFrame, profiles: DataFrame, reputation: DataFrame) -> D
 def with_card_window(payments: DataFrame) -> DataFrame:
     """Complete ``CARD_GROUP``. Payments without a card have nothing in common, so each is a group of its own."""
     no_card = F.col("card_last_four").isNull()
-    return payments.withColumn("_card_window", F.when(no_card, F.col(PAYMENT_ID)).otherwise(period("created_at", CARD_WINDOW)))
+    window = F.when(no_card, F.col(PAYMENT_ID)).otherwise(period("created_at", CARD_WINDOW))
+    return payments.withColumn("_card_window", window)
 
 
 def with_card_velocity(payments: DataFrame, cards: Keys) -> DataFrame:
@@ -64,4 +65,5 @@ def with_card_velocity(payments: DataFrame, cards: Keys) -> DataFrame:
         Running(SUM, {"card_txn_count": F.lit(1)}),
     )
     has_card = F.col("card_last_four").isNotNull()
-    return counted.withColumns({name: F.when(has_card, F.col(name)) for name in ("card_unique_users", "card_txn_count")})
+    names = ("card_unique_users", "card_txn_count")
+    return counted.withColumns({name: F.when(has_card, F.col(name)) for name in names})

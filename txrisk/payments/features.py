@@ -26,11 +26,12 @@ def ml_features(payments: DataFrame, profiles: DataFrame, weekend_days: Collecti
     """Calendar, profile, velocity, travel and baseline features of every payment."""
     rows = with_second(payments.select(*travel.TRAVEL_INPUTS, "amount", "merchant_id", "ip_address"))
     [users] = payment_keys(rows, ["user_id"])
-    rows = travel.with_movement(along(rows, users, PAYMENT_ORDER, trailing_velocity(_VELOCITY), travel.previous_place()))
-    rows = with_baseline(with_profile(rows, profiles, users), payments, users)
+    rows = along(rows, users, PAYMENT_ORDER, trailing_velocity(_VELOCITY), travel.previous_place())
+    rows = with_baseline(with_profile(travel.with_movement(rows), profiles, users), payments, users)
 
     weekday, lifetime_payments = day_of_week("created_at"), F.col("user_total_txns")
     lifetime_mean = F.col("user_lifetime_amount").cast("double") / lifetime_payments
+    amount_ratio = F.when(lifetime_payments > 0, F.try_divide("amount", lifetime_mean)).otherwise(0.0)
     return rows.select(
         PAYMENT_ID,
         "user_id",
@@ -49,6 +50,6 @@ def ml_features(payments: DataFrame, profiles: DataFrame, weekend_days: Collecti
         F.col("baseline_mean").alias("user_avg_amount"),
         F.col("baseline_deviation").alias("user_stddev_amount"),
         "amount_z_score",
-        F.when(lifetime_payments > 0, F.try_divide("amount", lifetime_mean)).otherwise(0.0).alias("amount_vs_avg_ratio"),
+        amount_ratio.alias("amount_vs_avg_ratio"),
         (F.col("total_amount_1h").cast("double") / F.col("txn_count_1h")).alias("avg_amount_1h"),
     )

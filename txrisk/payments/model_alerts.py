@@ -13,6 +13,7 @@ from txrisk.operators.timeline import along
 from txrisk.payments import travel
 from txrisk.payments.columns import PAYMENT_ID, PAYMENT_ORDER, event_time, with_second
 from txrisk.payments.rules import ModelAlertRules
+from txrisk.payments.travel import IMPOSSIBLE_TRAVEL
 from txrisk.payments.velocity import trailing_columns, trailing_velocity
 
 PREDICTION_WAIT = 5 * MINUTE
@@ -99,14 +100,14 @@ def comprehensive_alerts(
         ),
         F.when(
             travel_severity.isNotNull(),
-            _alert("GEO", travel.IMPOSSIBLE_TRAVEL, travel_severity, rules.travel_alert_score, travel.IMPOSSIBLE_TRAVEL),
+            _alert("GEO", IMPOSSIBLE_TRAVEL, travel_severity, rules.travel_alert_score, IMPOSSIBLE_TRAVEL),
         ),
     )
 
 
 def _with_activity(payments: DataFrame, measures: Sequence[str]) -> DataFrame:
-    rows = along(with_second(payments), ["user_id"], PAYMENT_ORDER, trailing_velocity(measures), travel.previous_place())
-    return travel.with_movement(rows)
+    activity = trailing_velocity(measures), travel.previous_place()
+    return travel.with_movement(along(with_second(payments), ["user_id"], PAYMENT_ORDER, *activity))
 
 
 def _combined_score(rules: ModelAlertRules) -> Column:

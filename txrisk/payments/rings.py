@@ -72,4 +72,5 @@ def link_distance(payments: DataFrame, threat_matches: DataFrame) -> DataFrame:
 
 
 def _shared_devices(payments: DataFrame) -> DataFrame:
-    return graph.shared_memberships(payments.select(F.col("user_id").alias("member"), F.col("device_id").alias("group")))
+    memberships = payments.select(F.col("user_id").alias("member"), F.col("device_id").alias("group"))
+    return graph.shared_memberships(memberships)

@@ -21,8 +21,10 @@ THREAT_INTEL_MATCH = "THREAT_INTEL_MATCH"
 RULE_ALERT_TYPES = (HIGH_RISK_PATTERN, amounts.AMOUNT_ANOMALY, travel.IMPOSSIBLE_TRAVEL, THREAT_INTEL_MATCH)
 
 
-def high_risk_transactions(enriched: DataFrame, rules: RuleAlertRules = RuleAlertRules()) -> DataFrame:
-    """The enriched payments that match a risk pattern. Each factor has a fixed slot, null where it is absent."""
+def high_risk_transactions(
+    enriched: DataFrame, rules: RuleAlertRules = RuleAlertRules(), compact: bool = False
+) -> DataFrame:
+    """The enriched payments that match a risk pattern. Unless ``compact``, an absent factor keeps its slot as null."""
     slots = F.array(*(F.when(holds, name) for name, holds in _risk_factors(rules).items()))
     return enriched.select(
         PAYMENT_ID,
@@ -30,7 +32,7 @@ def high_risk_transactions(enriched: DataFrame, rules: RuleAlertRules = RuleAler
         "amount",
         F.lit(HIGH_RISK_PATTERN).alias("alert_type"),
         _pattern_severity(rules).alias("severity"),
-        slots.alias("risk_factors"),
+        (F.array_compact(slots) if compact else slots).alias("risk_factors"),
         "created_at",
     ).where(F.col("severity").isNotNull())
 
@@ -60,7 +62,8 @@ def rule_alerts(
     rules: RuleAlertRules = RuleAlertRules(),
 ) -> DataFrame:
     """The findings of all four detectors, from one pass over the payments. None suppresses another."""
-    rows = with_card_window(payments.select(*travel.TRAVEL_INPUTS, "amount", "card_last_four", "device_id", "ip_address"))
+    inputs = [*travel.TRAVEL_INPUTS, "amount", "card_last_four", "device_id", "ip_address"]
+    rows = with_card_window(payments.select(*inputs))
     users, cards, devices, addresses = payment_keys(rows, ["user_id"], CARD_GROUP, ["device_id"], ["ip_address"])
     count = Running(SUM, {"txn_count_5m": F.lit(1)}, within=period("created_at", USER_WINDOW))
     rows = along(rows, users, PAYMENT_ORDER, count, amounts.running_sample(), travel.previous_place())

@@ -40,7 +40,10 @@ def score_point_in_time(
 
 def score(enriched: DataFrame, rules: ScoreRules = ScoreRules()) -> DataFrame:
     """Score enriched payments row by row. What is unknown adds nothing, and the sum is not capped at 100."""
-    device_cases = [(F.col("is_tor"), rules.tor_points), (F.col("is_vpn") | F.col("is_proxy"), rules.vpn_or_proxy_points)]
+    device_cases = [
+        (F.col("is_tor"), rules.tor_points),
+        (F.col("is_vpn") | F.col("is_proxy"), rules.vpn_or_proxy_points),
+    ]
     user_risk = quotient(F.coalesce("user_risk_score", F.lit(0)), rules.user_risk_divisor)
     components = {
         "amount_score": above("amount", rules.amount_above, 0),

@@ -10,7 +10,7 @@ from txrisk.sources.tables import read_table
 
 
 def register_views(spark: SparkSession, source: str, names: Iterable[str]) -> None:
-    """Register each of ``names``, an input table or a job. A job that stores its result runs now, into scratch space."""
+    """Register each of ``names``, an input table or a job. A job that stores its result runs at once."""
     for name in names:
         rows = read_table(spark, source, name) if name in TABLES else JOBS[name](spark, source)
         rows.createOrReplaceTempView(name)

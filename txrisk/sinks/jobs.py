@@ -16,7 +16,7 @@ from txrisk.sinks.lake import Lake
 from txrisk.sinks.warehouse import WAREHOUSE_TABLES, TopicTables
 from txrisk.sources.changes import profile_documents
 from txrisk.storage.parallel import together
-from txrisk.storage.scratch import cached, output_or_scratch
+from txrisk.storage.scratch import output_or_scratch, staged
 from txrisk.storage.table import Table, publish
 
 
@@ -24,10 +24,7 @@ def search_index_upsert(spark: SparkSession, source: str, output: str | None = N
     """Index scores and both alert feeds by day, then delete the alerts that investigators have cleared."""
     feeds = Feeds(spark, source)
     indexes = search.open_indexes(spark, output_or_scratch(spark, output))
-    alerts = search.rule_alert_writes(feeds.rule_alerts).unionByName(
-        search.comprehensive_alert_writes(feeds.comprehensive_alerts)
-    )
-    with cached(alerts):
+    with staged(search.alert_writes(feeds.rule_alerts, feeds.comprehensive_alerts)) as alerts:
         search.apply_writes(indexes, search.score_writes(feeds.scores).unionByName(alerts))
         search.apply_writes(indexes, search.cleared(alerts, feeds.verdicts))
     return indexes.read().drop("document")
@@ -117,7 +114,9 @@ def cache_snapshot(spark: SparkSession, source: str, output: str | None = None,
     return publish(cache.snapshot(feeds.scores, documents, epoch_millis(as_of)), output)
 
 
-def ledger_update_merge(spark: SparkSession, source: str, output: str | None = None, as_of: str = "2025-04-27") -> DataFrame:
+def ledger_update_merge(
+    spark: SparkSession, source: str, output: str | None = None, as_of: str = "2025-04-27"
+) -> DataFrame:
     """Store the published payments, then merge in the ledger's corrections and unpublished rows."""
     feeds = Feeds(spark, source)
     target = Table(spark, output_or_scratch(spark, output))

@@ -8,8 +8,8 @@ from pyspark.sql import functions as F
 from txrisk.operators.records import union_all
 from txrisk.sources import changes, messages, polling
 from txrisk.sources.tables import read_table
-from txrisk.storage.scratch import cached, output_or_scratch
-from txrisk.storage.table import Table, publish_all
+from txrisk.storage.scratch import output_or_scratch, staged
+from txrisk.storage.table import Folders, Table, publish_all
 
 
 def ledger_poll(spark: SparkSession, source: str, output: str | None = None) -> DataFrame:
@@ -38,12 +38,13 @@ def customer_cdc_unwrap(
 ) -> DataFrame:
     """Unwrap the captured tables' changes to their new row state, into one folder per destination topic."""
     unwrapped = changes.unwrap_changes(read_table(spark, source, "customer_cdc"), tables, renaming)
-    return Table(spark, output_or_scratch(spark, output), folders_by="destination").replace(unwrapped).read()
+    destinations = Table(spark, output_or_scratch(spark, output), Folders("destination", "log_position"))
+    return destinations.replace(unwrapped).read()
 
 
 def order_messages_decode(spark: SparkSession, source: str, output: str | None = None) -> DataFrame:
     """Store typed orders and dead letters, and return the outcome for every order message."""
-    with cached(messages.decode_orders(_messages(spark, source, messages.ORDERS_TOPIC))) as decoded:
+    with staged(messages.decode_orders(_messages(spark, source, messages.ORDERS_TOPIC))) as decoded:
         tables = {
             "orders": messages.records(decoded, ["schema_id"]),
             "dead_letters": messages.dead_letters(decoded, ["schema_id"]),
@@ -57,7 +58,7 @@ def order_messages_decode(spark: SparkSession, source: str, output: str | None =
 
 def threat_feed_ingest(spark: SparkSession, source: str, output: str | None = None) -> DataFrame:
     """Split the threat service's responses into one record per reported indicator."""
-    with cached(messages.decode_threat_responses(_messages(spark, source, messages.THREAT_TOPIC))) as decoded:
+    with staged(messages.decode_threat_responses(_messages(spark, source, messages.THREAT_TOPIC))) as decoded:
         indicators = messages.position_first(messages.records(decoded))
         tables = {"indicators": indicators, "dead_letters": messages.dead_letters(decoded)}
         return publish_all(spark, tables, output)["indicators"]
@@ -65,7 +66,7 @@ def threat_feed_ingest(spark: SparkSession, source: str, output: str | None = No
 
 def crm_change_ingest(spark: SparkSession, source: str, output: str | None = None) -> DataFrame:
     """Decode the CRM's changes to accounts, contacts and cases."""
-    with cached(messages.decode_crm_changes(_messages(spark, source, messages.CRM_TOPIC))) as decoded:
+    with staged(messages.decode_crm_changes(_messages(spark, source, messages.CRM_TOPIC))) as decoded:
         tables = {"changes": messages.records(decoded), "dead_letters": messages.dead_letters(decoded)}
         return publish_all(spark, tables, output)["changes"]
 

@@ -1,11 +1,11 @@
-"""Independent Spark actions side by side, so that small writes don't leave the cluster idle."""
+"""Keeping the cluster busy during writes that are small, or spread over many folders."""
 
 from collections.abc import Callable, Iterable
 from concurrent.futures import ThreadPoolExecutor
 from contextvars import copy_context
 
 from pyspark import inheritable_thread_target
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 MAX_CONCURRENT_ACTIONS = 8
 
@@ -15,3 +15,13 @@ def together[T](spark: SparkSession, actions: Iterable[Callable[[], T]]) -> list
     with ThreadPoolExecutor(MAX_CONCURRENT_ACTIONS) as pool:
         running = [pool.submit(copy_context().run, inheritable_thread_target(spark)(action)) for action in actions]
     return [action.result() for action in running]
+
+
+def in_even_ranges(rows: DataFrame, *columns: str) -> DataFrame:
+    """Arrange ``rows`` for a write into folders that follow the first of ``columns``.
+
+    A quiet folder gets one file, a busy one is split by the further columns, and every core has files to open.
+    """
+    spark = rows.sparkSession
+    tasks = min(int(spark.conf.get("spark.sql.shuffle.partitions")), 2 * spark.sparkContext.defaultParallelism)
+    return rows.repartitionByRange(tasks, *columns)

@@ -61,9 +61,16 @@ def scratch_scope() -> Iterator[None]:
             folder.discard()
 
 
+@contextmanager
+def staged(rows: DataFrame) -> Iterator[DataFrame]:
+    """:func:`materialize` for the length of a block."""
+    with scratch_scope():
+        yield materialize(rows)
+
+
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
-    """Keep ``rows`` cached for the block. Lost blocks are recomputed from the lineage."""
+    """Keep ``rows`` cached for the block, in their present partitions. Lost ones are recomputed from the lineage."""
     rows.persist()
     try:
         yield rows

@@ -19,8 +19,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from txrisk.storage.files import Folder, OwnedFolder
-from txrisk.storage.parallel import together
-from txrisk.storage.scratch import cached, materialize, output_or_scratch, scratch_scope
+from txrisk.storage.parallel import in_even_ranges, together
+from txrisk.storage.scratch import materialize, output_or_scratch, scratch_scope, staged
 
 # Superseded files stay this many versions longer, for readers that are still at work on them.
 GRACE_VERSIONS = 10
@@ -36,6 +36,13 @@ class Load(NamedTuple):
     writer: str = "batch"
 
 
+class Folders(NamedTuple):
+    """A folder for each value of the column ``by``. The rows of a large one are split into files by ``split_by``."""
+
+    by: str
+    split_by: str
+
+
 @dataclass(frozen=True)
 class _Version:
     number: int = 0
@@ -46,16 +53,13 @@ class _Version:
 
 
 class Table:
-    """A stored table. Writes may bring new columns, which are null in the older rows.
-
-    ``folders_by`` names a column whose values each get a folder of their own.
-    """
+    """A stored table. Writes may bring new columns, which are null in the older rows."""
 
-    def __init__(self, spark: SparkSession, path: str, folders_by: str | None = None, file_format: str = "parquet"):
+    def __init__(self, spark: SparkSession, path: str, folders: Folders | None = None, file_format: str = "parquet"):
         self.spark = spark
         self._format = file_format
         self._folder = Folder(spark, path)
-        self._folders_by = folders_by
+        self._folders = folders
         self._last_used: dict[OwnedFolder, int] = {}
 
     def exists(self) -> bool:
@@ -114,7 +118,8 @@ class Table:
             if stored is None or not keep:
                 return new
             both = new.join(stored.select(*keys, F.struct(*keep).alias("_kept")), list(keys), "left")
-            return both.withColumns({name: F.coalesce(F.col("_kept")[name], name) for name in keep}).select(*new.columns)
+            kept = {name: F.coalesce(F.col("_kept")[name], name) for name in keep}
+            return both.withColumns(kept).select(*new.columns)
 
         return self.merge(rows, keys, replacing, load)
 
@@ -136,7 +141,7 @@ class Table:
         if not version.files:
             self._commit(version, resolve(None, changes), load)
             return self
-        with cached(changes):
+        with staged(changes) as changes:
             touched, stored = self._files_with(version, lambda rows: _having_keys(rows, changes, keys))
             merged = resolve(_matching(stored, changes, keys, "left_semi") if touched else None, changes)
             others = _matching(stored, changes, keys, "left_anti")
@@ -199,8 +204,8 @@ class Table:
         self._discard_superseded(version)
 
     def _write(self, rows: DataFrame, path: str) -> list[str]:
-        if self._folders_by:
-            by_folder = rows.withColumn("folder", F.col(self._folders_by)).hint("rebalance", "folder")
+        if self._folders:
+            by_folder = in_even_ranges(rows, *self._folders).withColumn("folder", F.col(self._folders.by))
             by_folder.write.save(path, self._format, partitionBy="folder")
         else:
             rows.write.save(path, self._format)
@@ -231,7 +236,7 @@ def publish_all(spark: SparkSession, tables: Mapping[str, DataFrame], output: st
 
 
 def _having_keys(stored: DataFrame, rows: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """The stored rows with a key of ``rows``. The keys' ranges let the scan skip most of a table that grows with time."""
+    """The stored rows with a key of ``rows``. Where keys grow with time, their ranges let the scan skip old files."""
     ranges = rows.agg(*(F.array(F.min(key), F.max(key)) for key in keys)).first()
     for key, (lowest, highest) in zip(keys, ranges, strict=True):
         if isinstance(lowest, int | str):

@@ -30,6 +30,10 @@ class Revision(NamedTuple):
     due: DataFrame | None
     identity: Sequence[str]
 
+    def relevant(self, table: DataFrame, key: str) -> DataFrame:
+        """The rows of a side ``table`` that the context can match, so that a small batch does not shuffle them all."""
+        return table if self.due is None else table.join(self.context.select(key).distinct(), key, "left_semi")
+
     def current(self, results: DataFrame) -> DataFrame:
         """The results of the due rows. Those of the others may lack history."""
         if self.due is None:
@@ -83,9 +87,11 @@ class History:
             )
         )
         context = arrivals.unionByName(nearby.drop("_follows")).dropDuplicates(identity)
-        return Revision(context, materialize(due), identity)
+        return Revision(materialize(context), materialize(due), identity)
 
-    def around(self, changed: DataFrame, stored: DataFrame, key: str, reach: int, neighbours: bool = False) -> DataFrame:
+    def around(
+        self, changed: DataFrame, stored: DataFrame, key: str, reach: int, neighbours: bool = False
+    ) -> DataFrame:
         """The ``stored`` rows within ``reach`` of their key's ``changed`` ones, and whether each ``_follows`` a change.
 
         With ``neighbours`` the nearest row on either side counts too. Rows of one second are never separated.
@@ -97,7 +103,8 @@ class History:
         start, end = first - reach, last + reach
         if neighbours:
             nearest = candidates.groupBy(key).agg(
-                F.max(F.when(second < first, second)).alias("_before"), F.min(F.when(second > last, second)).alias("_after")
+                F.max(F.when(second < first, second)).alias("_before"),
+                F.min(F.when(second > last, second)).alias("_after"),
             )
             candidates = lookup(candidates, nearest, keys, self.identity[-1], how="inner")
             start, end = F.least(start, "_before"), F.greatest(end, "_after")

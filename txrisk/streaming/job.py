@@ -20,7 +20,12 @@ from txrisk.storage.table import Load, Table
 WATERMARK_DELAY = 5 * SECOND
 
 _HEARTBEATS = "heartbeats"
-_PARTITIONS_SETTING = "spark.sql.shuffle.partitions"
+_PARTITIONS = "spark.sql.shuffle.partitions"
+_ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+_STORE_SETTINGS = {
+    "spark.sql.streaming.stateStore.providerClass": _ROCKSDB,
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+}
 
 log = logging.getLogger(__name__)
 
@@ -39,11 +44,15 @@ class StreamOptions:
 
     Without an ``interval``, such as ``"10 seconds"``, it reads what is there and stops. ``flush`` then also
     publishes the windows that are still open, for input that has ended.
+
+    Spark fixes ``state_partitions`` at a query's first start and commits each of them in every batch. The default is
+    one per core at most, so set it on a cluster that is going to grow.
     """
 
     interval: str | None = None
     files_per_batch: int | None = None
     flush: bool = False
+    state_partitions: int | None = None
 
 
 class StreamJob:
@@ -67,6 +76,7 @@ class StreamJob:
         self.queries: list[StreamingQuery] = []
         self._tables: dict[str, Table] = {}
         self._steps: dict[str, _Step] = {}
+        self._is_stateful = False
 
     def table(self, name: str) -> Table:
         """An output table."""
@@ -78,6 +88,7 @@ class StreamJob:
 
     def watermarked(self, stream: DataFrame, time: str, delay: int) -> DataFrame:
         """``stream`` with a watermark ``delay`` milliseconds behind the window clock ``time`` and the heartbeats."""
+        self._is_stateful = True
         beats = self._heartbeats.select(window_clock("millis").alias(time), F.lit(True).alias("_beat"))
         merged = stream.unionByName(beats, allowMissingColumns=True).withWatermark(time, interval_text(delay))
         # A filter that did not name the time would be pushed below the watermark, which would miss the beats.
@@ -95,17 +106,24 @@ class StreamJob:
         After a failure the last batch comes again, with the same :class:`Load`, which tables take only once.
         """
         self._steps[name] = _Step(stream, handle, mode)
+        self._is_stateful |= mode != "append"
 
     def start(self) -> None:
-        """Start the queries. Spark fixes their number of state partitions at the first start, and cannot adapt it."""
-        configured = self.spark.conf.get(_PARTITIONS_SETTING, None)
-        if configured is None:
-            self.spark.conf.set(_PARTITIONS_SETTING, self.spark.sparkContext.defaultParallelism)
+        """Start the queries. Each keeps the session settings of this moment."""
+        conf, settings = self.spark.conf, self._state_settings() if self._is_stateful else {}
+        before = {key: conf.get(key, None) for key in settings}
+        self.queries = []
         try:
-            self.queries = [self._start(name, step) for name, step in self._steps.items()]
+            for key, value in settings.items():
+                conf.set(key, value)
+            for name, step in self._steps.items():
+                self.queries.append(self._start(name, step))
         finally:
-            if configured is None:
-                self.spark.conf.unset(_PARTITIONS_SETTING)
+            for key, value in before.items():
+                if value is None:
+                    conf.unset(key)
+                else:
+                    conf.set(key, value)
 
     def stop(self) -> None:
         """Stop the queries. The next start continues after their last complete batch."""
@@ -128,6 +146,12 @@ class StreamJob:
             if not self.progress.names(f"queries/{name}/commits"):
                 step.handle(self.spark.createDataFrame([], step.stream.schema).limit(0), Load(0, "no input"))
 
+    def _state_settings(self) -> dict[str, object]:
+        """RocksDB, in which state may outgrow the heap, unless the session has chosen a store."""
+        conf, cores = self.spark.conf, self.spark.sparkContext.defaultParallelism
+        store = {key: value for key, value in _STORE_SETTINGS.items() if conf.get(key, None) is None}
+        return {**store, _PARTITIONS: self.options.state_partitions or min(int(conf.get(_PARTITIONS)), cores)}
+
     def _start(self, name: str, step: _Step) -> StreamingQuery:
         def on_batch(batch: DataFrame, number: int) -> None:
             query_id = batch.sparkSession.sparkContext.getLocalProperty("sql.streaming.queryId")
@@ -141,15 +165,15 @@ class StreamJob:
         return writer.option("checkpointLocation", f"{self.progress.path}/queries/{name}").start()
 
     def _run_once(self) -> None:
-        self.start()
         try:
+            self.start()
             # Every query is asked in turn, so that one that fails ends the job at once.
             while not all([query.awaitTermination(1) for query in self.queries]):
                 pass
         finally:
             self.stop()
-        operators = (operator for query in self.queries for batch in query.recentProgress for operator in batch.stateOperators)
-        if dropped := sum(operator.numRowsDroppedByWatermark for operator in operators):
+        batches = (batch for query in self.queries for batch in query.recentProgress)
+        if dropped := sum(state.numRowsDroppedByWatermark for batch in batches for state in batch.stateOperators):
             log.warning("%d rows of recent batches came after their window had been published.", dropped)
 
     @cached_property

@@ -283,7 +283,8 @@ def history_replay(
 ) -> DataFrame:
     """Replay each Parquet file of payments in the folder tree ``source`` once, and describe what has been replayed."""
     job = StreamJob(spark, output, progress, options)
-    ingest.replay_files(job, job.table("payments"), stream_files(spark, source, "transactions_raw", options.files_per_batch))
+    archived = stream_files(spark, source, "transactions_raw", options.files_per_batch)
+    ingest.replay_files(job, job.table("payments"), archived)
     job.run()
     return ingest.deliveries(job.table("payments").read())
 

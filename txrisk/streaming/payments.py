@@ -14,7 +14,7 @@ from txrisk.payments.columns import PAYMENT_ID
 from txrisk.payments.enrichment import USER_WINDOW
 from txrisk.payments.model_alerts import PREDICTION_IDENTITY, PREDICTION_WAIT
 from txrisk.sources.tables import distinct_payments
-from txrisk.storage.scratch import cached
+from txrisk.storage.scratch import staged
 from txrisk.storage.table import Load, Table
 from txrisk.streaming.history import DEFAULT_LATENESS, History
 from txrisk.streaming.job import WATERMARK_DELAY, StreamJob
@@ -66,9 +66,10 @@ def score_payments(
     history = user_history(job, USER_WINDOW, lateness, with_last=False)
 
     def handle(batch: DataFrame, load: Load) -> None:
-        with cached(distinct_payments(batch)) as arrivals:
+        with staged(distinct_payments(batch)) as arrivals:
             revision = history.revise(arrivals, scores)
-            scored = scoring.score_point_in_time(revision.context, *read_versions())
+            changes, sightings = map(revision.relevant, read_versions(), ("user_id", "device_id"))
+            scored = scoring.score_point_in_time(revision.context, changes, sightings)
             revision.publish(scores, revision.current(scored), load)
             history.remember(arrivals, load)
 
@@ -80,7 +81,7 @@ def alert_on_travel(job: StreamJob, alerts: Table, payments: DataFrame, lateness
     history = user_history(job, 0, lateness, with_last=True)
 
     def handle(batch: DataFrame, load: Load) -> None:
-        with cached(distinct_payments(batch)) as arrivals:
+        with staged(distinct_payments(batch)) as arrivals:
             revision = history.revise(arrivals, alerts)
             revision.publish(alerts, revision.current(travel.impossible_travel(revision.context)), load)
             history.remember(arrivals, load)
@@ -102,14 +103,16 @@ def raise_comprehensive_alerts(
 
     def handle(batch: DataFrame, load: Load) -> None:
         predicted = side(batch, "prediction")
-        with cached(distinct_payments(side(batch, "payment"))) as arrivals:
+        with staged(distinct_payments(side(batch, "payment"))) as arrivals:
             revision = history.revise(arrivals, alerts, touched=predicted)
             timely = model_alerts.timely_predictions(waiting.including(predicted), revision.context, wait)
-            revision.publish(alerts, revision.current(model_alerts.comprehensive_alerts(revision.context, timely)), load)
+            raised = model_alerts.comprehensive_alerts(revision.context, timely)
+            revision.publish(alerts, revision.current(raised), load)
             history.remember(arrivals, load)
             waiting.remember(predicted, load, history)
 
-    both = side_by_side(payment=payments.select(*travel.TRAVEL_INPUTS), prediction=model_alerts.alarming_predictions(predictions))
+    alarming = model_alerts.alarming_predictions(predictions)
+    both = side_by_side(payment=payments.select(*travel.TRAVEL_INPUTS), prediction=alarming)
     job.add("comprehensive_alerts", both, handle)
 
 
@@ -162,7 +165,8 @@ def join_predictions(
 ) -> None:
     """Pair each payment with the predictions that follow within ``wait``. One that got none comes out alone then."""
     paid = _each_once(job, payments.select(PAYMENT_ID, "user_id", "amount", "created_at"), delay)
-    timed = predictions.select(*PREDICTION_IDENTITY, window_clock(F.unix_millis("prediction_timestamp")).alias("made_at"))
+    made_at = window_clock(F.unix_millis("prediction_timestamp"))
+    timed = predictions.select(*PREDICTION_IDENTITY, made_at.alias("made_at"))
     predicted = job.watermarked(timed, "made_at", delay).distinct().withColumnRenamed(PAYMENT_ID, "predicted_id")
     # Null-safe, because a plain equality would let Spark filter out the heartbeats, which have no id.
     same_payment = F.col(PAYMENT_ID).eqNullSafe(F.col("predicted_id"))
