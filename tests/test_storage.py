@@ -11,7 +11,7 @@ from tests.comparison import assert_same_rows
 from txrisk.storage.files import Folder
 from txrisk.storage.parallel import together
 from txrisk.storage.scratch import materialize, scratch_scope, shared_root
-from txrisk.storage.table import GRACE_VERSIONS, Folders, Load, Table
+from txrisk.storage.table import COMPACT_EVERY, GRACE_VERSIONS, Folders, Load, Table
 
 
 @pytest.fixture
@@ -66,9 +66,17 @@ def test_delete_keeps_undecided_rows_and_compaction_keeps_loads(table, rows):
     assert table.has(Load(2)) and table.notes() == {"cursor": 5}
 
 
+def test_frequent_appends_do_not_pile_up_files(spark, tmp_path, table, rows):
+    for number in range(COMPACT_EVERY + 2):
+        table.append(rows((number, "a")), Load(number))
+    reopened = Table(spark, tmp_path / "a table").read()
+    assert_same_rows(reopened.select("key"), zip(range(COMPACT_EVERY + 2)))
+    assert len(reopened.inputFiles()) == 3
+
+
 def test_folders_take_any_value(spark, tmp_path, rows):
     table = Table(spark, tmp_path, Folders("text", "key"))
-    table.append(rows((1, "a/b %2F*"), (2, "c d+e"), (3, ""))).upsert(rows((1, "f")), ["key"])
+    table.append(rows((1, "a/b %2F*"), (2, "c d+e"), (3, ""))).compact().upsert(rows((1, "f")), ["key"])
     assert_same_rows(table.read(), [(1, "f"), (2, "c d+e"), (3, "")])
 
 

@@ -13,7 +13,7 @@ from txrisk.plans.catalog import JOBS
 from txrisk.sources.tables import stream_table
 from txrisk.storage.files import Folder
 from txrisk.storage.table import Table
-from txrisk.streaming import jobs, payments
+from txrisk.streaming import history, jobs, payments
 from txrisk.streaming.job import StreamJob, StreamOptions
 
 # Longer than the awkward tables' time span, so that no row is ever too late.
@@ -71,7 +71,8 @@ def test_shuffled_input_with_a_restart(awkward, awkward_source, run, name):
     assert check(run(JOBS[name], rest, options=StreamOptions(flush=True), **parameters), name, awkward_source) > 0
 
 
-def test_history_expires_without_changing_results(tmp_path, awkward, awkward_source, run, stored):
+def test_history_expires_without_changing_results(tmp_path, awkward, awkward_source, run, stored, monkeypatch):
+    monkeypatch.setattr(history, "COMPACT_EVERY", 2)
     paid = sorted(awkward["transactions_raw"], key=lambda row: row["created_at"] + row["transaction_id"] % 5 * SECOND)
     land(tmp_path / "in", ml_predictions=awkward["ml_predictions"])
     for start in range(0, len(paid), 250):

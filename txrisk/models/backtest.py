@@ -2,7 +2,7 @@
 
 from collections.abc import Mapping
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from txrisk.models.outcomes import precision, recall
@@ -30,7 +30,7 @@ def threshold_backtest(scores: DataFrame, verdicts: DataFrame, step: int = 5, hi
     # A level that reaches no threshold, so that each is reported even without any scores.
     levels = union_all([levels, scores.sparkSession.range(1).select(F.lit(-step).alias("level"))])
 
-    def reached(name: str):
+    def reached(name: str) -> Column:
         return F.coalesce(F.sum(F.when(F.col("level") >= F.col("threshold"), F.col(name))), F.lit(0))
 
     return (

@@ -8,7 +8,7 @@ that stops halfway leaves the previous version readable. A table has one writer
 import json
 import re
 from collections.abc import Callable, Collection, Mapping, Sequence
-from dataclasses import asdict, dataclass, field
+from dataclasses import asdict, dataclass, field, replace
 from functools import partial, reduce
 from operator import and_
 from typing import Any, NamedTuple, Self
@@ -25,7 +25,10 @@ from txrisk.storage.scratch import materialize, output_or_scratch, scratch_scope
 # Superseded files stay this many versions longer, for readers that are still at work on them.
 GRACE_VERSIONS = 10
 
-_VERSIONS = "_versions"
+# Every so many versions, the files under this size are rewritten together.
+COMPACT_EVERY = 25
+SMALL_FILE_BYTES = 16 * 2**20
+
 _DATA_FILE = re.compile(r".*/(rows-[0-9a-f]{32}/.*)")
 
 
@@ -60,6 +63,7 @@ class Table:
         self._format = file_format
         self._folder = Folder(spark, path)
         self._folders = folders
+        self._known_version = 0
         self._last_used: dict[OwnedFolder, int] = {}
 
     def exists(self) -> bool:
@@ -145,7 +149,7 @@ class Table:
             touched, stored = self._files_with(version, lambda rows: _having_keys(rows, changes, keys))
             merged = resolve(_matching(stored, changes, keys, "left_semi") if touched else None, changes)
             others = _matching(stored, changes, keys, "left_anti")
-            _widen(stored.schema, merged.schema)
+            _check_types(stored.schema, merged.schema)
             self._commit(version, others.unionByName(merged, allowMissingColumns=True), load, retired=touched)
         return self
 
@@ -160,7 +164,12 @@ class Table:
 
     def compact(self) -> Self:
         """Rewrite the many small files that frequent loads leave as few large ones."""
-        return self.replace(self.read().hint("rebalance"))
+        version = self._current()
+        sized = self.spark.read.load(self._paths(version.files), "binaryFile")
+        small = [_relative(path) for (path,) in sized.where(sized.length < SMALL_FILE_BYTES).select("path").collect()]
+        if len(small) > 1:
+            self._commit(version, self._scan(replace(version, files=small)).hint("rebalance"), retired=small)
+        return self
 
     def unused_folders(self) -> list[str]:
         """Folders that no current row lives in. Those of earlier runs are left for their owner to remove."""
@@ -169,18 +178,27 @@ class Table:
         return [f"{self._folder.path}/{name}" for name in names if name not in used]
 
     def _current(self) -> _Version:
-        names = self._folder.names(_VERSIONS)
-        return _Version(**json.loads(self._folder.read_text(f"{_VERSIONS}/{names[-1]}"))) if names else _Version()
+        """Version numbers have no gaps, so the newest is found by probing, without listing them all."""
+        number, stride = self._known_version, 1
+        while stride:
+            if self._folder.exists(_version_file(number + stride)):
+                number, stride = number + stride, stride * 2
+            else:
+                stride //= 2
+        self._known_version = number
+        return _Version(**json.loads(self._folder.read_text(_version_file(number)))) if number else _Version()
+
+    def _paths(self, files: Collection[str]) -> list[str]:
+        return [f"{self._folder.path}/{name}" for name in files]
 
     def _scan(self, version: _Version) -> DataFrame:
-        paths = [f"{self._folder.path}/{name}" for name in version.files]
-        return self.spark.read.load(paths, self._format, StructType.fromJson(version.schema))
+        return self.spark.read.load(self._paths(version.files), self._format, StructType.fromJson(version.schema))
 
     def _files_with(self, version: _Version, pick: Callable[[DataFrame], DataFrame]) -> tuple[list[str], DataFrame]:
         """The files in which ``pick`` finds a row, and all rows of those files."""
         stored, file = self._scan(version), F.col("_metadata.file_path")
         uris = [uri for (uri,) in pick(stored.withColumn("_file", file)).select("_file").distinct().collect()]
-        return [_relative(uri) for uri in uris], stored.where(file.isin(uris))
+        return [_relative(unquote(uri)) for uri in uris], stored.where(file.isin(uris))
 
     def _commit(
         self,
@@ -199,9 +217,11 @@ class Table:
             loads={**base.loads, **({load.writer: load.number} if load else {})},
             notes={**base.notes, **(notes or {})},
         )
-        self._folder.create_text(f"{_VERSIONS}/{version.number:012d}.json", json.dumps(asdict(version)))
+        self._folder.create_text(_version_file(version.number), json.dumps(asdict(version)))
         self._last_used[folder] = version.number
         self._discard_superseded(version)
+        if version.number % COMPACT_EVERY == 0:
+            self.compact()
 
     def _write(self, rows: DataFrame, path: str) -> list[str]:
         if self._folders:
@@ -210,7 +230,7 @@ class Table:
         else:
             rows.write.save(path, self._format)
         written = self.spark.read.load(path, self._format, rows.schema, recursiveFileLookup=True)
-        return [_relative(uri) for uri in written.inputFiles()]
+        return [_relative(unquote(uri)) for uri in written.inputFiles()]
 
     def _discard_superseded(self, version: _Version) -> None:
         used = _folders_of(version.files)
@@ -249,17 +269,25 @@ def _matching(rows: DataFrame, others: DataFrame, keys: Sequence[str], how: str)
     return rows.join(other_keys, reduce(and_, (F.col(key).eqNullSafe(F.col(f"_other_{key}")) for key in keys)), how)
 
 
-def _widen(stored: StructType, incoming: StructType) -> StructType:
+def _check_types(stored: StructType, incoming: StructType) -> None:
     types = {column.name: column.dataType.simpleString() for column in stored}
     for column in incoming:
         found = column.dataType.simpleString()
         if types.get(column.name, found) != found:
             raise ValueError(f"Column {column.name} is stored as {types[column.name]} and cannot take {found}.")
-    return StructType([*stored, *(column for column in incoming if column.name not in types)])
 
 
-def _relative(uri: str) -> str:
-    return _DATA_FILE.fullmatch(unquote(uri)).group(1)
+def _widen(stored: StructType, incoming: StructType) -> StructType:
+    _check_types(stored, incoming)
+    return StructType([*stored, *(column for column in incoming if column.name not in stored.names)])
+
+
+def _version_file(number: int) -> str:
+    return f"_versions/{number:012d}.json"
+
+
+def _relative(path: str) -> str:
+    return _DATA_FILE.fullmatch(path).group(1)
 
 
 def _folders_of(files: Collection[str]) -> set[str]:

@@ -17,7 +17,7 @@ from txrisk.operators.records import union_all
 from txrisk.operators.skew import lookup, profile_keys
 from txrisk.operators.versions import latest_rows
 from txrisk.storage.scratch import materialize
-from txrisk.storage.table import Load, Table
+from txrisk.storage.table import COMPACT_EVERY, Load, Table
 
 # How late a row may be and still meet its full history. Later ones are judged by what is left, and revise nothing old.
 DEFAULT_LATENESS = 3 * DAY
@@ -119,11 +119,13 @@ class History:
         expired = time < settled - self.reach - SECOND
         if self.last:
             leaving = union_all([arrivals, *([self.recent.read()] if self.recent.exists() else [])]).where(expired)
-            self.last.merge(self._newest(leaving), [self.key], self._newest, load)
+            # A key's earlier last rows do no harm, so they are weeded out now and then, not in every batch.
+            self.last.append(self._newest(leaving), load)
+            if load.number and load.number % COMPACT_EVERY == 0:
+                self.last.replace(self._newest(self.last.read()))
         self.recent.append(arrivals.where(~expired), load, notes={"settled_before": settled})
         if load.number:
             self.recent.delete(expired)
 
-    def _newest(self, *frames: DataFrame | None) -> DataFrame:
-        rows = union_all(frame for frame in frames if frame is not None)
+    def _newest(self, rows: DataFrame) -> DataFrame:
         return latest_rows(rows, [self.key], F.struct(self.time, *self.identity))

@@ -8,7 +8,7 @@ Durations are in milliseconds.
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from txrisk.functions.clock import MINUTE, SECOND
+from txrisk.functions.clock import MINUTE, SECOND, on_calendar
 from txrisk.operators.records import from_messages
 from txrisk.orders.reports import decision_summary
 from txrisk.orders.rules import ORDER_WINDOW
@@ -298,4 +298,4 @@ def _last_payment(spark: SparkSession, source: str) -> int:
 
 
 def _newest(rows: DataFrame, millis: str) -> int:
-    return rows.agg(F.max(millis)).first()[0] or 0
+    return rows.agg(F.max(on_calendar(millis))).first()[0] or 0
