@@ -10,6 +10,17 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from txrisk.schemas import TABLES
+from txrisk.specifications import specification, specification_files
+
+# Columns whose form is free. Other tests check their content.
+UNSTATED = {
+    "order_velocity_alerts": ["reason"],
+    "order_velocity_alerts_stream": ["reason"],
+    "webhook_events_ingest": ["record"],
+    "notification_outbox": ["body"],
+    "block_request_batches": ["batch_id", "batch_size", "body"],
+    "cache_snapshot": ["cache_value"],
+}
 
 
 def run_sql(sql: str, source: str | Path) -> pa.Table:
@@ -48,6 +59,17 @@ def assert_meets_sql(result: DataFrame, sql: str, source: str | Path, unstated:
     return actual.num_rows
 
 
+def specification_of(job: str) -> str | None:
+    """The SQL for a job, if it has any. A stream without its own must give what its batch form gives."""
+    files = specification_files()
+    return next((specification(name) for name in (job, job.removesuffix("_stream")) if name in files), None)
+
+
+def assert_meets_specification(result: DataFrame, job: str, source: str) -> int:
+    """:func:`assert_meets_sql` for the result of a job."""
+    return assert_meets_sql(result, specification_of(job), source, UNSTATED.get(job, ()))
+
+
 def _layout(fields: Iterable[pa.Field]) -> list:
     return [(column.name, _type_name(column.type)) for column in fields]
 

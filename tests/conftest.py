@@ -61,8 +61,8 @@ def configure(spark):
 
 @pytest.fixture
 def hot_keys(configure):
-    """Treat keys of a handful of rows as hot, so that small tables take the paths meant for huge ones."""
-    configure({MIN_ROWS_SETTING: 4, PARTS_SETTING: 24})
+    """Make a handful of rows a hot key and broadcast nothing by size, so small tables take the paths of huge ones."""
+    configure({MIN_ROWS_SETTING: 4, PARTS_SETTING: 24, "spark.sql.autoBroadcastJoinThreshold": -1})
 
 
 @pytest.fixture(params=["ordinary", "hot"])

@@ -61,6 +61,8 @@ def test_a_weak_factor_is_listed_but_does_not_flag_a_small_amount(paid, lookups)
     enriched = enrichment.enrich(paid([payment(1, amount=50, device_id="d"), payment(2, amount=50)]), *tables)
     flagged = rule_alerts.high_risk_transactions(enriched).select("transaction_id", "severity", "risk_factors")
     assert_same_rows(flagged, [(1, "LOW", [None, "UNVERIFIED_USER", None, "SUSPICIOUS_DEVICE", None, None, None])])
+    compact = rule_alerts.high_risk_transactions(enriched, compact=True)
+    assert by_id(compact, "risk_factors") == [("UNVERIFIED_USER", "SUSPICIOUS_DEVICE")]
 
 
 def test_stored_profiles_take_changes_in_any_order(spark, tmp_path):

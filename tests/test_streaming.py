@@ -6,8 +6,7 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from tests.builders import T0, land, message, order, payment, prediction
-from tests.comparison import assert_same_rows
-from tests.test_specifications import check
+from tests.comparison import assert_meets_specification, assert_same_rows
 from txrisk.functions.clock import DAY, HOUR, MINUTE, SECOND
 from txrisk.plans.catalog import JOBS
 from txrisk.sources.tables import stream_table
@@ -68,7 +67,8 @@ def test_shuffled_input_with_a_restart(awkward, awkward_source, run, name):
     parameters = {tolerance: CENTURY} if tolerance else {}
     run(JOBS[name], {**awkward, **{table: awkward[table][::2] for table in followed}}, **parameters)
     rest = {table: awkward[table][1::2] for table in followed}
-    assert check(run(JOBS[name], rest, options=StreamOptions(flush=True), **parameters), name, awkward_source) > 0
+    result = run(JOBS[name], rest, options=StreamOptions(flush=True), **parameters)
+    assert assert_meets_specification(result, name, awkward_source) > 0
 
 
 def test_history_expires_without_changing_results(tmp_path, awkward, awkward_source, run, stored, monkeypatch):
@@ -79,7 +79,7 @@ def test_history_expires_without_changing_results(tmp_path, awkward, awkward_sou
         alerts = run(
             jobs.comprehensive_alerts_stream, {"transactions_raw": paid[start : start + 250]}, lateness=5 * SECOND
         )
-    check(alerts, "comprehensive_alerts_stream", awkward_source)
+    assert_meets_specification(alerts, "comprehensive_alerts_stream", awkward_source)
     assert stored("progress/state/recent_payments").where(
         f"created_at < {paid[-1]['created_at'] - 11 * MINUTE}"
     ).isEmpty()

@@ -16,6 +16,7 @@ _HELP = {
     "source": "folder that holds the input tables",
     "output": "where to write",
     "progress": "where the job keeps what it needs to resume",
+    "as_of": "the moment that the run is for, like 2025-04-26T00:00Z",
 }
 
 
@@ -59,7 +60,8 @@ def _add_parameters(command: argparse.ArgumentParser, job: Job) -> None:
         if parameter.default is None:
             kinds = get_args(parameter.annotation)
         if kind := next((kind for kind in kinds if kind in (str, int, float)), None):
-            required = parameter.default is inspect.Parameter.empty
+            # A scheduled run must say which moment it is for.
+            required = parameter.default is inspect.Parameter.empty or name == "as_of"
             text = _HELP.get(name, f"default: {parameter.default}")
             command.add_argument(f"--{name.replace('_', '-')}", type=kind, required=required, help=text)
     if "output" not in parameters:

@@ -1,5 +1,6 @@
 WITH alerts AS (
-    SELECT *, alert_timestamp::DATE AS kpi_date FROM ${comprehensive_alerts} LEFT JOIN ${verdicts} USING (transaction_id)
+    SELECT *, alert_timestamp::DATE AS kpi_date
+    FROM ${comprehensive_alerts} LEFT JOIN ${verdicts} USING (transaction_id)
 ), scores AS (
     SELECT *, epoch_ms(created_at)::DATE AS kpi_date FROM ${fraud_scores} LEFT JOIN ${verdicts} USING (transaction_id)
 ), parts (kpi_date, metric, dimension, part) AS (

@@ -15,7 +15,8 @@ WITH episodes AS MATERIALIZED (
            max(resolved_at) AS incident_end
     FROM episodes e
     ASOF JOIN starts s
-           ON s.alert_name = e.alert_name AND s.cluster = e.cluster AND s.service = e.service AND firing_at >= incident_start
+           ON s.alert_name = e.alert_name AND s.cluster = e.cluster AND s.service = e.service
+                AND firing_at >= incident_start
     GROUP BY ALL
 ), sent AS (
     SELECT *, unnest(range(incident_start + INTERVAL 10 SECOND, incident_end, INTERVAL 12 HOUR)) AS notified_at

@@ -7,10 +7,12 @@ WITH readings (metric, statistic, tags, tick, value) AS (
     -- "side" is the sign that the value minus the threshold must have.
     VALUES ('KafkaBrokerDown', 'critical', 30, 'up', 'value', 'job=kafka-brokers', 0, 0, 1),
            ('HighFraudAlertRate', 'critical', 30, 'fraud_alerts_total', 'rate', NULL, 1, 100, 5),
-           ('CriticalFraudAlertsSpike', 'critical', 30, 'fraud_alerts_total', 'increase', 'severity=CRITICAL', 1, 50, 2),
+           ('CriticalFraudAlertsSpike', 'critical', 30, 'fraud_alerts_total', 'increase', 'severity=CRITICAL', 1, 50,
+                2),
            ('HighStreamProcessingLag', 'critical', 30, 'kafka_consumer_lag', 'value', NULL, 1, 10000, 5),
            ('KafkaConnectorFailed', 'critical', 30, 'kafka_connect_connector_status', 'value', 'state=FAILED', 1, 0, 1),
-           ('HighTransactionLatency', 'high', 60, 'transaction_processing_duration_seconds_bucket', 'p99', NULL, 1, 0.5, 5),
+           ('HighTransactionLatency', 'high', 60, 'transaction_processing_duration_seconds_bucket', 'p99', NULL, 1,
+                0.5, 5),
            ('HighMLInferenceLatency', 'high', 60, 'ml_inference_duration_seconds_bucket', 'p95', NULL, 1, 0.2, 5),
            ('SchemaRegistryDown', 'high', 60, 'up', 'value', 'job=schema-registry', 0, 0, 2),
            ('HighErrorRate', 'high', 60, 'scoring_errors_total', 'rate', NULL, 1, 10, 5),

@@ -16,7 +16,8 @@ WITH bounded AS (
     WINDOW histogram AS (PARTITION BY name, tags, tick)
 ), estimates AS (
     SELECT *, if(isinf(bound), highest,
-                 lower_bound + (bound - lower_bound) * (q * observations / 100 - below) / nullif(n - below, 0)) AS estimate
+                 lower_bound + (bound - lower_bound) * (q * observations / 100 - below) / nullif(n - below,
+                      0)) AS estimate
     FROM (SELECT *, unnest([95, 99]) AS q FROM placed)
     WHERE observations > 0 AND highest IS NOT NULL AND 100 * n >= q * observations
 )

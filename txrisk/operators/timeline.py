@@ -11,7 +11,6 @@ from typing import Protocol
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from txrisk.functions.columns import computed_once
 from txrisk.operators.skew import Keys, part_count, profile_keys, repeatable_sample
 from txrisk.storage.scratch import materialize, materialize_counted
 
@@ -73,8 +72,8 @@ def _with_slice(rows: DataFrame, order: Sequence[str], cuts: int) -> DataFrame:
     sampled = repeatable_sample(rows.select(KEY, *order), [KEY, *order], cuts / max(size, 1)).limit(2 * cuts)
     bounds = sampled.groupBy(KEY).agg(F.sort_array(F.collect_list(position)).alias("_cuts"))
     numbered = rows.join(F.broadcast(materialize(bounds)), KEY, "left").withColumn(SLICE, F.lit(0))
-    for bit in reversed(range(cuts.bit_length())):
+    for bit in reversed(range((2 * cuts).bit_length())):
         reached = F.get("_cuts", passed + (2**bit - 1)) <= position
-        # Each step uses the last one three times, so inlining them would grow the plan exponentially.
-        numbered = numbered.withColumn(SLICE, computed_once(F.when(reached, passed + 2**bit).otherwise(passed)))
-    return numbered.drop("_cuts")
+        numbered = numbered.withColumn(SLICE, F.when(reached, passed + 2**bit).otherwise(passed))
+    # Stored, because several plans read it, and a join on it would make the optimizer unfold the steps exponentially.
+    return materialize(numbered.drop("_cuts"))

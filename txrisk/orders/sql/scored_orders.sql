@@ -15,8 +15,10 @@ WITH keyed AS (
            list_filter([
                CASE WHEN amount > 500 THEN {points: 40, reason: 'High order value: $' || amount_text}
                     WHEN amount > 200 THEN {points: 20, reason: 'Medium-high order value: $' || amount_text} END,
-               CASE WHEN recent_count > 10 THEN {points: 40, reason: 'High velocity: ' || recent_count || ' orders in 5min'}
-                    WHEN recent_count > 5 THEN {points: 20, reason: 'Medium velocity: ' || recent_count || ' orders in 5min'}
+               CASE WHEN recent_count > 10
+                    THEN {points: 40, reason: 'High velocity: ' || recent_count || ' orders in 5min'}
+                    WHEN recent_count > 5 THEN {points: 20,
+                         reason: 'Medium velocity: ' || recent_count || ' orders in 5min'}
                END,
                CASE WHEN recent_total > 1000 THEN {points: 30, reason: 'High total in window: $' || total_text} END
            ], lambda factor: factor IS NOT NULL) AS factors

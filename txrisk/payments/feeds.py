@@ -29,42 +29,52 @@ class Feeds:
 
     @cached_property
     def payments(self) -> DataFrame:
+        """Every payment once."""
         return read_payments(self.spark, self.source)
 
     @cached_property
     def profiles(self) -> DataFrame:
+        """Each user's latest known profile values."""
         return self._latest(lookups.PROFILES)
 
     @cached_property
     def devices(self) -> DataFrame:
+        """Each device's latest marks."""
         return self._latest(lookups.DEVICES)
 
     @cached_property
     def indicators(self) -> DataFrame:
+        """Each reported value's latest threat report."""
         return self._latest(lookups.INDICATORS)
 
     @cached_property
     def verdicts(self) -> DataFrame:
+        """The current ``is_fraud`` of each investigated payment."""
         return self._latest(lookups.VERDICTS)
 
     @cached_property
     def enriched(self) -> DataFrame:
+        """Payments with profile, device and running velocity."""
         return enrichment.enrich(self.payments, self.profiles, self.devices)
 
     @cached_property
     def scores(self) -> DataFrame:
+        """The score and decision of every payment."""
         return scoring.score_payments(self.payments, self.profiles, self.devices, self.score_rules)
 
     @cached_property
     def rule_alerts(self) -> DataFrame:
+        """The findings of the four rule detectors."""
         return rule_alerts.rule_alerts(self.payments, self.profiles, self.devices, self.indicators, self.alert_rules)
 
     @cached_property
     def comprehensive_alerts(self) -> DataFrame:
+        """Model, velocity and travel alerts."""
         return model_alerts.comprehensive_alerts(self.payments, self.table("ml_predictions"), self.model_rules)
 
     @cached_property
     def features(self) -> DataFrame:
+        """The model features of every payment."""
         return features.ml_features(self.payments, self.profiles)
 
     def _latest(self, lookup: lookups.LookupTable) -> DataFrame:

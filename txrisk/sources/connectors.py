@@ -1,12 +1,15 @@
 """Live Kafka topics and databases, in the shapes that the jobs read from files.
 
-These need Spark's Kafka connector or the database's JDBC jar on the class path.
+These need Spark's Kafka connector, its Avro module or the database's JDBC jar on the class path.
 """
 
 from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.avro.functions import from_avro
+
+from txrisk.sources.messages import HEADER_BYTES
 
 
 def stream_topics(
@@ -33,6 +36,12 @@ def as_landed_messages(kafka_records: DataFrame) -> DataFrame:
     )
 
 
+def avro_records(messages: DataFrame, avro_schema: str) -> DataFrame:
+    """Add each framed Avro payload as the struct ``record``, whose fields are null if it cannot be read."""
+    body = F.substr("payload", F.lit(HEADER_BYTES + 1))
+    return messages.withColumn("record", from_avro(body, avro_schema, {"mode": "PERMISSIVE"}))
+
+
 def read_database_table(
     spark: SparkSession,
     url: str,

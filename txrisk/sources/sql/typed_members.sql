@@ -6,7 +6,8 @@ WITH members AS (
 )
 SELECT * EXCLUDE (entries),
        map_from_entries([e FOR e IN entries IF json_type(item, '/' || e.key) = 'VARCHAR']) AS strings,
-       map_from_entries([e FOR e IN entries IF json_type(item, '/' || e.key) IN ('BIGINT', 'UBIGINT', 'DOUBLE')]) AS numbers,
+       map_from_entries([e FOR e IN entries
+            IF json_type(item, '/' || e.key) IN ('BIGINT', 'UBIGINT', 'DOUBLE')]) AS numbers,
        map_from_entries([(e.key, TRY_CAST(e.value AS BIGINT)) FOR e IN entries
                          IF json_type(item, '/' || e.key) IN ('BIGINT', 'UBIGINT')]) AS integers
 FROM members
