@@ -174,6 +174,12 @@ def test_a_running_join_lets_go_when_a_heartbeat_passes(spark, tmp_path):
         job.stop()
 
 
+def test_repeating_a_one_off_run_doubles_nothing(spark, tmp_path):
+    source = land(tmp_path, order_events=[order(1, units=300.0)])
+    for _ in range(2):
+        assert jobs.order_value_alerts_stream(spark, source, tmp_path / "out").count() == 1
+
+
 def test_repeated_orders_are_reported(run, stored):
     run(jobs.order_dedup_stream, {"order_events": [order(5, orderid=1), order(6, orderid=1), order(7, orderid=None)]})
     run(jobs.order_dedup_stream, {"order_events": [order(2, 9 * DAY, orderid=1), order(8, orderid=None)]})

@@ -17,6 +17,9 @@ _HELP = {
     "output": "where to write",
     "progress": "where the job keeps what it needs to resume",
     "as_of": "the moment that the run is for, like 2025-04-26T00:00Z",
+    "wait": "milliseconds that a payment waits for its prediction",
+    "delay": "milliseconds by which rows may be out of order",
+    "lateness": "milliseconds within which a late row still corrects earlier results",
 }
 
 

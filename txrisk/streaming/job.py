@@ -58,7 +58,8 @@ class StreamOptions:
 class StreamJob:
     """Streaming queries with their output tables, and the ``progress`` folder that they resume from.
 
-    A job without a progress folder cannot be resumed, so it always flushes.
+    A job that is given no progress folder is taken as a one-off, and flushes. It keeps its progress beside its
+    tables, so that repeating it doubles nothing.
     """
 
     def __init__(
@@ -72,7 +73,7 @@ class StreamJob:
         self.options = options
         self.flushes = options.interval is None and (options.flush or progress is None)
         self.output = output_or_scratch(spark, output)
-        self.progress = Folder(spark, output_or_scratch(spark, progress))
+        self.progress = Folder(spark, progress or f"{self.output}/progress")
         self.queries: list[StreamingQuery] = []
         self._tables: dict[str, Table] = {}
         self._steps: dict[str, _Step] = {}
