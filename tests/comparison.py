@@ -9,7 +9,6 @@ import duckdb
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from txrisk.schemas import TABLES
 from txrisk.specifications import specification, specification_files
 
 # Columns whose form is free. Other tests check their content.
@@ -27,11 +26,9 @@ def run_sql(sql: str, source: str | Path) -> pa.Table:
     """The result of a DuckDB statement over the tables in ``source``."""
     with duckdb.connect() as connection:
         connection.execute("SET TimeZone = 'UTC'")
-        for name in TABLES:
-            path = Path(source) / f"{name}.parquet"
-            if path.exists():
-                files = path / "*.parquet" if path.is_dir() else path
-                connection.execute(f"CREATE VIEW {name} AS FROM read_parquet('{files}')")
+        for path in Path(source).glob("*.parquet"):
+            files = path / "*.parquet" if path.is_dir() else path
+            connection.execute(f"CREATE VIEW {path.stem} AS FROM read_parquet('{files}')")
         return connection.sql(sql).to_arrow_table()
 
 

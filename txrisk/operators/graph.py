@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from txrisk.operators.records import union_all
 from txrisk.operators.skew import lookup, profile_keys
-from txrisk.storage.scratch import materialize, materialize_counted
+from txrisk.storage.scratch import for_lookup, materialize, materialize_counted
 
 
 def shared_memberships(memberships: DataFrame) -> DataFrame:
@@ -25,28 +25,38 @@ def shared_memberships(memberships: DataFrame) -> DataFrame:
 
 
 def components(shared: DataFrame) -> DataFrame:
-    """``member`` and ``component``, an arbitrary label that connected members share, for :func:`shared_memberships`.
+    """Each ``member`` of :func:`shared_memberships`, with the smallest member connected to it as ``component``."""
+    labels = smallest_reachable(shared.select(F.col("member").alias("a"), F.col("hub").alias("b")))
+    founders = labels.select(F.col("into").alias("node"), "into").distinct()
+    return labels.unionByName(founders).select(F.col("node").alias("member"), F.col("into").alias("component"))
 
-    Randomised contraction (Bögeholz, Brand and Todor, 2020): every node merges into the node of its neighbourhood
-    with the lowest hash. That shrinks any graph geometrically, so even a long chain takes few passes.
+
+def smallest_reachable(edges: DataFrame) -> DataFrame:
+    """Each ``node`` that the ``edges`` from ``a`` to ``b`` connect to a smaller one, and the smallest such as ``into``.
+
+    Every node hooks onto its smallest neighbour, pointer jumping flattens the trees, and the edges between trees are
+    the next graph. Two such passes at least halve the nodes, so neither a hub nor a long chain takes many.
     """
-    edges = shared.where(F.col("member") != F.col("hub")).select(F.col("member").alias("a"), F.col("hub").alias("b"))
-    merges = []
-    for seed in count():
-        winner = F.when(F.xxhash64(F.lit(seed), "a") < F.xxhash64(F.lit(seed), "b"), F.col("a")).otherwise(F.col("b"))
-        offers = edges.select(F.explode(F.array("a", "b")).alias("node"), winner.alias("into"))
-        best = F.min_by("into", F.xxhash64(F.lit(seed), "into"))
-        merges.append(materialize(offers.groupBy("node").agg(best.alias("into"))))
-        merged = _renamed(_renamed(edges, "a", merges[-1]), "b", merges[-1]).where(F.col("a") != F.col("b"))
-        edges, remaining = materialize_counted(
-            merged.select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).distinct()
-        )
-        if not remaining:
-            break
-    labels = merges.pop()
-    while merges:
-        labels = _renamed(merges.pop(), "into", labels)
-    return labels.select(F.col("node").alias("member"), F.col("into").alias("component"))
+    labels = None
+    while True:
+        downward = edges.select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b"))
+        edges, size = materialize_counted(downward.where(F.col("a") != F.col("b")).distinct())
+        if not size:
+            return edges.toDF("node", "into") if labels is None else labels
+        merges = _flattened(*materialize_counted(edges.groupBy(F.col("a").alias("node")).agg(F.min("b").alias("into"))))
+        labels = merges if labels is None else composed(labels, merges)
+        edges = renamed(renamed(edges, "a", for_lookup(merges, size)), "b", for_lookup(merges, size))
+
+
+def composed(earlier: DataFrame, later: DataFrame) -> DataFrame:
+    """The merges of ``node`` ``into`` another that result when the ``later`` ones follow the ``earlier`` ones."""
+    return renamed(earlier, "into", later).unionByName(later)
+
+
+def renamed(rows: DataFrame, column: str, merges: DataFrame) -> DataFrame:
+    """``rows`` with each node in ``column`` replaced by the node it merged into, if any."""
+    targets = merges.select(F.col("node").alias(column), F.col("into").alias("_target"))
+    return rows.join(targets, column, "left").withColumn(column, F.coalesce("_target", column)).select(*rows.columns)
 
 
 def distances(shared: DataFrame, sources: DataFrame, patience: int = 16, local_rows: int = 200_000) -> DataFrame:
@@ -76,10 +86,13 @@ def distances(shared: DataFrame, sources: DataFrame, patience: int = 16, local_r
             found = [materialize(union_all([*found, finished]))]
 
 
-def _renamed(rows: DataFrame, column: str, merges: DataFrame) -> DataFrame:
-    """``rows`` with each node in ``column`` replaced by the node it merged into, if any."""
-    targets = merges.select(F.col("node").alias(column), F.col("into").alias("_target"))
-    return rows.join(targets, column, "left").withColumn(column, F.coalesce("_target", column)).drop("_target")
+def _flattened(parents: DataFrame, size: int) -> DataFrame:
+    """A forest of ``size`` pointers from ``node`` ``into`` its parent, with each pointing at its root."""
+    while True:
+        children = for_lookup(parents.select(F.col("node").alias("into")), size)
+        if parents.join(children, "into", "left_semi").isEmpty():
+            return parents
+        parents = materialize(renamed(parents, "into", for_lookup(parents, size)))
 
 
 def _finish_small_pieces(

@@ -36,13 +36,21 @@ class Folder:
         finally:
             stream.close()
 
+    def uri(self, name: str = "") -> str:
+        """The full address of an entry, which means the same on every machine."""
+        return self._fs.makeQualified(self._entry(name)).toString()
+
     def create_text(self, name: str, text: str) -> None:
+        """:meth:`create` a UTF-8 file."""
+        self.create(name, text.encode())
+
+    def create(self, name: str, content: bytes) -> None:
         """Create a file that appears complete or not at all. An existing file is never replaced."""
         target = self._entry(name)
         draft = self._hadoop_path(target.getParent(), f".{uuid4().hex}")
         stream = self._fs.create(draft, False)
         try:
-            stream.write(text.encode())
+            stream.write(content)
         finally:
             stream.close()
         if self._fs.exists(target) or not self._fs.rename(draft, target):

@@ -1,7 +1,7 @@
 """Scratch space in the cluster's shared checkpoint folder, where intermediate results outlive any executor."""
 
 import tempfile
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
 
@@ -12,6 +12,9 @@ from txrisk.storage.files import Folder, OwnedFolder
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
+# So many rows of a few numbers or digests make a hash table of well under 100 MB.
+BROADCAST_ROWS = 500_000
+
 _scoped: ContextVar[list[OwnedFolder] | None] = ContextVar("scoped_scratch", default=None)
 
 
@@ -33,12 +36,7 @@ def output_or_scratch(spark: SparkSession, output: str | None) -> str:
 
 def materialize(rows: DataFrame) -> DataFrame:
     """Compute ``rows`` once into scratch Parquet, which cuts the lineage and gives the planner true sizes."""
-    spark = rows.sparkSession
-    folder = Folder(spark, shared_root(spark)).reserve("txrisk-stage")
-    if (scope := _scoped.get()) is not None:
-        scope.append(folder)
-    rows.write.parquet(folder.path)
-    return spark.read.schema(rows.schema).parquet(folder.path)
+    return _store(rows, _scoped.get())
 
 
 def materialize_counted(rows: DataFrame) -> tuple[DataFrame, int]:
@@ -48,6 +46,27 @@ def materialize_counted(rows: DataFrame) -> tuple[DataFrame, int]:
     return stored, written.get["rows"]
 
 
+def for_lookup(rows: DataFrame, count: int) -> DataFrame:
+    """``rows``, of which there are ``count``, marked for broadcast if they are few. They must be narrow.
+
+    More of them are joined by a shuffle, in which Spark splits the partitions of hot keys.
+    """
+    is_allowed = rows.sparkSession.conf.get("spark.sql.autoBroadcastJoinThreshold") != "-1"
+    return F.broadcast(rows) if is_allowed and count <= BROADCAST_ROWS else rows
+
+
+def lookup_table(rows: DataFrame) -> DataFrame:
+    """:func:`materialize` narrow rows and prepare them :func:`for_lookup`."""
+    return for_lookup(*materialize_counted(rows))
+
+
+def distilled(compute: Callable[[], DataFrame]) -> DataFrame:
+    """:func:`materialize` what ``compute`` returns, and remove what it materialized on the way."""
+    outer = _scoped.get()
+    with scratch_scope():
+        return _store(compute(), outer)
+
+
 @contextmanager
 def scratch_scope() -> Iterator[None]:
     """Remove what :func:`materialize` writes inside the block when it ends, so long-running jobs don't pile it up."""
@@ -76,3 +95,12 @@ def cached(rows: DataFrame) -> Iterator[DataFrame]:
         yield rows
     finally:
         rows.unpersist()
+
+
+def _store(rows: DataFrame, scope: list[OwnedFolder] | None) -> DataFrame:
+    spark = rows.sparkSession
+    folder = Folder(spark, shared_root(spark)).reserve("txrisk-stage")
+    if scope is not None:
+        scope.append(folder)
+    rows.write.parquet(folder.path)
+    return spark.read.schema(rows.schema).parquet(folder.path)
