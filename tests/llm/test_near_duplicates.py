@@ -47,7 +47,7 @@ def crowded_texts():
 
 
 def test_crowded_roots_lose_no_link(spark, hot_keys):
-    texts, forest = crowded_texts(), Forest(shingle_words=3, percent=85, region_size=2, block_size=16)
+    texts, forest = crowded_texts(), Forest(shingle_words=3, percent=85, region_size=2, block_shingles=1500)
     assert_same_rows(group_near_duplicates(numbered(spark, texts), forest), by_all_pairs(texts, forest))
 
 

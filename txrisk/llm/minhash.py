@@ -2,6 +2,7 @@
 
 from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import cache
 from itertools import pairwise
 from math import ceil, log
 
@@ -25,7 +26,8 @@ class Forest:
     Texts are linked if their sets of ``shingle_words``-word shingles share ``percent`` of their union. Each tree reads
     the MinHash signature from another digit on. Texts that agree in its first ``root_depth`` digits share a root, below
     which a region of more than ``region_size`` texts is divided by up to ``path_depth`` further digits. There are so
-    many trees that a pair exactly at the threshold shares no root with a chance below ``miss_rate``.
+    many trees that a pair exactly at the threshold shares no root with a chance below ``miss_rate``. A task that
+    settles a crowd holds two blocks of texts with about ``block_shingles`` shingles each.
     """
 
     shingle_words: int = 5
@@ -34,7 +36,7 @@ class Forest:
     root_depth: int = 5
     path_depth: int = 8
     region_size: int = 8
-    block_size: int = 2000
+    block_shingles: int = 100_000
 
     @property
     def trees(self) -> int:
@@ -76,12 +78,8 @@ class Forest:
 
     def confirms(self, texts: pa.Array, others: pa.Array) -> pa.BooleanArray:
         """Whether each pair of texts is linked, by the words of all their shingles."""
-
-        def is_linked(text: bytes, other: bytes) -> bool:
-            left, right = self._exact_set(text), self._exact_set(other)
-            return self.allows(len(left ^ right), len(left) + len(right))
-
-        return pa.array(map(is_linked, utf8(texts), utf8(others)), pa.bool_())
+        sides = (map(self._exact_set, utf8(side)) for side in (texts, others))
+        return pa.array(map(self._are_linked, *sides), pa.bool_())
 
     def neighbours(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         """Candidate pairs among entries that are sorted by ``root`` and ``path``.
@@ -105,14 +103,16 @@ class Forest:
             first, gap = np.nonzero(is_candidate)
             yield pa.record_batch({"doc_id": ids[first], "partner": ids[first + gap + 1]})
 
-    def close_pairs(self, rows: pa.Table, per_component_pair: int | None) -> pa.Table:
-        """The pairs of a row that ``asks`` and one that ``answers``, in different components, that may be linked.
+    def spanning_links(self, rows: pa.Table) -> pa.Table:
+        """Links from component ``a`` to ``b`` that connect all that a row that ``asks`` and one that ``answers`` do.
 
-        With ``per_component_pair``, only so many of the closest for each two components.
+        Bitmaps screen the pairs, full sets confirm them, and a pair that is already connected is passed over. So there
+        are fewer links than rows.
         """
-        ids, sizes, labels = (rows[name].to_numpy() for name in ("doc_id", "n_shingles", "component"))
-        asks, answers, bitmaps = rows["asks"].to_numpy(), rows["answers"].to_numpy(), rows["parity"].to_pylist()
-        widths, found = np.array([len(bitmap) for bitmap in bitmaps]), [np.empty((3, 0), np.int64)]
+        sizes, asks, answers = (rows[name].to_numpy() for name in ("n_shingles", "asks", "answers"))
+        labels, bitmaps = rows["component"].to_numpy().copy(), rows["parity"].to_pylist()
+        exact_set = cache(lambda row: self._exact_set(rows["text"][row].as_py().encode()))
+        widths, links = np.array([len(bitmap) for bitmap in bitmaps]), []
         for width in np.unique(widths[asks]):
             askers = np.flatnonzero(asks & (widths == width))
             others = np.flatnonzero(answers & (100 * sizes >= self.percent * sizes[askers].min()))
@@ -120,20 +120,18 @@ class Forest:
                 continue
             common = min(width, widths[others].min())
             matrix = np.stack([_folded(bitmaps[other], common) for other in others])
-            for row in askers:
+            for row in askers.tolist():
                 flipped = np.bitwise_count(matrix ^ _folded(bitmaps[row], common)).sum(axis=1, dtype=np.int64)
-                difference = np.maximum(flipped, abs(sizes[others] - sizes[row]))
-                is_new = (labels[others] != labels[row]) & (~asks[others] | (others > row))
-                close = np.flatnonzero(is_new & self.allows(difference, sizes[others] + sizes[row]))
-                found.append(np.stack([np.full(len(close), row), others[close], difference[close]]))
-        left, right, difference = np.concatenate(found, axis=1)
-        pairs = pa.table({"doc_id": ids[left], "partner": ids[right], "difference": difference})
-        if per_component_pair is None:
-            return pairs
-        order = np.lexsort((difference, labels[right], labels[left]))
-        ends, is_surplus = np.stack([labels[left], labels[right]])[:, order], np.zeros(len(order), bool)
-        is_surplus[per_component_pair:] = (ends[:, per_component_pair:] == ends[:, :-per_component_pair]).all(axis=0)
-        return pairs.take(order[~is_surplus])
+                is_open = (labels[others] != labels[row]) & (~asks[others] | (others > row))
+                close = np.flatnonzero(is_open & self.allows(flipped, sizes[others] + sizes[row]))
+                for other in others[close[np.argsort(flipped[close])]].tolist():
+                    if labels[other] != labels[row] and self._are_linked(exact_set(row), exact_set(other)):
+                        links.append({"a": labels[row], "b": labels[other]})
+                        labels[labels == labels[row]] = labels[other]
+        return pa.Table.from_pylist(links, pa.schema({"a": pa.int64(), "b": pa.int64()}))
+
+    def _are_linked(self, left: set, right: set) -> bool:
+        return self.allows(len(left ^ right), len(left) + len(right))
 
     def _sets(self, texts: pa.Array) -> Iterator[np.ndarray]:
         words = Words(utf8(texts), WHITESPACE)

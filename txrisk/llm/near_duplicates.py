@@ -5,7 +5,7 @@
    smallest entry of its root. Parity bitmaps rule out those that cannot be linked.
 3. Every entry first tries one candidate, which joins a group of n near copies with n comparisons.
 4. What is still open is settled in full: the other candidates, and the pairs that the depth kept apart in crowded
-   roots. Only pairs from different components are open, and the closest of each two components goes first.
+   roots. Their texts meet in blocks of bounded size, which return only the links that join components.
 
 So the groups are those of all the links between texts that share a root, however crowded it is. Only texts that have a
 candidate are ever shuffled, and every step is stored in the shared scratch folder.
@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from txrisk.llm.minhash import DIGIT_BYTES, Forest, least_differences
 from txrisk.llm.tasks import map_batches, text_of, text_udf
-from txrisk.operators.graph import composed, renamed, smallest_reachable
+from txrisk.operators.graph import components, composed, renamed, smallest_reachable
 from txrisk.storage.scratch import distilled, for_lookup, lookup_table, materialize, materialize_counted
 
 
@@ -78,9 +78,10 @@ def _grouped(texts: DataFrame, forest: Forest) -> DataFrame:
     involved = texts.join(lookup_table(entries.select("doc_id", "n_shingles").distinct()), "doc_id").distinct()
     search = _Search(forest, materialize(involved.withColumn("parity", text_udf(forest.parities, "binary")("text"))))
     candidates = materialize(_close(_candidates(entries, forest), search))
-    first_choices = candidates.groupBy("doc_id").agg(F.min_by("partner", "partner_rank").alias("partner"))
-    links = _confirmed(*materialize_counted(first_choices), search).toDF("a", "b")
-    labels = _settled(smallest_reachable(copies.union(links)), candidates, entries.where("is_crowded"), search)
+    labels = lookup_table(smallest_reachable(copies.union(_first_links(candidates, search))))
+    crowds = _crowds(candidates, entries.where("is_crowded"), labels, search)
+    if not crowds.isEmpty():
+        labels = lookup_table(composed(labels, smallest_reachable(_crowd_links(crowds, search))))
 
     alone = sketches.select("doc_id", "n_shingles", F.col("doc_id").alias("component_id"))
     return renamed(alone, "component_id", labels).withColumn("kept", F.col("doc_id").eqNullSafe(F.col("component_id")))
@@ -129,84 +130,62 @@ def _close(pairs: DataFrame, search: _Search) -> DataFrame:
         smaller["rank"].alias("partner_rank"),
         (larger["n_shingles"] + smaller["n_shingles"]).alias("sizes"),
     )
-    return measured.where(search.forest.allows(F.col("difference"), F.col("sizes"))).drop("sizes")
+    return measured.where(search.forest.allows(F.col("difference"), F.col("sizes"))).drop("difference", "sizes")
 
 
-def _confirmed(pairs: DataFrame, count: int, search: _Search) -> DataFrame:
-    """Those of the ``count`` stored ``pairs`` whose full sets are similar enough."""
+def _first_links(candidates: DataFrame, search: _Search) -> DataFrame:
+    """Each text's link to its candidate of the lowest rank, where their full sets confirm it."""
+    pairs = lookup_table(candidates.groupBy("doc_id").agg(F.min_by("partner", "partner_rank").alias("partner")))
     texts = search.texts.select("doc_id", "text")
-    partners = texts.toDF("partner", "other").join(for_lookup(pairs.select("partner"), count), "partner", "left_semi")
-    both = texts.join(for_lookup(pairs, count), "doc_id").join(partners, "partner")
-    verdict = text_udf(search.forest.confirms, "boolean")("text", "other")
-    return both.select(*pairs.columns, verdict.alias("is_linked")).where("is_linked").drop("is_linked")
-
-
-def _settled(labels: DataFrame, candidates: DataFrame, crowds: DataFrame, search: _Search) -> DataFrame:
-    """``labels`` after every link among the ``candidates`` and within the roots of the ``crowds`` has been followed."""
-    labels, size = materialize_counted(labels)
-    for per_component_pair in (2, None):
-        known = for_lookup(labels, size)
-        crowds, crowded = _unsettled(crowds, known, search)
-        pairs = candidates.select("doc_id", "partner", "difference")
-        pairs = _across(pairs.union(_block_pairs(crowds, search, per_component_pair)) if crowded else pairs, known)
-        pairs, count = materialize_counted(_closest(pairs) if per_component_pair else pairs.distinct())
-        if not count:
-            break
-        labels, size = materialize_counted(composed(labels, smallest_reachable(_confirmed(pairs, count, search))))
-        if per_component_pair and _across(pairs.where("has_others"), for_lookup(labels, size)).isEmpty():
-            break
-    return for_lookup(labels, size)
-
-
-def _across(pairs: DataFrame, labels: DataFrame) -> DataFrame:
-    """The ``pairs`` that lie in two components, ``a`` and the smaller ``b``."""
-    ends = renamed(renamed(pairs.withColumns({"a": F.col("doc_id"), "b": F.col("partner")}), "a", labels), "b", labels)
-    return ends.where(F.col("a") != F.col("b")).withColumns({"a": F.greatest("a", "b"), "b": F.least("a", "b")})
-
-
-def _closest(pairs: DataFrame) -> DataFrame:
-    pair = F.struct(F.greatest("doc_id", "partner").alias("doc_id"), F.least("doc_id", "partner").alias("partner"))
-    best = pairs.groupBy("a", "b").agg(
-        F.min_by(pair, "difference").alias("pair"), (F.min(pair) != F.max(pair)).alias("has_others")
-    )
-    return best.select("a", "b", "pair.*", "has_others")
+    partners = texts.toDF("partner", "other").join(pairs, "partner", "left_semi")
+    verdict = text_udf(search.forest.confirms, "boolean")("text", "other").alias("is_linked")
+    tried = texts.join(pairs, "doc_id").join(partners, "partner").select("doc_id", "partner", verdict)
+    return tried.where("is_linked").drop("is_linked")
+
+
+def _crowds(candidates: DataFrame, crowded: DataFrame, labels: DataFrame, search: _Search) -> DataFrame:
+    """The texts that may yet link with another ``component``, each in one ``crowd`` with all that it may link to."""
+    ends = renamed(candidates.withColumns({"a": F.col("doc_id"), "b": F.col("partner")}), "a", labels)
+    still_open = renamed(ends, "b", labels).where(F.col("a") != F.col("b")).select("doc_id", "partner")
+    ties = still_open.union(_unsettled(crowded, labels, search)).toDF("member", "hub")
+    members = components(ties).toDF("doc_id", "crowd").withColumn("component", F.col("doc_id"))
+    return lookup_table(renamed(members, "component", labels))
 
 
-def _unsettled(crowds: DataFrame, labels: DataFrame, search: _Search) -> tuple[DataFrame, int]:
-    """The entries of crowded roots that may yet link with another component there, and their number.
+def _unsettled(crowded: DataFrame, labels: DataFrame, search: _Search) -> DataFrame:
+    """The ``doc_id`` and ``leader`` of the entries of crowded roots that may link with another component there.
 
     A link needs ``percent`` of a text's shingles to occur in another component. Texts that merely share a passage
     lack that, so they leave here without being compared with each other.
     """
-    placed = renamed(crowds.select("root", "doc_id", F.col("doc_id").alias("component")), "component", labels)
-    mixed = placed.groupBy("root").agg((F.min("component") != F.max("component")).alias("is_mixed")).where("is_mixed")
-    mixed, count = materialize_counted(mixed)
-    if not count:
-        return placed.limit(0), 0
+    is_mixed = (F.min("component") != F.max("component")).alias("is_mixed")
+    placed = renamed(crowded.withColumn("component", F.col("doc_id")), "component", labels)
+    mixed, count = materialize_counted(placed.groupBy("root").agg(is_mixed).where("is_mixed"))
     placed = placed.join(for_lookup(mixed, count), "root", "left_semi")
-    texts = search.texts.join(lookup_table(placed.select("doc_id", "component").distinct()), "doc_id")
-    hashes = text_udf(search.forest.shingles, "array<bigint>")("text").alias("shingle")
-    shingles = texts.select("doc_id", "component", "n_shingles", hashes).withColumn("shingle", F.explode("shingle"))
-    spread = shingles.groupBy("shingle").agg((F.min("component") != F.max("component")).alias("is_shared"))
-    shared = shingles.join(lookup_table(spread.where("is_shared")), "shingle").groupBy("doc_id", "n_shingles").count()
-    able = lookup_table(shared.where(100 * F.col("count") >= search.forest.percent * F.col("n_shingles")))
-    return materialize_counted(placed.join(able, "doc_id", "left_semi"))
-
-
-def _block_pairs(crowds: DataFrame, search: _Search, per_component_pair: int | None) -> DataFrame:
-    """Hold the bitmaps outside each root's largest component against all of the root, a pair of blocks at a time."""
-    forest = search.forest
-    sizes = crowds.groupBy("root", "component").count()
-    plans = sizes.groupBy("root").agg(
-        F.max_by("component", "count").alias("largest"),
-        F.ceil((F.sum("count") - F.max("count")) / forest.block_size).alias("outer"),
-        F.ceil(F.max("count") / forest.block_size).alias("inner"),
+    if count:
+        texts = search.texts.join(lookup_table(placed.select("doc_id", "component").distinct()), "doc_id")
+        hashes = text_udf(search.forest.shingles, "array<bigint>")("text").alias("shingle")
+        shingles = texts.select("doc_id", "component", "n_shingles", hashes).withColumn("shingle", F.explode("shingle"))
+        spread = lookup_table(shingles.groupBy("shingle").agg(is_mixed).where("is_mixed"))
+        shared = shingles.join(spread, "shingle").groupBy("doc_id", "n_shingles").count()
+        able = shared.where(100 * F.col("count") >= search.forest.percent * F.col("n_shingles"))
+        placed = placed.join(lookup_table(able), "doc_id", "left_semi")
+    return placed.select("doc_id", "leader")
+
+
+def _crowd_links(crowds: DataFrame, search: _Search) -> DataFrame:
+    """Hold the texts outside each crowd's largest component against all of the crowd, two blocks at a time."""
+    forest, members = search.forest, search.texts.join(crowds, "doc_id")
+    loads = members.groupBy("crowd", "component").agg((F.sum("n_shingles") / forest.block_shingles).alias("blocks"))
+    plans = loads.groupBy("crowd").agg(
+        F.max_by("component", "blocks").alias("largest"),
+        F.ceil(F.sum("blocks") - F.max("blocks")).alias("outer"),
+        F.ceil(F.max("blocks")).alias("inner"),
     )
     outer, inner, block, other = F.col("outer"), F.col("inner"), F.col("block"), F.col("other")
     is_outer, draw = F.col("component") != F.col("largest"), F.xxhash64("doc_id")
     meetings = (
-        crowds.join(lookup_table(plans.where(outer > 0)), "root")
-        .join(search.texts.drop("text"), "doc_id")
+        members.join(lookup_table(plans.where(outer > 0)), "crowd")
         .withColumn("block", F.when(is_outer, F.pmod(draw, outer)).otherwise(outer + F.pmod(draw, inner)))
         .withColumn("other", F.explode(F.sequence(F.lit(0), F.when(is_outer, outer + inner).otherwise(outer) - 1)))
         .withColumns({"low": F.least(block, other), "high": F.greatest(block, other)})
@@ -214,7 +193,6 @@ def _block_pairs(crowds: DataFrame, search: _Search, per_component_pair: int | N
     )
 
     def compare(rows: pa.Table) -> pa.Table:
-        return forest.close_pairs(rows, per_component_pair)
+        return forest.spanning_links(rows)
 
-    found = "doc_id bigint, partner bigint, difference bigint"
-    return meetings.groupBy("root", "low", "high").applyInArrow(compare, found)
+    return meetings.groupBy("crowd", "low", "high").applyInArrow(compare, "a bigint, b bigint")
