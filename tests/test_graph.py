@@ -58,12 +58,14 @@ def test_components(spark, memberships, hot_keys):
 
 def test_long_tails_are_finished_without_a_pass_per_hop(spark, memberships, hot_keys):
     sources = [100, 101, 3, -4, 52, 2**62 + 1]
-    found = graph.distances(shared(spark, memberships), members(spark, sources), patience=2)
+    found = graph.distances(shared(spark, memberships), members(spark, sources))
     assert_same_rows(found, nearest(memberships, sources))
 
 
-def test_a_piece_too_large_for_a_task_is_searched_in_passes(spark):
-    tail = [(place, f"link {place + side}") for place in range(7) for side in (0, 1)]
-    memberships = tail + [(member, "link 7") for member in range(10, 40)]
-    found = graph.distances(shared(spark, memberships), members(spark, [3]), patience=2, local_rows=10)
+def test_rings_and_ways_of_different_lengths(spark):
+    def ring(first, size):
+        return [(first + place, f"{first} {(place + side) % size}") for place in range(size) for side in (0, 1)]
+
+    memberships = [*ring(0, 9), *ring(20, 3), *((member, "kiosk") for member in (2, 7, 40, 41))]
+    found = graph.distances(shared(spark, memberships), members(spark, [3]))
     assert_same_rows(found, nearest(memberships, [3]))

@@ -4,10 +4,6 @@ The operators work on ``(member, group)`` rows and never pair up the members of
 shared scratch space, so plans stay short and a lost executor costs at most one pass.
 """
 
-from collections import defaultdict
-from itertools import count
-
-import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -15,6 +11,8 @@ from txrisk.operators.records import union_all
 from txrisk.operators.skew import lookup, profile_keys
 from txrisk.storage.scratch import for_lookup, materialize, materialize_counted
 
+_FRONTIERS_KEPT_APART = 16
+
 
 def shared_memberships(memberships: DataFrame) -> DataFrame:
     """The distinct memberships in the groups that link anyone, each with its group's smallest member as ``hub``."""
@@ -59,31 +57,34 @@ def renamed(rows: DataFrame, column: str, merges: DataFrame) -> DataFrame:
     return rows.join(targets, column, "left").withColumn(column, F.coalesce("_target", column)).select(*rows.columns)
 
 
-def distances(shared: DataFrame, sources: DataFrame, patience: int = 16, local_rows: int = 200_000) -> DataFrame:
+def distances(shared: DataFrame, sources: DataFrame) -> DataFrame:
     """``hops`` from each connected ``member`` to the nearest of ``sources``, and the smallest such ``source``.
 
-    A breadth-first search, one pass per hop. Whenever ``patience`` passes have not ended it, what is left tends to
-    be long, thin tails. Those with at most ``local_rows`` memberships are then finished inside one task each.
+    Members and groups are both nodes. Chains of nodes with two neighbours are first bridged by pointer doubling. The
+    search then goes from junction to junction, so a chain costs the logarithm of its length and not a pass per hop.
     """
-    shared = shared.select("member", "group")
-    members, groups = profile_keys(shared, ["member"], ["group"], identity=["member", "group"])
-    starts = sources.select("member", F.lit(0).alias("hops"), F.col("member").alias("source"))
-    frontier, size = materialize_counted(starts.distinct())
-    found, recent = [frontier], [frontier]
-    for hops in count(1):
-        if not size:
-            return union_all(found)
-        exits = lookup(shared, frontier, members, "group", how="inner")
-        entered = exits.groupBy("group").agg(F.min("source").alias("source"))
-        neighbours = lookup(shared, entered, groups, "member", how="inner").groupBy("member")
-        reached = neighbours.agg(F.lit(hops).alias("hops"), F.min("source").alias("source"))
-        # Links go both ways, so a neighbour that was reached before is in one of the last two frontiers.
-        frontier, size = materialize_counted(reached.join(union_all(recent), "member", "left_anti"))
-        found.append(frontier)
-        recent = [recent[-1], frontier]
-        if size and hops % patience == 0:
-            finished, frontier = _finish_small_pieces(shared, union_all(found[:-1]), frontier, local_rows)
-            found = [materialize(union_all([*found, finished]))]
+    types = dict(shared.dtypes)
+    member = F.struct("member", F.lit(None).cast(types["group"]).alias("group"))
+    group = F.struct(F.lit(None).cast(types["member"]).alias("member"), "group")
+    origin = F.struct(F.lit(0).alias("steps"), F.col("member").alias("source"))
+    best, size = materialize_counted(sources.select(member.alias("node"), origin.alias("way")).distinct())
+    arcs = shared.select(member.alias("node"), group.alias("next")).union(shared.select(group, member))
+    ends = arcs.groupBy("node").agg(F.count("*").alias("arcs"), F.min("next").alias("one"), F.max("next").alias("other"))
+    bridges = _bridges(arcs, ends.where(F.col("arcs") == 2).join(best, "node", "left_anti").drop("arcs"))
+
+    def offers(over: DataFrame, reached: DataFrame) -> DataFrame:
+        way = F.col("way").withField("steps", F.col("way.steps") + F.col("steps"))
+        return over.join(reached.toDF("end", "way"), "end").groupBy("node").agg(F.min(way).alias("way"))
+
+    frontier, found = best, [best]
+    while size:
+        known = union_all(found).toDF("known", "known_way")
+        is_no_better = (F.col("node") == F.col("known")) & (F.col("known_way") <= F.col("way"))
+        offered = offers(bridges, for_lookup(frontier, size))
+        frontier, size = materialize_counted(offered.join(known, is_no_better, "left_anti"))
+        found = [materialize(union_all(found)), frontier] if len(found) == _FRONTIERS_KEPT_APART else [*found, frontier]
+    ways = union_all(found).where(F.col("node.group").isNull()).groupBy("node.member").agg(F.min("way").alias("way"))
+    return ways.select("member", (F.col("way.steps") / 2).cast("int").alias("hops"), "way.source")
 
 
 def _flattened(parents: DataFrame, size: int) -> DataFrame:
@@ -95,34 +96,19 @@ def _flattened(parents: DataFrame, size: int) -> DataFrame:
         parents = materialize(renamed(parents, "into", for_lookup(parents, size)))
 
 
-def _finish_small_pieces(
-    shared: DataFrame, behind: DataFrame, frontier: DataFrame, local_rows: int
-) -> tuple[DataFrame, DataFrame]:
-    """The distances in the small pieces of the unexplored graph, and the frontier of the large ones."""
-    ahead = shared_memberships(shared.join(behind, "member", "left_anti"))
-    pieces = materialize(ahead.join(components(ahead), "member").join(frontier, "member", "left"))
-    small = materialize(
-        pieces.groupBy("component")
-        .agg(F.count("*").alias("rows"), F.count("source").alias("entries"))
-        .where((F.col("rows") <= local_rows) & (F.col("entries") > 0))
-    )
-
-    def search(piece: pd.DataFrame) -> pd.DataFrame:
-        groups_of, members_of = defaultdict(list), defaultdict(list)
-        for member, group in zip(piece["member"], piece["group"], strict=True):
-            groups_of[member].append(group)
-            members_of[group].append(member)
-        # With the entries in order of their source, the first way to a member is also from the smallest source.
-        entries = piece[piece["hops"] > 0].drop_duplicates("member").sort_values("source")
-        queue = list(entries[["member", "hops", "source"]].itertuples(index=False, name=None))
-        seen = set(entries["member"])
-        for member, hops, source in queue:
-            for group in groups_of[member]:
-                new = set(members_of.pop(group, ())) - seen
-                seen |= new
-                queue += [(neighbour, hops + 1, source) for neighbour in new]
-        return pd.DataFrame(queue[len(entries) :], columns=["member", "hops", "source"])
-
-    local = pieces.join(small, "component", "left_semi").fillna(0, ["hops", "source"])
-    finished = local.groupBy("component").applyInPandas(search, frontier.schema)
-    return finished, materialize(frontier.join(local, "member", "left_anti"))
+def _bridges(arcs: DataFrame, passages: DataFrame) -> DataFrame:
+    """For each arc from a ``node``, the first node on that way which is no passage, as ``end``, and the ``steps`` to it.
+
+    ``passages`` are the nodes that merely lead from ``one`` neighbour to the ``other``. Arcs on a ring of passages have
+    no end and are left out.
+    """
+    onward = F.when(F.col("one") == F.col("node"), F.col("other")).otherwise(F.col("one")).alias("onward")
+    walks = arcs.join(passages.toDF("next", "one", "other"), "next", "left")
+    walks = materialize(walks.select("node", "next", F.col("next").alias("end"), onward, F.lit(1).alias("steps")))
+    is_going, before = F.col("onward").isNotNull(), 0
+    while (going := walks.where(is_going).count()) not in (0, before):
+        ahead = walks.toDF("end", "onward", "far_end", "far_onward", "more")
+        doubled = walks.where(is_going).join(ahead, ["end", "onward"])
+        further = doubled.select("node", "next", "far_end", "far_onward", F.col("steps") + F.col("more"))
+        walks, before = materialize(walks.where(~is_going).union(further)), going
+    return walks.where(~is_going).select("node", "end", "steps")
