@@ -19,7 +19,7 @@ def suspicious_item_combinations(scored: DataFrame) -> DataFrame:
 
     A basket is an address's orders in one five-minute window. Only items that recur and have been in a flagged
     basket can form such a pair. And since a pair needs a second basket, no item looks for partners in its largest
-    one: the pairs found elsewhere are looked up there. So a parcel hub's huge basket is never expanded into pairs.
+    one: the pairs found elsewhere are looked up there. Items that share several large baskets are still paired there.
     """
     entries = materialize(_basket_entries(scored))
     basket_keys, item_keys = profile_keys(entries, ["basket"], ["item"], identity=["basket", "item"])

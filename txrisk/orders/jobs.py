@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from txrisk.operators.ranking import preview
 from txrisk.orders import alerts, baskets, reports, scoring
 from txrisk.sources.tables import read_table
-from txrisk.storage.table import publish
+from txrisk.storage.outputs import publish
 
 
 def order_history_scores(spark: SparkSession, source: str, output: str | None = None) -> DataFrame:
