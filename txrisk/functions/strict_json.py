@@ -13,7 +13,10 @@ def with_document(rows: DataFrame, payload: Column, name: str = "document") -> D
 
     The parser stops after the first value. To notice anything behind it, the payload is parsed as the first
     element of an array, and its own digest must come out as the second.
+
+    Of a repeated key the last value counts. Spark offers that only as a setting of the session, which stays on.
     """
+    rows.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", True)
     text = F.try_validate_utf8(payload.cast("string"))
     digest = F.md5(payload)
     sealed = F.col("_sealed")
@@ -46,8 +49,9 @@ def as_integer(value: Column) -> Column:
 
 
 def as_number(value: Column, data_type: str = "double") -> Column:
-    """Any JSON number that fits ``data_type``."""
-    return F.when(F.schema_of_variant(value).rlike("^(BIGINT|DECIMAL|DOUBLE)"), _cast(value, data_type))
+    """Any JSON number that fits ``data_type``. One like 1e999 fits none."""
+    is_finite = F.abs(_cast(value, "double")) < float("inf")
+    return F.when(F.schema_of_variant(value).rlike("^(BIGINT|DECIMAL|DOUBLE)") & is_finite, _cast(value, data_type))
 
 
 def as_object(value: Column) -> Column:
