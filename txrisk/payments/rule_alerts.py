@@ -67,8 +67,9 @@ def rule_alerts(
     users, cards, devices, addresses = payment_keys(rows, ["user_id"], CARD_GROUP, ["device_id"], ["ip_address"])
     count = Running(SUM, {"txn_count_5m": F.lit(1)}, within=period("created_at", USER_WINDOW))
     rows = along(rows, users, PAYMENT_ORDER, count, amounts.running_sample(), travel.previous_place())
-    rows = with_card_velocity(travel.with_leg(amounts.with_z_score(rows, rules)), cards)
-    rows = with_device(with_profile(rows, profiles, users), reputation, devices)
+    # The profile is joined while the rows are still partitioned by user.
+    rows = with_profile(travel.with_leg(amounts.with_z_score(rows, rules)), profiles, users)
+    rows = with_device(with_card_velocity(rows, cards), reputation, devices)
     rows = with_indicator(rows, indicators, addresses)
 
     def graded(alert_type: str, severity: Column, **details: Column) -> Column:
