@@ -17,7 +17,7 @@ def source(spark, tmp_path, monkeypatch):
 
 def test_a_report_is_stored_and_shown(spark, source, tmp_path, capsys):
     cli.main(["order_review_preview", "--source", source, "--output", f"{tmp_path}/out", "--size", "2"])
-    assert_same_rows(Table(spark, tmp_path / "out").read().select("log_offset"), [(0,), (1,)])
+    assert_same_rows(spark.read.parquet(f"{tmp_path}/out").select("log_offset"), [(0,), (1,)])
     assert "BLOCK" in capsys.readouterr().out
 
 
@@ -33,7 +33,7 @@ def test_a_stream_takes_its_options(spark, source, tmp_path):
     ]
     for extra, alerts in (([], 0), (["--flush"], 1)):
         cli.main([*command, *extra, "--show", "0"])
-        assert Table(spark, tmp_path / "out/alerts").read().count() == alerts
+        assert Table(spark, tmp_path / "out/messages").read().count() == alerts
 
 
 def test_the_source_is_required(capsys):

@@ -17,7 +17,6 @@ from txrisk.payments.feeds import Feeds
 from txrisk.payments.jobs import approx_daily_reach
 from txrisk.payments.reports import approx_daily_reach as estimate_reach
 from txrisk.specifications import specification
-from txrisk.storage.table import Table
 
 
 @pytest.fixture(scope="module")
@@ -77,7 +76,7 @@ def test_the_classifier_ranks_later_fraud_first(spark, trained):
     wins = sum((fraud > other) + (fraud == other) / 2 for fraud in frauds for other in honest)
     assert wins / (len(frauds) * len(honest)) >= 0.85
     assert predictions.where("fraud_probability BETWEEN 0 AND 1").count() == predictions.count()
-    report = Table(spark, output / "test_report").read().first()
+    report = spark.read.parquet(f"{output}/test_report").first()
     assert (report.model_version, report.recall) == (1, sum(fraud >= 0.7 for fraud in frauds) / len(frauds))
     assert PipelineModel.load(f"{output}/models/fraud_forest/1").stages
 

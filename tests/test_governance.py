@@ -2,8 +2,10 @@
 
 import hashlib
 import json
+import shutil
 from collections import Counter
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
@@ -15,6 +17,7 @@ from txrisk.governance import conformance, jobs, masking, privacy
 from txrisk.governance.quality import QualityRule
 from txrisk.governance.retention import Policy
 from txrisk.schemas import TABLES
+from txrisk.storage.outputs import SUPERSEDED, StillStored
 from txrisk.storage.table import Table
 
 
@@ -36,7 +39,7 @@ def source(spark, tmp_path_factory):
 
 @pytest.fixture
 def stored(spark, tmp_path):
-    return lambda name: Table(spark, tmp_path / name).read()
+    return lambda name: spark.read.parquet(f"{tmp_path}/{name}")
 
 
 def test_each_record_is_either_passed_or_quarantined(spark, source, tmp_path, stored):
@@ -62,16 +65,41 @@ def test_masks_reach_into_arrays_and_are_configurable(spark):
     assert_same_rows(masked, [([(hashlib.sha256(b"a").hexdigest(), "b")], "*****t")])
 
 
-def test_the_archive_grows_by_what_each_sweep_expires(spark, source, tmp_path, stored):
-    policies = {"transactions": Policy(1, "archive"), "predictions": Policy(1, "delete")}
-    for as_of, archived, kept in [("2025-03-14", [1, 1], [2, 3])] * 2 + [("2025-03-15", [1, 1, 2], [3])]:
-        jobs.retention_sweep(spark, source, tmp_path, as_of, policies)
-        assert_same_rows(stored("transactions/archive").select("transaction_id"), zip(archived))
+def test_the_archive_grows_by_what_each_sweep_expires_and_by_later_copies(spark, tmp_path, stored):
+    sweeps = [
+        ([payment(1, -1), payment(2, 0), payment(3, DAY)], "2025-03-14", [1], [2, 3]),
+        ([], "2025-03-14", [1], [2, 3]),
+        ([payment(1, -1)], "2025-03-15", [1, 1, 2], [3]),
+    ]
+    for rows, as_of, archived, kept in sweeps:
+        source = land(tmp_path / "in", transactions_raw=rows)
+        jobs.retention_sweep(spark, source, tmp_path, as_of, {"transactions": Policy(1, "archive")})
+        assert_same_rows(Table(spark, tmp_path / "transactions/archive").read().select("transaction_id"), zip(archived))
         assert_same_rows(stored("transactions/kept").select("transaction_id"), zip(kept))
-    assert_same_rows(stored("predictions/kept").select("transaction_id"), [(3,)])
+
+
+def test_a_sweep_succeeds_only_when_no_file_holds_an_expired_prediction(spark, source, tmp_path):
+    def sweep(as_of):
+        jobs.retention_sweep(spark, source, tmp_path, as_of, {"predictions": Policy(1, "delete")})
+
+    sweep("2025-03-13")
+    with pytest.raises(StillStored, match=SUPERSEDED):
+        sweep("2025-03-14")
+    shutil.rmtree(tmp_path / "predictions/kept" / SUPERSEDED)
+    sweep("2025-03-14")
+    files = (tmp_path / "predictions/kept").rglob("*.parquet")
+    assert {row["transaction_id"] for file in files for row in pq.read_table(file).to_pylist()} == {3}
     assert not (tmp_path / "predictions/archive").exists()
 
 
+def test_an_erasure_fails_while_an_earlier_result_holds_the_user(spark, tmp_path):
+    source = land(tmp_path / "in", **{**dict.fromkeys(TABLES, ()), "transactions_raw": [payment(1)]})
+    jobs.subject_erasure(spark, source, tmp_path / "out")
+    land(tmp_path / "in", profile_changes=[profile_change(1, operation="delete")])
+    with pytest.raises(StillStored, match="transactions_raw"):
+        jobs.subject_erasure(spark, source, tmp_path / "out")
+
+
 def test_erasure_follows_payments_into_other_tables(spark, source, tmp_path, stored):
     jobs.subject_erasure(spark, source, tmp_path)
     assert_same_rows(stored("ml_predictions").select("transaction_id"), [(3,)])
@@ -81,13 +109,13 @@ def test_erasure_follows_payments_into_other_tables(spark, source, tmp_path, sto
 
 def test_an_incomplete_erasure_fails(spark, source, monkeypatch):
     monkeypatch.setattr(privacy.Subjects, "without", lambda _, rows: rows)
-    with pytest.raises(privacy.ErasureIncomplete):
+    with pytest.raises(StillStored):
         jobs.subject_erasure(spark, source)
 
 
 def test_an_export_is_plain_json_and_can_be_fetched_by_user(spark, source, tmp_path):
     jobs.subject_export(spark, source, tmp_path)
-    lines = [json.loads(line) for file in tmp_path.glob("rows-*/*/*.json") for line in file.read_text().splitlines()]
+    lines = [json.loads(line) for file in tmp_path.glob("*/*.json") for line in file.read_text().splitlines()]
     assert Counter((line["user_id"], line["table_name"]) for line in lines) == {
         (1, "transactions_raw"): 2,
         (1, "profile_changes"): 2,

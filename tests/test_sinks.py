@@ -7,7 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.builders import frame, land, payment, prediction, profile_change
-from tests.comparison import assert_same_rows, rows_of
+from tests.comparison import assert_meets_specification, assert_same_rows, rows_of
 from txrisk.functions.clock import DAY, HOUR
 from txrisk.payments.feeds import Feeds
 from txrisk.payments.model_alerts import comprehensive_alerts
@@ -99,12 +99,22 @@ def test_dashboard_tables_are_created_and_widened(spark, tmp_path):
 
 def test_a_late_row_joins_its_hour_in_the_lake(spark, tmp_path):
     first = prediction(1, 0.5, at=8 * HOUR, feature_importance={"amount": 0.25})
-    for rows in ([first, first], [first, prediction(2, 0.5, at=8 * HOUR + 1)]):
+    later = prediction(2, 0.5, at=8 * HOUR + 1)
+    for rows in ([first, first], [*[first] * 3, {**first, "inference_latency_ms": 7}, later]):
         Lake(spark, tmp_path).export(topics.PREDICTIONS, frame(spark, "ml_predictions", rows))
     hour = tmp_path / "ml-predictions/year=2025/month=03/day=13/hour=08"
     assert {file.suffixes[-2] for file in hour.glob("*.parquet")} == {".snappy"}
     stored = spark.read.parquet(str(hour)).select("transaction_id", "feature_importance.amount")
-    assert_same_rows(stored, [(1, 0.25), (1, 0.25), (2, None)])
+    assert_same_rows(stored, [(1, 0.25)] * 4 + [(2, None)])
+
+
+def test_a_second_warehouse_load_equals_a_fresh_one(spark, tmp_path):
+    for number, risk in ((2, 1), (1, 90)):
+        changes = [profile_change(risk, risk_score=risk)]
+        tables = {"transactions_raw": [payment(number, number)], "profile_changes": changes, "device_fingerprints": []}
+        totals = jobs.warehouse_load(spark, land(tmp_path / "in", **tables), tmp_path / "out")
+    assert_meets_specification(totals, "warehouse_load", tmp_path / "in")
+    assert_same_rows(Table(spark, tmp_path / "out/USER_PROFILES").read().select("risk_score"), [(90,)])
 
 
 def test_notification_bodies_hold_the_whole_alert(spark, tmp_path, alerts):

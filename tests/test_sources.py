@@ -4,19 +4,17 @@ import json
 from decimal import Decimal
 
 import pytest
-from pyspark.sql.types import StructType
 
 from tests.builders import FRAME, T0, frame, instant, land, message, payment
 from tests.comparison import assert_same_rows, rows_of
-from txrisk.schemas import TABLES
 from txrisk.sources import jobs, messages
-from txrisk.sources.connectors import as_landed_messages
 from txrisk.sources.tables import SchemaMismatch, read_checked
 from txrisk.storage.table import Table
 
 ORDER_PAYLOADS = [
     (FRAME + b" { } ", "ok"),
     (FRAME + b'{"orderid": 9223372036854775807, "address": null, "extra": [1]}', "ok"),
+    (FRAME + b'{"orderid": 1, "extra": {"a": 1, "a": 2}}', "ok"),
     (None, "empty"),
     (b"", "empty"),
     (FRAME, "bad_frame"),
@@ -32,6 +30,7 @@ ORDER_PAYLOADS = [
     (FRAME + b'{"orderid": 1.0}', "bad_type"),
     (FRAME + b'{"orderid": 1e2}', "bad_type"),
     (FRAME + b'{"orderid": 9223372036854775808}', "bad_type"),
+    (FRAME + b'{"orderunits": 1e999}', "bad_type"),
     (FRAME + b'{"itemid": 5}', "bad_type"),
     (FRAME + b'{"address": {"zipcode": "1"}}', "bad_type"),
     (FRAME + b'{"address": "{}"}', "bad_type"),
@@ -52,7 +51,7 @@ def test_bad_orders_become_dead_letters_with_their_bytes(spark, tmp_path):
     landed = [message("orders", offset, payload) for offset, (payload, _) in enumerate(ORDER_PAYLOADS)]
     outcomes = jobs.order_messages_decode(spark, land(tmp_path, landed_messages=landed * 2), tmp_path / "out")
     assert_same_rows(outcomes.select("log_offset", "status"), enumerate(status for _, status in ORDER_PAYLOADS))
-    dead = Table(spark, tmp_path / "out/dead_letters").read().select("payload", "reason")
+    dead = spark.read.parquet(f"{tmp_path}/out/dead_letters").select("payload", "reason")
     assert_same_rows(dead, [case for case in ORDER_PAYLOADS if case[1] != "ok"])
 
 
@@ -107,10 +106,3 @@ def test_a_checked_scan_names_every_difference(spark, tmp_path):
     drifted.withColumn("amount", drifted.amount.cast("double")).write.parquet(f"{tmp_path}/transactions_raw.parquet")
     with pytest.raises(SchemaMismatch, match=r"amount: declared decimal\(15,2\), found double; status: .*; state: "):
         read_checked(spark, tmp_path, "transactions_raw")
-
-
-def test_kafka_records_take_the_shape_of_landed_messages(spark):
-    layout = "key binary, value binary, topic string, partition int, offset bigint, timestamp timestamp"
-    landed = as_landed_messages(spark.createDataFrame([(b"k", b"{}", "orders", 2, 9, instant(T0))], layout))
-    assert landed.schema == StructType.fromDDL(TABLES["landed_messages"])
-    assert_same_rows(landed, [("orders", 2, 9, instant(T0), "k", b"{}")])

@@ -2,16 +2,17 @@
 
 from pathlib import Path
 from types import SimpleNamespace
-from urllib.parse import urlparse
+from urllib.parse import unquote, urlparse
 
 import pytest
 from pyspark.sql import functions as F
 
 from tests.comparison import assert_same_rows
 from txrisk.storage.files import Folder
+from txrisk.storage.outputs import Folders, publish, with_superseded
 from txrisk.storage.parallel import together
 from txrisk.storage.scratch import materialize, scratch_scope, shared_root
-from txrisk.storage.table import COMPACT_EVERY, GRACE_VERSIONS, Folders, Load, Table
+from txrisk.storage.table import WRITES_PER_FOLD, Load, Table
 
 
 @pytest.fixture
@@ -35,11 +36,15 @@ def test_a_repeated_load_adds_nothing(spark, tmp_path, table, rows):
     assert table.next_load() == Load(1)
 
 
-def test_upsert_matches_null_keys_and_rewrites_only_touched_files(table, rows):
-    untouched = set(table.append(rows((1, "a"))).read().inputFiles())
-    table.append(rows((2, "b"), (None, "c"), (3, "d"))).upsert(rows((2, "B"), (None, "C"), (4, "E")), ["key"])
-    assert_same_rows(table.read(), [(1, "a"), (2, "B"), (None, "C"), (3, "d"), (4, "E")])
-    assert untouched < set(table.read().inputFiles())
+def test_upsert_matches_null_keys_and_reads_and_rewrites_only_its_partitions(table, rows):
+    table.upsert(rows((2**25, "a"), (2, "b"), (None, "c"), (3, "d")), ["key"])
+    [far] = (Path(unquote(urlparse(file).path)) for file in table.near(rows((2**25, ""))).inputFiles())
+    content = far.read_bytes()
+    # Damaged on purpose: an upsert that opened this file would fail.
+    far.write_bytes(b"not Parquet")
+    table.upsert(rows((2, "B"), (None, "C"), (4, "E")), ["key"])
+    far.write_bytes(content)
+    assert_same_rows(table.read(), [(2**25, "a"), (2, "B"), (None, "C"), (3, "d"), (4, "E")])
 
 
 def test_new_columns_widen_the_table_but_types_cannot_change(table, rows):
@@ -58,26 +63,27 @@ def test_a_write_that_fails_leaves_the_table_as_it_was(table, rows):
     assert_same_rows(table.read(), [(1, "a")])
 
 
-def test_delete_keeps_undecided_rows_and_compaction_keeps_loads(table, rows):
-    table.append(rows((1, "a"), (None, "b")), Load(1)).append(rows((5, "c")), Load(2), {"cursor": 5})
-    table.delete(F.col("key") < 3).compact()
-    assert_same_rows(table.read(), [(None, "b"), (5, "c")])
-    assert len(table.read().inputFiles()) == 1
-    assert table.has(Load(2)) and table.notes() == {"cursor": 5}
-
-
 def test_frequent_appends_do_not_pile_up_files(spark, tmp_path, table, rows):
-    for number in range(COMPACT_EVERY + 2):
+    for number in range(WRITES_PER_FOLD + 2):
         table.append(rows((number, "a")), Load(number))
     reopened = Table(spark, tmp_path / "a table").read()
-    assert_same_rows(reopened.select("key"), zip(range(COMPACT_EVERY + 2)))
+    assert_same_rows(reopened.select("key"), zip(range(WRITES_PER_FOLD + 2)))
     assert len(reopened.inputFiles()) == 3
 
 
-def test_folders_take_any_value(spark, tmp_path, rows):
-    table = Table(spark, tmp_path, Folders("text", "key"))
-    table.append(rows((1, "a/b %2F*"), (2, "c d+e"), (3, ""))).compact().upsert(rows((1, "f")), ["key"])
-    assert_same_rows(table.read(), [(1, "f"), (2, "c d+e"), (3, "")])
+def test_a_published_result_is_plain_parquet_also_after_a_rerun_or_a_failure(spark, tmp_path, rows):
+    output = f"{tmp_path}/out"
+    publish(rows((1, "a")), output)
+    second = publish(rows((2, "b")), output)
+    with pytest.raises(Exception, match="power cut"):
+        publish(second.withColumn("text", F.raise_error("power cut").cast("string")), output)
+    assert_same_rows(spark.read.parquet(output, recursiveFileLookup=True), [(2, "b")])
+    assert_same_rows(with_superseded(second, output), [(1, "a"), (2, "b")])
+
+
+def test_folders_take_any_value(tmp_path, rows):
+    for values in ([(1, "a/b %2F*"), (2, "c d+e")], [(3, "c d+e")]):
+        assert_same_rows(publish(rows(*values), tmp_path, Folders("text", "key")), values)
 
 
 def test_only_superseded_files_of_the_same_run_are_removed(spark, tmp_path, rows):
@@ -85,11 +91,10 @@ def test_only_superseded_files_of_the_same_run_are_removed(spark, tmp_path, rows
     Table(spark, tmp_path).replace(rows((0, "earlier run")))
     [earlier] = tmp_path.glob("rows-*")
     table = Table(spark, tmp_path)
-    for number in range(GRACE_VERSIONS + 4):
+    for number in range(WRITES_PER_FOLD + 4):
         table.replace(rows((number, "this run")))
     assert earlier.exists() and (tmp_path / "notes.txt").exists()
-    assert len(list(tmp_path.glob("rows-*"))) == GRACE_VERSIONS + 2
-    assert str(earlier) in table.unused_folders()
+    assert len(list(tmp_path.glob("rows-*"))) == WRITES_PER_FOLD + 2
 
 
 def test_a_text_file_is_never_replaced(spark, tmp_path):

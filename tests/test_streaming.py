@@ -2,43 +2,51 @@
 
 from itertools import count
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
-from tests.builders import T0, land, message, order, payment, prediction
-from tests.comparison import assert_meets_specification, assert_same_rows
+from tests.builders import T0, frame, land, message, order, payment, prediction
+from tests.comparison import assert_meets_specification, assert_same_rows, rows_of
 from txrisk.functions.clock import DAY, HOUR, MINUTE, SECOND
+from txrisk.operators.records import from_messages
 from txrisk.plans.catalog import JOBS
 from txrisk.sources.tables import stream_table
 from txrisk.storage.files import Folder
-from txrisk.storage.table import Table
-from txrisk.streaming import history, jobs, payments
+from txrisk.storage.table import Load, Table
+from txrisk.streaming import jobs, orders, payments
 from txrisk.streaming.job import StreamJob, StreamOptions
 
-# Longer than the awkward tables' time span, so that no row is ever too late.
-CENTURY = 36_500 * DAY
-
 PAYMENTS = ["transactions_raw"]
 BOTH = ["transactions_raw", "ml_predictions"]
 
-# Each job with the tables that it follows, and the parameter that bounds disorder, if it has one.
+# Each job with the tables that it follows.
 STREAMS = {
-    "fraud_scores_stream": (PAYMENTS, "lateness"),
-    "comprehensive_alerts_stream": (BOTH, "lateness"),
-    "impossible_travel_stream": (PAYMENTS, "lateness"),
-    "order_detector_stream": (["landed_messages"], "lateness"),
-    "rapid_fire_stream": (PAYMENTS, "delay"),
-    "processing_metrics_stream": (PAYMENTS, "delay"),
-    "prediction_join_stream": (BOTH, "delay"),
-    "order_velocity_alerts_stream": (["order_events"], "delay"),
-    "user_velocity_5m_stream": (PAYMENTS, None),
-    "order_value_alerts_stream": (["order_events"], None),
-    "state_analytics_stream": (["order_events"], None),
-    "order_dedup_stream": (["order_events"], None),
-    "device_reputation_stream": (["device_fingerprints"], None),
-    "profile_change_feed": (["profile_changes"], None),
-    "customer_cdc_replica": (["customer_cdc"], None),
-    "webhook_events_ingest": (["landed_messages"], None),
+    "fraud_scores_stream": PAYMENTS,
+    "comprehensive_alerts_stream": BOTH,
+    "impossible_travel_stream": PAYMENTS,
+    "rule_alerts_stream": PAYMENTS,
+    "account_takeover_stream": PAYMENTS,
+    "behavioral_anomalies_stream": PAYMENTS,
+    "velocity_analysis_stream": PAYMENTS,
+    "ml_features_stream": PAYMENTS,
+    "user_velocity_1h_stream": PAYMENTS,
+    "card_velocity_stream": PAYMENTS,
+    "merchant_hopping_stream": PAYMENTS,
+    "user_amount_stats_stream": PAYMENTS,
+    "order_detector_stream": ["landed_messages"],
+    "rapid_fire_stream": PAYMENTS,
+    "processing_metrics_stream": PAYMENTS,
+    "prediction_join_stream": BOTH,
+    "order_velocity_alerts_stream": ["order_events"],
+    "user_velocity_5m_stream": PAYMENTS,
+    "order_value_alerts_stream": ["order_events"],
+    "state_analytics_stream": ["order_events"],
+    "order_dedup_stream": ["order_events"],
+    "device_reputation_stream": ["device_fingerprints"],
+    "profile_change_feed": ["profile_changes"],
+    "customer_cdc_replica": ["customer_cdc"],
+    "webhook_events_ingest": ["landed_messages"],
 }
 
 
@@ -63,27 +71,35 @@ def trip(transaction_id, at, longitude, **values):
 
 @pytest.mark.parametrize("name", STREAMS)
 def test_shuffled_input_with_a_restart(awkward, awkward_source, run, name):
-    followed, tolerance = STREAMS[name]
-    parameters = {tolerance: CENTURY} if tolerance else {}
-    run(JOBS[name], {**awkward, **{table: awkward[table][::2] for table in followed}}, **parameters)
-    rest = {table: awkward[table][1::2] for table in followed}
-    result = run(JOBS[name], rest, options=StreamOptions(flush=True), **parameters)
+    run(JOBS[name], {**awkward, **{table: awkward[table][::2] for table in STREAMS[name]}})
+    result = run(JOBS[name], {table: awkward[table][1::2] for table in STREAMS[name]})
     assert assert_meets_specification(result, name, awkward_source) > 0
 
 
-def test_history_expires_without_changing_results(tmp_path, awkward, awkward_source, run, stored, monkeypatch):
-    monkeypatch.setattr(history, "COMPACT_EVERY", 2)
-    paid = sorted(awkward["transactions_raw"], key=lambda row: row["created_at"] + row["transaction_id"] % 5 * SECOND)
-    land(tmp_path / "in", ml_predictions=awkward["ml_predictions"])
-    for start in range(0, len(paid), 250):
-        alerts = run(
-            jobs.comprehensive_alerts_stream, {"transactions_raw": paid[start : start + 250]}, lateness=5 * SECOND
-        )
-    assert_meets_specification(alerts, "comprehensive_alerts_stream", awkward_source)
-    assert stored("progress/state/recent_payments").where(
-        f"created_at < {paid[-1]['created_at'] - 11 * MINUTE}"
-    ).isEmpty()
-    assert stored("progress/state/last_payments").count() == len({row["user_id"] for row in paid})
+@pytest.mark.parametrize("name", ["comprehensive_alerts_stream", "prediction_join_stream", "rapid_fire_stream"])
+def test_realistic_input_in_order_of_arrival_with_rows_years_early_and_late(tmp_path, sample_source, run, name):
+    paid = pq.read_table(f"{sample_source}/transactions_raw.parquet").sort_by("received_at").to_pylist()
+    predicted = pq.read_table(f"{sample_source}/ml_predictions.parquet").sort_by("prediction_timestamp").to_pylist()
+    paid = [trip(-1, 900 * DAY, 0.0), trip(-2, -900 * DAY, 0.0), *paid, trip(-3, -900 * DAY - MINUTE, 90.0)]
+    for part in range(3):
+        thirds = [rows[len(rows) * part // 3 : len(rows) * (part + 1) // 3] for rows in (paid, predicted)]
+        result = run(JOBS[name], dict(zip(BOTH, thirds, strict=True)))
+    assert assert_meets_specification(result, name, tmp_path / "in") > 0
+
+
+def test_a_payment_nine_days_late_is_compared_with_both_neighbours(run):
+    known = [trip(1, 0, 0.0), trip(3, 6 * HOUR, 0.0), trip(4, 9 * DAY, 0.0)]
+    assert run(jobs.impossible_travel_stream, {"transactions_raw": known}).isEmpty()
+    alerts = run(jobs.impossible_travel_stream, {"transactions_raw": [trip(2, 3 * HOUR, 90.0)]})
+    assert_same_rows(alerts.select("transaction_id"), [(2,), (3,)])
+
+
+def test_a_punctual_payment_reads_none_of_the_old_archive(spark, tmp_path):
+    history = payments.user_history(StreamJob(spark, tmp_path), 5 * MINUTE, with_last=True)
+    history.remember(frame(spark, "transactions_raw", [payment(n, n * DAY) for n in range(60)]), Load(0))
+    nearby = history.around(frame(spark, "transactions_raw", [payment(99, 99 * DAY)]), "user_id", 5 * MINUTE, True)
+    assert_same_rows(nearby.select("transaction_id", "_follows"), [(59, False)])
+    assert not any("/state/payments/" in file for file in nearby.inputFiles())
 
 
 def test_a_late_payment_withdraws_an_alert_and_raises_another(run):
@@ -122,54 +138,56 @@ def test_a_crash_after_any_commit_loses_and_doubles_nothing(run, stored, monkeyp
     assert_same_rows(run(jobs.order_detector_stream, {}).select("order_id", "decision"), [(3, "BLOCK"), (4, "BLOCK")])
     assert_same_rows(stored("out/dead_letters").select("log_offset"), [(0,), (5,)])
     assert_same_rows(stored("out/report").select("total_orders", "approved", "alerts_sent"), [(4, 2, 2)])
-    assert stored("progress/state/recent_orders").select("log_offset").distinct().count() == 4
+    assert stored("progress/state/orders").select("log_offset").distinct().count() == 4
 
 
-def test_a_window_waits_five_seconds_and_is_published_once(run, caplog):
+def test_a_window_waits_five_seconds_is_sent_once_and_still_counts_late_rows(run, stored):
     def bursts(*rows):
-        return run(jobs.rapid_fire_stream, {"transactions_raw": rows}).select("transaction_ids")
+        current = run(jobs.rapid_fire_stream, {"transactions_raw": rows})
+        sent = from_messages(stored("out/messages"), current.schema)
+        return [rows_of(windows.select("transaction_ids")) for windows in (current, sent)]
 
-    assert_same_rows(bursts(*(payment(10 + n, HOUR + 6 * SECOND * n) for n in (0, 1, 2, 4))), [])
-    published = bursts(payment(13, HOUR + 19_001), payment(20, 2 * HOUR))
-    assert_same_rows(published, [([10, 11, 12, 13, 14],)])
-    assert_same_rows(bursts(payment(15, HOUR + 1)), published)
-    assert "1 rows" in caplog.text
+    five = [((10, 11, 12, 13, 14),)]
+    early = [payment(10 + n, HOUR + 6 * SECOND * n) for n in (0, 1, 2, 4)]
+    assert bursts(*early, payment(13, HOUR + 21 * SECOND), payment(20, HOUR + 34_999, user_id=2)) == [five, []]
+    assert bursts(payment(21, HOUR + 35 * SECOND, user_id=2)) == [five, five]
+    assert bursts(payment(15, HOUR + 1)) == [[((10, 11, 12, 13, 14, 15),)], five]
 
 
-def test_a_flush_waits_for_the_last_file(tmp_path, run):
+def test_a_flush_waits_for_the_last_file(tmp_path, run, stored):
     land(tmp_path / "in", order_events=[order(n, n) for n in range(3)])
     options = StreamOptions(files_per_batch=1, flush=True)
     alerts = run(
         jobs.order_velocity_alerts_stream, {"order_events": [order(n, n) for n in range(3, 6)]}, options=options
     )
     assert_same_rows(alerts.select("order_count"), [(6,)])
+    assert_same_rows(from_messages(stored("out/messages"), orders.VELOCITY_ALERT), alerts)
 
 
-def test_late_payments_are_left_out_of_their_minute_and_counted(run, stored):
-    late = payment(2, received_at=T0 + 65 * SECOND)
-    rows = [payment(1, received_at=T0 + 65 * SECOND - 1), late, late, payment(3, HOUR)]
+def test_only_late_payments_are_left_out_of_their_minute(run, stored):
+    late, ahead = payment(2, received_at=T0 + 65 * SECOND), payment(3, HOUR, received_at=T0)
+    run(jobs.processing_metrics_stream, {"transactions_raw": [ahead, payment(4)]})
+    assert stored("out/messages").isEmpty()
+    rows = [payment(1, received_at=T0 + 65 * SECOND - 1), late, late]
     minutes = run(jobs.processing_metrics_stream, {"transactions_raw": rows})
-    assert_same_rows(minutes.select("transactions_processed"), [(1,)])
+    assert_same_rows(minutes.select("transactions_processed"), [(2,), (1,)])
     assert_same_rows(stored("out/report"), [(1,)])
 
 
-def test_a_running_join_lets_go_when_a_heartbeat_passes(spark, tmp_path):
-    source = land(
-        tmp_path,
-        transactions_raw=[payment(1), payment(2)],
-        ml_predictions=[prediction(1, 0.5, 9), prediction(2, 0.5, 11)],
-    )
+def test_a_running_join_replaces_a_lone_payment_by_its_match(spark, tmp_path):
+    source = land(tmp_path, transactions_raw=[payment(1), payment(2)], ml_predictions=[prediction(2, 0.5, 11)])
     job = StreamJob(spark, options=StreamOptions(interval="100 milliseconds"))
     payments.join_predictions(job, job.table("pairs"), *(stream_table(spark, source, name) for name in BOTH), wait=10)
     job.start()
     try:
         [query] = job.queries
         query.processAllAvailable()
-        assert_same_rows(job.table("pairs").read().select("transaction_id", "wait_ms"), [(1, 9)])
-        job.heartbeat(T0 + MINUTE)
+        assert_same_rows(job.table("pairs").read().select("transaction_id", "wait_ms"), [(1, None), (2, None)])
+        match = frame(spark, "ml_predictions", [prediction(1, 0.5, 9)])
+        match.write.parquet(f"{source}/ml_predictions.parquet", mode="append")
         query.processAllAvailable()
         assert_same_rows(job.table("pairs").read().select("transaction_id", "wait_ms"), [(1, 9), (2, None)])
-        assert sum(operator.numRowsTotal for operator in query.lastProgress.stateOperators) == 0
+        assert not query.lastProgress.stateOperators
     finally:
         job.stop()
 

@@ -8,8 +8,8 @@ from typing import get_args
 
 from txrisk.plans.catalog import JOBS, Job
 from txrisk.session import build_session
+from txrisk.storage.outputs import publish
 from txrisk.storage.scratch import scratch_scope
-from txrisk.storage.table import publish
 from txrisk.streaming.job import StreamOptions
 
 _HELP = {
@@ -18,8 +18,7 @@ _HELP = {
     "progress": "where the job keeps what it needs to resume",
     "as_of": "the moment that the run is for, like 2025-04-26T00:00Z",
     "wait": "milliseconds that a payment waits for its prediction",
-    "delay": "milliseconds by which rows may be out of order",
-    "lateness": "milliseconds within which a late row still corrects earlier results",
+    "delay": "milliseconds that the message about a window waits for stragglers",
 }
 
 
@@ -73,4 +72,4 @@ def _add_parameters(command: argparse.ArgumentParser, job: Job) -> None:
         command.add_argument("--interval", help="keep running with a batch this often, such as '10 seconds'")
         command.add_argument("--files-per-batch", type=int, help="read at most this many files in a batch")
         command.add_argument("--state-partitions", type=int, help="partitions of a new query's state")
-        command.add_argument("--flush", action="store_true", help="the input has ended: publish the open windows too")
+        command.add_argument("--flush", action="store_true", help="the input has ended: send the open windows too")

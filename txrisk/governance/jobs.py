@@ -12,9 +12,9 @@ from txrisk.payments.feeds import Feeds
 from txrisk.sources import messages
 from txrisk.sources.changes import profile_writes
 from txrisk.sources.tables import read_checked, read_payments, read_table
+from txrisk.storage.outputs import publish, publish_all
 from txrisk.storage.parallel import together
 from txrisk.storage.scratch import materialize, output_or_scratch, scratch_scope, staged
-from txrisk.storage.table import publish, publish_all
 
 
 def quality_gate(
@@ -119,13 +119,16 @@ def retention_sweep(
 
 
 def subject_erasure(spark: SparkSession, source: str, output: str | None = None) -> DataFrame:
-    """Write every personal table without the users who closed their account, verify it and count what went."""
+    """Write every personal table without the users who closed their account, verify it and count what went.
+
+    The check covers every file under ``output``, so the job fails while an earlier result there still has such a user.
+    """
     output = output_or_scratch(spark, output)
     tables = _personal_tables(spark, source)
 
     def erase(subjects: privacy.Subjects, name: str) -> DataFrame:
         kept = publish(subjects.without(tables[name]), f"{output}/{name}")
-        subjects.verify_absent(name, kept)
+        subjects.verify_absent(kept, f"{output}/{name}")
         both = tables[name].select(F.lit(False).alias("after")).union(kept.select(F.lit(True)))
         before, after = F.count_if(~F.col("after")), F.count_if("after")
         counts = [before.alias("rows_before"), (before - after).alias("rows_erased"), after.alias("rows_after")]

@@ -9,17 +9,14 @@ from pyspark.sql import functions as F
 
 from txrisk.operators.records import union_all, whole_row_json
 from txrisk.operators.skew import lookup, profile_keys
+from txrisk.storage.outputs import SUPERSEDED, Folders, StillStored, publish, with_superseded
 from txrisk.storage.scratch import materialize
-from txrisk.storage.table import Folders, Table
 
 PAYMENT_TABLES = ("transactions_raw", "ledger_transactions")
 PERSONAL_TABLES = (*PAYMENT_TABLES, "profile_changes", "device_fingerprints", "ml_predictions", "fraud_labels")
 
 _EXPORT_BUCKETS = 64
-
-
-class ErasureIncomplete(RuntimeError):
-    """A table that should be free of the subjects still holds some of their rows."""
+_EXPORTED = "user_id bigint, table_name string, record_id bigint, record variant, bucket bigint"
 
 
 def closed_accounts(profile_changes: DataFrame) -> DataFrame:
@@ -59,10 +56,10 @@ class Subjects:
             F.parse_json(whole_row_json(rows)).alias("record"),
         )
 
-    def verify_absent(self, table_name: str, rows: DataFrame) -> None:
-        """Raise :class:`ErasureIncomplete` if any of ``rows`` is about a subject."""
-        if not self._tied(rows, "left_semi").isEmpty():
-            raise ErasureIncomplete(f"{table_name} still holds rows of erased users.")
+    def verify_absent(self, published: DataFrame, output: str) -> None:
+        """Raise :class:`StillStored` if a row about a subject is in any result at ``output``, even an earlier one."""
+        if not self._tied(with_superseded(published, output), "left_semi").isEmpty():
+            raise StillStored(f"{output} still holds rows of erased users. Remove its {SUPERSEDED} and erase again.")
 
     def _tied(self, rows: DataFrame, how: str) -> DataFrame:
         if "user_id" in rows.columns:
@@ -74,28 +71,31 @@ class Export:
     """Subjects' records as JSON lines, in a fixed number of folders so that one user's are quick to find."""
 
     def __init__(self, spark: SparkSession, path: str):
-        self._table = Table(spark, path, Folders("bucket", "record_id"), file_format="json")
+        self._spark, self._path = spark, path
 
     def write(self, records: DataFrame) -> Self:
         """Replace the export by :meth:`Subjects.records`."""
-        self._table.replace(records.withColumn("bucket", _bucket(F.col("user_id"))))
+        bucketed = records.withColumn("bucket", _bucket(F.col("user_id")))
+        publish(bucketed, self._path, Folders("bucket", "record_id"), "json")
         return self
 
     def of_user(self, user_id: int) -> DataFrame:
         """One user's records."""
-        folder = F.concat(F.lit("/folder="), _bucket(F.lit(user_id)).cast("string"), F.lit("/"))
-        nearby = self._table.read().where(F.col("_metadata.file_path").contains(folder))
-        return nearby.where(F.col("user_id") == user_id).select("table_name", F.to_json("record").alias("record"))
+        own = self._read().where((F.col("bucket") == _bucket(F.lit(user_id))) & (F.col("user_id") == user_id))
+        return own.select("table_name", F.to_json("record").alias("record"))
 
     def manifest(self) -> DataFrame:
         """What the export holds per user and table."""
-        return self._table.read().groupBy("user_id", "table_name").agg(
+        return self._read().groupBy("user_id", "table_name").agg(
             F.count("*").alias("row_count"),
             F.count_distinct("record_id").alias("distinct_ids"),
             F.min("record_id").alias("first_id"),
             F.max("record_id").alias("last_id"),
         )
 
+    def _read(self) -> DataFrame:
+        return self._spark.read.json(str(self._path), _EXPORTED)
+
 
 def _joined(rows: DataFrame, subjects: DataFrame, key: str, how: str) -> DataFrame:
     record_id = rows.columns[0]

@@ -7,7 +7,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from txrisk.functions.clock import DAY, epoch_millis, utc_date
-from txrisk.storage.table import Table, publish
+from txrisk.storage.outputs import SUPERSEDED, StillStored, publish, with_superseded
+from txrisk.storage.table import Table
 
 
 class Policy(NamedTuple):
@@ -37,7 +38,8 @@ DEFAULT_POLICIES: Mapping[str, Policy] = {
 def sweep(dataset: Dataset, policy: Policy, as_of: str, output: str) -> DataFrame:
     """Write the tables ``kept``, ``archive`` and ``report`` under ``output``, and return the report.
 
-    The archive only grows, so what earlier sweeps put there stays. The dataset itself is left as it is.
+    The archive only grows, so what earlier sweeps put there stays. The dataset itself is left as it is. A sweep
+    removes no earlier result, so it raises :class:`StillStored` while one holds rows that are to be deleted.
     """
     if policy.action not in ("archive", "delete"):
         raise ValueError(f"Unknown retention action {policy.action}.")
@@ -46,8 +48,11 @@ def sweep(dataset: Dataset, policy: Policy, as_of: str, output: str) -> DataFram
     action = F.when(expired, policy.action).otherwise("keep")
     rows = dataset.rows
     if policy.action == "archive":
-        Table(rows.sparkSession, f"{output}/archive").insert_unseen(rows.where(expired), [dataset.key])
-    publish(rows.where(~expired), f"{output}/kept")
+        # All of a record's rows, copies included, take the place of what an earlier sweep archived of it.
+        Table(rows.sparkSession, f"{output}/archive").merge(rows.where(expired), [dataset.key], lambda _, new: new)
+    kept = publish(rows.where(~expired), f"{output}/kept")
+    if policy.action == "delete" and not with_superseded(kept, f"{output}/kept").where(expired).isEmpty():
+        raise StillStored(f"Expired rows remain in {output}/kept/{SUPERSEDED}. Remove that folder and sweep again.")
     report = rows.groupBy(action.alias("action"), utc_date(millis).alias("record_date")).agg(
         F.count("*").alias("row_count"), F.min(dataset.time).alias("oldest"), F.max(dataset.time).alias("newest")
     )

@@ -21,6 +21,16 @@ def whole_row_json(rows: DataFrame) -> Column:
     return to_document(F.struct(*rows.columns))
 
 
+def surplus(rows: DataFrame, stored: DataFrame) -> DataFrame:
+    """Each of ``rows`` as many times as it is more frequent than in ``stored``: ``exceptAll`` for rows with maps too."""
+    row = F.struct(*rows.columns).alias("row")
+    both = rows.select(row, F.lit(1).alias("weight")).union(stored.select(row, F.lit(-1)))
+    counted = both.groupBy(F.sha2(to_document(F.col("row")), 256)).agg(
+        F.first("row").alias("row"), F.sum("weight").alias("weight")
+    )
+    return counted.where("weight > 0").select("row", F.explode(F.sequence(F.lit(1), "weight"))).select("row.*")
+
+
 def to_messages(rows: DataFrame, key: Column | str, also: Collection[str] = ()) -> DataFrame:
     """Rows as ``key`` and JSON ``value``, the layout that Spark's Kafka sink takes, beside the columns in ``also``."""
     return rows.select(column(key).cast("string").alias("key"), whole_row_json(rows).alias("value"), *also)

@@ -15,15 +15,16 @@ from txrisk.sinks import audit, cache, cases, ledger, outbox, search, topics
 from txrisk.sinks.lake import Lake
 from txrisk.sinks.warehouse import WAREHOUSE_TABLES, TopicTables
 from txrisk.sources.changes import profile_documents
+from txrisk.storage.outputs import publish
 from txrisk.storage.parallel import together
 from txrisk.storage.scratch import output_or_scratch, staged
-from txrisk.storage.table import Table, publish
+from txrisk.storage.table import Table
 
 
 def search_index_upsert(spark: SparkSession, source: str, output: str | None = None) -> DataFrame:
     """Index scores and both alert feeds by day, then delete the alerts that investigators have cleared."""
     feeds = Feeds(spark, source)
-    indexes = search.open_indexes(spark, output_or_scratch(spark, output))
+    indexes = Table(spark, output_or_scratch(spark, output))
     with staged(search.alert_writes(feeds.rule_alerts, feeds.comprehensive_alerts)) as alerts:
         search.apply_writes(indexes, search.score_writes(feeds.scores).unionByName(alerts))
         search.apply_writes(indexes, search.cleared(alerts, feeds.verdicts))
@@ -56,13 +57,13 @@ def audit_log_sync(spark: SparkSession, source: str, output: str | None = None)
 def warehouse_load(
     spark: SparkSession, source: str, output: str | None = None, table_names: Mapping[str, str] = WAREHOUSE_TABLES
 ) -> DataFrame:
-    """Append what the four warehouse tables lack, and return control totals read back from them."""
+    """Bring the four warehouse tables up to date, and return control totals read back from them."""
     feeds = Feeds(spark, source)
     warehouse = TopicTables(spark, output_or_scratch(spark, output), table_names)
-    warehouse.append_unseen({topics.ENRICHED: feeds.enriched, topics.PROFILES: feeds.profiles})
+    warehouse.upsert({topics.ENRICHED: feeds.enriched, topics.PROFILES: feeds.profiles})
     # Scores follow row by row from the enriched table, so they need none of its shuffles again.
     scores = score(warehouse.table(topics.ENRICHED).read())
-    warehouse.append_unseen({topics.SCORES: scores, topics.DECISION_METRICS: decision_metrics(scores)})
+    warehouse.upsert({topics.SCORES: scores, topics.DECISION_METRICS: decision_metrics(scores)})
 
     day = utc_date("created_at").cast("string")
     controls = {

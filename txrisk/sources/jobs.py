@@ -8,8 +8,9 @@ from pyspark.sql import functions as F
 from txrisk.operators.records import union_all
 from txrisk.sources import changes, messages, polling
 from txrisk.sources.tables import read_table
+from txrisk.storage.outputs import Folders, publish, publish_all
 from txrisk.storage.scratch import output_or_scratch, staged
-from txrisk.storage.table import Folders, Table, publish_all
+from txrisk.storage.table import Table
 
 
 def ledger_poll(spark: SparkSession, source: str, output: str | None = None) -> DataFrame:
@@ -38,8 +39,7 @@ def customer_cdc_unwrap(
 ) -> DataFrame:
     """Unwrap the captured tables' changes to their new row state, into one folder per destination topic."""
     unwrapped = changes.unwrap_changes(read_table(spark, source, "customer_cdc"), tables, renaming)
-    destinations = Table(spark, output_or_scratch(spark, output), Folders("destination", "log_position"))
-    return destinations.replace(unwrapped).read()
+    return publish(unwrapped, output, Folders("destination", "log_position"))
 
 
 def order_messages_decode(spark: SparkSession, source: str, output: str | None = None) -> DataFrame:

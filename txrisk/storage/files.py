@@ -1,5 +1,6 @@
 """Small text files and folders, through the Hadoop file systems that the session is configured for."""
 
+from collections.abc import Iterable
 from uuid import uuid4
 
 from pyspark.sql import SparkSession
@@ -56,6 +57,14 @@ class Folder:
         if self._fs.exists(target) or not self._fs.rename(draft, target):
             raise FileExistsError(f"{self.path}/{name}")
 
+    def move(self, names: Iterable[str], source: str, target: str) -> None:
+        """Move those of ``names`` that the subfolder ``source`` has into the subfolder ``target``, in order."""
+        for name in names:
+            if self.exists(f"{source}/{name}"):
+                self.make(target)
+                if not self._fs.rename(self._entry(f"{source}/{name}"), self._entry(f"{target}/{name}")):
+                    raise OSError(f"{name} could not be moved to {self.path}/{target}.")
+
     def reserve(self, prefix: str) -> "OwnedFolder":
         """A subfolder with a name that nothing else has."""
         return OwnedFolder(self, prefix)

@@ -1,35 +1,30 @@
-"""Parquet output tables whose writes are atomic and safe to repeat.
+"""Atomic, repeatable upserts into partitioned Parquet.
 
-Plain Parquet has no ``MERGE``, and overwriting a folder destroys the old rows before the new ones exist. So
-each write goes to a new subfolder, and then a small version file names the files that make up the table. A job
-that stops halfway leaves the previous version readable. A table has one writer at a time.
+Plain Parquet has no ``MERGE``, and overwriting a folder destroys the old rows before the new ones exist. So a write
+puts the partitions that it touches into a new folder, and then one small file points every partition at its rows. A job
+that stops halfway leaves the table as it was. A table has one writer at a time.
 """
 
 import json
-import re
 from collections.abc import Callable, Collection, Mapping, Sequence
 from dataclasses import asdict, dataclass, field, replace
-from functools import partial, reduce
+from functools import reduce
 from operator import and_
 from typing import Any, NamedTuple, Self
-from urllib.parse import unquote
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from txrisk.functions.clock import DAY
 from txrisk.storage.files import Folder, OwnedFolder
-from txrisk.storage.parallel import in_even_ranges, together
-from txrisk.storage.scratch import materialize, output_or_scratch, scratch_scope, staged
+from txrisk.storage.scratch import materialize, scratch_scope, staged
 
-# Superseded files stay this many versions longer, for readers that are still at work on them.
-GRACE_VERSIONS = 10
+BUCKETS_SETTING = "spark.txrisk.table.buckets"
+MAX_PARTITIONS = 4096
 
-# Every so many versions, the files under this size are rewritten together.
-COMPACT_EVERY = 25
-SMALL_FILE_BYTES = 16 * 2**20
-
-_DATA_FILE = re.compile(r".*/(rows-[0-9a-f]{32}/.*)")
+# Every so many writes, what they appended is rewritten as one. Superseded rows stay as long, for running readers.
+WRITES_PER_FOLD = 16
 
 
 class Load(NamedTuple):
@@ -39,83 +34,110 @@ class Load(NamedTuple):
     writer: str = "batch"
 
 
-class Folders(NamedTuple):
-    """A folder for each value of the column ``by``. The rows of a large one are split into files by ``split_by``."""
+def id_ranges(number: str, span: int = 2**20) -> str:
+    """Partitions by ranges of an SQL ``number``. Where it grows with time, a batch falls into very few."""
+    return f"pmod(coalesce({number}, 0) div {span}, {MAX_PARTITIONS})"
+
 
-    by: str
-    split_by: str
+def time_ranges(millis: str) -> str:
+    """Partitions of 30 days."""
+    return id_ranges(millis, 30 * DAY)
 
 
 @dataclass(frozen=True)
-class _Version:
+class _State:
+    """``parts`` lists the partition, folder and write number of the current rows."""
+
     number: int = 0
     schema: dict | None = None
-    files: list[str] = field(default_factory=list)
+    by: str | None = None
+    parts: list[list] = field(default_factory=list)
     loads: dict[str, int] = field(default_factory=dict)
     notes: dict[str, Any] = field(default_factory=dict)
 
 
 class Table:
-    """A stored table. Writes may bring new columns, which are null in the older rows."""
+    """A stored table. Writes may bring new columns, which are null in the older rows.
 
-    def __init__(self, spark: SparkSession, path: str, folders: Folders | None = None, file_format: str = "parquet"):
+    The first write fixes the partitions, ``by`` an SQL number that must be the same for all rows with one key. The
+    default is :func:`id_ranges` of the last key that is a number, or else ``spark.txrisk.table.buckets`` hash buckets.
+    """
+
+    def __init__(self, spark: SparkSession, path: str):
         self.spark = spark
-        self._format = file_format
         self._folder = Folder(spark, path)
-        self._folders = folders
-        self._known_version = 0
+        self._known_number = 0
         self._last_used: dict[OwnedFolder, int] = {}
 
     def exists(self) -> bool:
         """Whether anything has been written."""
-        return self._current().schema is not None
+        return self._state().schema is not None
 
     def read(self) -> DataFrame:
         """The rows as they stand now."""
-        version = self._current()
-        if version.schema is None:
+        state = self._state()
+        if state.schema is None:
             raise FileNotFoundError(f"No table has been written at {self._folder.path}.")
-        return self._scan(version)
+        return self._scan(state, state.parts)
+
+    def near(self, rows: DataFrame) -> DataFrame:
+        """The stored rows of the partitions that ``rows`` fall into."""
+        state = self._state()
+        return self._scan(state, _touched(state, rows))
+
+    def having(self, rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+        """The stored rows with a key of ``rows``."""
+        return matching(self.near(rows), rows, keys, "left_semi")
+
+    def unseen(self, rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+        """Those of ``rows`` whose key the table lacks."""
+        if not self._state().parts:
+            return rows
+        # Looking the rows up first lets Spark broadcast a small batch, instead of shuffling every stored key.
+        rows = materialize(rows)
+        return matching(rows, self.having(rows, keys), keys, "left_anti")
 
     def notes(self) -> dict[str, Any]:
         """Small values, such as a cursor, that were committed together with the rows."""
-        return self._current().notes
+        return self._state().notes
 
     def has(self, load: Load | None) -> bool:
         """Whether ``load`` has been applied."""
-        return load is not None and self._current().loads.get(load.writer, -1) >= load.number
+        return load is not None and self._state().loads.get(load.writer, -1) >= load.number
 
     def next_load(self, writer: str = "batch") -> Load:
         """The load after the last one of ``writer``; the first is number 1."""
-        return Load(self._current().loads.get(writer, 0) + 1, writer)
+        return Load(self._state().loads.get(writer, 0) + 1, writer)
 
-    def replace(self, rows: DataFrame, load: Load | None = None) -> Self:
+    def replace(self, rows: DataFrame, load: Load | None = None, notes: Mapping[str, Any] | None = None) -> Self:
         """Make ``rows`` the whole table."""
         if not self.has(load):
-            current = self._current()
-            self._commit(_Version(current.number, loads=current.loads, notes=current.notes), rows, load)
+            self._commit(replace(self._state(), schema=None, by=None, parts=[]), rows, None, load, notes=notes)
         return self
 
-    def append(self, rows: DataFrame, load: Load | None = None, notes: Mapping[str, Any] | None = None) -> Self:
+    def append(
+        self, rows: DataFrame, load: Load | None = None, notes: Mapping[str, Any] | None = None, by: str | None = None
+    ) -> Self:
         """Add ``rows``, unless ``load`` is a repeat."""
         if not self.has(load):
-            self._commit(self._current(), rows, load, notes=notes)
+            self._commit(self._state(), rows, by, load, notes=notes)
         return self
 
-    def unseen(self, rows: DataFrame, keys: Sequence[str]) -> DataFrame:
-        """Those of ``rows`` whose key the table lacks."""
-        if not self._current().files:
-            return rows
-        # Looking the rows up first lets Spark broadcast a small batch, instead of shuffling every stored key.
-        rows = materialize(rows)
-        return _matching(rows, _having_keys(self.read(), rows, keys), keys, "left_anti")
-
-    def insert_unseen(self, rows: DataFrame, keys: Sequence[str], load: Load | None = None) -> Self:
+    def insert_unseen(
+        self, rows: DataFrame, keys: Sequence[str], load: Load | None = None, by: str | None = None
+    ) -> Self:
         """Add all of ``rows`` whose key the table lacks."""
         with scratch_scope():
-            return self.append(self.unseen(rows, keys), load)
+            return self.append(self.unseen(rows, keys), load, by=by or _by_keys(rows, keys))
 
-    def upsert(self, rows: DataFrame, keys: Sequence[str], load: Load | None = None, keep: Sequence[str] = ()) -> Self:
+    def upsert(
+        self,
+        rows: DataFrame,
+        keys: Sequence[str],
+        load: Load | None = None,
+        keep: Sequence[str] = (),
+        by: str | None = None,
+    ) -> Self:
         """Add ``rows``, which hold each key once. They replace stored rows, except for the columns in ``keep``."""
 
         def replacing(stored: DataFrame | None, new: DataFrame) -> DataFrame:
@@ -125,7 +147,7 @@ class Table:
             kept = {name: F.coalesce(F.col("_kept")[name], name) for name in keep}
             return both.withColumns(kept).select(*new.columns)
 
-        return self.merge(rows, keys, replacing, load)
+        return self.merge(rows, keys, replacing, load, by)
 
     def merge(
         self,
@@ -133,140 +155,95 @@ class Table:
         keys: Sequence[str],
         resolve: Callable[[DataFrame | None, DataFrame], DataFrame],
         load: Load | None = None,
+        by: str | None = None,
     ) -> Self:
         """Replace the rows that have the keys of ``changes`` by ``resolve(those rows, changes)``.
 
-        ``resolve`` gets None when no stored row matches, and deletes a key by leaving it out. Only the files
-        that hold a matching key are rewritten.
+        ``resolve`` gets None when no stored row can match, and deletes a key by leaving it out. Only the partitions
+        of ``changes`` are read and rewritten.
         """
         if self.has(load):
             return self
-        version = self._current()
-        if not version.files:
-            self._commit(version, resolve(None, changes), load)
+        state = self._state()
+        if not state.parts:
+            self._commit(state, resolve(None, changes), by or _by_keys(changes, keys), load)
             return self
         with staged(changes) as changes:
-            touched, stored = self._files_with(version, lambda rows: _having_keys(rows, changes, keys))
-            merged = resolve(_matching(stored, changes, keys, "left_semi") if touched else None, changes)
-            others = _matching(stored, changes, keys, "left_anti")
+            touched = _touched(state, changes)
+            stored = self._scan(state, touched)
+            merged = resolve(matching(stored, changes, keys, "left_semi") if touched else None, changes)
             _check_types(stored.schema, merged.schema)
-            self._commit(version, others.unionByName(merged, allowMissingColumns=True), load, retired=touched)
+            rows = matching(stored, changes, keys, "left_anti").unionByName(merged, allowMissingColumns=True)
+            self._commit(_without(state, touched), rows, by, load)
         return self
 
-    def delete(self, condition: Column) -> Self:
-        """Drop the rows for which ``condition`` is true, rewriting only the files that hold one."""
-        version = self._current()
-        if version.files:
-            touched, stored = self._files_with(version, lambda rows: rows.where(condition))
-            if touched:
-                self._commit(version, stored.where(~condition.eqNullSafe(True)), retired=touched)
-        return self
-
-    def compact(self) -> Self:
-        """Rewrite the many small files that frequent loads leave as few large ones."""
-        version = self._current()
-        sized = self.spark.read.load(self._paths(version.files), "binaryFile")
-        small = [_relative(path) for (path,) in sized.where(sized.length < SMALL_FILE_BYTES).select("path").collect()]
-        if len(small) > 1:
-            self._commit(version, self._scan(replace(version, files=small)).hint("rebalance"), retired=small)
-        return self
-
-    def unused_folders(self) -> list[str]:
-        """Folders that no current row lives in. Those of earlier runs are left for their owner to remove."""
-        used = _folders_of(self._current().files)
-        names = (name for name in self._folder.names() if name.startswith("rows-"))
-        return [f"{self._folder.path}/{name}" for name in names if name not in used]
-
-    def _current(self) -> _Version:
-        """Version numbers have no gaps, so the newest is found by probing, without listing them all."""
-        number, stride = self._known_version, 1
+    def _state(self) -> _State:
+        """Write numbers have no gaps, so the newest is found by probing, without listing them all."""
+        number, stride = self._known_number, 1
         while stride:
-            if self._folder.exists(_version_file(number + stride)):
+            if self._folder.exists(_state_file(number + stride)):
                 number, stride = number + stride, stride * 2
             else:
                 stride //= 2
-        self._known_version = number
-        return _Version(**json.loads(self._folder.read_text(_version_file(number)))) if number else _Version()
-
-    def _paths(self, files: Collection[str]) -> list[str]:
-        return [f"{self._folder.path}/{name}" for name in files]
+        self._known_number = number
+        return _State(**json.loads(self._folder.read_text(_state_file(number)))) if number else _State()
 
-    def _scan(self, version: _Version) -> DataFrame:
-        return self.spark.read.load(self._paths(version.files), self._format, StructType.fromJson(version.schema))
-
-    def _files_with(self, version: _Version, pick: Callable[[DataFrame], DataFrame]) -> tuple[list[str], DataFrame]:
-        """The files in which ``pick`` finds a row, and all rows of those files."""
-        stored, file = self._scan(version), F.col("_metadata.file_path")
-        uris = [uri for (uri,) in pick(stored.withColumn("_file", file)).select("_file").distinct().collect()]
-        return [_relative(unquote(uri)) for uri in uris], stored.where(file.isin(uris))
+    def _scan(self, state: _State, parts: Collection[list]) -> DataFrame:
+        paths = [f"{self._folder.path}/{folder}/partition={partition}" for partition, folder, _ in parts]
+        return self.spark.read.load(paths, "parquet", StructType.fromJson(state.schema), recursiveFileLookup=True)
 
     def _commit(
-        self,
-        base: _Version,
-        rows: DataFrame,
-        load: Load | None = None,
-        retired: Collection[str] = (),
-        notes: Mapping[str, Any] | None = None,
+        self, base: _State, rows: DataFrame, by: str | None, load: Load | None, notes: Mapping[str, Any] | None = None
     ) -> None:
+        number, by, reach = base.number + 1, base.by or by or "0", 1
         schema = _widen(StructType.fromJson(base.schema), rows.schema) if base.schema else rows.schema
+        while number % (reach * WRITES_PER_FOLD) == 0:
+            reach *= WRITES_PER_FOLD
+        if folded := [part for part in base.parts if part[2] > number - reach]:
+            base, rows = _without(base, folded), self._scan(base, folded).unionByName(rows, allowMissingColumns=True)
         folder = self._folder.reserve("rows")
-        version = _Version(
-            number=base.number + 1,
-            schema=schema.jsonValue(),
-            files=sorted(set(base.files).difference(retired).union(self._write(rows, folder.path))),
-            loads={**base.loads, **({load.writer: load.number} if load else {})},
-            notes={**base.notes, **(notes or {})},
+        rows.withColumn("partition", F.expr(by)).hint("rebalance", "partition").write.parquet(
+            folder.path, partitionBy="partition"
         )
-        self._folder.create_text(_version_file(version.number), json.dumps(asdict(version)))
-        self._last_used[folder] = version.number
-        self._discard_superseded(version)
-        if version.number % COMPACT_EVERY == 0:
-            self.compact()
-
-    def _write(self, rows: DataFrame, path: str) -> list[str]:
-        if self._folders:
-            by_folder = in_even_ranges(rows, *self._folders).withColumn("folder", F.col(self._folders.by))
-            by_folder.write.save(path, self._format, partitionBy="folder")
-        else:
-            rows.write.save(path, self._format)
-        written = self.spark.read.load(path, self._format, rows.schema, recursiveFileLookup=True)
-        return [_relative(unquote(uri)) for uri in written.inputFiles()]
-
-    def _discard_superseded(self, version: _Version) -> None:
-        used = _folders_of(version.files)
+        written = [[int(name.partition("=")[2]), folder.name, number] for name in self._folder.names(folder.name)]
+        loads = base.loads | ({load.writer: load.number} if load else {})
+        state = _State(number, schema.jsonValue(), by, base.parts + written, loads, {**base.notes, **(notes or {})})
+        self._folder.create_text(_state_file(number), json.dumps(asdict(state)))
+        self._last_used[folder] = number
+        self._discard_superseded(state)
+
+    def _discard_superseded(self, state: _State) -> None:
+        """Only folders that this object wrote itself are ever removed."""
+        used = {folder for _, folder, _ in state.parts}
         for folder, last_used in list(self._last_used.items()):
             if folder.name in used:
-                self._last_used[folder] = version.number
-            elif version.number - last_used > GRACE_VERSIONS:
+                self._last_used[folder] = state.number
+            elif state.number - last_used > WRITES_PER_FOLD:
                 folder.discard()
                 del self._last_used[folder]
 
 
-def publish(rows: DataFrame, output: str | None) -> DataFrame:
-    """Make ``rows`` the table at ``output``, or at a scratch location, and return what was stored."""
-    spark = rows.sparkSession
-    return Table(spark, output_or_scratch(spark, output)).replace(rows).read()
+def matching(rows: DataFrame, others: DataFrame, keys: Sequence[str], how: str) -> DataFrame:
+    """A semi or anti join in which null is a key like any other."""
+    other_keys = others.select(*(F.col(key).alias(f"_other_{key}") for key in keys)).distinct()
+    return rows.join(other_keys, reduce(and_, (F.col(key).eqNullSafe(F.col(f"_other_{key}")) for key in keys)), how)
 
 
-def publish_all(spark: SparkSession, tables: Mapping[str, DataFrame], output: str | None) -> dict[str, DataFrame]:
-    """:func:`publish` several tables side by side, each under its name in ``output``."""
-    output = output_or_scratch(spark, output)
-    writes = [partial(publish, rows, f"{output}/{name}") for name, rows in tables.items()]
-    return dict(zip(tables, together(spark, writes), strict=True))
+def _by_keys(rows: DataFrame, keys: Sequence[str]) -> str:
+    if numbers := [key for key in keys if dict(rows.dtypes)[key] in ("int", "bigint")]:
+        return id_ranges(f"`{numbers[-1]}`")
+    buckets = int(rows.sparkSession.conf.get(BUCKETS_SETTING, "16"))
+    return f"pmod(xxhash64({', '.join(f'`{key}`' for key in keys)}), {buckets})"
 
 
-def _having_keys(stored: DataFrame, rows: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """The stored rows with a key of ``rows``. Where keys grow with time, their ranges let the scan skip old files."""
-    ranges = rows.agg(*(F.array(F.min(key), F.max(key)) for key in keys)).first()
-    for key, (lowest, highest) in zip(keys, ranges, strict=True):
-        if isinstance(lowest, int | str):
-            stored = stored.where(F.col(key).between(lowest, highest) | F.col(key).isNull())
-    return _matching(stored, rows, keys, "left_semi")
+def _touched(state: _State, rows: DataFrame) -> list[list]:
+    partitions = {partition for (partition,) in rows.select(F.expr(state.by)).distinct().collect()}
+    return [part for part in state.parts if part[0] in partitions]
 
 
-def _matching(rows: DataFrame, others: DataFrame, keys: Sequence[str], how: str) -> DataFrame:
-    other_keys = others.select(*(F.col(key).alias(f"_other_{key}") for key in keys)).distinct()
-    return rows.join(other_keys, reduce(and_, (F.col(key).eqNullSafe(F.col(f"_other_{key}")) for key in keys)), how)
+def _without(state: _State, parts: Collection[list]) -> _State:
+    gone = set(map(tuple, parts))
+    return replace(state, parts=[part for part in state.parts if tuple(part) not in gone])
 
 
 def _check_types(stored: StructType, incoming: StructType) -> None:
@@ -282,13 +259,5 @@ def _widen(stored: StructType, incoming: StructType) -> StructType:
     return StructType([*stored, *(column for column in incoming if column.name not in stored.names)])
 
 
-def _version_file(number: int) -> str:
-    return f"_versions/{number:012d}.json"
-
-
-def _relative(path: str) -> str:
-    return _DATA_FILE.fullmatch(path).group(1)
-
-
-def _folders_of(files: Collection[str]) -> set[str]:
-    return {name.split("/")[0] for name in files}
+def _state_file(number: int) -> str:
+    return f"_state/{number:012d}.json"

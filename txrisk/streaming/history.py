@@ -1,30 +1,26 @@
-"""Recent rows per key, for streams whose results depend on earlier rows.
+"""The past of a stream, for results that depend on other rows.
 
-A grouped-state function would put a hot key's whole batch and history through one Python task, and restate every
-rule. Here the history is a table, and each batch runs the batch operators on just the rows it can affect. Results
-are published at once. A late row then corrects the results after it, so the output does not depend on arrival order.
+A grouped-state function would put a hot key's whole batch and history through one Python task, and state that expires
+cannot serve a row that comes years late. Here nothing waits in state. Rows go to an archive that is partitioned by
+time, and each batch reads the hours around its own rows and runs the batch operators on what it can affect. A late row
+thus corrects the results after it, and the output does not depend on the order of arrival.
 """
 
 from collections.abc import Sequence
 from dataclasses import dataclass
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from txrisk.functions.clock import DAY, SECOND, floor_to
-from txrisk.operators.records import union_all
+from txrisk.functions.clock import DAY, HOUR, SECOND, floor_to, period
 from txrisk.operators.skew import lookup, profile_keys
-from txrisk.operators.versions import latest_rows
 from txrisk.storage.scratch import materialize
-from txrisk.storage.table import COMPACT_EVERY, Load, Table
-
-# How late a row may be and still meet its full history. Later ones are judged by what is left, and revise nothing old.
-DEFAULT_LATENESS = 3 * DAY
+from txrisk.storage.table import Load, Table, matching, time_ranges
 
 
 class Revision(NamedTuple):
-    """The rows to run a rule on, and the ``identity`` of those that are ``due`` a new result: all, if None."""
+    """The rows to run a rule on, and the ``identity`` of the results that are ``due``: all, if None."""
 
     context: DataFrame
     due: DataFrame | None
@@ -35,97 +31,118 @@ class Revision(NamedTuple):
         return table if self.due is None else table.join(self.context.select(key).distinct(), key, "left_semi")
 
     def current(self, results: DataFrame) -> DataFrame:
-        """The results of the due rows. Those of the others may lack history."""
-        if self.due is None:
-            return results
-        return results.join(self.due, list(self.identity), "left_semi").select(*results.columns)
+        """The results that are due. The others may lack history."""
+        return results if self.due is None else matching(results, self.due, self.identity, "left_semi")
+
+    def publish(self, table: Table, current: DataFrame, load: Load, by: str | None = None) -> None:
+        """Replace the due results in ``table``. A result that no longer holds is withdrawn."""
+        table.merge(current if self.due is None else self.due, self.identity, lambda *_: current, load, by)
+
+
+@dataclass(frozen=True)
+class Archive:
+    """Rows by their ``time`` in epoch milliseconds, which is divided into cells of ``cell`` milliseconds."""
+
+    table: Table
+    time: str
+    cell: int = HOUR
+
+    def add(self, rows: DataFrame, load: Load) -> None:
+        """Store ``rows``. A row that comes again in a later batch is stored again."""
+        by = time_ranges(f"_cell * {self.cell}")
+        self.table.append(rows.withColumn("_cell", period(self.time, self.cell)), load, by=by)
+
+    def cells(self, start: Column, end: Column) -> Column:
+        """The cells from that of ``start`` to that of ``end``."""
+        return F.sequence(period(start, self.cell), period(end, self.cell))
+
+    def read(self, wanted: DataFrame) -> DataFrame:
+        """The rows in each ``_cell`` of ``wanted``, with that column. The calendar bounds the list of cells."""
+        cells = [str(cell) for (cell,) in wanted.select("_cell").dropna().distinct().collect()]
+        return self.table.near(wanted).where(f"_cell IN ({', '.join(cells or ['NULL'])})")
 
-    def publish(self, table: Table, current: DataFrame, load: Load) -> None:
-        """Replace the due rows' results in ``table``. A result that no longer holds is withdrawn."""
-        table.merge(current if self.due is None else self.due, self.identity, lambda *_: current, load)
+    def during(self, rows: DataFrame, start: Column, end: Column) -> DataFrame:
+        """The stored rows in the cells from ``start`` to ``end`` of any of ``rows``."""
+        return self.read(rows.select(F.explode(self.cells(start, end)).alias("_cell"))).drop("_cell")
 
 
 @dataclass(frozen=True)
 class History:
-    """The rows of each ``key`` that a result can still depend on.
+    """The rows of each ``key``, for results that look back ``reach`` milliseconds of ``time``.
 
-    A result looks back ``reach`` milliseconds of ``time``. With a ``last`` table it also depends on the key's previous
-    row, however old, so that row outlives the others.
+    With a ``last`` table a result also depends on the key's previous row, however old. That table has each key's newest
+    row, which serves the rows that come in order, and the cells in which the key has rows, which serve the late ones.
     """
 
-    recent: Table
+    rows: Table
     key: str
     time: str
     identity: Sequence[str]
     reach: int
-    lateness: int = DEFAULT_LATENESS
     last: Table | None = None
 
-    def settled_before(self) -> int | None:
-        """The time before which results are final; None before the first batch."""
-        return self.recent.notes().get("settled_before")
-
-    def stored(self) -> DataFrame:
-        """Every remembered row."""
-        return union_all(table.read() for table in (self.recent, self.last) if table and table.exists())
-
-    def revise(self, arrivals: DataFrame, published: Table, touched: DataFrame | None = None) -> Revision:
-        """What to compute for the distinct ``arrivals``, and for the stored rows whose identity is in ``touched``."""
-        settled = self.settled_before()
-        if settled is None:
-            return Revision(arrivals, None, self.identity)
-        identity, stored = list(self.identity), self.stored()
-        changed = arrivals if touched is None else arrivals.unionByName(stored.join(touched, identity, "left_semi"))
-        is_open = (F.col(self.time) >= settled).eqNullSafe(True)
-        nearby = materialize(self.around(changed, stored, self.key, self.reach, self.last is not None))
-        due = union_all(
-            rows.select(*identity)
-            for rows in (
-                nearby.where(F.col("_follows") & is_open),
-                arrivals.where(is_open),
-                published.unseen(arrivals.where(~is_open), identity),
-            )
-        )
+    @property
+    def archive(self) -> Archive:
+        """Every row so far."""
+        return Archive(self.rows, self.time, HOUR if self.reach <= DAY else DAY)
+
+    def revise(self, arrivals: DataFrame, touched: DataFrame | None = None) -> Revision:
+        """What to compute for the distinct ``arrivals``, and for the stored rows that something else has ``touched``."""
+        identity = list(self.identity)
+        if not self.rows.exists():
+            return Revision(arrivals, None, identity)
+        changed = arrivals if touched is None else arrivals.unionByName(touched)
+        nearby = materialize(self.around(changed, self.key, self.reach, self.last is not None))
+        due = nearby.where("_follows").select(*identity).union(arrivals.select(*identity))
         context = arrivals.unionByName(nearby.drop("_follows")).dropDuplicates(identity)
-        return Revision(materialize(context), materialize(due), identity)
+        return Revision(materialize(context), due, identity)
 
-    def around(
-        self, changed: DataFrame, stored: DataFrame, key: str, reach: int, neighbours: bool = False
-    ) -> DataFrame:
-        """The ``stored`` rows within ``reach`` of their key's ``changed`` ones, and whether each ``_follows`` a change.
+    def around(self, changed: DataFrame, key: str, reach: int, neighbours: bool = False) -> DataFrame:
+        """The stored rows within ``reach`` of their key's ``changed`` ones, and whether each ``_follows`` a change.
 
-        With ``neighbours`` the nearest row on either side counts too. Rows of one second are never separated.
+        With ``neighbours`` the nearest row on either side counts too. Rows of one second are never separated. A row
+        comes once for each cell with changes that it is near.
         """
-        second, first, last = floor_to(self.time, SECOND), F.col("_first"), F.col("_last")
-        [keys] = profile_keys(stored, [key], identity=self.identity)
-        spans = changed.groupBy(key).agg(F.min(second).alias("_first"), F.max(second).alias("_last"))
-        candidates = lookup(stored, spans, keys, self.identity[-1], how="inner")
+        archive, second = self.archive, floor_to(self.time, SECOND)
+        first, last, own = F.col("_first"), F.col("_last"), F.col("_own")
+        spans = changed.groupBy(key, period(self.time, archive.cell).alias("_own")).agg(
+            F.min(second).alias("_first"), F.max(second).alias("_last")
+        )
         start, end = first - reach, last + reach
+        cells = archive.cells(start, end)
         if neighbours:
-            nearest = candidates.groupBy(key).agg(
+            known = self.last.near(changed).select(key, "_newest", "_cells")
+            spans = materialize(spans.join(known, key))
+            is_late = floor_to(F.col("_newest")[self.time], SECOND) >= first
+            before = F.array_max(F.filter("_cells", lambda cell: is_late & (cell < own)))
+            after = F.array_min(F.filter("_cells", lambda cell: cell > own))
+            cells = F.array_union(cells, F.array(before, after))
+        wanted = materialize(spans.select(key, "_own", "_first", "_last", F.explode(cells).alias("_cell")))
+        stored = archive.read(wanted)
+        [keys] = profile_keys(stored, [key], identity=self.identity)
+        candidates = lookup(stored, wanted, keys, self.identity[-1], also_on=["_cell"], how="inner").drop("_cell")
+        if neighbours:
+            candidates = candidates.unionByName(spans.select("_newest.*", "_own", "_first", "_last"))
+            nearest = candidates.groupBy(key, "_own").agg(
                 F.max(F.when(second < first, second)).alias("_before"),
                 F.min(F.when(second > last, second)).alias("_after"),
             )
-            candidates = lookup(candidates, nearest, keys, self.identity[-1], how="inner")
+            candidates = lookup(candidates, nearest, keys, self.identity[-1], also_on=["_own"], how="inner")
             start, end = F.least(start, "_before"), F.greatest(end, "_after")
-        return candidates.where(second.between(start, end)).select(*stored.columns, (second >= first).alias("_follows"))
+        near = candidates.where(second.between(start, end))
+        return near.select(*stored.drop("_cell").columns, (second >= first).alias("_follows"))
 
     def remember(self, arrivals: DataFrame, load: Load) -> None:
-        """Add ``arrivals`` and let go of what has expired. Call it last, when the batch's results are stored."""
-        time = F.col(self.time)
-        # A row dated in the future must not expire everyone's history.
-        newest = arrivals.where(time <= F.unix_millis(F.current_timestamp())).agg(F.max(time)).first()[0] or 0
-        settled = max(moment for moment in (newest - self.lateness, self.settled_before()) if moment is not None)
-        expired = time < settled - self.reach - SECOND
+        """Add ``arrivals``. Call it last, when the batch's results are stored."""
+
+        def newest(stored: DataFrame | None, new: DataFrame) -> DataFrame:
+            position = F.struct(*(F.col("_newest")[name] for name in (self.time, *self.identity)))
+            return (new if stored is None else new.unionByName(stored)).groupBy(self.key).agg(
+                F.max_by("_newest", position).alias("_newest"),
+                F.array_distinct(F.flatten(F.collect_set("_cells"))).alias("_cells"),
+            )
+
         if self.last:
-            leaving = union_all([arrivals, *([self.recent.read()] if self.recent.exists() else [])]).where(expired)
-            # A key's earlier last rows do no harm, so they are weeded out now and then, not in every batch.
-            self.last.append(self._newest(leaving), load)
-            if load.number and load.number % COMPACT_EVERY == 0:
-                self.last.replace(self._newest(self.last.read()))
-        self.recent.append(arrivals.where(~expired), load, notes={"settled_before": settled})
-        if load.number:
-            self.recent.delete(expired)
-
-    def _newest(self, rows: DataFrame) -> DataFrame:
-        return latest_rows(rows, [self.key], F.struct(self.time, *self.identity))
+            cells = F.array(period(self.time, self.archive.cell)).alias("_cells")
+            self.last.merge(arrivals.select(self.key, F.struct("*").alias("_newest"), cells), [self.key], newest, load)
+        self.archive.add(arrivals, load)

@@ -1,25 +1,17 @@
 """Running streams into tables, exactly once."""
 
-import json
-import logging
 from collections.abc import Callable
 from dataclasses import dataclass
-from functools import cached_property
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from txrisk.functions.clock import SECOND, interval_text, window_clock
+from txrisk.session import overridden
 from txrisk.storage.files import Folder
 from txrisk.storage.scratch import cached, output_or_scratch, scratch_scope
 from txrisk.storage.table import Load, Table
 
-# How far rows may be out of order before a window that is published once closes without them.
-WATERMARK_DELAY = 5 * SECOND
-
-_HEARTBEATS = "heartbeats"
 _PARTITIONS = "spark.sql.shuffle.partitions"
 _ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 _STORE_SETTINGS = {
@@ -27,8 +19,6 @@ _STORE_SETTINGS = {
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
 
-log = logging.getLogger(__name__)
-
 Handler = Callable[[DataFrame, Load], object]
 
 
@@ -43,7 +33,7 @@ class StreamOptions:
     """How a stream runs.
 
     Without an ``interval``, such as ``"10 seconds"``, it reads what is there and stops. ``flush`` then also
-    publishes the windows that are still open, for input that has ended.
+    sends the messages of the windows that are still open, for input that has ended.
 
     Spark fixes ``state_partitions`` at a query's first start and commits each of them in every batch. The default is
     one per core at most, so set it on a cluster that is going to grow.
@@ -77,6 +67,7 @@ class StreamJob:
         self.queries: list[StreamingQuery] = []
         self._tables: dict[str, Table] = {}
         self._steps: dict[str, _Step] = {}
+        self._on_flush: list[Callable[[], object]] = []
         self._is_stateful = False
 
     def table(self, name: str) -> Table:
@@ -87,19 +78,9 @@ class StreamJob:
         """A table in which the job remembers rows between batches."""
         return self._open(f"{self.progress.path}/state/{name}")
 
-    def watermarked(self, stream: DataFrame, time: str, delay: int) -> DataFrame:
-        """``stream`` with a watermark ``delay`` milliseconds behind the window clock ``time`` and the heartbeats."""
-        self._is_stateful = True
-        beats = self._heartbeats.select(window_clock("millis").alias(time), F.lit(True).alias("_beat"))
-        merged = stream.unionByName(beats, allowMissingColumns=True).withWatermark(time, interval_text(delay))
-        # A filter that did not name the time would be pushed below the watermark, which would miss the beats.
-        return merged.where(F.col("_beat").isNull() | F.col(time).isNull()).drop("_beat")
-
-    def heartbeat(self, millis: int) -> None:
-        """Declare that event time has reached ``millis``, so that windows close although no row says so."""
-        name = f"{_HEARTBEATS}/{millis}.json"
-        if not self.progress.exists(name):
-            self.progress.create_text(name, json.dumps({"millis": millis}))
+    def on_flush(self, action: Callable[[], object]) -> None:
+        """Do ``action`` when the input has ended."""
+        self._on_flush.append(action)
 
     def add(self, name: str, stream: DataFrame, handle: Handler, mode: str = "append") -> None:
         """Add a query that hands each batch of ``stream`` to ``handle``.
@@ -111,41 +92,32 @@ class StreamJob:
 
     def start(self) -> None:
         """Start the queries. Each keeps the session settings of this moment."""
-        conf, settings = self.spark.conf, self._state_settings() if self._is_stateful else {}
-        before = {key: conf.get(key, None) for key in settings}
         self.queries = []
-        try:
-            for key, value in settings.items():
-                conf.set(key, value)
+        with overridden(self.spark, self._state_settings() if self._is_stateful else {}):
             for name, step in self._steps.items():
                 self.queries.append(self._start(name, step))
-        finally:
-            for key, value in before.items():
-                if value is None:
-                    conf.unset(key)
-                else:
-                    conf.set(key, value)
 
     def stop(self) -> None:
         """Stop the queries. The next start continues after their last complete batch."""
         for query in self.queries:
             query.stop()
 
-    def run(self, input_ends: Callable[[], int] | None = None) -> None:
-        """Run until the input is used up or, with an interval, until stopped.
-
-        If the job flushes, ``input_ends`` is asked for the event time at which everything has closed.
-        """
-        if self.flushes and input_ends:
-            if self.options.files_per_batch:
-                # The heartbeat must not overtake the files that wait for a later batch.
-                self._run_once()
-            self.heartbeat(input_ends())
-        self._run_once()
+    def run(self) -> None:
+        """Run until the input is used up or, with an interval, until stopped."""
+        try:
+            self.start()
+            # Every query is asked in turn, so that one that fails ends the job at once.
+            while not all([query.awaitTermination(1) for query in self.queries]):
+                pass
+        finally:
+            self.stop()
         for name, step in self._steps.items():
             # A query that has not seen a file yet has had no batch to create its tables with.
             if not self.progress.names(f"queries/{name}/commits"):
                 step.handle(self.spark.createDataFrame([], step.stream.schema).limit(0), Load(0, "no input"))
+        if self.flushes:
+            for action in self._on_flush:
+                action()
 
     def _state_settings(self) -> dict[str, object]:
         """RocksDB, in which state may outgrow the heap, unless the session has chosen a store."""
@@ -165,23 +137,6 @@ class StreamJob:
         writer = step.stream.writeStream.foreachBatch(on_batch).outputMode(step.mode).trigger(**trigger)
         return writer.option("checkpointLocation", f"{self.progress.path}/queries/{name}").start()
 
-    def _run_once(self) -> None:
-        try:
-            self.start()
-            # Every query is asked in turn, so that one that fails ends the job at once.
-            while not all([query.awaitTermination(1) for query in self.queries]):
-                pass
-        finally:
-            self.stop()
-        batches = (batch for query in self.queries for batch in query.recentProgress)
-        if dropped := sum(state.numRowsDroppedByWatermark for batch in batches for state in batch.stateOperators):
-            log.warning("%d rows of recent batches came after their window had been published.", dropped)
-
-    @cached_property
-    def _heartbeats(self) -> DataFrame:
-        self.progress.make(_HEARTBEATS)
-        return self.spark.readStream.schema("millis bigint").json(f"{self.progress.path}/{_HEARTBEATS}")
-
     def _open(self, path: str) -> Table:
         if path not in self._tables:
             self._tables[path] = Table(self.spark, path)

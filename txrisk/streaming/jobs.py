@@ -8,18 +8,21 @@ Durations are in milliseconds.
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from txrisk.functions.clock import MINUTE, SECOND, on_calendar
+from txrisk.functions.clock import HOUR, SECOND
 from txrisk.operators.records import from_messages
 from txrisk.orders.reports import decision_summary
-from txrisk.orders.rules import ORDER_WINDOW
+from txrisk.payments import amounts, behavior, features, rule_alerts, scoring, travel, velocity
+from txrisk.payments.amounts import BASELINE_WINDOW
+from txrisk.payments.enrichment import CARD_WINDOW, USER_WINDOW
+from txrisk.payments.feeds import Feeds
 from txrisk.payments.lookups import DEVICES
 from txrisk.payments.model_alerts import PREDICTION_WAIT
-from txrisk.payments.velocity import RAPID_FIRE_WINDOW
 from txrisk.sources import changes, messages
-from txrisk.sources.tables import read_table, stream_files, stream_table
+from txrisk.sources.tables import PAYMENT_IDENTITY, read_table, stream_files, stream_table
 from txrisk.streaming import ingest, orders, payments
-from txrisk.streaming.history import DEFAULT_LATENESS
-from txrisk.streaming.job import WATERMARK_DELAY, StreamJob, StreamOptions
+from txrisk.streaming.history import Revision
+from txrisk.streaming.job import StreamJob, StreamOptions
+from txrisk.streaming.windows import WATERMARK_DELAY, Windows, maintain
 
 
 def fraud_scores_stream(
@@ -28,15 +31,17 @@ def fraud_scores_stream(
     output: str | None = None,
     progress: str | None = None,
     options: StreamOptions = StreamOptions(),
-    lateness: int = DEFAULT_LATENESS,
 ) -> DataFrame:
     """Score payments against the profile and device as they stood at each payment."""
     job = StreamJob(spark, output, progress, options)
 
-    def versions() -> tuple[DataFrame, DataFrame]:
-        return read_table(spark, source, "profile_changes"), read_table(spark, source, "device_fingerprints")
+    def rule(revision: Revision) -> DataFrame:
+        profiles = revision.relevant(read_table(spark, source, "profile_changes"), "user_id")
+        sightings = revision.relevant(read_table(spark, source, "device_fingerprints"), "device_id")
+        return scoring.score_point_in_time(revision.context, profiles, sightings)
 
-    payments.score_payments(job, job.table("scores"), _follow(job, source, "transactions_raw"), versions, lateness)
+    paid = _payments(job, source, *scoring.SCORE_INPUTS)
+    payments.judge(job, job.table("scores"), paid, payments.user_history(job, USER_WINDOW), rule)
     job.run()
     return job.table("scores").read()
 
@@ -48,12 +53,11 @@ def comprehensive_alerts_stream(
     progress: str | None = None,
     options: StreamOptions = StreamOptions(),
     wait: int = PREDICTION_WAIT,
-    lateness: int = DEFAULT_LATENESS,
 ) -> DataFrame:
     """Raise model, velocity and travel alerts, waiting five minutes for a payment's prediction."""
     job = StreamJob(spark, output, progress, options)
     paid, predicted = _follow(job, source, "transactions_raw"), _follow(job, source, "ml_predictions")
-    payments.raise_comprehensive_alerts(job, job.table("alerts"), paid, predicted, wait, lateness)
+    payments.raise_comprehensive_alerts(job, job.table("alerts"), paid, predicted, wait)
     job.run()
     return job.table("alerts").read()
 
@@ -64,27 +68,181 @@ def impossible_travel_stream(
     output: str | None = None,
     progress: str | None = None,
     options: StreamOptions = StreamOptions(),
-    lateness: int = DEFAULT_LATENESS,
 ) -> DataFrame:
     """Track each user's last position, and alert when the next payment implies more than 800 km/h."""
     job = StreamJob(spark, output, progress, options)
-    payments.alert_on_travel(job, job.table("alerts"), _follow(job, source, "transactions_raw"), lateness)
+
+    def rule(revision: Revision) -> DataFrame:
+        return travel.impossible_travel(revision.context)
+
+    paid = _payments(job, source, *travel.TRAVEL_INPUTS)
+    history = payments.user_history(job, 0, with_last=True)
+    payments.judge(job, job.table("alerts"), paid, history, rule)
     job.run()
     return job.table("alerts").read()
 
 
-def user_velocity_5m_stream(
+def rule_alerts_stream(
     spark: SparkSession,
     source: str,
     output: str | None = None,
     progress: str | None = None,
     options: StreamOptions = StreamOptions(),
 ) -> DataFrame:
-    """Keep each user's count, total and merchants per five-minute window current."""
+    """Raise the alerts of the four rule detectors, by the lookups as they stand when a payment is judged."""
+    job = StreamJob(spark, output, progress, options)
+
+    def rule(revision: Revision) -> DataFrame:
+        feeds = Feeds(spark, source)
+        profiles, devices = revision.relevant(feeds.profiles, "user_id"), revision.relevant(feeds.devices, "device_id")
+        return rule_alerts.rule_alerts(revision.context, profiles, devices, feeds.indicators)
+
+    paid = _payments(job, source, *travel.TRAVEL_INPUTS, "amount", "card_last_four", "device_id", "ip_address")
+    history = payments.user_history(job, BASELINE_WINDOW, with_last=True)
+    payments.judge(job, job.table("alerts"), paid, history, rule, payments.revise_with_cards)
+    job.run()
+    return job.table("alerts").read()
+
+
+def account_takeover_stream(
+    spark: SparkSession,
+    source: str,
+    output: str | None = None,
+    progress: str | None = None,
+    options: StreamOptions = StreamOptions(),
+) -> DataFrame:
+    """Alert on sizeable payments from a device that the user did not use between 30 days and one day earlier."""
+    job = StreamJob(spark, output, progress, options)
+
+    def rule(revision: Revision) -> DataFrame:
+        return behavior.account_takeover(revision.context)
+
+    paid = _payments(job, source, "amount", "device_id", "ip_address")
+    history = payments.user_history(job, BASELINE_WINDOW)
+    payments.judge(job, job.table("alerts"), paid, history, rule)
+    job.run()
+    return job.table("alerts").read()
+
+
+def behavioral_anomalies_stream(
+    spark: SparkSession,
+    source: str,
+    output: str | None = None,
+    progress: str | None = None,
+    options: StreamOptions = StreamOptions(),
+) -> DataFrame:
+    """Alert on payments far from their user's baseline of the previous 30-day window."""
+    job = StreamJob(spark, output, progress, options)
+
+    def rule(revision: Revision) -> DataFrame:
+        return behavior.behavioral_anomalies(revision.context)
+
+    paid = _payments(job, source, "amount", "merchant_id")
+    history = payments.user_history(job, 2 * BASELINE_WINDOW)
+    payments.judge(job, job.table("alerts"), paid, history, rule)
+    job.run()
+    return job.table("alerts").read()
+
+
+def velocity_analysis_stream(
+    spark: SparkSession,
+    source: str,
+    output: str | None = None,
+    progress: str | None = None,
+    options: StreamOptions = StreamOptions(),
+) -> DataFrame:
+    """Keep every payment's trailing counts, totals and distinct merchants and addresses current."""
+    job = StreamJob(spark, output, progress, options)
+
+    def rule(revision: Revision) -> DataFrame:
+        return velocity.velocity_analysis(revision.context)
+
+    paid = _payments(job, source, "amount", "merchant_id", "ip_address")
+    history = payments.user_history(job, max(velocity.SPANS.values()) * SECOND)
+    payments.judge(job, job.table("measures"), paid, history, rule)
+    job.run()
+    return job.table("measures").read()
+
+
+def ml_features_stream(
+    spark: SparkSession,
+    source: str,
+    output: str | None = None,
+    progress: str | None = None,
+    options: StreamOptions = StreamOptions(),
+) -> DataFrame:
+    """Keep the model features of every payment current, by the profiles as they stand when it is measured."""
     job = StreamJob(spark, output, progress, options)
-    payments.track_user_velocity(job, job.table("windows"), _follow(job, source, "transactions_raw"))
+
+    def rule(revision: Revision) -> DataFrame:
+        return features.ml_features(revision.context, revision.relevant(Feeds(spark, source).profiles, "user_id"))
+
+    paid = _payments(job, source, *travel.TRAVEL_INPUTS, "amount", "merchant_id", "ip_address")
+    history = payments.user_history(job, 2 * BASELINE_WINDOW, with_last=True)
+    payments.judge(job, job.table("features"), paid, history, rule)
     job.run()
-    return job.table("windows").read().drop("payments")
+    return job.table("features").read()
+
+
+def user_velocity_5m_stream(
+    spark: SparkSession,
+    source: str,
+    output: str | None = None,
+    progress: str | None = None,
+    options: StreamOptions = StreamOptions(),
+) -> DataFrame:
+    """Keep each user's count, total and merchants per five-minute window current."""
+    windows = payments.windows_of(velocity.user_velocity_5m, ["user_id"], USER_WINDOW)
+    return _window_table(StreamJob(spark, output, progress, options), source, windows, "amount", "merchant_id")
+
+
+def user_velocity_1h_stream(
+    spark: SparkSession,
+    source: str,
+    output: str | None = None,
+    progress: str | None = None,
+    options: StreamOptions = StreamOptions(),
+) -> DataFrame:
+    """Keep each user's count, total and distinct merchants and addresses per hour current."""
+    windows = payments.windows_of(velocity.user_velocity_1h, ["user_id"], HOUR)
+    columns = ["amount", "merchant_id", "ip_address"]
+    return _window_table(StreamJob(spark, output, progress, options), source, windows, *columns)
+
+
+def card_velocity_stream(
+    spark: SparkSession,
+    source: str,
+    output: str | None = None,
+    progress: str | None = None,
+    options: StreamOptions = StreamOptions(),
+) -> DataFrame:
+    """Keep each card suffix's users, payments and total per ten-minute window current."""
+    windows = payments.windows_of(velocity.card_velocity, ["card_last_four"], CARD_WINDOW)
+    return _window_table(StreamJob(spark, output, progress, options), source, windows, "amount", "card_last_four")
+
+
+def merchant_hopping_stream(
+    spark: SparkSession,
+    source: str,
+    output: str | None = None,
+    progress: str | None = None,
+    options: StreamOptions = StreamOptions(),
+) -> DataFrame:
+    """Detect five different merchants paid by one user within a five-minute window."""
+    windows = payments.windows_of(velocity.merchant_hopping, ["user_id"], USER_WINDOW)
+    return _window_table(StreamJob(spark, output, progress, options), source, windows, "merchant_id")
+
+
+def user_amount_stats_stream(
+    spark: SparkSession,
+    source: str,
+    output: str | None = None,
+    progress: str | None = None,
+    options: StreamOptions = StreamOptions(),
+) -> DataFrame:
+    """Keep the mean and deviation of each user's amounts per 30-day window current."""
+    windows = payments.windows_of(amounts.user_amount_stats, ["user_id"], BASELINE_WINDOW)
+    return _window_table(StreamJob(spark, output, progress, options), source, windows, "amount")
 
 
 def rapid_fire_stream(
@@ -97,8 +255,9 @@ def rapid_fire_stream(
 ) -> DataFrame:
     """Detect five or more payments by one user within a sliding 30-second window."""
     job = StreamJob(spark, output, progress, options)
-    payments.detect_rapid_fire(job, job.table("bursts"), _follow(job, source, "transactions_raw"), delay)
-    job.run(lambda: _last_payment(spark, source) + RAPID_FIRE_WINDOW + delay)
+    paid = _follow(job, source, "transactions_raw")
+    payments.detect_rapid_fire(job, job.table("bursts"), job.table("messages"), paid, delay)
+    job.run()
     return job.table("bursts").read()
 
 
@@ -113,8 +272,9 @@ def processing_metrics_stream(
     """Publish the volume of each minute, without the payments in ``left_out``, which ``report`` counts."""
     job = StreamJob(spark, output, progress, options)
     minutes, left_out = job.table("minutes"), job.table("left_out")
-    payments.publish_minute_volume(job, minutes, left_out, _follow(job, source, "transactions_raw"), delay)
-    job.run(lambda: _last_payment(spark, source) + MINUTE + payments.MINUTE_GRACE + delay)
+    paid = _follow(job, source, "transactions_raw")
+    payments.publish_minute_volume(job, minutes, job.table("messages"), left_out, paid, delay)
+    job.run()
     job.table("report").replace(left_out.read().agg(F.count("*").alias("late_transactions")))
     return minutes.read()
 
@@ -126,13 +286,12 @@ def prediction_join_stream(
     progress: str | None = None,
     options: StreamOptions = StreamOptions(),
     wait: int = PREDICTION_WAIT,
-    delay: int = WATERMARK_DELAY,
 ) -> DataFrame:
     """Pair payments with the predictions that follow within ``wait``, and emit those that got none."""
     job = StreamJob(spark, output, progress, options)
     paid, predicted = _follow(job, source, "transactions_raw"), _follow(job, source, "ml_predictions")
-    payments.join_predictions(job, job.table("pairs"), paid, predicted, wait, delay)
-    job.run(lambda: _last_payment(spark, source) + wait + delay + SECOND)
+    payments.join_predictions(job, job.table("pairs"), paid, predicted, wait)
+    job.run()
     return job.table("pairs").read()
 
 
@@ -142,13 +301,12 @@ def order_detector_stream(
     output: str | None = None,
     progress: str | None = None,
     options: StreamOptions = StreamOptions(),
-    lateness: int = DEFAULT_LATENESS,
 ) -> DataFrame:
     """Score raw order messages by their address's last five minutes, and publish alerts and a ``report`` of totals."""
     job = StreamJob(spark, output, progress, options)
     alerts, decisions = job.table("alerts"), job.table("decisions")
     landed = _follow(job, source, "landed_messages")
-    orders.detect_orders(job, alerts, decisions, job.table("dead_letters"), landed, lateness)
+    orders.detect_orders(job, alerts, decisions, job.table("dead_letters"), landed)
     job.run()
     job.table("report").replace(decision_summary(decisions.read()))
     return from_messages(alerts.read(), orders.HISTORY_ALERT)
@@ -178,9 +336,10 @@ def order_velocity_alerts_stream(
 ) -> DataFrame:
     """Publish an alert for every five-minute window with more than five orders from one address."""
     job = StreamJob(spark, output, progress, options)
-    orders.alert_on_velocity(job, job.table("alerts"), _follow(job, source, "order_events"), delay)
-    job.run(lambda: _newest(read_table(spark, source, "order_events"), "ordertime") + ORDER_WINDOW + delay)
-    return from_messages(job.table("alerts").read(), orders.VELOCITY_ALERT)
+    placed = _follow(job, source, "order_events")
+    orders.alert_on_velocity(job, job.table("alerts"), job.table("messages"), placed, delay)
+    job.run()
+    return job.table("alerts").read()
 
 
 def state_analytics_stream(
@@ -293,9 +452,11 @@ def _follow(job: StreamJob, source: str, table: str) -> DataFrame:
     return stream_table(job.spark, source, table, job.options.files_per_batch)
 
 
-def _last_payment(spark: SparkSession, source: str) -> int:
-    return _newest(read_table(spark, source, "transactions_raw"), "created_at")
+def _payments(job: StreamJob, source: str, *columns: str) -> DataFrame:
+    return _follow(job, source, "transactions_raw").select(*dict.fromkeys([*PAYMENT_IDENTITY, *columns]))
 
 
-def _newest(rows: DataFrame, millis: str) -> int:
-    return rows.agg(F.max(on_calendar(millis))).first()[0] or 0
+def _window_table(job: StreamJob, source: str, windows: Windows, *columns: str) -> DataFrame:
+    maintain(job, job.table("windows"), _payments(job, source, *columns), windows)
+    job.run()
+    return job.table("windows").read()

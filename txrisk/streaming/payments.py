@@ -1,32 +1,36 @@
 """Detectors on the payment stream. Each adds its queries to a job, and takes payments as delivered, copies included."""
 
-from collections.abc import Callable
-from datetime import timedelta
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from txrisk.functions.clock import MINUTE, SECOND, floor_to, tumbling, window_clock
-from txrisk.functions.numbers import money_total
+from txrisk.functions.clock import MINUTE, SECOND, floor_to
 from txrisk.operators.records import union_all
-from txrisk.payments import model_alerts, reports, scoring, travel, velocity
+from txrisk.payments import model_alerts, reports, travel, velocity
 from txrisk.payments.columns import PAYMENT_ID
-from txrisk.payments.enrichment import USER_WINDOW
+from txrisk.payments.enrichment import CARD_WINDOW
 from txrisk.payments.model_alerts import PREDICTION_IDENTITY, PREDICTION_WAIT
 from txrisk.sources.tables import distinct_payments
-from txrisk.storage.scratch import staged
-from txrisk.storage.table import Load, Table
-from txrisk.streaming.history import DEFAULT_LATENESS, History
-from txrisk.streaming.job import WATERMARK_DELAY, StreamJob
+from txrisk.storage.scratch import materialize
+from txrisk.storage.table import Load, Table, id_ranges
+from txrisk.streaming.history import History, Revision
+from txrisk.streaming.job import StreamJob
+from txrisk.streaming.windows import WATERMARK_DELAY, Announcer, Windows, maintain
 
 # A minute's volume is final this long after its end.
 MINUTE_GRACE = 5 * SECOND
 
 
-def user_history(job: StreamJob, reach: int, lateness: int, with_last: bool) -> History:
+def user_history(job: StreamJob, reach: int, with_last: bool = False) -> History:
     """The job's memory of each user's payments."""
     last = job.state("last_payments") if with_last else None
-    return History(job.state("recent_payments"), "user_id", "created_at", [PAYMENT_ID], reach, lateness, last)
+    return History(job.state("payments"), "user_id", "created_at", [PAYMENT_ID], reach, last)
+
+
+def windows_of(compute: Callable[[DataFrame], DataFrame], keys: Sequence[str], size: int, slide: int = 0) -> Windows:
+    """Windows over the time of payments."""
+    return Windows(compute, keys, "created_at", [PAYMENT_ID], size, slide)
 
 
 def side_by_side(**streams: DataFrame) -> DataFrame:
@@ -39,142 +43,123 @@ def side(batch: DataFrame, name: str) -> DataFrame:
     return batch.where(F.col(name).isNotNull()).select(f"{name}.*")
 
 
-class WaitingPredictions:
-    """Predictions kept for as long as their payment may still arrive or be revised."""
+class Predictions:
+    """The predictions so far, partitioned by their payment's id, as that payment may arrive or be revised any time."""
 
     def __init__(self, job: StreamJob):
         self._table = job.state("predictions")
 
-    def including(self, new: DataFrame) -> DataFrame:
-        """The kept predictions and the ``new`` ones."""
-        return new.unionByName(self._table.read()) if self._table.exists() else new
+    def including(self, new: DataFrame, payments: DataFrame) -> DataFrame:
+        """The ``new`` predictions, and the stored ones for ``payments``."""
+        return new.unionByName(self._table.having(payments, [PAYMENT_ID])) if self._table.exists() else new
 
-    def remember(self, new: DataFrame, load: Load, history: History) -> None:
-        """Keep ``new``, and let go of the predictions from before the payments that ``history`` has settled."""
-        expired = F.col("prediction_timestamp") < F.timestamp_millis(F.lit(history.settled_before()))
-        self._table.delete(expired).append(new.where(~expired), load)
+    def remember(self, new: DataFrame, load: Load) -> None:
+        """Store ``new``."""
+        self._table.append(new, load, by=id_ranges(PAYMENT_ID))
 
 
-def score_payments(
-    job: StreamJob,
-    scores: Table,
-    payments: DataFrame,
-    read_versions: Callable[[], tuple[DataFrame, DataFrame]],
-    lateness: int = DEFAULT_LATENESS,
-) -> None:
-    """Score each payment as of its own time. ``read_versions`` gives the profile changes and sightings for a batch."""
-    history = user_history(job, USER_WINDOW, lateness, with_last=False)
+def revise_with_cards(history: History, arrivals: DataFrame, touched: DataFrame | None = None) -> Revision:
+    """The revision by user, widened by card: a payment also counts towards other users of its card."""
+    if not history.rows.exists():
+        return history.revise(arrivals)
 
-    def handle(batch: DataFrame, load: Load) -> None:
-        with staged(distinct_payments(batch)) as arrivals:
-            revision = history.revise(arrivals, scores)
-            changes, sightings = map(revision.relevant, read_versions(), ("user_id", "device_id"))
-            scored = scoring.score_point_in_time(revision.context, changes, sightings)
-            revision.publish(scores, revision.current(scored), load)
-            history.remember(arrivals, load)
+    def on_same_card(rows: DataFrame) -> DataFrame:
+        return history.around(rows, "card_last_four", CARD_WINDOW)
 
-    job.add("scores", payments.select(*scoring.SCORE_INPUTS), handle)
+    following = on_same_card(arrivals).where("_follows").drop("_follows")
+    by_user = history.revise(arrivals, materialize(following if touched is None else following.unionByName(touched)))
+    sharers = on_same_card(by_user.current(by_user.context)).drop("_follows")
+    return by_user._replace(context=materialize(distinct_payments(by_user.context.unionByName(sharers))))
 
 
-def alert_on_travel(job: StreamJob, alerts: Table, payments: DataFrame, lateness: int = DEFAULT_LATENESS) -> None:
-    """Alert on each payment that is too far from its user's last position."""
-    history = user_history(job, 0, lateness, with_last=True)
+def judge(
+    job: StreamJob,
+    results: Table,
+    payments: DataFrame,
+    history: History,
+    rule: Callable[[Revision], DataFrame],
+    revise: Callable[[History, DataFrame], Revision] = History.revise,
+) -> None:
+    """Keep the ``results`` of a ``rule`` current, which judges each payment of a revision's context by its history."""
 
     def handle(batch: DataFrame, load: Load) -> None:
-        with staged(distinct_payments(batch)) as arrivals:
-            revision = history.revise(arrivals, alerts)
-            revision.publish(alerts, revision.current(travel.impossible_travel(revision.context)), load)
-            history.remember(arrivals, load)
+        arrivals = materialize(distinct_payments(batch))
+        revision = revise(history, arrivals)
+        revision.publish(results, revision.current(rule(revision)), load)
+        history.remember(arrivals, load)
 
-    job.add("travel_alerts", payments.select(*travel.TRAVEL_INPUTS), handle)
+    job.add("payments", payments, handle)
 
 
 def raise_comprehensive_alerts(
-    job: StreamJob,
-    alerts: Table,
-    payments: DataFrame,
-    predictions: DataFrame,
-    wait: int = PREDICTION_WAIT,
-    lateness: int = DEFAULT_LATENESS,
+    job: StreamJob, alerts: Table, payments: DataFrame, predictions: DataFrame, wait: int = PREDICTION_WAIT
 ) -> None:
     """Raise velocity and travel alerts at once, and a model alert when a prediction follows within ``wait``."""
-    history = user_history(job, velocity.SPANS["5m"] * SECOND, lateness + wait, with_last=True)
-    waiting = WaitingPredictions(job)
+    history = user_history(job, velocity.SPANS["5m"] * SECOND, with_last=True)
+    paid, alarming = payments.select(*travel.TRAVEL_INPUTS), model_alerts.alarming_predictions(predictions)
+    _judge_with_predictions(job, alerts, paid, alarming, history, wait, model_alerts.comprehensive_alerts)
 
-    def handle(batch: DataFrame, load: Load) -> None:
-        predicted = side(batch, "prediction")
-        with staged(distinct_payments(side(batch, "payment"))) as arrivals:
-            revision = history.revise(arrivals, alerts, touched=predicted)
-            timely = model_alerts.timely_predictions(waiting.including(predicted), revision.context, wait)
-            raised = model_alerts.comprehensive_alerts(revision.context, timely)
-            revision.publish(alerts, revision.current(raised), load)
-            history.remember(arrivals, load)
-            waiting.remember(predicted, load, history)
-
-    alarming = model_alerts.alarming_predictions(predictions)
-    both = side_by_side(payment=payments.select(*travel.TRAVEL_INPUTS), prediction=alarming)
-    job.add("comprehensive_alerts", both, handle)
-
-
-def track_user_velocity(job: StreamJob, windows: Table, payments: DataFrame) -> None:
-    """Refresh each user's five-minute windows. A window lists its ``payments``, so no copy or delay can upset it."""
-    key = ["user_id", "window_start", "window_end"]
-    payment = ["merchant_id", PAYMENT_ID, "amount"]
-
-    def refreshed(stored: DataFrame | None, new: DataFrame) -> DataFrame:
-        rows = new if stored is None else new.unionByName(stored.select(*key, F.inline("payments")))
-        return (
-            rows.distinct()
-            .groupBy(*key)
-            .agg(
-                F.count("*").alias("txn_count_5m"),
-                money_total().alias("total_amount_5m"),
-                F.sort_array(F.collect_list(F.struct(*payment))).alias("payments"),
-            )
-            .withColumn("merchants_5m", F.col("payments.merchant_id"))
-        )
-
-    rows = payments.select("user_id", *tumbling("created_at", USER_WINDOW), *payment)
-    job.add("user_velocity", rows, lambda batch, load: windows.merge(batch, key, refreshed, load))
-
-
-def detect_rapid_fire(job: StreamJob, bursts: Table, payments: DataFrame, delay: int = WATERMARK_DELAY) -> None:
-    """Publish each burst window once, when the watermark has passed it."""
+
+def join_predictions(
+    job: StreamJob, pairs: Table, payments: DataFrame, predictions: DataFrame, wait: int = PREDICTION_WAIT
+) -> None:
+    """Pair each payment with the predictions that follow within ``wait``. It stands alone until one does."""
+
+    def paired(paid: DataFrame, timely: DataFrame) -> DataFrame:
+        joined = paid.join(materialize(timely.distinct()), PAYMENT_ID, "left")
+        return joined.withColumn("wait_ms", model_alerts.wait_millis())
+
+    history = History(job.state("payments"), PAYMENT_ID, "created_at", [PAYMENT_ID], reach=0)
+    paid = payments.select(PAYMENT_ID, "user_id", "amount", "created_at")
+    _judge_with_predictions(job, pairs, paid, predictions.select(*PREDICTION_IDENTITY), history, wait, paired)
+
+
+def detect_rapid_fire(
+    job: StreamJob, bursts: Table, messages: Table, payments: DataFrame, delay: int = WATERMARK_DELAY
+) -> None:
+    """Keep the burst windows current, and send each once."""
+    windows = windows_of(velocity.rapid_fire, ["user_id"], velocity.RAPID_FIRE_WINDOW, velocity.RAPID_FIRE_SLIDE)
     narrow = payments.select(PAYMENT_ID, "user_id", "amount", "created_at")
-    job.add("rapid_fire", velocity.rapid_fire(_each_once(job, narrow, delay)), bursts.append)
+    maintain(job, bursts, narrow, windows, Announcer(job, messages, windows, "created_at", delay))
 
 
 def publish_minute_volume(
-    job: StreamJob, minutes: Table, left_out: Table, payments: DataFrame, delay: int = WATERMARK_DELAY
+    job: StreamJob, minutes: Table, messages: Table, left_out: Table, payments: DataFrame, delay: int = WATERMARK_DELAY
 ) -> None:
-    """Publish each minute's volume once, and list the payments that reached the topic after their minute closed."""
+    """Keep each minute's volume, and list the payments that reached the topic after their minute closed.
+
+    A minute is sent once, by the time of arrival, so a payment that is dated ahead closes nothing early.
+    """
     is_late = F.col("received_at") >= floor_to("created_at", MINUTE) + MINUTE + MINUTE_GRACE
-    in_time = payments.where(~is_late).select(PAYMENT_ID, "user_id", "amount", "created_at")
-    job.add("minutes", reports.processing_metrics(_each_once(job, in_time, MINUTE_GRACE + delay)), minutes.append)
+    in_time = payments.where(~is_late).select(PAYMENT_ID, "user_id", "amount", "created_at", "received_at")
+    windows = windows_of(reports.processing_metrics, [], MINUTE)
+    maintain(job, minutes, in_time, windows, Announcer(job, messages, windows, "received_at", MINUTE_GRACE + delay))
     late = payments.where(is_late).select(PAYMENT_ID, "created_at", "received_at")
     job.add("left_out", late, lambda batch, load: left_out.insert_unseen(batch.distinct(), [PAYMENT_ID], load))
 
 
-def join_predictions(
+def _judge_with_predictions(
     job: StreamJob,
-    pairs: Table,
+    results: Table,
     payments: DataFrame,
     predictions: DataFrame,
-    wait: int = PREDICTION_WAIT,
-    delay: int = WATERMARK_DELAY,
+    history: History,
+    wait: int,
+    rule: Callable[[DataFrame, DataFrame], DataFrame],
 ) -> None:
-    """Pair each payment with the predictions that follow within ``wait``. One that got none comes out alone then."""
-    paid = _each_once(job, payments.select(PAYMENT_ID, "user_id", "amount", "created_at"), delay)
-    made_at = window_clock(F.unix_millis("prediction_timestamp"))
-    timed = predictions.select(*PREDICTION_IDENTITY, made_at.alias("made_at"))
-    predicted = job.watermarked(timed, "made_at", delay).distinct().withColumnRenamed(PAYMENT_ID, "predicted_id")
-    # Null-safe, because a plain equality would let Spark filter out the heartbeats, which have no id.
-    same_payment = F.col(PAYMENT_ID).eqNullSafe(F.col("predicted_id"))
-    in_time = F.col("made_at").between(F.col("paid_at"), F.col("paid_at") + F.lit(timedelta(milliseconds=wait)))
-    joined = paid.join(predicted, same_payment & in_time, "left").drop("paid_at", "made_at", "predicted_id")
-    job.add("pairs", joined.withColumn("wait_ms", model_alerts.wait_millis()), pairs.append)
-
-
-def _each_once(job: StreamJob, payments: DataFrame, delay: int) -> DataFrame:
-    """Watermarked payments without copies. The time is part of the key, so the watermark clears the state."""
-    return job.watermarked(velocity.with_paid_at(payments), "paid_at", delay).dropDuplicates([PAYMENT_ID, "paid_at"])
+    """As :func:`judge`, for a ``rule`` of payments and the predictions that followed them within ``wait``."""
+    stored, made_at = Predictions(job), F.unix_millis("prediction_timestamp")
+
+    def handle(batch: DataFrame, load: Load) -> None:
+        arrivals, predicted = materialize(distinct_payments(side(batch, "payment"))), side(batch, "prediction")
+        touched = None
+        if history.rows.exists():
+            earlier = history.archive.during(predicted, made_at - wait, made_at)
+            touched = materialize(earlier.join(predicted, PAYMENT_ID, "left_semi"))
+        revision = history.revise(arrivals, touched)
+        timely = model_alerts.timely_predictions(stored.including(predicted, revision.context), revision.context, wait)
+        revision.publish(results, revision.current(rule(revision.context, timely)), load)
+        stored.remember(predicted, load)
+        history.remember(arrivals, load)
+
+    job.add("payments", side_by_side(payment=payments, prediction=predictions), handle)
