@@ -29,6 +29,12 @@ def test_scores_are_calibrated(model):
     assert abs(np.mean(right) - np.mean(scores)) < 0.03
 
 
+def test_foreign_boilerplate_does_not_make_clean_documents_look_doubtful(spark):
+    noisy = fit(table(spark, [(f"{prose('notice', 12)} {text}", lang) for text, lang in ROWS], LABELLED), BRIEF)
+    for lang in SYLLABLES:
+        assert {noisy.predict(prose(f"new {seed}", 60, lang))[::2] for seed in range(50)} == {(lang, False)}
+
+
 def test_odd_unknown_and_very_long_texts(spark, model):
     long = f"{prose(1, 2000, 'en')} {prose(2, 60_000, 'de')}"
     texts = [None, "", "12 + 3 !", "Это текст на другом языке", prose("x", 30, "es").upper(), long, long]

@@ -7,7 +7,7 @@ Its size is fixed by ``BUCKET_BITS`` and the number of dimensions, whatever the
 from collections.abc import Iterator
 from dataclasses import dataclass, replace
 from functools import partial
-from itertools import product
+from itertools import chain, product
 
 import numpy as np
 import pyarrow as pa
@@ -25,8 +25,10 @@ LONGEST_SUBWORD = 4
 _NON_LETTERS = bytes(code for code in range(128) if not chr(code).isalpha())
 _BLANKED = bytes.maketrans(_NON_LETTERS, b" " * len(_NON_LETTERS))
 _SUBWORDS_AT_ONCE = 4096
-_PASSAGE_WORDS = 64
+_PASSAGE_BYTES = 8192
+_WORD_BYTES = 32
 _CALIBRATION_EVERY = 5
+_LABEL_NOISE = (0.001, 0.01, 0.03, 0.1, 0.3)
 
 
 @dataclass(frozen=True)
@@ -34,7 +36,8 @@ class Training:
     """How a model is fitted.
 
     The sample holds whole texts, about equally many of each language: at most ``sample_rows`` of them and at most
-    ``sample_bytes`` together. Rejection is calibrated so that ``precision`` of the accepted passages are right.
+    ``sample_bytes`` together. Rejection is calibrated so that ``precision`` of the accepted documents are right, as
+    far as that leaves ``recall`` of the rightly recognised ones accepted.
     """
 
     sample_rows: int = 4000
@@ -43,6 +46,7 @@ class Training:
     steps_per_language: int = 4000
     learning_rate: float = 0.5
     precision: float = 0.99
+    recall: float = 0.995
     seed: int = 0
 
 
@@ -155,14 +159,15 @@ def _sample(documents: DataFrame, training: Training) -> dict[str, list[bytes]]:
 
 
 def _passages(texts: dict[str, list[bytes]], rounds: int, random: np.random.Generator) -> Iterator[tuple]:
-    """The label and subwords of random passages, from one word up, so that short texts are learnt too."""
+    """The label and subwords of random passages, from one word up to whole texts, so that all lengths are learnt."""
     for _, (label, own) in product(range(rounds), enumerate(texts.values())):
         if own:
             which, where, length = random.random(3)
-            text, count = own[int(which * len(own))], int(_PASSAGE_WORDS**length)
-            at = int(where * len(text))
-            start = max(text.rfind(b" ", 0, at) + 1, at - 32)
-            yield label, subwords(b" ".join(text[start : start + 32 * count].split()[:count]))
+            text, size = own[int(which * len(own))], int(4 * (_PASSAGE_BYTES / 4) ** length)
+            at = int(where * max(len(text) - size, 0))
+            start = max(text.rfind(b" ", 0, at) + 1, at - _WORD_BYTES)
+            rest_of_word = text[at + size : at + size + _WORD_BYTES].partition(b" ")[0]
+            yield label, subwords((text[start : at + size] + rest_of_word).strip())
 
 
 def _descend(texts: dict[str, list[bytes]], training: Training, random: np.random.Generator) -> LanguageModel:
@@ -187,24 +192,34 @@ def _calibrated(
 ) -> LanguageModel:
     """Fit a temperature that falls with the length of a text, and then the two bounds of rejection.
 
-    A mean forgets how much evidence it came from, so one temperature would not suit both words and books.
+    A mean forgets how much evidence it came from, so one temperature would not suit both words and books. Passages
+    supply the short texts for it. Some of them quote another language than their document's label, so the likelihood
+    allows for wrong labels, and the bound on the score is set on whole documents alone.
     """
-    labels, passages = zip(*_passages(texts, max(training.steps_per_language // 8, 1), random), strict=True)
-    logits = np.array([model.logits(buckets) for buckets in passages])
-    lengths = np.array([[len(buckets)] for buckets in passages])
+    examples = chain(
+        ((label, subwords(text)) for label, own in enumerate(texts.values()) for text in own),
+        _passages(texts, max(training.steps_per_language // 8, 1), random),
+    )
+    measured = ((label, model.logits(each), len(each), model.seen[each].mean()) for label, each in examples)
+    labels, logits, lengths, seen = map(np.array, zip(*measured, strict=True))
 
     def chances(sharpness: float, length_power: float) -> np.ndarray:
-        return _softmax(logits * sharpness * lengths**length_power)
+        return _softmax(logits * sharpness * lengths[:, None] ** length_power)
+
+    def likelihood(point: tuple[float, float]) -> float:
+        of_label = chances(*point)[np.arange(len(labels)), labels]
+        return max(np.log((1 - noise) * of_label + noise / len(texts)).sum() for noise in _LABEL_NOISE)
 
-    grid = product(np.geomspace(0.01, 10, 25), np.linspace(0, 1, 6))
-    sharpness, power = max(grid, key=lambda point: np.log(chances(*point)[range(len(labels)), labels] + 1e-3).sum())
-    scores = chances(sharpness, power).max(axis=1)
+    sharpness, power = max(product(np.geomspace(0.01, 10, 25), np.linspace(0, 1, 6)), key=likelihood)
+    whole = slice(sum(map(len, texts.values())))
+    scores, is_right = chances(sharpness, power).max(axis=1)[whole], (logits.argmax(axis=1) == labels)[whole]
     order = np.argsort(-scores, kind="stable")
-    precision = (logits.argmax(axis=1) == labels)[order].cumsum() / np.arange(1, len(order) + 1)
-    refused = scores[order][np.flatnonzero(precision >= training.precision).max(initial=-1) + 1 :]
-    # Noisy labels can put the precision out of reach, which is no reason to reject texts that are all but certain.
-    min_score = min(refused.max(initial=model.min_score), training.precision)
-    min_seen = 0.75 * np.quantile([model.seen[buckets].mean() for buckets in passages], 0.05)
+    right = is_right[order].cumsum()
+    precise = np.flatnonzero(right >= training.precision * np.arange(1, len(order) + 1)).max(initial=0)
+    last_accepted = max(precise, np.searchsorted(right, training.recall * right[-1]))
+    # However the labels fall, a text that is as likely right as the precision asks is accepted.
+    min_score = min(scores[order][last_accepted + 1 :].max(initial=model.min_score), training.precision)
+    min_seen = 0.75 * np.quantile(seen, 0.05)
     return replace(model, sharpness=sharpness, length_power=power, min_score=min_score, min_seen=min_seen)
 
 
