@@ -24,7 +24,7 @@ from txrisk.llm.normalizer import SPACE_MARK, Normalizer
 from txrisk.llm.tasks import batch_udf, bounds_of, lists, text_of, text_udf, utf8, with_fields
 from txrisk.llm.vocabulary import encode_by_word, read_tokenizer
 
-_SLICE_BYTES = 4 * 2**20
+_SLICE_BYTES = 2 * 2**20
 _WORDS_AT_ONCE = 10_000
 _Piece = ModelProto.SentencePiece
 
