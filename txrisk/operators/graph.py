@@ -69,7 +69,9 @@ def distances(shared: DataFrame, sources: DataFrame) -> DataFrame:
     origin = F.struct(F.lit(0).alias("steps"), F.col("member").alias("source"))
     best, size = materialize_counted(sources.select(member.alias("node"), origin.alias("way")).distinct())
     arcs = shared.select(member.alias("node"), group.alias("next")).union(shared.select(group, member))
-    ends = arcs.groupBy("node").agg(F.count("*").alias("arcs"), F.min("next").alias("one"), F.max("next").alias("other"))
+    ends = arcs.groupBy("node").agg(
+        F.count("*").alias("arcs"), F.min("next").alias("one"), F.max("next").alias("other")
+    )
     bridges = _bridges(arcs, ends.where(F.col("arcs") == 2).join(best, "node", "left_anti").drop("arcs"))
 
     def offers(over: DataFrame, reached: DataFrame) -> DataFrame:
@@ -97,7 +99,7 @@ def _flattened(parents: DataFrame, size: int) -> DataFrame:
 
 
 def _bridges(arcs: DataFrame, passages: DataFrame) -> DataFrame:
-    """For each arc from a ``node``, the first node on that way which is no passage, as ``end``, and the ``steps`` to it.
+    """For each arc from a ``node``, the first node that way which is no passage, as ``end``, and the ``steps`` to it.
 
     ``passages`` are the nodes that merely lead from ``one`` neighbour to the ``other``. Arcs on a ring of passages have
     no end and are left out.

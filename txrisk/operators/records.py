@@ -22,7 +22,7 @@ def whole_row_json(rows: DataFrame) -> Column:
 
 
 def surplus(rows: DataFrame, stored: DataFrame) -> DataFrame:
-    """Each of ``rows`` as many times as it is more frequent than in ``stored``: ``exceptAll`` for rows with maps too."""
+    """Each of ``rows`` as many times as it is more frequent than in ``stored``: ``exceptAll`` that allows maps."""
     row = F.struct(*rows.columns).alias("row")
     both = rows.select(row, F.lit(1).alias("weight")).union(stored.select(row, F.lit(-1)))
     counted = both.groupBy(F.sha2(to_document(F.col("row")), 256)).agg(

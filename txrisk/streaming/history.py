@@ -87,7 +87,7 @@ class History:
         return Archive(self.rows, self.time, HOUR if self.reach <= DAY else DAY)
 
     def revise(self, arrivals: DataFrame, touched: DataFrame | None = None) -> Revision:
-        """What to compute for the distinct ``arrivals``, and for the stored rows that something else has ``touched``."""
+        """What to compute for the distinct ``arrivals``, and for stored rows that something else has ``touched``."""
         identity = list(self.identity)
         if not self.rows.exists():
             return Revision(arrivals, None, identity)

@@ -69,9 +69,9 @@ class Windows:
 
 
 class Announcer:
-    """Sends each window to ``messages`` once, as JSON: when the newest ``clock`` is ``delay`` past its end, or on flush.
+    """Sends each window to ``messages`` once: when the newest ``clock`` is ``delay`` past its end, or on flush.
 
-    A window that a late row brings about is sent at once. A later change shows in the window table only.
+    Messages are JSON. A window that a late row brings about is sent at once. A later change shows only in its table.
     """
 
     def __init__(self, job: StreamJob, messages: Table, windows: Windows, clock: str, delay: int = WATERMARK_DELAY):
@@ -95,7 +95,9 @@ class Announcer:
         self._messages.insert_unseen(to_messages(rows, name, also=key), key, load, self._windows.partitions)
 
 
-def maintain(job: StreamJob, table: Table, rows: DataFrame, windows: Windows, announce: Announcer | None = None) -> None:
+def maintain(
+    job: StreamJob, table: Table, rows: DataFrame, windows: Windows, announce: Announcer | None = None
+) -> None:
     """Keep ``table`` current: each batch computes again just the windows that it has rows in."""
     archive = Archive(job.state("archive"), windows.time, HOUR if windows.size <= DAY else DAY)
 
