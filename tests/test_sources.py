@@ -79,7 +79,7 @@ def test_captured_tables_and_renaming_are_parameters(spark, awkward_source, tmp_
         spark, awkward_source, tmp_path, ["customer_db.sessions"], (r".*\.(\w+)", "raw_$1")
     )
     assert_same_rows(unwrapped.select("destination").distinct(), [("raw_sessions",)])
-    assert [folder.name for folder in tmp_path.glob("rows-*/folder=*")] == ["folder=raw_sessions"]
+    assert [folder.name for folder in tmp_path.glob("destination=*")] == ["destination=raw_sessions"]
 
 
 def test_polls_continue_from_the_cursor_within_one_instant(spark, tmp_path):

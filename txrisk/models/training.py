@@ -62,7 +62,10 @@ def train(examples: DataFrame, settings: ForestSettings = ForestSettings()) -> P
     # The forest samples by position. A layout that depends on the training rows alone makes it repeatable.
     tasks = max(size // _ROWS_PER_TRAINING_TASK, 8)
     with cached(rows.repartition(tasks, "transaction_id").sortWithinPartitions("transaction_id")) as arranged:
-        return Pipeline(stages=[VectorAssembler(inputCols=inputs, outputCol="features"), forest]).fit(arranged)
+        model = Pipeline(stages=[VectorAssembler(inputCols=inputs, outputCol="features"), forest]).fit(arranged)
+    # The training summary holds the session, which cannot be sent to tasks once it has observed any metric.
+    model.stages[-1]._java_obj.setSummary(examples.sparkSession._jvm.scala.Option.empty())
+    return model
 
 
 def predict(model: PipelineModel, features: DataFrame) -> DataFrame:
