@@ -1,9 +1,10 @@
 """Public tokenizer files, and encoding many texts at the cost of their distinct words."""
 
 import base64
+import hashlib
 import os
 from collections.abc import Callable
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 from functools import lru_cache
 from itertools import pairwise
 from pathlib import Path
@@ -58,7 +59,12 @@ def encode_by_word(
 class ByteVocabulary:
     """A byte-level BPE vocabulary, given as the content of a rank file. Special tokens in a text are ordinary text."""
 
-    ranks: bytes
+    ranks: bytes = field(compare=False, repr=False)
+    # Every task has its own copy, and finding its worker's encoder must not compare whole files.
+    digest: bytes = field(init=False)
+
+    def __post_init__(self) -> None:
+        object.__setattr__(self, "digest", hashlib.sha256(self.ranks).digest())
 
     @classmethod
     def load(cls, name: str = "byte_bpe_50k.tiktoken") -> Self:
@@ -68,11 +74,11 @@ class ByteVocabulary:
     @property
     def end_id(self) -> int:
         """The first id that no text produces."""
-        return len(_loaded(self.ranks)[1])
+        return len(_loaded(self)[1])
 
     def count(self, text: str) -> int:
         """The number of tokens in ``text``."""
-        return len(_loaded(self.ranks)[0].encode_ordinary(text))
+        return len(_loaded(self)[0].encode_ordinary(text))
 
     def encode(self, texts: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all ``texts`` end to end, and the bounds between the texts."""
@@ -80,7 +86,7 @@ class ByteVocabulary:
 
     def _encode_words(self, words: pa.LargeBinaryArray) -> pa.ListArray:
         """Words that bring their own space cannot merge with the one before, so one call encodes a run of them."""
-        encoding, token_sizes = _loaded(self.ranks)
+        encoding, token_sizes = _loaded(self)
         bounds = np.frombuffer(words.buffers()[1], np.int64, len(words) + 1)
         data = words.buffers()[2].to_pybytes()
         stands_apart = _spaces_before_words(np.frombuffer(data, np.uint8))[bounds[:-1]] & (np.diff(bounds) > 1)
@@ -94,9 +100,9 @@ def _spaces_before_words(data: np.ndarray) -> np.ndarray:
 
 
 @lru_cache(maxsize=2)
-def _loaded(ranks: bytes) -> tuple[tiktoken.Encoding, np.ndarray]:
+def _loaded(vocabulary: ByteVocabulary) -> tuple[tiktoken.Encoding, np.ndarray]:
     """The encoder, and the size of every token in bytes."""
-    table = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, ranks.splitlines())}
+    table = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, vocabulary.ranks.splitlines())}
     sizes = np.zeros(max(table.values()) + 1, np.int64)
     sizes[list(table.values())] = [len(token) for token in table]
     return tiktoken.Encoding("ranks", pat_str=PRE_TOKEN, mergeable_ranks=table, special_tokens={}), sizes
