@@ -1,6 +1,6 @@
 """Items that keep being ordered together when an address is flagged."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from txrisk.functions.clock import on_calendar, period
@@ -13,13 +13,19 @@ MIN_BASKETS = 2
 # The partners of an item in one basket are matched this many at a time, so a large basket spreads over tasks.
 _BLOCK_ITEMS = 256
 
+# An item in at most this many baskets is rare: it has at most 28 couples of baskets. This only divides the work.
+_RARE_BASKETS = 8
+
+_PAIR = ["item_a", "item_b", "baskets_a", "baskets_b"]
+
 
 def suspicious_item_combinations(scored: DataFrame) -> DataFrame:
     """The item pairs that share two baskets or more, one of them flagged, with their lift.
 
     A basket is an address's orders in one five-minute window. Only items that recur and have been in a flagged
-    basket can form such a pair. And since a pair needs a second basket, no item looks for partners in its largest
-    one: the pairs found elsewhere are looked up there. Items that share several large baskets are still paired there.
+    basket can form such a pair. Two rare items meet on a couple of baskets that holds both, so those that share just
+    one basket never meet, however large it is. A common item looks for partners in all its baskets but the largest,
+    and the pairs found are looked up there.
     """
     entries = materialize(_basket_entries(scored))
     basket_keys, item_keys = profile_keys(entries, ["basket"], ["item"], identity=["basket", "item"])
@@ -36,20 +42,14 @@ def suspicious_item_combinations(scored: DataFrame) -> DataFrame:
     )
     eligible = materialize(lookup(contents, items, item_keys, "basket", how="inner"))
 
-    in_largest = eligible.select(F.col("basket").alias("largest"), F.col("item").alias("item_b"), "flagged")
-    together = F.col("baskets") + F.col("flagged").isNotNull().cast("int")
+    pairs = _pairs_of_rare_items(eligible).unionByName(_pairs_with_a_common_item(eligible))
     all_baskets = baskets.agg(F.count("*")).scalar()
-    return (
-        _pairs_outside_largest(eligible)
-        .join(in_largest, ["largest", "item_b"], "left")
-        .select(
-            "item_a",
-            "item_b",
-            together.alias("baskets"),
-            (F.col("flagged_baskets") + F.col("flagged").eqNullSafe(True).cast("int")).alias("flagged_baskets"),
-            (together.cast("double") * all_baskets / F.col("baskets_a") / F.col("baskets_b")).alias("lift"),
-        )
-        .where((F.col("baskets") >= MIN_BASKETS) & (F.col("flagged_baskets") > 0))
+    return pairs.where((F.col("baskets") >= MIN_BASKETS) & (F.col("flagged_baskets") > 0)).select(
+        F.least("item_a", "item_b").alias("item_a"),
+        F.greatest("item_a", "item_b").alias("item_b"),
+        "baskets",
+        "flagged_baskets",
+        (F.col("baskets").cast("double") * all_baskets / F.col("baskets_a") / F.col("baskets_b")).alias("lift"),
     )
 
 
@@ -62,25 +62,56 @@ def _basket_entries(scored: DataFrame) -> DataFrame:
     return orders.groupBy(basket.alias("basket"), F.col("itemid").alias("item")).agg(held.alias("flagged"))
 
 
-def _pairs_outside_largest(eligible: DataFrame) -> DataFrame:
-    blocks = F.ceil(F.col("size") / _BLOCK_ITEMS)
-    seekers = eligible.where(F.col("basket") != F.col("largest")).select(
-        "basket",
-        F.explode(F.sequence(F.lit(0), blocks - 1)).alias("block"),
-        F.col("item").alias("item_a"),
-        F.col("item_baskets").alias("baskets_a"),
-        "largest",
-        "flagged",
+def _pairs_of_rare_items(eligible: DataFrame) -> DataFrame:
+    rare, place = eligible.where(F.col("item_baskets") <= _RARE_BASKETS), F.struct("basket", "flagged")
+    places = F.col("places")
+    couples = materialize(
+        rare.groupBy("item", "item_baskets")
+        .agg(F.sort_array(F.collect_list(place)).alias("places"))
+        .select("*", F.posexplode(places).alias("index", "first"))
+        .select("*", F.explode(F.slice(places, F.col("index") + 2, _RARE_BASKETS)).alias("second"))
+        .select("item", "item_baskets", F.array("first", "second").alias("couple"))
+    )
+    sizes = couples.groupBy("couple").agg(F.count("*").alias("size")).where(F.col("size") > 1)
+    members, shared = couples.join(sizes, "couple"), F.array_distinct(F.flatten(F.collect_list("couple")))
+    return _meetings(members, members, "couple").groupBy(*_PAIR).agg(
+        F.size(shared).cast("bigint").alias("baskets"),
+        F.size(F.filter(shared, lambda basket: basket["flagged"])).cast("bigint").alias("flagged_baskets"),
+    )
+
+
+def _pairs_with_a_common_item(eligible: DataFrame) -> DataFrame:
+    seekers = eligible.where((F.col("item_baskets") > _RARE_BASKETS) & (F.col("basket") != F.col("largest")))
+    in_largest = eligible.select(F.col("basket").alias("largest"), F.col("item").alias("item_b"), "flagged")
+    return (
+        _meetings(seekers, eligible, "basket")
+        .groupBy(*_PAIR, "largest")
+        .agg(F.count("*").alias("baskets"), F.count_if("flagged").alias("flagged_baskets"))
+        .join(in_largest, ["largest", "item_b"], "left")
+        .select(
+            *_PAIR,
+            (F.col("baskets") + F.col("flagged").isNotNull().cast("int")).alias("baskets"),
+            (F.col("flagged_baskets") + F.col("flagged").eqNullSafe(True).cast("int")).alias("flagged_baskets"),
+        )
     )
-    partners = eligible.select(
-        "basket",
+
+
+def _meetings(seekers: DataFrame, members: DataFrame, group: str) -> DataFrame:
+    """Each seeker as ``item_a``, with every rarer one of the ``size`` members of its ``group``. Names settle ties."""
+    blocks = F.ceil(F.col("size") / _BLOCK_ITEMS)
+    partners = members.select(
+        group,
         F.pmod(F.xxhash64("item"), blocks).alias("block"),
         F.col("item").alias("item_b"),
         F.col("item_baskets").alias("baskets_b"),
     )
     return (
-        seekers.join(partners, ["basket", "block"])
-        .where(F.col("item_a") < F.col("item_b"))
-        .groupBy("item_a", "item_b", "baskets_a", "baskets_b", "largest")
-        .agg(F.count("*").alias("baskets"), F.count_if("flagged").alias("flagged_baskets"))
+        seekers.withColumnsRenamed({"item": "item_a", "item_baskets": "baskets_a"})
+        .withColumn("block", F.explode(F.sequence(F.lit(0), blocks - 1)))
+        .join(partners, [group, "block"])
+        .where(_commonness("b") < _commonness("a"))
     )
+
+
+def _commonness(side: str) -> Column:
+    return F.struct(F.col(f"baskets_{side}").alias("baskets"), F.col(f"item_{side}").alias("item"))
