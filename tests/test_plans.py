@@ -42,9 +42,16 @@ def test_no_nested_loops_python_or_sliding_frames(spark, sample_source, plan_of,
         assert not re.search(r"RangeFrame, -\d", plan)
 
 
-def test_all_trailing_measures_share_one_shuffle(spark, sample_source, plan_of):
-    """The other one removes the copies."""
-    assert operators(plan_of(JOBS["velocity_analysis"](spark, sample_source))).count("Exchange") == 2
+@pytest.mark.parametrize("name", ["velocity_analysis", "amount_anomalies", "amount_escalation", "account_takeover"])
+def test_one_shuffle_removes_copies_and_serves_all_measures(spark, sample_source, plan_of, name):
+    assert operators(plan_of(JOBS[name](spark, sample_source))).count("Exchange") == 1
+
+
+@pytest.mark.parametrize(("feed", "shuffles"), [("scores", 3), ("enriched", 4), ("rule_alerts", 4)])
+def test_payments_are_shuffled_once_for_each_key(spark, sample_source, plan_of, configure, feed, shuffles):
+    configure({"spark.sql.autoBroadcastJoinThreshold": -1})
+    plan = plan_of(getattr(Feeds(spark, sample_source), feed))
+    assert len(re.findall(r"\) Exchange\nInput .*transaction_id", plan)) == shuffles
 
 
 def test_four_detectors_read_the_payments_once_and_only_what_they_need(spark, sample_source, plan_of):

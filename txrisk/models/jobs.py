@@ -45,7 +45,7 @@ def approx_latency_percentiles(spark: SparkSession, source: str) -> DataFrame:
 def rule_threshold_backtest(spark: SparkSession, source: str) -> DataFrame:
     """What each blocking threshold would have caught and cost, scoring with what was known at the time."""
     feeds = Feeds(spark, source)
-    scores = score_point_in_time(feeds.payments, feeds.table("profile_changes"), feeds.table("device_fingerprints"))
+    scores = score_point_in_time(feeds.deliveries, feeds.table("profile_changes"), feeds.table("device_fingerprints"))
     return backtest.threshold_backtest(scores, feeds.verdicts)
 
 

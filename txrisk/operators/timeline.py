@@ -31,19 +31,24 @@ class Measure(Protocol):
         """Add the columns to ``rows`` that carry ``KEY`` and ``SLICE``. ``base`` is those rows before any measure."""
 
 
-def along(rows: DataFrame, keys: Keys | Sequence[str], order: Sequence[str], *measures: Measure) -> DataFrame:
+def along(
+    rows: DataFrame, keys: Keys | Sequence[str], order: Sequence[str], *measures: Measure, drop_copies: bool = False
+) -> DataFrame:
     """Add ``measures`` over each key's rows in ``order``, which must be unique within a key.
 
     Null is a key like any other. Pass profiled :class:`Keys` to share one look at the data between operators.
+    With ``drop_copies``, rows of equal key and order count once, which costs ordinary keys no further shuffle.
     """
     if not isinstance(keys, Keys):
         [keys] = profile_keys(rows, keys, identity=order)
-    ordinary = rows.where(~keys.is_hot()).repartition(*keys.columns)
+    ordinary, hot = rows.where(~keys.is_hot()).repartition(*keys.columns), rows.where(keys.is_hot())
+    if drop_copies:
+        ordinary, hot = (part.dropDuplicates([*keys.columns, *order]) for part in (ordinary, hot))
     for measure in measures:
         ordinary = measure.whole(ordinary, keys.columns, order)
     if not keys.hot_hashes:
         return ordinary
-    hot = _in_slices(rows.where(keys.is_hot()), F.struct(*keys.columns), order, keys.parts, measures)
+    hot = _in_slices(hot, F.struct(*keys.columns), order, keys.parts, measures)
     return ordinary.unionByName(hot.select(*(F.col(column.name).cast(column.dataType) for column in ordinary.schema)))
 
 

@@ -17,6 +17,7 @@ from txrisk.payments.rules import RuleAlertRules
 
 AMOUNT_ANOMALY = "AMOUNT_ANOMALY"
 BASELINE_WINDOW = 30 * DAY
+ESCALATION_RISES = 3
 
 _INPUTS = [*PAYMENT_ORDER, "user_id", "amount"]
 
@@ -64,7 +65,7 @@ def anomaly_severity(rules: RuleAlertRules) -> Column:
 
 def amount_anomalies(payments: DataFrame, rules: RuleAlertRules = RuleAlertRules()) -> DataFrame:
     """The payments that lie far from their user's running mean. Later payments never change a finding."""
-    sampled = along(payments.select(*_INPUTS), ["user_id"], PAYMENT_ORDER, running_sample())
+    sampled = along(payments.select(*_INPUTS), ["user_id"], PAYMENT_ORDER, running_sample(), drop_copies=True)
     return (
         with_z_score(sampled, rules)
         .select(
@@ -82,10 +83,11 @@ def amount_anomalies(payments: DataFrame, rules: RuleAlertRules = RuleAlertRules
     )
 
 
-def amount_escalation(payments: DataFrame, rises: int = 3) -> DataFrame:
+def amount_escalation(payments: DataFrame, rises: int = ESCALATION_RISES) -> DataFrame:
     """Every payment with the amounts before it, and whether it ends ``rises`` strict increases in a row."""
     earlier = [f"prev_amount_{back}" for back in range(1, rises + 1)]
     rising = reduce(and_, (F.col(later) > F.col(before) for later, before in pairwise(["amount", *earlier])))
-    return along(payments.select(*_INPUTS), ["user_id"], PAYMENT_ORDER, Previous(F.col("amount"), earlier)).select(
+    previous = Previous(F.col("amount"), earlier)
+    return along(payments.select(*_INPUTS), ["user_id"], PAYMENT_ORDER, previous, drop_copies=True).select(
         PAYMENT_ID, "user_id", "amount", *earlier, event_time(), rising.eqNullSafe(True).alias("is_escalating")
     )

@@ -119,6 +119,7 @@ def account_takeover(payments: DataFrame, rules: BehaviorRules = BehaviorRules()
         settled({"has_history": paid, "had_unidentified": ~identified}),
         settled({"known_device": paid}, per=F.col("device_id")),
         settled({"known_address": paid}, per=F.col("ip_address")),
+        drop_copies=True,
     )
     new_device = ~F.col("has_history") | (identified & ~F.col("had_unidentified") & ~F.col("known_device"))
     return history.where(new_device & (F.col("amount") > rules.takeover_amount)).select(

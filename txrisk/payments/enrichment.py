@@ -31,7 +31,7 @@ _ADDED = (
 
 
 def enrich(payments: DataFrame, profiles: DataFrame, reputation: DataFrame) -> DataFrame:
-    """The 31-column table that the rules and the warehouse read."""
+    """The 31-column table that the rules and the warehouse read. Copies count once."""
     rows = with_card_window(payments.select(*_COPIED, period("created_at", HOUR).alias("_hour")))
     user_hours, cards, users, devices = payment_keys(rows, ["user_id", "_hour"], CARD_GROUP, ["user_id"], ["device_id"])
     one, amount = F.lit(1), F.col("amount")
@@ -42,6 +42,7 @@ def enrich(payments: DataFrame, profiles: DataFrame, reputation: DataFrame) -> D
         RunningDistinct({"unique_merchants_1h": "merchant_id", "unique_ips_1h": "ip_address"}),
         Running(SUM, {"txn_count_1h": one, "total_amount_1h": amount}),
         Running(SUM, {"txn_count_5m": one, "total_amount_5m": amount}, within=period("created_at", USER_WINDOW)),
+        drop_copies=True,
     )
     rows = with_device(with_profile(with_card_velocity(rows, cards), profiles, users), reputation, devices)
     totals = {name: F.col(name).cast(MONEY_TOTAL) for name in ("total_amount_5m", "total_amount_1h")}

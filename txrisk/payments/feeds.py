@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from txrisk.payments import enrichment, features, lookups, model_alerts, rule_alerts, scoring
 from txrisk.payments.rules import ModelAlertRules, RuleAlertRules, ScoreRules
-from txrisk.sources.tables import read_payments, read_table
+from txrisk.sources.tables import read_deliveries, read_payments, read_table
 
 
 @dataclass(frozen=True)
@@ -27,6 +27,11 @@ class Feeds:
         """An input table as it landed."""
         return read_table(self.spark, self.source, name)
 
+    @cached_property
+    def deliveries(self) -> DataFrame:
+        """The payments with their copies."""
+        return read_deliveries(self.spark, self.source)
+
     @cached_property
     def payments(self) -> DataFrame:
         """Every payment once."""
@@ -55,17 +60,17 @@ class Feeds:
     @cached_property
     def enriched(self) -> DataFrame:
         """Payments with profile, device and running velocity."""
-        return enrichment.enrich(self.payments, self.profiles, self.devices)
+        return enrichment.enrich(self.deliveries, self.profiles, self.devices)
 
     @cached_property
     def scores(self) -> DataFrame:
         """The score and decision of every payment."""
-        return scoring.score_payments(self.payments, self.profiles, self.devices, self.score_rules)
+        return scoring.score_payments(self.deliveries, self.profiles, self.devices, self.score_rules)
 
     @cached_property
     def rule_alerts(self) -> DataFrame:
         """The findings of the four rule detectors."""
-        return rule_alerts.rule_alerts(self.payments, self.profiles, self.devices, self.indicators, self.alert_rules)
+        return rule_alerts.rule_alerts(self.deliveries, self.profiles, self.devices, self.indicators, self.alert_rules)
 
     @cached_property
     def comprehensive_alerts(self) -> DataFrame:

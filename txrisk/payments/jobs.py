@@ -10,7 +10,7 @@ from txrisk.payments import amounts, behavior, lateness, lookups, model_alerts,
 from txrisk.payments import rule_alerts as rule_feed
 from txrisk.payments.feeds import Feeds
 from txrisk.payments.rules import ModelAlertRules, RuleAlertRules, ScoreRules
-from txrisk.sources.tables import read_payments, read_table
+from txrisk.sources.tables import read_deliveries, read_payments, read_table
 from txrisk.storage.outputs import publish
 from txrisk.storage.scratch import output_or_scratch
 from txrisk.storage.table import Table
@@ -88,7 +88,7 @@ def ml_enriched_transactions(spark: SparkSession, source: str) -> DataFrame:
 
 def velocity_analysis(spark: SparkSession, source: str) -> DataFrame:
     """Each payment's trailing counts, totals and distinct merchants and addresses, over a minute to a day."""
-    return velocity.velocity_analysis(read_payments(spark, source))
+    return velocity.velocity_analysis(read_deliveries(spark, source))
 
 
 def user_velocity_5m(spark: SparkSession, source: str) -> DataFrame:
@@ -143,12 +143,12 @@ def user_amount_stats(spark: SparkSession, source: str) -> DataFrame:
 
 def amount_anomalies(spark: SparkSession, source: str) -> DataFrame:
     """The payments more than three deviations from their user's running 30-day mean."""
-    return amounts.amount_anomalies(read_payments(spark, source))
+    return amounts.amount_anomalies(read_deliveries(spark, source))
 
 
 def amount_escalation(spark: SparkSession, source: str) -> DataFrame:
     """Whether each payment ends four strictly rising amounts."""
-    return amounts.amount_escalation(read_payments(spark, source))
+    return amounts.amount_escalation(read_deliveries(spark, source))
 
 
 def behavior_baseline(spark: SparkSession, source: str) -> DataFrame:
@@ -163,7 +163,7 @@ def behavioral_anomalies(spark: SparkSession, source: str) -> DataFrame:
 
 def account_takeover(spark: SparkSession, source: str) -> DataFrame:
     """The payments above 100 from a device that is new to their user."""
-    return behavior.account_takeover(read_payments(spark, source))
+    return behavior.account_takeover(read_deliveries(spark, source))
 
 
 def fraud_rings(spark: SparkSession, source: str) -> DataFrame:

@@ -66,7 +66,7 @@ def rule_alerts(
     rows = with_card_window(payments.select(*inputs))
     users, cards, devices, addresses = payment_keys(rows, ["user_id"], CARD_GROUP, ["device_id"], ["ip_address"])
     count = Running(SUM, {"txn_count_5m": F.lit(1)}, within=period("created_at", USER_WINDOW))
-    rows = along(rows, users, PAYMENT_ORDER, count, amounts.running_sample(), travel.previous_place())
+    rows = along(rows, users, PAYMENT_ORDER, count, amounts.running_sample(), travel.previous_place(), drop_copies=True)
     # The profile is joined while the rows are still partitioned by user.
     rows = with_profile(travel.with_leg(amounts.with_z_score(rows, rules)), profiles, users)
     rows = with_device(with_card_velocity(rows, cards), reputation, devices)

@@ -22,7 +22,7 @@ _USER_WINDOW_GROUP = ["user_id", "_window"]
 def score_payments(
     payments: DataFrame, profiles: DataFrame, reputation: DataFrame, rules: ScoreRules = ScoreRules()
 ) -> DataFrame:
-    """Score every payment against the latest profiles and device marks."""
+    """Score every payment against the latest profiles and device marks. Copies count once."""
     rows = _with_window(payments)
     windows, users, devices = payment_keys(rows, _USER_WINDOW_GROUP, ["user_id"], ["device_id"])
     return score(with_device(with_profile(_with_count(rows, windows), profiles, users), reputation, devices), rules)
@@ -31,7 +31,7 @@ def score_payments(
 def score_point_in_time(
     payments: DataFrame, profile_changes: DataFrame, fingerprints: DataFrame, rules: ScoreRules = ScoreRules()
 ) -> DataFrame:
-    """Score every payment against the profile and device as they stood at its time."""
+    """Score every payment against the profile and device as they stood at its time. Copies count once."""
     rows = _with_window(payments)
     [windows] = payment_keys(rows, _USER_WINDOW_GROUP)
     known = point_in_time(_with_count(rows, windows), profile_changes, fingerprints)
@@ -74,4 +74,5 @@ def _with_window(payments: DataFrame) -> DataFrame:
 
 
 def _with_count(rows: DataFrame, windows: Keys) -> DataFrame:
-    return along(rows, windows, PAYMENT_ORDER, Running(SUM, {"txn_count_5m": F.lit(1)})).drop("_window")
+    count = Running(SUM, {"txn_count_5m": F.lit(1)})
+    return along(rows, windows, PAYMENT_ORDER, count, drop_copies=True).drop("_window")

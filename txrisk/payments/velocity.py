@@ -49,7 +49,7 @@ def trailing_columns(names: Sequence[str]) -> list[Column]:
 def velocity_analysis(payments: DataFrame) -> DataFrame:
     """Every payment with its user's trailing counts, totals and distinct merchants and addresses."""
     rows = with_second(payments.select(*PAYMENT_ORDER, "user_id", "amount", "merchant_id", "ip_address"))
-    measured = along(rows, ["user_id"], PAYMENT_ORDER, trailing_velocity(_ALL_TRAILING))
+    measured = along(rows, ["user_id"], PAYMENT_ORDER, trailing_velocity(_ALL_TRAILING), drop_copies=True)
     return measured.select(PAYMENT_ID, "user_id", "amount", event_time(), *trailing_columns(_ALL_TRAILING))
 
 

@@ -53,6 +53,11 @@ def distinct_payments(delivered: DataFrame) -> DataFrame:
     return delivered.dropDuplicates(PAYMENT_IDENTITY)
 
 
+def read_deliveries(spark: SparkSession, source: str) -> DataFrame:
+    """The payments with their copies, for operators that drop those in a shuffle which they need anyway."""
+    return read_table(spark, source, "transactions_raw")
+
+
 def read_payments(spark: SparkSession, source: str) -> DataFrame:
     """Every payment once."""
-    return distinct_payments(read_table(spark, source, "transactions_raw"))
+    return distinct_payments(read_deliveries(spark, source))
