@@ -34,6 +34,8 @@ STREAMS = {
     "card_velocity_stream": PAYMENTS,
     "merchant_hopping_stream": PAYMENTS,
     "user_amount_stats_stream": PAYMENTS,
+    "amount_escalation_stream": PAYMENTS,
+    "fraud_rings_stream": PAYMENTS,
     "order_detector_stream": ["landed_messages"],
     "rapid_fire_stream": PAYMENTS,
     "processing_metrics_stream": PAYMENTS,
@@ -109,6 +111,16 @@ def test_a_late_payment_withdraws_an_alert_and_raises_another(run):
     assert_same_rows(second.select("transaction_id"), [(2,)])
 
 
+def test_a_late_payment_revises_the_three_after_it_however_far_apart(run):
+    def escalating(*numbers):
+        rows = [payment(n, 40 * n * DAY, 99 if n == 4 else n) for n in numbers]
+        marks = run(jobs.amount_escalation_stream, {"transactions_raw": rows})
+        return marks.where("is_escalating").select("transaction_id", "prev_amount_3")
+
+    assert_same_rows(escalating(1, 2, 3, 5, 6, 7, 8), [(5, 1), (6, 2), (7, 3), (8, 5)])
+    assert_same_rows(escalating(4), [(4, 1), (8, 5)])
+
+
 def test_rows_from_before_the_history_are_scored_and_spoil_nothing(run):
     burst = [payment(n, n) for n in range(6)]
     tables = {"transactions_raw": [*burst, payment(9, 9 * DAY)], "profile_changes": [], "device_fingerprints": []}

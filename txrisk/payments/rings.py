@@ -7,31 +7,39 @@ from txrisk.functions.clock import HOUR, tumbling, whole_second
 from txrisk.functions.numbers import money_total
 from txrisk.operators import graph
 from txrisk.operators.skew import lookup, profile_keys
+from txrisk.payments.columns import PAYMENT_ID
 from txrisk.storage.scratch import materialize
 
 RING_MIN_USERS = 3
 SUSPECT_LEVELS = ("HIGH", "CRITICAL")
 
+LINK = ["link_type", "link_value"]
+
 _LINKS = {"device": "device_id", "ip": "ip_address"}
 
 
 def hourly_rings(payments: DataFrame, min_users: int = RING_MIN_USERS) -> DataFrame:
     """The devices and addresses that ``min_users`` users paid from within one UTC hour."""
+    return rings_of_links(payment_links(payments), min_users)
+
+
+def payment_links(payments: DataFrame) -> DataFrame:
+    """Each payment once for its address, and once for its device if it has one."""
     links = F.create_map(*(part for kind, column in _LINKS.items() for part in (F.lit(kind), column)))
-    group = ["link_type", "link_value", "window_start", "window_end"]
-    per_user = (
-        payments.select("user_id", "amount", "created_at", F.explode(links).alias("link_type", "link_value"))
-        .where(F.col("link_value").isNotNull())
-        .groupBy("link_type", "link_value", *tumbling("created_at", HOUR), "user_id")
-        .agg(
-            F.count("*").alias("payments"),
-            F.sum("amount").alias("amount"),
-            F.min("created_at").alias("first"),
-            F.max("created_at").alias("last"),
-        )
+    linked = payments.select(PAYMENT_ID, "user_id", "amount", "created_at", F.explode(links).alias(*LINK))
+    return linked.where(F.col("link_value").isNotNull())
+
+
+def rings_of_links(links: DataFrame, min_users: int = RING_MIN_USERS) -> DataFrame:
+    """:func:`hourly_rings` of rows that are already :func:`payment_links`."""
+    per_user = links.groupBy(*LINK, *tumbling("created_at", HOUR), "user_id").agg(
+        F.count("*").alias("payments"),
+        F.sum("amount").alias("amount"),
+        F.min("created_at").alias("first"),
+        F.max("created_at").alias("last"),
     )
     return (
-        per_user.groupBy(*group)
+        per_user.groupBy(*LINK, "window_start", "window_end")
         .agg(
             F.count("*").alias("unique_users"),
             F.sort_array(F.collect_list("user_id")).alias("user_list"),

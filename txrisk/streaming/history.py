@@ -72,6 +72,7 @@ class History:
 
     With a ``last`` table a result also depends on the key's previous row, however old. That table has each key's newest
     row, which serves the rows that come in order, and the cells in which the key has rows, which serve the late ones.
+    For results that depend on ``depth`` previous rows, that many of the key's cells are read on either side.
     """
 
     rows: Table
@@ -80,6 +81,7 @@ class History:
     identity: Sequence[str]
     reach: int
     last: Table | None = None
+    depth: int = 1
 
     @property
     def archive(self) -> Archive:
@@ -100,8 +102,8 @@ class History:
     def around(self, changed: DataFrame, key: str, reach: int, neighbours: bool = False) -> DataFrame:
         """The stored rows within ``reach`` of their key's ``changed`` ones, and whether each ``_follows`` a change.
 
-        With ``neighbours`` the nearest row on either side counts too. Rows of one second are never separated. A row
-        comes once for each cell with changes that it is near.
+        With ``neighbours`` at least the ``depth`` nearest rows on either side count too. Rows of one second are never
+        separated. A row comes once for each cell with changes that it is near.
         """
         archive, second = self.archive, floor_to(self.time, SECOND)
         first, last, own = F.col("_first"), F.col("_last"), F.col("_own")
@@ -114,13 +116,17 @@ class History:
             known = self.last.near(changed).select(key, "_newest", "_cells")
             spans = materialize(spans.join(known, key))
             is_late = floor_to(F.col("_newest")[self.time], SECOND) >= first
-            before = F.array_max(F.filter("_cells", lambda cell: is_late & (cell < own)))
-            after = F.array_min(F.filter("_cells", lambda cell: cell > own))
-            cells = F.array_union(cells, F.array(before, after))
+            needs_archive = is_late | F.lit(self.depth > 1)
+            before = F.sort_array(F.filter("_cells", lambda cell: needs_archive & (cell < own)), asc=False)
+            after = F.sort_array(F.filter("_cells", lambda cell: cell > own))
+            cells = F.array_union(cells, F.concat(F.slice(before, 1, self.depth), F.slice(after, 1, self.depth)))
         wanted = materialize(spans.select(key, "_own", "_first", "_last", F.explode(cells).alias("_cell")))
         stored = archive.read(wanted)
         [keys] = profile_keys(stored, [key], identity=self.identity)
         candidates = lookup(stored, wanted, keys, self.identity[-1], also_on=["_cell"], how="inner").drop("_cell")
+        columns = [*stored.drop("_cell").columns, (second >= first).alias("_follows")]
+        if neighbours and self.depth > 1:
+            return candidates.select(*columns)
         if neighbours:
             candidates = candidates.unionByName(spans.select("_newest.*", "_own", "_first", "_last"))
             nearest = candidates.groupBy(key, "_own").agg(
@@ -129,8 +135,7 @@ class History:
             )
             candidates = lookup(candidates, nearest, keys, self.identity[-1], also_on=["_own"], how="inner")
             start, end = F.least(start, "_before"), F.greatest(end, "_after")
-        near = candidates.where(second.between(start, end))
-        return near.select(*stored.drop("_cell").columns, (second >= first).alias("_follows"))
+        return candidates.where(second.between(start, end)).select(*columns)
 
     def remember(self, arrivals: DataFrame, load: Load) -> None:
         """Add ``arrivals``. Call it last, when the batch's results are stored."""

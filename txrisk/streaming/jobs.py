@@ -11,8 +11,9 @@ from pyspark.sql import functions as F
 from txrisk.functions.clock import HOUR, SECOND
 from txrisk.operators.records import from_messages
 from txrisk.orders.reports import decision_summary
-from txrisk.payments import amounts, behavior, features, rule_alerts, scoring, travel, velocity
+from txrisk.payments import amounts, behavior, features, rings, rule_alerts, scoring, travel, velocity
 from txrisk.payments.amounts import BASELINE_WINDOW
+from txrisk.payments.columns import PAYMENT_ID
 from txrisk.payments.enrichment import CARD_WINDOW, USER_WINDOW
 from txrisk.payments.feeds import Feeds
 from txrisk.payments.lookups import DEVICES
@@ -144,6 +145,25 @@ def behavioral_anomalies_stream(
     return job.table("alerts").read()
 
 
+def amount_escalation_stream(
+    spark: SparkSession,
+    source: str,
+    output: str | None = None,
+    progress: str | None = None,
+    options: StreamOptions = StreamOptions(),
+) -> DataFrame:
+    """Mark the payments that end four strictly rising amounts of one user, however far apart they lie."""
+    job = StreamJob(spark, output, progress, options)
+
+    def rule(revision: Revision) -> DataFrame:
+        return amounts.amount_escalation(revision.context)
+
+    history = payments.user_history(job, 0, with_last=True, depth=amounts.ESCALATION_RISES)
+    payments.judge(job, job.table("marks"), _payments(job, source, "amount"), history, rule)
+    job.run()
+    return job.table("marks").read()
+
+
 def velocity_analysis_stream(
     spark: SparkSession,
     source: str,
@@ -245,6 +265,22 @@ def user_amount_stats_stream(
     return _window_table(StreamJob(spark, output, progress, options), source, windows, "amount")
 
 
+def fraud_rings_stream(
+    spark: SparkSession,
+    source: str,
+    output: str | None = None,
+    progress: str | None = None,
+    options: StreamOptions = StreamOptions(),
+) -> DataFrame:
+    """Detect the devices and addresses that three or more users pay from within an hour."""
+    job = StreamJob(spark, output, progress, options)
+    links = rings.payment_links(_follow(job, source, "transactions_raw"))
+    windows = Windows(rings.rings_of_links, rings.LINK, "created_at", ["link_type", PAYMENT_ID], HOUR)
+    maintain(job, job.table("rings"), links, windows)
+    job.run()
+    return job.table("rings").read()
+
+
 def rapid_fire_stream(
     spark: SparkSession,
     source: str,

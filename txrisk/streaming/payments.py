@@ -22,10 +22,10 @@ from txrisk.streaming.windows import WATERMARK_DELAY, Announcer, Windows, mainta
 MINUTE_GRACE = 5 * SECOND
 
 
-def user_history(job: StreamJob, reach: int, with_last: bool = False) -> History:
+def user_history(job: StreamJob, reach: int, with_last: bool = False, depth: int = 1) -> History:
     """The job's memory of each user's payments."""
     last = job.state("last_payments") if with_last else None
-    return History(job.state("payments"), "user_id", "created_at", [PAYMENT_ID], reach, last)
+    return History(job.state("payments"), "user_id", "created_at", [PAYMENT_ID], reach, last, depth)
 
 
 def windows_of(compute: Callable[[DataFrame], DataFrame], keys: Sequence[str], size: int, slide: int = 0) -> Windows:
