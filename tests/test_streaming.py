@@ -8,7 +8,7 @@ from pyspark.errors import StreamingQueryException
 
 from tests.builders import T0, frame, land, message, order, payment, prediction
 from tests.comparison import assert_meets_specification, assert_same_rows, rows_of
-from txrisk.functions.clock import DAY, HOUR, MINUTE, SECOND
+from txrisk.functions.clock import DAY, HOUR, MINUTE, SECOND, period
 from txrisk.operators.records import from_messages
 from txrisk.plans.catalog import JOBS
 from txrisk.sources.tables import stream_table
@@ -104,6 +104,13 @@ def test_a_punctual_payment_reads_none_of_the_old_archive(spark, tmp_path):
     assert not any("/state/payments/" in file for file in nearby.inputFiles())
 
 
+def test_an_hourly_rule_gets_just_the_hour_of_a_new_payment(spark, tmp_path):
+    history = payments.user_history(StreamJob(spark, tmp_path), 30 * DAY)
+    history.remember(frame(spark, "transactions_raw", [payment(n, n * DAY) for n in range(20)]), Load(0))
+    revision = history.revise(frame(spark, "transactions_raw", [payment(99, 19 * DAY + MINUTE)]))
+    assert_same_rows(revision.within(period("created_at", HOUR)).select("transaction_id"), [(19,), (99,)])
+
+
 def test_a_late_payment_withdraws_an_alert_and_raises_another(run):
     first = run(jobs.impossible_travel_stream, {"transactions_raw": [trip(1, 0, 0.0), trip(3, 2 * HOUR, 90.0)]})
     assert_same_rows(first.select("transaction_id"), [(3,)])

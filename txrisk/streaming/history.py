@@ -30,6 +30,14 @@ class Revision(NamedTuple):
         """The rows of a side ``table`` that the context can match, so that a small batch does not shuffle them all."""
         return table if self.due is None else table.join(self.context.select(key).distinct(), key, "left_semi")
 
+    def within(self, window: Column) -> DataFrame:
+        """The rows of the context that share a ``window`` with a due one, for rules that look no further."""
+        if self.due is None:
+            return self.context
+        rows = self.context.withColumn("_due_window", window)
+        windows = self.current(rows).select("_due_window").distinct()
+        return rows.join(windows, "_due_window", "left_semi").drop("_due_window")
+
     def current(self, results: DataFrame) -> DataFrame:
         """The results that are due. The others may lack history."""
         return results if self.due is None else matching(results, self.due, self.identity, "left_semi")
