@@ -145,3 +145,11 @@ def test_a_backtest_flags_a_score_on_the_threshold_and_ignores_later_profiles(ru
         found.where("threshold IN (0, 10, 15)"),
         [(0, 3, 2, 1, 2010, 2000, 2 / 3, 1.0), (10, 2, 1, 1, 2000, 2000, 0.5, 0.5), (15, 0, 0, 0, 0, 0, None, 0.0)],
     )
+
+
+def test_rapid_fire_across_a_five_minute_mark_counts_copies_once_and_ends_before_thirty_seconds(run):
+    burst = [payment(n, at) for n, at in enumerate([-10 * SECOND, -1, 0, 0, 10 * SECOND - 1, 20 * SECOND - 1])]
+    too_slow = [payment(10 + n, n * 7_500, user_id=2) for n in range(5)]
+    found = run("rapid_fire", transactions_raw=[*burst, *too_slow, burst[1], too_slow[1]])
+    expected = [(instant(T0 - 20 * SECOND), 5, (0, 1, 2, 3, 4)), (instant(T0 - 10 * SECOND), 6, (0, 1, 2, 3, 4, 5))]
+    assert_same_rows(found.select("window_start", "txn_count", "transaction_ids"), expected)

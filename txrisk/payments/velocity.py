@@ -2,10 +2,10 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from txrisk.functions.clock import HOUR, SECOND, interval_text, tumbling, whole_second, window_bounds, window_clock
+from txrisk.functions.clock import HOUR, SECOND, floor_to, period, tumbling, whole_second
 from txrisk.functions.numbers import money_total
 from txrisk.operators.measures import Span, Trailing
 from txrisk.operators.timeline import along
@@ -53,34 +53,54 @@ def velocity_analysis(payments: DataFrame) -> DataFrame:
     return measured.select(PAYMENT_ID, "user_id", "amount", event_time(), *trailing_columns(_ALL_TRAILING))
 
 
-def with_paid_at(payments: DataFrame) -> DataFrame:
-    """Add ``paid_at``, the timestamp that windows and watermarks go by, unless it is there."""
-    return payments if "paid_at" in payments.columns else payments.withColumn("paid_at", window_clock("created_at"))
-
-
 def user_velocity_5m(payments: DataFrame) -> DataFrame:
-    """Count, total and merchants per user and five-minute window, of a batch or a stream."""
-    return _per_user_window(
-        payments,
-        F.window("paid_at", interval_text(USER_WINDOW)),
-        txn_count_5m=F.count("*"),
-        total_amount_5m=money_total(),
-        merchants_5m=F.sort_array(F.collect_list("merchant_id")),
+    """Count, total and merchants per user and five-minute window."""
+    return payments.groupBy("user_id", *tumbling("created_at", USER_WINDOW)).agg(
+        F.count("*").alias("txn_count_5m"),
+        money_total().alias("total_amount_5m"),
+        F.sort_array(F.collect_list("merchant_id")).alias("merchants_5m"),
     )
 
 
 def rapid_fire(payments: DataFrame, min_payments: int = 5) -> DataFrame:
-    """Every sliding 30-second window in which a user paid ``min_payments`` times, of a batch or a stream."""
-    windows = _per_user_window(
-        payments,
-        F.window("paid_at", interval_text(RAPID_FIRE_WINDOW), interval_text(RAPID_FIRE_SLIDE)),
-        txn_count=F.count("*"),
-        total_amount=money_total(),
-        transaction_ids=F.sort_array(F.collect_list(PAYMENT_ID)),
-        pattern_start=whole_second(F.min("created_at")),
-        pattern_end=whole_second(F.max("created_at")),
+    """Every sliding 30-second window in which a user paid ``min_payments`` times. Copies count once.
+
+    One shuffle brings together what a user paid in the windows that start within a stretch of five minutes, so a busy
+    user is spread over many tasks. Only payments in a run of ``min_payments`` within 30 seconds are put into windows.
+    """
+    time, start = F.col("created_at"), F.col("_start")
+    latest = floor_to(time, RAPID_FIRE_SLIDE)
+    earliest = latest - (RAPID_FIRE_WINDOW - RAPID_FIRE_SLIDE)
+    stretches = F.sequence(period(earliest, USER_WINDOW), period(latest, USER_WINDOW))
+    rows = (
+        payments.select(*PAYMENT_ORDER, "user_id", "amount", F.explode(stretches).alias("_stretch"))
+        .repartition("user_id", "_stretch")
+        .dropDuplicates(["user_id", "_stretch", *PAYMENT_ORDER])
+    )
+    in_order = Window.partitionBy("user_id", "_stretch").orderBy(*PAYMENT_ORDER)
+    run_end = F.when(F.col("_ahead") - time < RAPID_FIRE_WINDOW, F.col("_ahead"))
+    in_runs = (
+        rows.withColumn("_ahead", F.lead(time, min_payments - 1).over(in_order))
+        .withColumn("_run_end", F.max(run_end).over(in_order.rowsBetween(Window.unboundedPreceding, 0)))
+        .where(time <= F.col("_run_end"))
+    )
+    bounds = {"window_start": F.timestamp_millis(start), "window_end": F.timestamp_millis(start + RAPID_FIRE_WINDOW)}
+    return (
+        in_runs.withColumn("_start", F.explode(F.sequence(earliest, latest, F.lit(RAPID_FIRE_SLIDE))))
+        .where(period(start, USER_WINDOW) == F.col("_stretch"))
+        .withColumns(bounds)
+        .groupBy("user_id", "_stretch", *bounds)
+        .agg(
+            F.count("*").alias("txn_count"),
+            money_total().alias("total_amount"),
+            F.sort_array(F.collect_list(PAYMENT_ID)).alias("transaction_ids"),
+            whole_second(F.min(time)).alias("pattern_start"),
+            whole_second(F.max(time)).alias("pattern_end"),
+            F.lit("RAPID_FIRE").alias("pattern_type"),
+        )
+        .where(F.col("txn_count") >= min_payments)
+        .drop("_stretch")
     )
-    return windows.where(F.col("txn_count") >= min_payments).withColumn("pattern_type", F.lit("RAPID_FIRE"))
 
 
 def user_velocity_1h(payments: DataFrame) -> DataFrame:
@@ -122,8 +142,3 @@ def merchant_hopping(payments: DataFrame, min_merchants: int = 5) -> DataFrame:
         )
         .where(F.col("unique_merchants") >= min_merchants)
     )
-
-
-def _per_user_window(payments: DataFrame, window: Column, **measures: Column) -> DataFrame:
-    grouped = with_paid_at(payments).groupBy("user_id", window).agg(*(m.alias(name) for name, m in measures.items()))
-    return grouped.select("user_id", *window_bounds(), *measures)
