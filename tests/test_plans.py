@@ -20,6 +20,15 @@ LAZY_JOBS = [
     "histogram_quantiles",
 ]
 
+ONE_SHUFFLE_JOBS = [
+    "velocity_analysis",
+    "amount_anomalies",
+    "amount_escalation",
+    "account_takeover",
+    "behavioral_anomalies",
+    "rapid_fire",
+]
+
 
 @pytest.fixture
 def plan_of(capsys):
@@ -42,12 +51,12 @@ def test_no_nested_loops_python_or_sliding_frames(spark, sample_source, plan_of,
         assert not re.search(r"RangeFrame, -\d", plan)
 
 
-@pytest.mark.parametrize("name", ["velocity_analysis", "amount_anomalies", "amount_escalation", "account_takeover"])
+@pytest.mark.parametrize("name", ONE_SHUFFLE_JOBS)
 def test_one_shuffle_removes_copies_and_serves_all_measures(spark, sample_source, plan_of, name):
     assert operators(plan_of(JOBS[name](spark, sample_source))).count("Exchange") == 1
 
 
-@pytest.mark.parametrize(("feed", "shuffles"), [("scores", 3), ("enriched", 4), ("rule_alerts", 4)])
+@pytest.mark.parametrize(("feed", "shuffles"), [("scores", 3), ("enriched", 4), ("rule_alerts", 4), ("features", 1)])
 def test_payments_are_shuffled_once_for_each_key(spark, sample_source, plan_of, configure, feed, shuffles):
     configure({"spark.sql.autoBroadcastJoinThreshold": -1})
     plan = plan_of(getattr(Feeds(spark, sample_source), feed))

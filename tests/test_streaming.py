@@ -15,6 +15,7 @@ from txrisk.sources.tables import stream_table
 from txrisk.storage.files import Folder
 from txrisk.storage.table import Load, Table
 from txrisk.streaming import jobs, orders, payments
+from txrisk.streaming.baselines import Baselines
 from txrisk.streaming.job import StreamJob, StreamOptions
 
 PAYMENTS = ["transactions_raw"]
@@ -111,6 +112,38 @@ def test_an_hourly_rule_gets_just_the_hour_of_a_new_payment(spark, tmp_path):
     assert_same_rows(revision.within(period("created_at", HOUR)).select("transaction_id"), [(19,), (99,)])
 
 
+def test_a_payment_reads_an_hour_before_it_and_the_rest_of_its_window_and_is_counted_once(spark, tmp_path):
+    baselines = Baselines(StreamJob(spark, tmp_path))
+
+    def revised(number, rows):
+        arrivals = frame(spark, "transactions_raw", rows)
+        revision = baselines.history.revise(arrivals)
+        for _ in ("before a crash", "after it"):
+            baselines.add(revision, Load(number))
+        baselines.history.remember(arrivals, Load(number))
+        return revision
+
+    revised(0, [payment(n, n * DAY) for n in range(58)])
+    punctual = revised(1, [payment(57, 57 * DAY), payment(98, 57 * DAY + MINUTE)])
+    assert_same_rows(punctual.context.select("transaction_id"), [(56,), (57,), (98,)])
+    assert_same_rows(baselines.carried(punctual).select("carried_size", "carried_cents"), [(26, 26_000)])
+    late = revised(2, [payment(99, 26 * DAY + 2 * HOUR)])
+    assert_same_rows(late.context.select("transaction_id"), [(26,), (99,), (27,), (28,), (29,)])
+    assert_same_rows(baselines.carried(late).select("carried_size"), [(26,)])
+
+
+@pytest.mark.parametrize("name", ["rule_alerts_stream", "ml_features_stream"])
+def test_stored_totals_give_the_batch_statistics_on_both_sides_of_a_window_edge(tmp_path, run, name):
+    def daily(days):
+        return [payment(n, n * DAY, 900 + n if n in (20, 29, 50, 58) else 10 + n % 3) for n in days]
+
+    lookups = {"profile_changes": [], "device_fingerprints": [], "fraud_intel": []}
+    run(JOBS[name], {"transactions_raw": daily(range(55)), **lookups})
+    late = [payment(100, 15 * DAY + 1, 14), payment(101, 30 * DAY - 1, 7), payment(102, 45 * DAY + 1, 20)]
+    result = run(JOBS[name], {"transactions_raw": [*late, *daily(range(54, 62))]})
+    assert assert_meets_specification(result, name, tmp_path / "in") >= 4
+
+
 def test_a_late_payment_withdraws_an_alert_and_raises_another(run):
     first = run(jobs.impossible_travel_stream, {"transactions_raw": [trip(1, 0, 0.0), trip(3, 2 * HOUR, 90.0)]})
     assert_same_rows(first.select("transaction_id"), [(3,)])

@@ -7,7 +7,18 @@ from pyspark.sql import functions as F
 
 from tests.comparison import assert_same_rows
 from txrisk.functions.clock import period
-from txrisk.operators.measures import LAST_KNOWN, MAX, SUM, Previous, Running, RunningDistinct, Seen, Span, Trailing
+from txrisk.operators.measures import (
+    LAST_KNOWN,
+    MAX,
+    SUM,
+    Previous,
+    PreviousWindow,
+    Running,
+    RunningDistinct,
+    Seen,
+    Span,
+    Trailing,
+)
 from txrisk.operators.ranking import with_position
 from txrisk.operators.skew import MAX_PARTS, MIN_ROWS_SETTING, PARTS_SETTING, lookup, profile_keys
 from txrisk.operators.timeline import SLICE, along
@@ -79,6 +90,15 @@ def test_previous_values_reach_across_short_slices_and_keep_nulls(check):
     check([Previous(F.col("value"), ["one", "two", "three"])], ["one", "two", "three"], expected)
 
 
+def test_totals_of_the_previous_window_are_null_after_a_gap(check):
+    def expected(row, _, peers):
+        before = [other for other in peers if other[2] // 5 == row[2] // 5 - 1]
+        return len(before) or None, max(values(before), default=None)
+
+    totals = {"rows": F.count("*"), "highest": F.max("value")}
+    check([PreviousWindow(totals, period("time", 5))], list(totals), expected)
+
+
 def aged(row, peers, youngest, oldest):
     return [other for other in peers if youngest <= row[2] - other[2] <= oldest]
 

@@ -55,7 +55,7 @@ def alert_type_precision(spark: SparkSession, source: str) -> DataFrame:
     alerts = {
         "rule_alerts": feeds.rule_alerts,
         "comprehensive_alerts": feeds.comprehensive_alerts,
-        "behavioral_anomalies": behavior.behavioral_anomalies(feeds.payments),
+        "behavioral_anomalies": behavior.behavioral_anomalies(feeds.deliveries),
         "account_takeover": behavior.account_takeover(feeds.payments),
     }
     return backtest.detector_review(alerts, feeds.payments, feeds.verdicts)

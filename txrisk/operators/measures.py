@@ -138,6 +138,39 @@ class Previous:
         )
 
 
+@dataclass(frozen=True)
+class PreviousWindow:
+    """``totals``, which are aggregates, over the key's rows in the window before this row's; null if it has none.
+
+    ``number`` numbers the windows, and must not decrease along the order.
+    """
+
+    totals: Mapping[str, Column]
+    number: Column
+
+    def whole(self, rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
+        """A window's first row takes the totals from the row before it and hands them on. One sort serves all steps."""
+        own = Window.partitionBy(*keys, "_number")
+        across = Window.partitionBy(*keys).orderBy("_number", *order)
+        follows_directly = F.lag("_number").over(across) == F.col("_number") - 1
+        so_far = own.orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
+        return (
+            rows.withColumn("_number", self.number)
+            .withColumn("_totals", F.struct(*(total.over(own).alias(name) for name, total in self.totals.items())))
+            .withColumn("_totals", F.when(follows_directly, F.lag("_totals").over(across)))
+            .withColumn("_totals", F.first("_totals").over(so_far))
+            .select(*rows.columns, "_totals.*")
+        )
+
+    def sliced(self, rows: DataFrame, base: DataFrame, order: Sequence[str]) -> DataFrame:
+        """Each slice gets its own copy of the totals that it needs, so that the join keeps the slices apart."""
+        totals = base.groupBy(KEY, (self.number + 1).alias("_number")).agg(
+            *(total.alias(name) for name, total in self.totals.items())
+        )
+        needed = base.select(KEY, SLICE, self.number.alias("_number")).distinct().join(totals, [KEY, "_number"])
+        return rows.withColumn("_number", self.number).join(needed, [KEY, SLICE, "_number"], "left").drop("_number")
+
+
 class Span(NamedTuple):
     """A value over the ticks from ``back`` before a row's own until ``until`` before it, both included."""
 

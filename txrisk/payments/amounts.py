@@ -11,6 +11,7 @@ from txrisk.functions.clock import DAY, period, tumbling
 from txrisk.functions.numbers import Moments
 from txrisk.functions.tiers import above
 from txrisk.operators.measures import SUM, Previous, Running
+from txrisk.operators.skew import Keys, lookup
 from txrisk.operators.timeline import along
 from txrisk.payments.columns import PAYMENT_ID, PAYMENT_ORDER, event_time
 from txrisk.payments.rules import RuleAlertRules
@@ -19,6 +20,9 @@ AMOUNT_ANOMALY = "AMOUNT_ANOMALY"
 BASELINE_WINDOW = 30 * DAY
 ESCALATION_RISES = 3
 
+WINDOW_NUMBER = "window_number"
+TOTALS_KEY = ["user_id", WINDOW_NUMBER]
+
 _INPUTS = [*PAYMENT_ORDER, "user_id", "amount"]
 
 
@@ -45,9 +49,34 @@ def user_amount_stats(payments: DataFrame, rules: RuleAlertRules = RuleAlertRule
     )
 
 
+def baseline_window() -> Column:
+    """The number of a payment's 30-day window."""
+    return period("created_at", BASELINE_WINDOW)
+
+
+def amount_totals() -> dict[str, Column]:
+    """The aggregates that describe a window's amounts: the moments named ``total``, and ``total_max``."""
+    sums = {name: F.sum(term) for name, term in Moments.terms(F.col("amount"), "total").items()}
+    return {**sums, "total_max": F.max("amount")}
+
+
 def running_sample() -> Running:
     """The measure that adds the moments of the user's amounts in the 30-day window so far."""
-    return Running(SUM, Moments.terms(F.col("amount"), "sample"), within=period("created_at", BASELINE_WINDOW))
+    return Running(SUM, Moments.terms(F.col("amount"), "sample"), within=baseline_window())
+
+
+def with_carried_sample(sampled: DataFrame, carried: DataFrame, users: Keys) -> DataFrame:
+    """Add to a :func:`running_sample` the earlier payments that are not among its rows.
+
+    ``carried`` has their moments, named ``carried``, by ``TOTALS_KEY``. They count from the time ``carried_from`` on.
+    """
+    rows = lookup(sampled.withColumn(WINDOW_NUMBER, baseline_window()), carried, users, PAYMENT_ID, [WINDOW_NUMBER])
+    counts = F.col("created_at") >= F.col("carried_from")
+    completed = {
+        f"sample_{name}": F.col(f"sample_{name}") + F.when(counts, F.col(f"carried_{name}")).otherwise(0)
+        for name in Moments._fields
+    }
+    return rows.withColumns(completed).select(*sampled.columns)
 
 
 def with_z_score(sampled: DataFrame, rules: RuleAlertRules) -> DataFrame:

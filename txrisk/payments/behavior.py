@@ -7,11 +7,11 @@ from pyspark.sql import functions as F
 
 from txrisk.functions.clock import DAY, SECOND, day_of_week, hour_of_day, period, tumbling
 from txrisk.functions.numbers import Moments, finite
-from txrisk.operators.measures import Seen
+from txrisk.operators.measures import PreviousWindow, Seen
 from txrisk.operators.skew import Keys, lookup
 from txrisk.operators.timeline import along
-from txrisk.payments.amounts import BASELINE_WINDOW, z_magnitude
-from txrisk.payments.columns import PAYMENT_ID, PAYMENT_ORDER, event_time, payment_keys, with_second
+from txrisk.payments.amounts import BASELINE_WINDOW, WINDOW_NUMBER, amount_totals, baseline_window, z_magnitude
+from txrisk.payments.columns import PAYMENT_ID, PAYMENT_ORDER, event_time, with_second
 from txrisk.payments.rules import BehaviorRules
 
 # How long a merchant, device or address stays familiar, and how long a device or address takes to become so.
@@ -55,38 +55,42 @@ def behavior_baseline(payments: DataFrame) -> DataFrame:
     )
 
 
-def with_baseline(rows: DataFrame, payments: DataFrame, users: Keys) -> DataFrame:
-    """Compare ``rows`` with their user's ``payments`` of the 30-day window before their own.
+def previous_totals() -> PreviousWindow:
+    """The measure that adds the totals of the user's amounts in the 30-day window before a payment's own."""
+    return PreviousWindow(amount_totals(), baseline_window())
+
+
+def with_stored_totals(rows: DataFrame, totals: DataFrame, users: Keys) -> DataFrame:
+    """Add the columns of :func:`previous_totals` from the ``totals`` of each user and window."""
+    before = rows.withColumn(WINDOW_NUMBER, baseline_window() - 1)
+    return lookup(before, totals, users, PAYMENT_ID, also_on=[WINDOW_NUMBER]).drop(WINDOW_NUMBER)
+
+
+def with_baseline(rows: DataFrame) -> DataFrame:
+    """Compare ``rows`` with their :func:`previous_totals`.
 
     Adds ``baseline_mean``, ``baseline_deviation`` and ``baseline_max``, null if that window is empty, and
     ``amount_z_score``, which is 0 unless the deviation is positive.
     """
-    window = period("created_at", BASELINE_WINDOW)
-    amounts = Moments.named("amount")
-    baselines = (
-        payments.groupBy("user_id", (window + 1).alias("_applies_to"))
-        .agg(*Moments.aggregates(F.col("amount"), "amount"), F.max("amount").alias("baseline_max"))
-        .select(
-            "user_id",
-            "_applies_to",
-            amounts.mean().alias("baseline_mean"),
-            amounts.population_deviation().alias("baseline_deviation"),
-            "baseline_max",
-        )
+    amounts = Moments.named("total")
+    compared = rows.withColumns(
+        {
+            "baseline_mean": amounts.mean(),
+            "baseline_deviation": amounts.population_deviation(),
+            "baseline_max": F.col("total_max"),
+        }
     )
-    compared = lookup(rows.withColumn("_applies_to", window), baselines, users, PAYMENT_ID, also_on=["_applies_to"])
     z_score = F.try_divide(F.col("amount") - F.col("baseline_mean"), "baseline_deviation")
-    return compared.withColumn("amount_z_score", F.coalesce(z_score, F.lit(0.0))).drop("_applies_to")
+    return compared.withColumn("amount_z_score", F.coalesce(z_score, F.lit(0.0)))
 
 
 def behavioral_anomalies(payments: DataFrame, rules: BehaviorRules = BehaviorRules()) -> DataFrame:
     """The payments far from their user's previous baseline, and whether the merchant is new to the user."""
     rows = with_second(payments.select(*PAYMENT_ORDER, "user_id", "amount", "merchant_id"))
-    [users] = payment_keys(rows, ["user_id"])
     visits = Seen({"visited": F.lit(True)}, "second", _MEMORY_SECONDS, until=1, per=F.col("merchant_id"))
     outsized = F.col("amount") > F.col("baseline_max") * rules.times_previous_maximum
     return (
-        with_baseline(along(rows, users, PAYMENT_ORDER, visits), payments, users)
+        with_baseline(along(rows, ["user_id"], PAYMENT_ORDER, visits, previous_totals(), drop_copies=True))
         .where(outsized | (z_magnitude("amount_z_score") > rules.z_score))
         .select(
             PAYMENT_ID,

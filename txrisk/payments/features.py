@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from txrisk.functions.clock import day_of_week, hour_of_day
 from txrisk.operators.timeline import along
 from txrisk.payments import travel
-from txrisk.payments.behavior import with_baseline
+from txrisk.payments.behavior import previous_totals, with_baseline, with_stored_totals
 from txrisk.payments.columns import PAYMENT_ID, PAYMENT_ORDER, event_time, payment_keys, with_second
 from txrisk.payments.lookups import with_profile
 from txrisk.payments.velocity import trailing_columns, trailing_velocity
@@ -22,12 +22,25 @@ _VELOCITY = (
 ).split()
 
 
-def ml_features(payments: DataFrame, profiles: DataFrame, weekend_days: Collection[int] = WEEKEND_DAYS) -> DataFrame:
-    """Calendar, profile, velocity, travel and baseline features of every payment."""
+def ml_features(
+    payments: DataFrame,
+    profiles: DataFrame,
+    weekend_days: Collection[int] = WEEKEND_DAYS,
+    totals: DataFrame | None = None,
+) -> DataFrame:
+    """Calendar, profile, velocity, travel and baseline features of every payment. Copies count once.
+
+    Given the stored ``totals`` of each user and 30-day window, the baselines come from those, and ``payments`` need
+    hold no more history than an hour and the previous payment.
+    """
     rows = with_second(payments.select(*travel.TRAVEL_INPUTS, "amount", "merchant_id", "ip_address"))
     [users] = payment_keys(rows, ["user_id"])
-    rows = along(rows, users, PAYMENT_ORDER, trailing_velocity(_VELOCITY), travel.previous_place())
-    rows = with_baseline(with_profile(travel.with_movement(rows), profiles, users), payments, users)
+    measures = [trailing_velocity(_VELOCITY), travel.previous_place()]
+    if totals is None:
+        rows = along(rows, users, PAYMENT_ORDER, *measures, previous_totals(), drop_copies=True)
+    else:
+        rows = with_stored_totals(along(rows, users, PAYMENT_ORDER, *measures, drop_copies=True), totals, users)
+    rows = with_baseline(with_profile(travel.with_movement(rows), profiles, users))
 
     weekday, lifetime_payments = day_of_week("created_at"), F.col("user_total_txns")
     lifetime_mean = F.col("user_lifetime_amount").cast("double") / lifetime_payments

@@ -80,7 +80,7 @@ class Feeds:
     @cached_property
     def features(self) -> DataFrame:
         """The model features of every payment."""
-        return features.ml_features(self.payments, self.profiles)
+        return features.ml_features(self.deliveries, self.profiles)
 
     def _latest(self, lookup: lookups.LookupTable) -> DataFrame:
         return lookup.latest(self.table(lookup.source_table))

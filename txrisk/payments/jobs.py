@@ -108,7 +108,7 @@ def card_velocity(spark: SparkSession, source: str) -> DataFrame:
 
 def rapid_fire(spark: SparkSession, source: str) -> DataFrame:
     """The sliding 30-second windows with five or more payments by one user."""
-    return velocity.rapid_fire(read_payments(spark, source))
+    return velocity.rapid_fire(read_deliveries(spark, source))
 
 
 def merchant_hopping(spark: SparkSession, source: str) -> DataFrame:
@@ -158,7 +158,7 @@ def behavior_baseline(spark: SparkSession, source: str) -> DataFrame:
 
 def behavioral_anomalies(spark: SparkSession, source: str) -> DataFrame:
     """The payments that depart from their user's previous 30-day baseline."""
-    return behavior.behavioral_anomalies(read_payments(spark, source))
+    return behavior.behavioral_anomalies(read_deliveries(spark, source))
 
 
 def account_takeover(spark: SparkSession, source: str) -> DataFrame:

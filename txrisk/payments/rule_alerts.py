@@ -60,13 +60,19 @@ def rule_alerts(
     reputation: DataFrame,
     indicators: DataFrame,
     rules: RuleAlertRules = RuleAlertRules(),
+    carried: DataFrame | None = None,
 ) -> DataFrame:
-    """The findings of all four detectors, from one pass over the payments. None suppresses another."""
+    """The findings of all four detectors, from one pass over the payments. None suppresses another.
+
+    A stream passes only recent ``payments``, and what the earlier ones have ``carried`` into the amount statistics.
+    """
     inputs = [*travel.TRAVEL_INPUTS, "amount", "card_last_four", "device_id", "ip_address"]
     rows = with_card_window(payments.select(*inputs))
     users, cards, devices, addresses = payment_keys(rows, ["user_id"], CARD_GROUP, ["device_id"], ["ip_address"])
     count = Running(SUM, {"txn_count_5m": F.lit(1)}, within=period("created_at", USER_WINDOW))
     rows = along(rows, users, PAYMENT_ORDER, count, amounts.running_sample(), travel.previous_place(), drop_copies=True)
+    if carried is not None:
+        rows = amounts.with_carried_sample(rows, carried, users)
     # The profile is joined while the rows are still partitioned by user.
     rows = with_profile(travel.with_leg(amounts.with_z_score(rows, rules)), profiles, users)
     rows = with_device(with_card_velocity(rows, cards), reputation, devices)

@@ -6,11 +6,11 @@ time, and each batch reads the hours around its own rows and runs the batch oper
 thus corrects the results after it, and the output does not depend on the order of arrival.
 """
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from txrisk.functions.clock import DAY, HOUR, SECOND, floor_to, period
@@ -20,11 +20,16 @@ from txrisk.storage.table import Load, Table, matching, time_ranges
 
 
 class Revision(NamedTuple):
-    """The rows to run a rule on, and the ``identity`` of the results that are ``due``: all, if None."""
+    """The rows to run a rule on, and the ``identity`` of the results that are ``due``: all, if None.
+
+    A :class:`History` also tells which rows have ``changed``, and which of those are ``new`` to it.
+    """
 
     context: DataFrame
     due: DataFrame | None
     identity: Sequence[str]
+    changed: DataFrame | None = None
+    new: DataFrame | None = None
 
     def relevant(self, table: DataFrame, key: str) -> DataFrame:
         """The rows of a side ``table`` that the context can match, so that a small batch does not shuffle them all."""
@@ -81,6 +86,9 @@ class History:
     With a ``last`` table a result also depends on the key's previous row, however old. That table has each key's newest
     row, which serves the rows that come in order, and the cells in which the key has rows, which serve the late ones.
     For results that depend on ``depth`` previous rows, that many of the key's cells are read on either side.
+
+    Results may also depend on totals that are stored elsewhere. Then ``horizon`` gives the last time that a row of some
+    time affects through those, and a late row makes its key's rows up to there due. It needs the ``last`` table.
     """
 
     rows: Table
@@ -90,6 +98,7 @@ class History:
     reach: int
     last: Table | None = None
     depth: int = 1
+    horizon: Callable[[Column], Column] | None = None
 
     @property
     def archive(self) -> Archive:
@@ -100,12 +109,12 @@ class History:
         """What to compute for the distinct ``arrivals``, and for stored rows that something else has ``touched``."""
         identity = list(self.identity)
         if not self.rows.exists():
-            return Revision(arrivals, None, identity)
+            return Revision(arrivals, None, identity, changed=arrivals, new=arrivals)
         changed = arrivals if touched is None else arrivals.unionByName(touched)
         nearby = materialize(self.around(changed, self.key, self.reach, self.last is not None))
         due = nearby.where("_follows").select(*identity).union(arrivals.select(*identity))
         context = arrivals.unionByName(nearby.drop("_follows")).dropDuplicates(identity)
-        return Revision(materialize(context), due, identity)
+        return Revision(materialize(context), due, identity, changed, matching(arrivals, nearby, identity, "left_anti"))
 
     def around(self, changed: DataFrame, key: str, reach: int, neighbours: bool = False) -> DataFrame:
         """The stored rows within ``reach`` of their key's ``changed`` ones, and whether each ``_follows`` a change.
@@ -128,7 +137,14 @@ class History:
             before = F.sort_array(F.filter("_cells", lambda cell: needs_archive & (cell < own)), asc=False)
             after = F.sort_array(F.filter("_cells", lambda cell: cell > own))
             cells = F.array_union(cells, F.concat(F.slice(before, 1, self.depth), F.slice(after, 1, self.depth)))
-        wanted = materialize(spans.select(key, "_own", "_first", "_last", F.explode(cells).alias("_cell")))
+            if self.horizon:
+                # Of a key's changes with one horizon only the earliest reads up to it, which covers the others.
+                is_earliest = first == F.min(first).over(Window.partitionBy(key, self.horizon(first)))
+                spans = spans.withColumn("_horizon", F.when(is_earliest, self.horizon(first)))
+                cells = F.array_union(cells, F.filter(after, lambda cell: cell <= period("_horizon", archive.cell)))
+                end = F.greatest(end, "_horizon")
+        bounds = spans.drop(key, "_newest", "_cells").columns
+        wanted = materialize(spans.select(key, *bounds, F.explode(cells).alias("_cell")))
         stored = archive.read(wanted)
         [keys] = profile_keys(stored, [key], identity=self.identity)
         candidates = lookup(stored, wanted, keys, self.identity[-1], also_on=["_cell"], how="inner").drop("_cell")
@@ -136,7 +152,7 @@ class History:
         if neighbours and self.depth > 1:
             return candidates.select(*columns)
         if neighbours:
-            candidates = candidates.unionByName(spans.select("_newest.*", "_own", "_first", "_last"))
+            candidates = candidates.unionByName(spans.select("_newest.*", *bounds))
             nearest = candidates.groupBy(key, "_own").agg(
                 F.max(F.when(second < first, second)).alias("_before"),
                 F.min(F.when(second > last, second)).alias("_after"),

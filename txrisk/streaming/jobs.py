@@ -21,6 +21,7 @@ from txrisk.payments.model_alerts import PREDICTION_WAIT
 from txrisk.sources import changes, messages
 from txrisk.sources.tables import PAYMENT_IDENTITY, read_table, stream_files, stream_table
 from txrisk.streaming import ingest, orders, payments
+from txrisk.streaming.baselines import Baselines
 from txrisk.streaming.history import Revision
 from txrisk.streaming.job import StreamJob, StreamOptions
 from txrisk.streaming.windows import WATERMARK_DELAY, Windows, maintain
@@ -92,15 +93,16 @@ def rule_alerts_stream(
 ) -> DataFrame:
     """Raise the alerts of the four rule detectors, by the lookups as they stand when a payment is judged."""
     job = StreamJob(spark, output, progress, options)
+    baselines = Baselines(job)
 
     def rule(revision: Revision) -> DataFrame:
         feeds = Feeds(spark, source)
         profiles, devices = revision.relevant(feeds.profiles, "user_id"), revision.relevant(feeds.devices, "device_id")
-        return rule_alerts.rule_alerts(revision.context, profiles, devices, feeds.indicators)
+        carried = baselines.carried(revision)
+        return rule_alerts.rule_alerts(revision.context, profiles, devices, feeds.indicators, carried=carried)
 
     paid = _payments(job, source, *travel.TRAVEL_INPUTS, "amount", "card_last_four", "device_id", "ip_address")
-    history = payments.user_history(job, BASELINE_WINDOW, with_last=True)
-    payments.judge(job, job.table("alerts"), paid, history, rule, payments.revise_with_cards)
+    payments.judge(job, job.table("alerts"), paid, baselines.history, rule, payments.revise_with_cards, baselines.add)
     job.run()
     return job.table("alerts").read()
 
@@ -193,13 +195,14 @@ def ml_features_stream(
 ) -> DataFrame:
     """Keep the model features of every payment current, by the profiles as they stand when it is measured."""
     job = StreamJob(spark, output, progress, options)
+    baselines = Baselines(job, windows=2)
 
     def rule(revision: Revision) -> DataFrame:
-        return features.ml_features(revision.context, revision.relevant(Feeds(spark, source).profiles, "user_id"))
+        profiles = revision.relevant(Feeds(spark, source).profiles, "user_id")
+        return features.ml_features(revision.context, profiles, totals=baselines.previous(revision))
 
     paid = _payments(job, source, *travel.TRAVEL_INPUTS, "amount", "merchant_id", "ip_address")
-    history = payments.user_history(job, 2 * BASELINE_WINDOW, with_last=True)
-    payments.judge(job, job.table("features"), paid, history, rule)
+    payments.judge(job, job.table("features"), paid, baselines.history, rule, prepare=baselines.add)
     job.run()
     return job.table("features").read()
 

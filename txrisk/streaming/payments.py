@@ -79,12 +79,18 @@ def judge(
     history: History,
     rule: Callable[[Revision], DataFrame],
     revise: Callable[[History, DataFrame], Revision] = History.revise,
+    prepare: Callable[[Revision, Load], None] | None = None,
 ) -> None:
-    """Keep the ``results`` of a ``rule`` current, which judges each payment of a revision's context by its history."""
+    """Keep the ``results`` of a ``rule`` current, which judges each payment of a revision's context by its history.
+
+    ``prepare`` first updates any tables of the rule's own.
+    """
 
     def handle(batch: DataFrame, load: Load) -> None:
         arrivals = materialize(distinct_payments(batch))
         revision = revise(history, arrivals)
+        if prepare:
+            prepare(revision, load)
         revision.publish(results, revision.current(rule(revision)), load)
         history.remember(arrivals, load)
 
