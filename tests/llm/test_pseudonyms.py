@@ -2,6 +2,7 @@
 
 import re
 from datetime import date, datetime, timedelta
+from ipaddress import ip_address
 
 import pytest
 from pyspark.sql import functions as F
@@ -9,6 +10,7 @@ from pyspark.sql import functions as F
 from tests.llm.corpus import ODD_TEXTS, by_id, numbered, prose, table
 from txrisk.llm.pseudonyms import permuted, pseudonymize
 
+HEX_KEY, MIXED_KEY = "0123456789abcdef" * 2, "MadeUp123" * 4
 VALID = {
     "4111111111111111": "card",
     "4111 1111 1111 1111": "card",
@@ -22,9 +24,21 @@ VALID = {
     "192.0.2.41": "ip_address",
     "+1 (013) 555-0187": "phone",
     "013-555-0187": "phone",
+    "7:12:013-555-0187": "phone",
     "+49 30 1234567": "phone",
     "Jo.Roé7@mail.example.com": "email",
     "jo.roé7@mail.example.com": "email",
+    "2001:db8::8a2e:370:7334": "ipv6_address",
+    "2001:0DB8:0000:0000:0000:8A2E:0370:7334": "ipv6_address",
+    "2001:db8:85a3::": "ipv6_address",
+    "00:00:5e:00:53:af": "mac_address",
+    "00-00-5E-00-53-AF": "mac_address",
+    "fe:ed:fa:ce:be:ef": "mac_address",
+    f'token = "{HEX_KEY}"': "access_key",
+    f"API_KEY={HEX_KEY.upper()}": "access_key",
+    f"Bearer ghp_{MIXED_KEY}": "access_key",
+    f"ghp_{MIXED_KEY}": "access_key",
+    "AKIA" + "MADEUPXX" * 2: "access_key",
 }
 INVALID = [
     "4111111111111112",
@@ -34,6 +48,8 @@ INVALID = [
     "1492-10-12",
     "192.0.2.256",
     "1.2.3.4.5",
+    "at 12:30:45, 1::2::3, x[1::2], abc::def::fade, 1:2:3:4:5:6:7:8:9, 01:02:03:04:05:06:07",
+    f"commit {HEX_KEY}, token = read_token_from_v2_store(), secret: counterrevolutionaries",
     "version 4.0, 12345 items, ab4111111111111111cd, @home",
 ]
 DAYS = [str(date(1999, 1, 1) + timedelta(days)) for days in range(400)]
@@ -76,6 +92,16 @@ def test_pseudonyms_are_valid_and_linked_across_layouts(results):
     assert len(set(map(date.fromisoformat, results[" ".join(DAYS)].text.split()))) == len(DAYS)
 
 
+def test_addresses_and_keys_are_linked_however_they_are_written(results):
+    short, full = "2001:db8::8a2e:370:7334", "2001:0DB8:0000:0000:0000:8A2E:0370:7334"
+    assert ip_address(results[short].text) == ip_address(results[full].text)
+    assert results["00-00-5E-00-53-AF"].text.lower().replace("-", ":") == results["00:00:5e:00:53:af"].text
+    key = re.fullmatch('token = "([0-9a-f]{32})"', results[f'token = "{HEX_KEY}"'].text)[1]
+    assert results[f"API_KEY={HEX_KEY.upper()}"].text == f"API_KEY={key.upper()}"
+    issued = results[f"ghp_{MIXED_KEY}"].text
+    assert issued.startswith("ghp_") and results[f"Bearer ghp_{MIXED_KEY}"].text == f"Bearer {issued}"
+
+
 def test_what_is_not_valid_stays(results):
     for text in (*INVALID, *ODD_TEXTS):
         assert tuple(results[text])[1:] == (text, 0, [])

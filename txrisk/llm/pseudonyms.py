@@ -23,13 +23,15 @@ class Kind(NamedTuple):
     """A kind of personal data.
 
     ``read`` turns a match of ``pattern`` into an array of ``digit`` and ``radix``, or into null if it is not valid.
-    ``write`` takes the match and other digits, and gives the value that has those.
+    ``write`` takes the match and other digits, and gives the value that has those. Every valid value contains the
+    simpler pattern ``hint``, which spares most texts the search.
     """
 
     name: str
     pattern: str
     read: Callable[[Column], Column]
     write: Callable[[Column, Column], Column]
+    hint: str = "[0-9]"
 
 
 def _place(digit: Column, radix: Column | int) -> Column:
@@ -170,40 +172,96 @@ def _write_date(value: Column, new: Column) -> Column:
     return F.printf(_parsed_date(value)["layout"], F.year(date), F.month(date), F.dayofmonth(date))
 
 
-# A character of a mailbox name is replaced by one of its own alphabet, in its own case. Others stay.
-_ALPHABETS = (ascii_lowercase, digits, "àáâãäåæçèéêëìíîïðñòóôõöøùúûüýþ")
-_MAILBOX_CHARACTER = f"[{''.join(_ALPHABETS)}{''.join(_ALPHABETS).upper()}](?=.*@)"
+class _Spelling(NamedTuple):
+    """Replaces each character by one of its own alphabet, in its own case.
 
+    Characters of no alphabet stay. So do those in the pattern ``head``, with which the value begins, and those that the
+    pattern ``before`` does not follow.
+    """
+
+    alphabets: Sequence[str]
+    head: str = ""
+    before: str = ""
+
+    def read(self, value: Column) -> Column:
+        def place(character: Column) -> Column:
+            alphabet = self._alphabet_of(character)
+            return _place(F.instr(alphabet, F.lower(character)) - 1, F.length(alphabet))
+
+        characters = self._characters(value)
+        return F.when(F.size(characters) > 0, F.transform(characters, place))
+
+    def write(self, value: Column, new: Column) -> Column:
+        def character(old: Column, digit: Column) -> Column:
+            chosen = F.substr(self._alphabet_of(old), digit + 1, F.lit(1))
+            return F.when(old == F.lower(old), chosen).otherwise(F.upper(chosen))
+
+        characters = F.zip_with(self._characters(value), new, character)
+        body = _interleaved(F.split(self._body(value), self._replaceable()), characters)
+        return F.concat(F.regexp_extract(value, rf"\A{self.head}", 0), body)
+
+    def _replaceable(self) -> str:
+        letters = "".join(self.alphabets)
+        return f"[{letters}{letters.upper()}](?={self.before})"
+
+    def _body(self, value: Column) -> Column:
+        return F.regexp_replace(value, rf"\A{self.head}", "")
+
+    def _characters(self, value: Column) -> Column:
+        return F.regexp_extract_all(self._body(value), F.lit(self._replaceable()), 0)
 
-def _alphabet_of(character: Column) -> Column:
-    return F.coalesce(*(F.when(F.lit(letters).contains(F.lower(character)), letters) for letters in _ALPHABETS))
+    def _alphabet_of(self, character: Column) -> Column:
+        return F.coalesce(*(F.when(F.lit(letters).contains(F.lower(character)), letters) for letters in self.alphabets))
 
 
-def _read_email(value: Column) -> Column:
-    def place(character: Column) -> Column:
-        alphabet = _alphabet_of(character)
-        return _place(F.instr(alphabet, F.lower(character)) - 1, F.length(alphabet))
+_MAILBOX = _Spelling((ascii_lowercase, digits, "àáâãäåæçèéêëìíîïðñòóôõöøùúûüýþ"), before=".*@")
 
-    characters = F.regexp_extract_all(value, F.lit(_MAILBOX_CHARACTER), 0)
-    return F.when(F.size(characters) > 0, F.transform(characters, place))
+# Zeros stay, so an IPv6 address has the same pseudonym whether it is written in full or shortened.
+_HEXADECIMAL = _Spelling(("123456789", "abcdef"))
 
 
-def _write_email(value: Column, new: Column) -> Column:
-    def character(old: Column, digit: Column) -> Column:
-        chosen = F.substr(_alphabet_of(old), digit + 1, F.lit(1))
-        return F.when(old == F.lower(old), chosen).otherwise(F.upper(chosen))
+def _read_long_address(value: Column) -> Column:
+    """Eight groups, or three to seven around one ``::``. Without a digit it is more likely a name in program code."""
+    groups, gaps = (F.regexp_count(value, F.lit(pattern)) for pattern in ("[^:]+", "::"))
+    is_whole = F.when(gaps == 0, groups == 8).otherwise((gaps == 1) & groups.between(3, 7))
+    return F.when(is_whole & value.rlike("[0-9]"), _HEXADECIMAL.read(value))
 
-    characters = F.zip_with(F.regexp_extract_all(value, F.lit(_MAILBOX_CHARACTER), 0), new, character)
-    return _interleaved(F.split(value, _MAILBOX_CHARACTER), characters)
 
+# An access key follows a label or the prefix of a well-known issuer, which both stay, and mixes letters and digits.
+_KEY_LABEL = r"""(?i:(?:token|secret|password|(?:api|access|secret)[_-]?key)["']? ?[:=] ?["']?|bearer )"""
+_KEY_PREFIX = r"(?:[a-z]{2,8}[_-]){0,2}"
+_KEY_ISSUER = r"gh[pousr]_|[rs]k_(?:live|test)_"
+_KEY_BODY = r"(?=[A-Za-z+/]{0,255}[0-9])(?=[0-9+/]{0,255}[A-Za-z])[A-Za-z0-9][A-Za-z0-9+/]{15}[A-Za-z0-9+/_-]{0,240}"
+
+# The letters are two alphabets, so that a hexadecimal key stays one.
+_ACCESS_KEY = _Spelling(
+    (digits, "abcdef", "ghijklmnopqrstuvwxyz"),
+    head=rf"{_KEY_LABEL}?(?:[A-Z]{{4}}(?=[A-Z0-9]{{16}}\z)|{_KEY_PREFIX})",
+)
 
 # Every repetition is bounded, so a search takes linear time on any text. The first kind that matches wins.
 KINDS = (
     Kind(
         "email",
         r"[\p{L}0-9][\p{L}0-9._%+-]{0,63}+@(?:[\p{L}0-9-]{1,63}+\.){1,8}\p{L}{2,24}",
-        _read_email,
-        _write_email,
+        _MAILBOX.read,
+        _MAILBOX.write,
+        hint="@",
+    ),
+    Kind(
+        "access_key",
+        rf"(?:{_KEY_LABEL}{_KEY_PREFIX}|{_KEY_ISSUER}){_KEY_BODY}|A[KS]IA[A-Z0-9]{{16}}",
+        _ACCESS_KEY.read,
+        _ACCESS_KEY.write,
+        hint="[0-9]|A[KS]IA",
+    ),
+    Kind(
+        "mac_address",
+        r"(?<!\b\p{XDigit}{2}[:-])(?:(?:\p{XDigit}{2}:){5}|(?:\p{XDigit}{2}-){5})"
+        r"\p{XDigit}{2}(?![:-]{1,2}\p{XDigit})",
+        _HEXADECIMAL.read,
+        _HEXADECIMAL.write,
+        hint="[:-]..[:-]",
     ),
     Kind(
         "iban",
@@ -232,6 +290,13 @@ KINDS = (
         _read_phone,
         _write_phone,
     ),
+    Kind(
+        "ipv6_address",
+        r"(?=(?:\p{XDigit}{1,4}:){1,6}:|(?:\p{XDigit}{1,4}:){7})"
+        r"\p{XDigit}{1,4}(?:::?\p{XDigit}{1,4}){2,15}(?:::)?(?!\.[0-9])",
+        _read_long_address,
+        _HEXADECIMAL.write,
+    ),
 )
 
 
@@ -266,7 +331,8 @@ def replacement(text: Column, key: str, kinds: Sequence[Kind] = KINDS, reverse:
             F.sort_array(F.array_distinct(names)).alias("kinds_replaced"),
         )
 
-    matches = F.regexp_extract_all(F.when(text.rlike("[0-9@]"), text).otherwise(""), F.lit(pattern), 0)
+    hints = "|".join(dict.fromkeys(kind.hint for kind in kinds))
+    matches = F.regexp_extract_all(F.when(text.rlike(hints), text).otherwise(""), F.lit(pattern), 0)
     return let(F.transform(matches, lambda value: _pseudonym(value, key, kinds, reverse)), rewritten)
 
 
