@@ -133,7 +133,7 @@ def test_a_payment_reads_an_hour_before_it_and_the_rest_of_its_window_and_is_cou
 
 
 @pytest.mark.parametrize("name", ["rule_alerts_stream", "ml_features_stream"])
-def test_stored_totals_give_the_batch_statistics_on_both_sides_of_a_window_edge(tmp_path, run, name):
+def test_stored_totals_give_the_batch_statistics_on_both_sides_of_a_window_edge(tmp_path, run, any_skew, name):
     def daily(days):
         return [payment(n, n * DAY, 900 + n if n in (20, 29, 50, 58) else 10 + n % 3) for n in days]
 
