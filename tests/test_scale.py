@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from tests.builders import land, payment, prediction, profile_change
 from tests.comparison import assert_meets_specification
 from txrisk.functions.clock import SECOND
+from txrisk.models.training import labelled_features
 from txrisk.operators.sizing import TASK_BYTES_SETTING
 from txrisk.payments.feeds import Feeds
 
@@ -51,3 +52,11 @@ def assert_tasks_stay_small(build, sources):
 def test_feature_tasks_stay_small(spark, sources):
     assert_tasks_stay_small(lambda source: Feeds(spark, source).features, sources)
     assert_meets_specification(Feeds(spark, sources[0]).features, "ml_features", sources[0])
+
+
+def test_labelling_tasks_stay_small(spark, sources):
+    def examples(source):
+        feeds = Feeds(spark, source)
+        return labelled_features(feeds.features, feeds.verdicts, "2025-04-08")
+
+    assert_tasks_stay_small(examples, sources)

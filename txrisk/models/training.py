@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from txrisk.functions.clock import timestamp_at
 from txrisk.functions.numbers import finite
 from txrisk.functions.tiers import first_match
+from txrisk.operators.sizing import shuffled
 from txrisk.storage.scratch import cached
 
 _NOT_INPUTS = ("transaction_id", "user_id", "event_time", "split", "label")
@@ -39,6 +40,7 @@ def labelled_features(features: DataFrame, verdicts: DataFrame, test_from: str)
         [(F.col("label").isNull(), "unlabelled"), (F.col("event_time") < timestamp_at(test_from), "train")], "test"
     )
     labels = verdicts.select("transaction_id", F.col("is_fraud").alias("label"))
+    features, labels = (shuffled(side, "transaction_id", like=features) for side in (features, labels))
     return features.join(labels, "transaction_id", "left").withColumn("split", split)
 
 
