@@ -10,6 +10,8 @@ from tests.comparison import assert_meets_specification
 from txrisk.functions.clock import SECOND
 from txrisk.models.training import labelled_features
 from txrisk.operators.sizing import TASK_BYTES_SETTING
+from txrisk.operators.skew import MIN_ROWS_SETTING, profile_keys
+from txrisk.payments import jobs
 from txrisk.payments.feeds import Feeds
 
 
@@ -60,3 +62,14 @@ def test_labelling_tasks_stay_small(spark, sources):
         return labelled_features(feeds.features, feeds.verdicts, "2025-04-08")
 
     assert_tasks_stay_small(examples, sources)
+
+
+def test_velocity_tasks_stay_small(spark, sources):
+    assert_tasks_stay_small(lambda source: jobs.velocity_analysis(spark, source), sources)
+    assert_meets_specification(jobs.velocity_analysis(spark, sources[0]), "velocity_analysis", sources[0])
+
+
+def test_a_key_that_overfills_a_task_is_hot_however_few_the_shuffle_partitions(spark, sources, configure):
+    configure({MIN_ROWS_SETTING: 64})
+    [cards] = profile_keys(Feeds(spark, sources[1]).deliveries, ["card_last_four"], identity=["transaction_id"])
+    assert len(cards.hot_hashes) == 7
