@@ -6,7 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.builders import land, payment, prediction, profile_change
-from tests.comparison import assert_meets_specification
+from tests.comparison import assert_meets_specification, assert_same_rows
 from txrisk.functions.clock import SECOND
 from txrisk.models.training import labelled_features
 from txrisk.operators.sizing import TASK_BYTES_SETTING
@@ -73,3 +73,13 @@ def test_a_key_that_overfills_a_task_is_hot_however_few_the_shuffle_partitions(s
     configure({MIN_ROWS_SETTING: 64})
     [cards] = profile_keys(Feeds(spark, sources[1]).deliveries, ["card_last_four"], identity=["transaction_id"])
     assert len(cards.hot_hashes) == 7
+
+
+def test_baseline_tasks_stay_small(spark, sources):
+    assert_tasks_stay_small(lambda source: jobs.behavior_baseline(spark, source), sources)
+
+
+def test_baselines_count_copies_and_both_zeros_once(spark, tmp_path, any_skew):
+    paid = [payment(n, latitude=north, longitude=1.0) for n, north in enumerate([0.0, -0.0, -0.04, 0.05, None])]
+    baseline = jobs.behavior_baseline(spark, land(tmp_path, transactions_raw=paid * 2))
+    assert_same_rows(baseline.select("total_transactions", "unique_locations", "unique_payment_methods"), [(5, 2, 0)])

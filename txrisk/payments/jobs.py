@@ -153,7 +153,7 @@ def amount_escalation(spark: SparkSession, source: str) -> DataFrame:
 
 def behavior_baseline(spark: SparkSession, source: str) -> DataFrame:
     """Each user's habits per 30 days."""
-    return behavior.behavior_baseline(read_payments(spark, source))
+    return behavior.behavior_baseline(read_deliveries(spark, source))
 
 
 def behavioral_anomalies(spark: SparkSession, source: str) -> DataFrame:
