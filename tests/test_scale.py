@@ -1,6 +1,9 @@
 """Tasks stay small as the input grows, and wide rows are moved no more often than they must be."""
 
+import re
 from collections import Counter
+from contextlib import redirect_stdout
+from io import StringIO
 
 import pytest
 from pyspark.sql import functions as F
@@ -51,6 +54,13 @@ def assert_tasks_stay_small(build, sources):
     assert large < 2 * small
 
 
+def shuffles(rows) -> list[set[str]]:
+    """The names of the columns in each shuffle of a plan."""
+    with redirect_stdout(StringIO()) as plan:
+        rows.explain("formatted")
+    return [set(re.findall(r"(\w+)#", line)) for line in re.findall(r"\) Exchange\nInput (.*)", plan.getvalue())]
+
+
 def test_feature_tasks_stay_small(spark, sources):
     assert_tasks_stay_small(lambda source: Feeds(spark, source).features, sources)
     assert_meets_specification(Feeds(spark, sources[0]).features, "ml_features", sources[0])
@@ -83,3 +93,10 @@ def test_baselines_count_copies_and_both_zeros_once(spark, tmp_path, any_skew):
     paid = [payment(n, latitude=north, longitude=1.0) for n, north in enumerate([0.0, -0.0, -0.04, 0.05, None])]
     baseline = jobs.behavior_baseline(spark, land(tmp_path, transactions_raw=paid * 2))
     assert_same_rows(baseline.select("total_transactions", "unique_locations", "unique_payment_methods"), [(5, 2, 0)])
+
+
+def test_enrichment_tasks_stay_small_and_whole_payments_move_once(spark, sources):
+    assert_tasks_stay_small(lambda source: Feeds(spark, source).enriched, sources)
+    enriched = Feeds(spark, sources[0]).enriched
+    assert sum(bool(columns & {"latitude", "_own"}) for columns in shuffles(enriched)) == 1
+    assert_meets_specification(enriched, "transactions_enriched", sources[0])
