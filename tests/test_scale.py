@@ -12,10 +12,12 @@ from tests.builders import land, payment, prediction, profile_change
 from tests.comparison import assert_meets_specification, assert_same_rows
 from txrisk.functions.clock import SECOND
 from txrisk.models.training import labelled_features
+from txrisk.operators.sieve import sieved
 from txrisk.operators.sizing import TASK_BYTES_SETTING
 from txrisk.operators.skew import MIN_ROWS_SETTING, profile_keys
 from txrisk.payments import jobs
 from txrisk.payments.feeds import Feeds
+from txrisk.sinks import jobs as sinks
 
 
 def tables(size: int) -> dict[str, list[dict]]:
@@ -100,3 +102,28 @@ def test_enrichment_tasks_stay_small_and_whole_payments_move_once(spark, sources
     enriched = Feeds(spark, sources[0]).enriched
     assert sum(bool(columns & {"latitude", "_own"}) for columns in shuffles(enriched)) == 1
     assert_meets_specification(enriched, "transactions_enriched", sources[0])
+
+
+def test_alert_feeds_shuffle_verdicts_instead_of_measures(spark, sources):
+    feeds = Feeds(spark, sources[0])
+    moved = [columns for columns in shuffles(feeds.rule_alerts) if "transaction_id" in columns]
+    assert not set.union(*moved) & {"speed_kmh", "txn_count_5m", "user_risk_score", "is_vpn"}
+    assert sum("created_at" in columns for columns in shuffles(feeds.comprehensive_alerts)) == 1
+
+
+def test_search_documents_are_stored_compactly(spark, sources, tmp_path):
+    indexed = sinks.search_index_upsert(spark, sources[0], tmp_path)
+    assert {file.suffixes[-2] for file in tmp_path.rglob("*.parquet")} == {".zstd"}
+    assert_meets_specification(indexed, "search_index_upsert", sources[0])
+
+
+def test_a_sieve_keeps_every_match_and_little_else(spark):
+    table = spark.range(0, 8000, 100).select(F.col("id").cast("int"))
+    passed = {row.id for row in sieved(spark.range(8000), F.col("id") == 7, id=table).collect()}
+    assert passed >= {7, *range(0, 8000, 100)} and len(passed) < 90
+
+
+@pytest.mark.parametrize("feed", ["rule_alerts", "comprehensive_alerts"])
+def test_sieved_feeds_lose_no_alert(spark, awkward_source, configure, feed):
+    configure({TASK_BYTES_SETTING: 8192})
+    assert_meets_specification(getattr(Feeds(spark, awkward_source), feed), feed, awkward_source)
