@@ -6,6 +6,7 @@ from contextlib import redirect_stdout
 from io import StringIO
 
 import pytest
+from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
 from tests.builders import land, payment, prediction, profile_change
@@ -18,6 +19,7 @@ from txrisk.operators.skew import MIN_ROWS_SETTING, profile_keys
 from txrisk.payments import jobs
 from txrisk.payments.feeds import Feeds
 from txrisk.sinks import jobs as sinks
+from txrisk.storage.parallel import in_even_ranges, is_arranged
 
 
 def tables(size: int) -> dict[str, list[dict]]:
@@ -63,6 +65,19 @@ def shuffles(rows) -> list[set[str]]:
     return [set(re.findall(r"(\w+)#", line)) for line in re.findall(r"\) Exchange\nInput (.*)", plan.getvalue())]
 
 
+@pytest.fixture
+def writes(monkeypatch):
+    """The :func:`shuffles` behind every Parquet write, by its path."""
+    seen, write = {}, DataFrameWriter.parquet
+
+    def recording(writer, path, **options):
+        seen[path] = shuffles(writer._df)
+        write(writer, path, **options)
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", recording)
+    return seen
+
+
 def test_feature_tasks_stay_small(spark, sources):
     assert_tasks_stay_small(lambda source: Feeds(spark, source).features, sources)
     assert_meets_specification(Feeds(spark, sources[0]).features, "ml_features", sources[0])
@@ -127,3 +142,21 @@ def test_a_sieve_keeps_every_match_and_little_else(spark):
 def test_sieved_feeds_lose_no_alert(spark, awkward_source, configure, feed):
     configure({TASK_BYTES_SETTING: 8192})
     assert_meets_specification(getattr(Feeds(spark, awkward_source), feed), feed, awkward_source)
+
+
+def test_the_lake_takes_enriched_payments_as_they_lie(spark, sources, tmp_path, writes):
+    manifest = sinks.lake_hourly_export(spark, sources[0], tmp_path)
+    assert not any("txn_count_1h" in columns for columns in writes[f"{tmp_path}/transactions-enriched"])
+    assert_meets_specification(manifest, "lake_hourly_export", sources[0])
+
+
+def test_tasks_that_write_folders_stay_small(spark, sources):
+    assert_tasks_stay_small(lambda source: in_even_ranges(Feeds(spark, source).deliveries, "created_at"), sources)
+
+
+def test_rows_are_arranged_only_if_files_are_few_and_tasks_small(spark):
+    rows, consecutive = spark.range(8000, numPartitions=8), F.floor(F.col("id") / 100)
+    assert is_arranged(rows, consecutive)
+    assert not is_arranged(rows, F.col("id") % 80)
+    assert not is_arranged(rows.distinct(), consecutive)
+    assert not is_arranged(spark.range(2_000_000, numPartitions=1), consecutive)

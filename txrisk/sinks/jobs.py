@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from txrisk.functions.clock import epoch_millis, utc_date
 from txrisk.operators.records import union_all
+from txrisk.operators.sizing import small_scans
 from txrisk.payments.feeds import Feeds
 from txrisk.payments.reports import decision_metrics
 from txrisk.payments.scoring import score
@@ -86,10 +87,11 @@ def lake_hourly_export(spark: SparkSession, source: str, output: str | None = No
     }
 
     def export(topic: str) -> DataFrame:
-        lake.export(topic, exports[topic])
+        lake.export(topic, exports[topic], in_time_order=topic == topics.ENRICHED)
         return lake.manifest(topic)
 
-    return union_all(together(spark, [partial(export, topic) for topic in exports]))
+    with small_scans(spark):
+        return union_all(together(spark, [partial(export, topic) for topic in exports]))
 
 
 def notification_outbox(
