@@ -18,8 +18,10 @@ from txrisk.operators.sizing import TASK_BYTES_SETTING
 from txrisk.operators.skew import MIN_ROWS_SETTING, profile_keys
 from txrisk.payments import jobs
 from txrisk.payments.feeds import Feeds
+from txrisk.sinks import audit
 from txrisk.sinks import jobs as sinks
 from txrisk.storage.parallel import in_even_ranges, is_arranged
+from txrisk.storage.table import Load, Table
 
 
 def tables(size: int) -> dict[str, list[dict]]:
@@ -160,3 +162,14 @@ def test_rows_are_arranged_only_if_files_are_few_and_tasks_small(spark):
     assert not is_arranged(rows, F.col("id") % 80)
     assert not is_arranged(rows.distinct(), consecutive)
     assert not is_arranged(spark.range(2_000_000, numPartitions=1), consecutive)
+
+
+def test_an_audit_load_shuffles_the_documents_once(spark, sources, tmp_path, writes):
+    feeds, collection = Feeds(spark, sources[0]), Table(spark, tmp_path)
+    audit.record(collection, feeds.scores.where("transaction_id < 1500"), feeds.comprehensive_alerts, Load(1))
+    writes.clear()
+    audit.record(collection, feeds.scores.where("transaction_id >= 900"), feeds.comprehensive_alerts.limit(0), Load(2))
+    assert sum("document" in columns for plan in writes.values() for columns in plan) == 1
+    loads = collection.read().groupBy("first_load", "last_load").count()
+    assert_same_rows(loads.where("last_load = 2"), [(1, 2, 600), (2, 2, 500)])
+    assert_same_rows(loads.where("last_load = 1"), [(1, 1, 900 + feeds.comprehensive_alerts.count())])
