@@ -18,9 +18,11 @@ from txrisk.operators.sizing import TASK_BYTES_SETTING
 from txrisk.operators.skew import MIN_ROWS_SETTING, profile_keys
 from txrisk.payments import jobs
 from txrisk.payments.feeds import Feeds
+from txrisk.payments.rule_alerts import rule_alerts
 from txrisk.sinks import audit
 from txrisk.sinks import jobs as sinks
 from txrisk.storage.parallel import in_even_ranges, is_arranged
+from txrisk.storage.scratch import materialize
 from txrisk.storage.table import Load, Table
 
 
@@ -173,3 +175,18 @@ def test_an_audit_load_shuffles_the_documents_once(spark, sources, tmp_path, wri
     loads = collection.read().groupBy("first_load", "last_load").count()
     assert_same_rows(loads.where("last_load = 2"), [(1, 2, 600), (2, 2, 500)])
     assert_same_rows(loads.where("last_load = 1"), [(1, 1, 900 + feeds.comprehensive_alerts.count())])
+
+
+def test_a_table_shuffles_only_rows_that_lie_scattered(spark, tmp_path, writes):
+    rows = spark.range(8000, numPartitions=8)
+    for name, by in {"together": "id div 1000", "scattered": "id % 8"}.items():
+        assert_same_rows(Table(spark, tmp_path / name).append(rows, by=by).read(), rows)
+    assert [len(plan) for plan in writes.values()] == [0, 1]
+
+
+def test_rules_reuse_the_lookups_of_enriched_payments(spark, awkward_source):
+    feeds = Feeds(spark, awkward_source)
+    lookups = feeds.profiles, feeds.devices, feeds.indicators
+    alerts = rule_alerts(feeds.deliveries, *lookups, enriched=materialize(feeds.enriched))
+    assert sum("transaction_id" in columns for columns in shuffles(alerts)) == 2
+    assert_meets_specification(alerts, "rule_alerts", awkward_source)
